@@ -1,0 +1,28 @@
+"""Backfilling: feeding an archived table to a streaming job in the form in which its rows first came."""
+
+import math
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadtoll.sources.feed import FeedFolder, write_feed_files
+from roadtoll.sources.files import data_file_names
+from roadtoll.sources.scratch import scratch_folder
+from roadtoll.sources.tables import read_table
+
+REPLAY_BATCHES = 3
+
+
+def replay_files(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> FeedFolder:
+    """Write a whole input table to a new feed folder, sized to be read in `batches` micro-batches.
+
+    Nothing is shuffled: each task writes its own part of the table, so the files keep the table's order.
+    """
+    rows = read_table(spark, data_dir, name)
+    feed = write_feed_files(rows, scratch_folder(spark, name), rows_per_file=math.ceil(rows.count() / batches))
+    return replace(feed, files_per_batch=math.ceil(len(data_file_names(spark, feed.path)) / batches))
+
+
+def replay(spark: SparkSession, data_dir: str, name: str = "person_feed") -> DataFrame:
+    """A whole input table as a stream of CSV files. Empty text arrives as null, as in any feed file."""
+    return replay_files(spark, data_dir, name).watch()
