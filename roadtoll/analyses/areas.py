@@ -9,9 +9,10 @@ from roadtoll.functions.parsing import metres_along_road, street_name
 from roadtoll.operators.joins import union_all
 from roadtoll.operators.ranking import with_count_rank, with_running_total
 from roadtoll.operators.sketches import distinct_sketch
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.cleaning import CleanTables, with_tolls
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
-from roadtoll.sources.scratch import materialize
+from roadtoll.sources.scratch import materialize, scratch_folder, store
 from roadtoll.sources.tables import read_table
 
 _STRETCHES_PER_SECTION = 20
@@ -69,7 +70,7 @@ def worst_stretches(tables: CleanTables, metres: int) -> DataFrame:
         KEY, "catr", F.trim("voie").alias("voie"), metres_along_road(F.col("pr"), F.col("pr1")).alias("metre")
     )
     spots = (
-        tables.accident_tolls("dep", keep_empty=True)
+        tables.with_casualties(tables.accidents("dep"))
         .join(placed.where(F.col("catr").isin(*codes.NUMBERED_ROADS) & (F.col("voie") != "")), KEY)
         .dropna(subset=["dep", "metre"])
         .groupBy(*road, "metre")
@@ -116,21 +117,23 @@ def site_totals(sketches: DataFrame) -> DataFrame:
 
 def region_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report deaths per million inhabitants for departments, regions and the whole country."""
-    tolls = CleanTables.from_raw(spark, data_dir).accident_tolls("dep")
-    return death_rates(tolls, read_table(spark, data_dir, "departments"))
+    tables = clean_tables(spark, data_dir)
+    return death_rates(tables.with_casualties(tables.accidents("dep")), read_table(spark, data_dir, "departments"))
 
 
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every street by serious casualties, nationally and in its commune, with the cumulative share."""
-    return ranked_streets(CleanTables.from_raw(spark, data_dir).accident_tolls("com", "adr"))
+    tables = clean_tables(spark, data_dir)
+    return ranked_streets(with_tolls(tables.accidents("com", "adr"), tables.persons_counting(codes.SERIOUS)))
 
 
 def road_black_spots(spark: SparkSession, data_dir: str, metres: int = 1000) -> DataFrame:
     """Find the kilometre with the most accidents on every numbered road in each department."""
-    return worst_stretches(CleanTables.from_raw(spark, data_dir), metres)
+    return worst_stretches(clean_tables(spark, data_dir), metres)
 
 
-def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the distinct accident addresses per department and year, and in total, from stored sketches."""
-    accidents = CleanTables.from_raw(spark, data_dir).accidents("dep", "date_accident", "com", "adr")
-    return site_totals(materialize(site_sketches(accidents), "site-sketches"))
+    accidents = clean_tables(spark, data_dir).accidents("dep", "date_accident", "com", "adr")
+    out_dir = out_dir or scratch_folder(spark, "sketches")
+    return site_totals(store(site_sketches(accidents), f"{out_dir}/site_sketches"))

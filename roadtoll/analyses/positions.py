@@ -10,15 +10,12 @@ from roadtoll.operators.density import density_clusters
 from roadtoll.operators.forerunners import count_forerunners
 from roadtoll.operators.grid import Reach, as_points
 from roadtoll.operators.quantiles import exact_medians
-from roadtoll.plans.cleaning import CleanTables, with_tolls
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize
 
 OUTLIER_KM = 150
 
-# Width of the buckets in which a median or another order statistic of coordinates is looked for.
-COORDINATE_BUCKET_DEGREES = 0.01
-
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -29,7 +26,7 @@ def with_distance_from_centre(located: DataFrame) -> DataFrame:
     """
     located = materialize(located.dropna(subset="dep"), "positions")
     coordinates = located.unpivot("dep", ["lat", "lon"], "axis", "degrees")
-    medians = exact_medians(coordinates, ["dep", "axis"], "degrees", COORDINATE_BUCKET_DEGREES)
+    medians = exact_medians(coordinates, ["dep", "axis"], "degrees")
     centres = medians.groupBy("dep").agg(
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"centre_{axis}") for axis in ("lat", "lon"))
     )
@@ -80,34 +77,32 @@ def earlier_accidents_nearby(located: DataFrame, metres: float, days: int) -> Da
 
 def black_spot_clusters(located: DataFrame, metres: float, min_neighbours: int) -> DataFrame:
     """Every accident with its density cluster, whatever the dates; null for one that lies in none."""
-    points = as_points(located, KEY, F.lit(0))
-    clustered = density_clusters(points, Reach(metres), min_neighbours)
-    return points.select("id").join(clustered, "id", "left").fillna({"is_core": False}).withColumnRenamed("id", KEY)
+    clusters = density_clusters(as_points(located, KEY, F.lit(0)), Reach(metres), min_neighbours)
+    return clusters.withColumnRenamed("id", KEY)
 
 
 def same_event_groups(located: DataFrame, metres: float, minutes: int) -> DataFrame:
     """Accidents that a chain of records, each close to the next in place and time, ties to another one."""
     minute = F.unix_date("date_accident").cast("long") * _MINUTES_PER_DAY + minute_of_day(F.col("hrmn"))
     groups = density_clusters(as_points(located, KEY, minute), Reach(metres, minutes), min_neighbours=1)
-    return groups.drop("is_core").toDF(KEY, "group_id", "group_size")
+    return groups.where("is_core").drop("is_core").toDF(KEY, "group_id", "group_size")
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str, km: float = OUTLIER_KM) -> DataFrame:
     """Find accidents placed far from the rest of their department, as swapped or wrongly signed ones are."""
-    accidents = with_distance_from_centre(CleanTables.from_raw(spark, data_dir).located_accidents("dep"))
+    accidents = with_distance_from_centre(clean_tables(spark, data_dir).located_accidents("dep"))
     return accidents.where(F.col("distance_km") > km).select(KEY, "dep", "centre_lat", "centre_lon", "distance_km")
 
 
 def grid_density(spark: SparkSession, data_dir: str, cells_per_degree: int = 100) -> DataFrame:
     """Map accidents and deaths on a grid of about a kilometre, with neighbourhood totals and local peaks."""
-    tables = CleanTables.from_raw(spark, data_dir)
-    tolls = with_tolls(tables.located_accidents(), tables.persons(), keep_empty=True)
-    return density_grid(tolls, cells_per_degree)
+    tables = clean_tables(spark, data_dir)
+    return density_grid(tables.with_casualties(tables.located_accidents()), cells_per_degree)
 
 
 def repeat_site_accidents(spark: SparkSession, data_dir: str, metres: float = 100, days: int = 365) -> DataFrame:
     """Count each accident's forerunners at the same place in the past year, to show missed warnings."""
-    located = CleanTables.from_raw(spark, data_dir).located_accidents("date_accident")
+    located = clean_tables(spark, data_dir).located_accidents("date_accident")
     return earlier_accidents_nearby(located, metres, days)
 
 
@@ -115,12 +110,12 @@ def hotspot_clusters(
     spark: SparkSession, data_dir: str, metres: float = 50, min_neighbours: int = 3
 ) -> DataFrame:
     """Group accidents into black spots of any shape by the density of their positions."""
-    return black_spot_clusters(CleanTables.from_raw(spark, data_dir).located_accidents(), metres, min_neighbours)
+    return black_spot_clusters(clean_tables(spark, data_dir).located_accidents(), metres, min_neighbours)
 
 
 def double_report_groups(
     spark: SparkSession, data_dir: str, metres: float = 100, minutes: int = 10
 ) -> DataFrame:
     """Find accidents recorded several times under different numbers, which no check of keys can catch."""
-    located = CleanTables.from_raw(spark, data_dir).located_accidents("date_accident", "hrmn")
+    located = clean_tables(spark, data_dir).located_accidents("date_accident", "hrmn")
     return same_event_groups(located, metres, minutes)

@@ -8,18 +8,24 @@ from roadtoll.functions.measures import is_fatal, sums, toll_counts
 from roadtoll.functions.parsing import age_on
 from roadtoll.operators.quantiles import discrete_quantiles
 from roadtoll.plans.cleaning import CleanTables
-from roadtoll.plans.flat_tables import persons_with_vehicle
+from roadtoll.plans.flat_tables import VEHICLE_KEY, one_row_per_vehicle
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 
 
 def deaths_by_vehicle_category(tables: CleanTables) -> DataFrame:
     """Per category: its accidents and, of their deaths, its occupants, the pedestrians it hit and the rest."""
-    persons = persons_with_vehicle(tables, tables.persons("id_usager", "id_vehicule", "catu", "grav"), "catv")
     pedestrian_killed = (F.col("grav") == codes.KILLED) & (F.col("catu") == codes.PEDESTRIAN)
+    per_vehicle = (
+        tables.persons_counting([codes.KILLED], "id_vehicule", "catu")
+        .groupBy(*VEHICLE_KEY)
+        .agg(*toll_counts("n_killed"), F.count_if(pedestrian_killed).alias("n_pedestrians"))
+    )
     # The other parties' deaths are the accident's deaths less the category's own, so no pairs are formed.
     involvements = (
-        persons.groupBy(KEY, "catv")
-        .agg(*toll_counts("n_killed"), F.count_if(pedestrian_killed).alias("n_pedestrians"))
+        per_vehicle.join(one_row_per_vehicle(tables, "catv"), VEHICLE_KEY, "left")
+        .groupBy(KEY, "catv")
+        .agg(*sums("n_killed", "n_pedestrians"))
         .join(tables.accidents(KEY), KEY)
         .withColumn("n_in_accident", F.sum("n_killed").over(Window.partitionBy(KEY)))
     )
@@ -43,7 +49,8 @@ def two_vehicle_collisions(tables: CleanTables) -> DataFrame:
         )
         .where("is_pair")
     )
-    return tables.accident_tolls(keep_empty=True).join(pairs, KEY).groupBy("catv_a", "catv_b").agg(
+    collisions = tables.with_casualties(pairs.join(tables.accidents(KEY), KEY), codes.SERIOUS)
+    return collisions.groupBy("catv_a", "catv_b").agg(
         F.count("*").alias("n_accidents"),
         F.count_if(is_fatal()).alias("n_fatal"),
         *sums("n_killed", "n_hospitalised"),
@@ -65,14 +72,14 @@ def age_quartiles(tables: CleanTables) -> DataFrame:
 
 def vehicle_category_toll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each vehicle category the deaths among its occupants, pedestrians it hit and other parties."""
-    return deaths_by_vehicle_category(CleanTables.from_raw(spark, data_dir))
+    return deaths_by_vehicle_category(clean_tables(spark, data_dir))
 
 
 def collision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count two-vehicle accidents and their casualties for each pair of vehicle categories."""
-    return two_vehicle_collisions(CleanTables.from_raw(spark, data_dir))
+    return two_vehicle_collisions(clean_tables(spark, data_dir))
 
 
 def victim_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact age quartiles by role, sex and severity."""
-    return age_quartiles(CleanTables.from_raw(spark, data_dir))
+    return age_quartiles(clean_tables(spark, data_dir))

@@ -10,7 +10,9 @@ from roadtoll.functions.measures import SEVERITY_COUNTS, TOLL_COLUMNS, is_fatal,
 from roadtoll.operators.joins import union_all
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.flat_tables import wide_persons
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
+from roadtoll.session import task_count
 from roadtoll.sources.scratch import materialize
 from roadtoll.sources.tables import read_table
 
@@ -30,7 +32,7 @@ def _recorded(name: str, unknown: Sequence[int] = (codes.NOT_RECORDED,)) -> Colu
 def road_types_by_accident(tables: CleanTables, unknown_codes: Sequence[int]) -> DataFrame:
     """Per road type: accidents, fatal ones, deaths, and means over the accidents where the value is known."""
     surface = _recorded("surf", unknown_codes)
-    accidents = tables.accident_tolls(keep_empty=True).join(tables.roads("catr", "surf", "vma"), KEY)
+    accidents = tables.with_casualties(tables.accidents(KEY).join(tables.roads("catr", "surf", "vma"), KEY))
     return accidents.groupBy("catr").agg(
         F.count("*").alias("n_accidents"),
         F.count_if(is_fatal()).alias("n_fatal"),
@@ -118,28 +120,27 @@ def frequent_fatal_patterns(tolls: DataFrame, factors: Sequence[str], min_percen
     combinations = tolls.groupBy(*(_recorded(name).alias(name) for name in factors)).agg(
         F.count_if(is_fatal()).alias("n_fatal"), F.count("*").alias("n_accidents")
     )
-    combinations = materialize(combinations, "condition-combinations")
-    all_fatal, all_accidents = combinations.agg(*sums("n_fatal", "n_accidents")).first()
-
     # A subset of the factors is a bit mask. A combination yields those masks that pick no unrecorded code.
     unrecorded = sum(F.col(name).isNull().cast("int") * (1 << bit) for bit, name in enumerate(factors))
-    subsets = combinations.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << len(factors)) - 1))))
-    picked = (
-        F.when(F.getbit("mask", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(factors)
-    )
-    fatal_share = F.col("n_fatal") / F.col("n_accidents")
-    return (
-        subsets.where(F.col("mask").bitwiseAND(unrecorded) == 0)
+    picked = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(factors))
+    item_sets = (
+        combinations.repartition(task_count(tolls.sparkSession), *combinations.columns)
+        .withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit((1 << len(factors)) - 1))))
+        .where(F.col("mask").bitwiseAND(unrecorded) == 0)
         .groupBy("mask", *picked)
         .agg(*sums("n_fatal", "n_accidents"))
-        .where((F.col("n_fatal") > 0) & (F.col("n_fatal") * 100 >= F.lit(all_fatal).cast("long") * min_percent))
-        .select(
-            F.concat_ws(",", *(F.concat(F.lit(f"{name}="), name) for name in factors)).alias("item_set"),
-            F.bit_count("mask").alias("n_items"),
-            "n_fatal",
-            "n_accidents",
-            F.try_divide(fatal_share, F.try_divide(F.lit(all_fatal), F.lit(all_accidents))).alias("lift"),
-        )
+        .where(F.col("n_fatal") > 0)
+        .withColumn("fatal_share", F.col("n_fatal") / F.col("n_accidents"))
+    )
+    item_sets = materialize(item_sets, "item-sets")
+    # Every accident contains the empty set, so its row has the totals.
+    all_fatal, overall_share = (item_sets.where("mask = 0").select(n).scalar() for n in ("n_fatal", "fatal_share"))
+    return item_sets.where((F.col("mask") > 0) & (F.col("n_fatal") * 100 >= all_fatal * min_percent)).select(
+        F.concat_ws(",", *(F.concat(F.lit(f"{name}="), name) for name in factors)).alias("item_set"),
+        F.bit_count("mask").alias("n_items"),
+        "n_fatal",
+        "n_accidents",
+        (F.col("fatal_share") / overall_share).alias("lift"),
     )
 
 
@@ -147,36 +148,36 @@ def road_profile_by_accident(
     spark: SparkSession, data_dir: str, unknown_codes: Sequence[int] = (codes.NOT_RECORDED, 0)
 ) -> DataFrame:
     """Profile road types with each accident counted once and unknown codes left out of the means."""
-    return road_types_by_accident(CleanTables.from_raw(spark, data_dir), unknown_codes)
+    return road_types_by_accident(clean_tables(spark, data_dir), unknown_codes)
 
 
 def severity_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the four severities against every coded factor, with readable labels."""
-    persons = wide_persons(CleanTables.from_raw(spark, data_dir))
+    persons = wide_persons(clean_tables(spark, data_dir))
     return severity_crosstab(persons, PERSON_FACTORS, read_table(spark, data_dir, "code_labels"))
 
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total accidents, persons and deaths by department, road type and weather, with all subtotals."""
-    tolls = tolls_with_road_type(CleanTables.from_raw(spark, data_dir), "dep", "atm")
+    tolls = tolls_with_road_type(clean_tables(spark, data_dir), "dep", "atm")
     return toll_cube(tolls, ["dep", "catr", "atm"])
 
 
 def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly weather and the other conditions are associated with severity."""
-    tolls = CleanTables.from_raw(spark, data_dir).accident_tolls(*ACCIDENT_CONDITIONS)
+    tolls = clean_tables(spark, data_dir).accident_tolls(*ACCIDENT_CONDITIONS)
     return severity_association(tolls, ACCIDENT_CONDITIONS)
 
 
 def weather_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare deaths in each weather with those expected from its mix of road types, areas and light."""
-    tolls = tolls_with_road_type(CleanTables.from_raw(spark, data_dir), "agg", "lum", "atm")
+    tolls = tolls_with_road_type(clean_tables(spark, data_dir), "agg", "lum", "atm")
     return standardised_risk(tolls, "atm", ["catr", "agg", "lum"])
 
 
 def fatal_factor_patterns(spark: SparkSession, data_dir: str, min_percent: float = 2) -> DataFrame:
     """Find combinations of conditions that are frequent in fatal accidents, and how much they raise the risk."""
-    tables = CleanTables.from_raw(spark, data_dir)
-    accidents = tables.accident_tolls(*ACCIDENT_CONDITIONS, keep_empty=True)
+    tables = clean_tables(spark, data_dir)
+    accidents = tables.with_casualties(tables.accidents(*ACCIDENT_CONDITIONS))
     tolls = accidents.join(tables.roads("catr", "surf"), KEY, "left")
     return frequent_fatal_patterns(tolls, [*ACCIDENT_CONDITIONS, "catr", "surf"], min_percent)

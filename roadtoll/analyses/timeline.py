@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.measures import is_fatal, percent, sums
 from roadtoll.operators.ranking import rank_within, sum_so_far
 from roadtoll.operators.series import fill_days, fill_gaps, trailing_sum
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 
 REPORTING_PERIOD = (date(2019, 1, 1), date(2022, 12, 31))
 
@@ -16,9 +16,9 @@ _WEEKS_COMPARED = 8
 
 
 def _dated_tolls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    tables = CleanTables.from_raw(spark, data_dir)
-    tolls = tables.accident_tolls("dep", "date_accident", *columns, keep_empty=True)
-    return tolls.dropna(subset=["date_accident", *columns])
+    tables = clean_tables(spark, data_dir)
+    dated = tables.accidents("dep", "date_accident", *columns).dropna(subset=["date_accident", *columns])
+    return tables.with_casualties(dated)
 
 
 def year_on_year(tolls: DataFrame) -> DataFrame:
@@ -113,5 +113,5 @@ def abnormal_days(
     spark: SparkSession, data_dir: str, times_usual: float = 2, min_accidents: int = 3
 ) -> DataFrame:
     """Flag days with far more accidents than the same weekday in recent weeks, with their main weather."""
-    accidents = CleanTables.from_raw(spark, data_dir).accidents("date_accident", "atm")
+    accidents = clean_tables(spark, data_dir).accidents("date_accident", "atm")
     return unusual_days(accidents, times_usual, min_accidents)

@@ -6,6 +6,7 @@ KILLED = 2
 HOSPITALISED = 3
 LIGHTLY_HURT = 4
 SEVERITIES = (UNHURT, KILLED, HOSPITALISED, LIGHTLY_HURT)
+SERIOUS = (KILLED, HOSPITALISED)
 GRAVEST_FIRST = (KILLED, HOSPITALISED, LIGHTLY_HURT, UNHURT)
 
 # Role of a person (`catu`).

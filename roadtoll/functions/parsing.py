@@ -1,5 +1,7 @@
 """Typed values from dirty text. Whatever cannot be read becomes null, in ANSI mode too."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +63,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(18, 6)")).cast("long")
 
 
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """The number of the slot that holds a zoneless timestamp, when time is cut into slots of whole seconds."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.floor(seconds_between(epoch, moment) / int(length.total_seconds()))
+
+
 def age_on(date: Column, birth_year: Column) -> Column:
     """The year of `date` minus the birth year, if that is a possible age."""
     years = F.year(date) - birth_year.cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.series import fill_days
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.sources.tables import read_table
 
 
@@ -46,5 +46,5 @@ def _poisson_median(mean: Column) -> Column:
 
 def daily_forecast(spark: SparkSession, data_dir: str, year: int = 2022, years_learned: int = 3) -> DataFrame:
     """Forecast daily accidents per region for a year ahead, and set them beside what happened."""
-    accidents = CleanTables.from_raw(spark, data_dir).accidents("dep", "date_accident")
+    accidents = clean_tables(spark, data_dir).accidents("dep", "date_accident")
     return forecast_year(accidents, read_table(spark, data_dir, "departments"), year, years_learned)

@@ -1,49 +1,49 @@
 """How much of the department ranking is chance: a Poisson bootstrap over whole accidents."""
 
 import math
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.functions.measures import is_fatal, sums
 from roadtoll.operators.ranking import rank_within
-from roadtoll.plans.cleaning import CleanTables
-from roadtoll.schemas import KEY
+from roadtoll.plans.silver import clean_tables
 
-# P(X <= k) for a Poisson variable with mean 1. What lies beyond the last is rarer than one in 10**12.
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(15)))
 
+def poisson_draws(mean: Column, seed: Column, count: int) -> Column:
+    """An array of `count` Poisson draws that depend only on the row, so a task that is run again draws the same."""
 
-def poisson_weight(*identity: Column | str) -> Column:
-    """A draw from Poisson(1) that depends only on `identity`, so a task that is run again draws the same."""
-    uniform = F.xxhash64(*identity) / 2.0**64 + 0.5
-    return sum((uniform > step).cast("int") for step in _POISSON_STEPS)
+    @F.arrow_udf("array<long>")
+    def draws(means: pa.Array, seeds: pa.Array) -> pa.Array:
+        generators = (np.random.default_rng(number % 2**64) for number in seeds.to_pylist())
+        return pa.array([g.poisson(m, count) for g, m in zip(generators, means.to_pylist())], pa.list_(pa.int64()))
 
+    return draws(mean, seed)
 
-def bootstrap_ranks(tolls: DataFrame, group: str, replicates: int, confidence: float, seed: int) -> DataFrame:
+
+def bootstrap_ranks(accidents: DataFrame, group: str, replicates: int, confidence: float, seed: int) -> DataFrame:
     """Each group's deaths and rank by deaths, with the central `confidence` interval of both.
 
-    Every replicate counts each accident a Poisson(1) number of times, which needs no coordination between
-    tasks. Deaths in one accident are drawn together, as they are not independent. `share_first` is the share
-    of replicates in which the group ranks first.
+    Every replicate counts each accident, with all its `n_killed`, a Poisson(1) number of times. The m accidents
+    of a group that have equally many deaths are then counted Poisson(m) times in all, so one draw stands for
+    them and the cost of the replicates does not grow with the data. `share_first` is the share of replicates
+    in which the group ranks first.
     """
-    # Accidents without deaths weigh nothing in any replicate and merge into one row that keeps their group.
-    units = tolls.groupBy(group, F.when(is_fatal(), F.col(KEY)).alias(KEY)).agg(*sums("n_killed"))
-    observed = F.col("replicate") == 0
-    weight = F.when(observed, 1).otherwise(F.col("draw"))
+    alike = accidents.groupBy(group, "n_killed").count()
+    drawn = poisson_draws(F.col("count"), F.xxhash64(F.lit(seed), group, "n_killed"), replicates)
     ranked = (
-        units.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumn("draw", poisson_weight(F.lit(seed), KEY, "replicate"))
+        alike.select("*", F.posexplode(F.array_prepend(drawn, F.col("count"))).alias("replicate", "times"))
         .groupBy(group, "replicate")
-        .agg(F.sum(F.col("n_killed") * weight).alias("killed"))
+        .agg(F.sum(F.col("n_killed") * F.col("times")).alias("killed"))
         .withColumn("rank", rank_within("killed", "replicate"))
     )
+    observed = F.col("replicate") == 0
     in_tail = math.floor(replicates * (1 - confidence) / 2)
 
     def interval(name: str) -> list[Column]:
-        drawn = F.sort_array(F.collect_list(F.when(~observed, F.col(name))))
-        return [drawn[in_tail].alias(f"{name}_low"), drawn[replicates - 1 - in_tail].alias(f"{name}_high")]
+        values = F.sort_array(F.collect_list(F.when(~observed, F.col(name))))
+        return [values[in_tail].alias(f"{name}_low"), values[replicates - 1 - in_tail].alias(f"{name}_high")]
 
     return ranked.groupBy(group).agg(
         F.max(F.when(observed, F.col("killed"))).alias("n_killed"),
@@ -55,8 +55,9 @@ def bootstrap_ranks(tolls: DataFrame, group: str, replicates: int, confidence: f
 
 
 def department_rank_uncertainty(
-    spark: SparkSession, data_dir: str, replicates: int = 400, confidence: float = 0.95, seed: int = 1
+    spark: SparkSession, data_dir: str, replicates: int = 1000, confidence: float = 0.95, seed: int = 1
 ) -> DataFrame:
     """Give each department's rank by deaths an interval, to show which differences are only chance."""
-    tolls = CleanTables.from_raw(spark, data_dir).accident_tolls("dep")
-    return bootstrap_ranks(tolls, "dep", replicates, confidence, seed).orderBy("rank_observed", "dep")
+    tables = clean_tables(spark, data_dir)
+    accidents = tables.with_casualties(tables.accidents("dep"))
+    return bootstrap_ranks(accidents, "dep", replicates, confidence, seed).orderBy("rank_observed", "dep")

@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 from math import prod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.analyses.severity import tolls_with_road_type
 from roadtoll.functions.measures import one_row_each, sums
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.sources.scratch import materialize
 
-# Plans are cut after this many updates, since planning time grows faster than their length.
-_UPDATES_PER_PLAN = 10
+# A contingency table of no more cells than this is kept in one partition, which spares each update a shuffle.
+CELLS_PER_TASK = 100_000
 
 
-def fit_multipliers(tolls: DataFrame, factors: Sequence[str], iterations: int) -> DataFrame:
+def fit_multipliers(
+    tolls: DataFrame, factors: Sequence[str], iterations: int, cells_per_task: int = CELLS_PER_TASK
+) -> DataFrame:
     """A multiplier per level of each factor; a person's risk is the overall rate times those of their levels.
 
     Each iteration takes the factors in turn and scales every level so that its fitted deaths equal its real
@@ -23,17 +25,23 @@ def fit_multipliers(tolls: DataFrame, factors: Sequence[str], iterations: int) -
     size the code lists bound, and the iterations run on that.
     """
     cells = materialize(tolls.groupBy(*factors).agg(*sums("n_persons", "n_killed")), "contingency-table")
-    overall_rate = cells.agg(F.try_divide(F.sum("n_killed"), F.sum("n_persons"))).first()[0] or 0.0
+    n_cells, overall_rate = cells.agg(F.count("*"), F.zeroifnull(F.sum("n_killed") / F.sum("n_persons"))).first()
     multipliers = {factor: f"{factor}_multiplier" for factor in factors}
     cells = cells.withColumns({name: F.lit(1.0) for name in multipliers.values()})
     fitted = prod(map(F.col, multipliers.values()), start=F.col("n_persons") * overall_rate)
 
-    for update, factor in enumerate(list(factors) * iterations):
-        if update and update % _UPDATES_PER_PLAN == 0:
-            cells = materialize(cells, "contingency-table")
+    def corrected(factor: str) -> Column:
         level = Window.partitionBy(factor)
         correction = F.zeroifnull(F.try_divide(F.sum("n_killed").over(level), F.sum(fitted).over(level)))
-        cells = cells.withColumn(multipliers[factor], F.col(multipliers[factor]) * correction)
+        return F.col(multipliers[factor]) * correction
+
+    updates = {multipliers[factor]: corrected(factor) for factor in factors}
+    for _ in range(iterations):
+        if n_cells <= cells_per_task:
+            cells = cells.coalesce(1)
+        for name, update in updates.items():
+            cells = cells.withColumn(name, update)
+        cells = materialize(cells, "contingency-table")
 
     levels = {
         factor: {"factor_level": F.col(factor).cast("string"), "multiplier": F.col(name)}
@@ -48,5 +56,5 @@ def fit_multipliers(tolls: DataFrame, factors: Sequence[str], iterations: int) -
 
 def multiplicative_risk_fit(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Separate the effects of department, road type, weather and light on the death rate."""
-    tolls = tolls_with_road_type(CleanTables.from_raw(spark, data_dir), "dep", "atm", "lum")
+    tolls = tolls_with_road_type(clean_tables(spark, data_dir), "dep", "atm", "lum")
     return fit_multipliers(tolls, ["dep", "catr", "atm", "lum"], iterations)

@@ -15,6 +15,7 @@ from roadtoll.functions.parsing import age_on
 from roadtoll.operators.joins import union_all
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.flat_tables import wide_persons
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize, scratch_folder
 
@@ -69,7 +70,7 @@ def score_fatality(tables: CleanTables, scored_from: date, model_dir: str) -> Da
     )
     persons = materialize(persons, "fatality-features")
     examples = persons.where(~F.col("scored")).withColumn("label", F.col("killed").cast("int"))
-    fit_classifier(examples, features, n_classes=2).save(model_dir)
+    fit_classifier(examples, features, n_classes=2).write().overwrite().save(model_dir)
     scored = with_probabilities(PipelineModel.load(model_dir), persons.where("scored"))
     return scored.select(KEY, "id_usager", "killed", F.col("p")[1].alias("p_killed"))
 
@@ -94,12 +95,15 @@ def impute_severity(tables: CleanTables, raw_persons: DataFrame, scored_from: da
     return with_probabilities(model, persons.where(~F.col("learned"))).select(KEY, "id_usager", "grav", *probabilities)
 
 
-def fatality_model(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
+def fatality_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scored_from: date = SCORED_FROM
+) -> DataFrame:
     """Learn a person's risk of being killed from the circumstances, and score the latest year."""
-    return score_fatality(CleanTables.from_raw(spark, data_dir), scored_from, scratch_folder(spark, "model"))
+    out_dir = out_dir or scratch_folder(spark, "models")
+    return score_fatality(clean_tables(spark, data_dir), scored_from, f"{out_dir}/fatality_model")
 
 
 def severity_imputation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Estimate the four severity probabilities where severity was not recorded, tested on the latest year."""
-    tables = CleanTables.from_raw(spark, data_dir)
+    tables = clean_tables(spark, data_dir)
     return impute_severity(tables, tables.source("persons"), scored_from)

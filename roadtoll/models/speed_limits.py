@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.operators.quantiles import discrete_quantiles
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize
 
@@ -53,6 +53,6 @@ def predict_speed_limits(roads: DataFrame, scored_from: date) -> DataFrame:
 
 def speed_limit_imputation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Predict missing or impossible speed limits from the road and its setting, tested on the latest year."""
-    tables = CleanTables.from_raw(spark, data_dir)
+    tables = clean_tables(spark, data_dir)
     roads = tables.accidents("date_accident", "agg").join(tables.roads("catr", "nbv", "vma"), KEY)
     return predict_speed_limits(roads, scored_from)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def accident_profiles(tables: CleanTables) -> DataFrame:
         return sum(F.when(F.expr(rule), 1 << TRAIT_NAMES.index(name)).otherwise(0) for name, rule in traits)
 
     profiles = tables.accidents("lum", "agg", "inter", "atm", "col").select(KEY, bits("accidents").alias("own"))
-    details = {"roads": tables.roads("catr", "surf"), "vehicles": tables.vehicles(), "persons": tables.persons()}
+    details = {"roads": tables.roads("catr", "surf")} | {k: tables.with_copies(k) for k in ("vehicles", "persons")}
     for kind, rows in details.items():
         profiles = profiles.join(rows.groupBy(KEY).agg(F.bit_or(bits(kind)).alias(kind)), KEY, "left")
     return profiles.select(KEY, sum(map(F.zeroifnull, ["own", *details])).alias("profile"))
@@ -96,5 +97,5 @@ def accident_typology(spark: SparkSession, data_dir: str, n_scenarios: int = 8,
 
     Scenarios are numbered from the most common. `distance` says how untypical of it the accident is.
     """
-    profiles = materialize(accident_profiles(CleanTables.from_raw(spark, data_dir)), "profiles")
+    profiles = materialize(accident_profiles(clean_tables(spark, data_dir)), "profiles")
     return profiles.join(F.broadcast(learn_scenarios(profiles, n_scenarios, seed)), "profile").drop("profile")

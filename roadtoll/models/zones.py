@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.analyses.positions import COORDINATE_BUCKET_DEGREES, OUTLIER_KM, with_distance_from_centre
-from roadtoll.operators.joins import fits_broadcast
+from roadtoll.analyses.positions import OUTLIER_KM, with_distance_from_centre
 from roadtoll.operators.quantiles import order_statistics
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.sources.scratch import materialize
 
 _AXES = ("lat", "lon")
@@ -22,21 +21,14 @@ def zones_per_department(positions: DataFrame, n_zones: int, iterations: int) ->
     positions = materialize(positions.select("dep", *_AXES), "zone-positions")
     zones = range(n_zones)
     starts = order_statistics(
-        positions,
-        ["dep"],
-        ["lon", "lat"],
-        F.floor(F.col("lon") / COORDINATE_BUCKET_DEGREES),
-        lambda size: [F.floor((2 * zone + 1) * size / (2 * n_zones)) for zone in zones],
+        positions, ["dep"], ["lon", "lat"], lambda size: [F.floor((2 * z + 1) * size / (2 * n_zones)) for z in zones]
     )
     centres = starts.groupBy("dep").agg(
         *(F.max(F.when(F.col("pick") == z, F.col(axis))).alias(f"{axis}_{z}") for z in zones for axis in _AXES)
     )
-    centres = materialize(centres, "zone-centres")
-    few_departments = fits_broadcast(centres)
-
     nearest, moves = _nearest_zone(zones), [column for zone in zones for column in _moved_centre(zone)]
     for _ in range(iterations):
-        placed = positions.join(F.broadcast(centres) if few_departments else centres, "dep")
+        placed = positions.join(materialize(centres, "zone-centres"), "dep")
         centres = placed.withColumn("zone", nearest).groupBy("dep").agg(*moves)
 
     rows = (
@@ -70,5 +62,5 @@ def _moved_centre(zone: int) -> list[Column]:
 
 def patrol_zones(spark: SparkSession, data_dir: str, n_zones: int = 3, iterations: int = 10) -> DataFrame:
     """Divide each department's accidents, misplaced ones aside, into zones and give their centres."""
-    accidents = with_distance_from_centre(CleanTables.from_raw(spark, data_dir).located_accidents("dep"))
+    accidents = with_distance_from_centre(clean_tables(spark, data_dir).located_accidents("dep"))
     return zones_per_department(accidents.where(F.col("distance_km") <= OUTLIER_KM), n_zones, iterations)

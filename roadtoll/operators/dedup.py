@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.session import shuffle_partitions
+from roadtoll.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -38,13 +38,30 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], needed: Sequence[str] |
     return first_per_key(rows, keys, [F.asc_nulls_last(name) for name in compared])
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says. Very many copies of one row are made by many tasks."""
-    last_chunk = F.floor((F.col(times) - 1) / _COPIES_PER_CHUNK)
-    chunks = rows.where(F.col(times) > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-    in_chunk = F.least(F.col(times) - F.col("_chunk") * _COPIES_PER_CHUNK, F.lit(_COPIES_PER_CHUNK))
+def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null `keys` occur more than once, as a scratch table.
+
+    Usually they are few, and finding them from the keys alone spares the others any comparison of whole rows.
+    """
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    return materialize(rows.join(materialize(repeated, "repeated-keys"), list(keys), "semi"), "repeated-rows")
+
+
+def repeat_rows(rows: DataFrame, times: str, n_partitions: int) -> DataFrame:
+    """Each row as often as its column `times` says, dealt evenly over `n_partitions`.
+
+    Only counts are shuffled. The copies of one row go to the partitions in turn and are made there, a chunk
+    at a time.
+    """
+    last_copy = F.col(times) - 1
+    first_partition = F.pmod(F.xxhash64(*rows.columns), n_partitions)
+    span = _COPIES_PER_CHUNK * n_partitions
+    last_in_chunk = F.least(F.col("_chunk") + (span - 1), last_copy)
     return (
-        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
-        .drop(times, "_chunk", "_copy")
+        rows.where(last_copy >= 0)
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(last_copy, F.lit(n_partitions - 1)))))
+        .repartitionById(n_partitions, ((first_partition + F.col("_turn")) % n_partitions).cast("int"))
+        .withColumn("_chunk", F.explode(F.sequence("_turn", last_copy, F.lit(span))))
+        .withColumn("_copy", F.explode(F.sequence("_chunk", last_in_chunk, F.lit(n_partitions))))
+        .drop(times, "_turn", "_chunk", "_copy")
     )

@@ -1,107 +1,107 @@
 """Exact density clustering (DBSCAN) on a grid, after Gan and Tao, SIGMOD 2015.
 
-Points in a crowded cell are all cores and all linked, so they need no comparison. Only the other points are
-compared with their surroundings, and there are boundedly many of those near any place. Clusters are then
-the connected components of a graph of cells rather than of points.
+The points of a crowded cell are all cores and all linked, so they act as one node and need no comparison.
+Every other point is a node of its own; there are boundedly many of those near any place. Clusters are the
+connected components of the core nodes, a graph whose size is limited by the area, however dense it gets.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.components import connected_components
-from roadtoll.operators.grid import MAX_DEPTH, Crowding, Reach, boxes, close_pairs, extent, split_by_crowding
+from roadtoll.operators.grid import AXES, MAX_DEPTH, Reach, boxes, close_pairs, crowded_cells, extent, with_crowd_id
 from roadtoll.operators.joins import union_all
+from roadtoll.session import at_once
 from roadtoll.sources.scratch import materialize
 
-CROWD = 32
+# Two boxes are compared point by point only if that takes no more comparisons than this.
+MAX_COMPARISONS = 4096
 
 
-def density_clusters(points: DataFrame, reach: Reach, min_neighbours: int, crowd: int = CROWD) -> DataFrame:
-    """`id`, `is_core`, `cluster_id` and `cluster_size` of every point that lies in a cluster.
+def density_clusters(
+    points: DataFrame, reach: Reach, min_neighbours: int, max_comparisons: int = MAX_COMPARISONS
+) -> DataFrame:
+    """`id`, `is_core`, `cluster_id` and `cluster_size` of every point; the last two are null outside clusters.
 
     A core has at least `min_neighbours` other points close to it. Cores linked by a chain of close cores form
     a cluster, named after its smallest core. Any other point joins the first-named cluster among the cores
     close to it. With `min_neighbours` 1, the clusters are simply the groups of linked points.
     """
-    crowding = split_by_crowding(points, reach, max(crowd, min_neighbours))
-    near_cores = _cores_near_loose_points(crowding, reach, min_neighbours)
-
-    edges = near_cores.where("is_core").select(F.col("own_cell").alias("a"), F.col("cell").alias("b"))
-    claims = near_cores.select("id", "is_core", "cell")
-    if crowding.crowded is not None:
-        edges = edges.union(_touching_crowded_cells(crowding, reach))
-        claims = claims.union(crowding.crowded.select("id", F.lit(True), "cell"))
-
-    claims = claims.join(connected_components(edges).toDF("cell", "component"), "cell", "left")
-    claims = claims.select("id", "is_core", F.coalesce("component", "cell").alias("component")).distinct()
-    claims = materialize(claims, "claims")
-    names = claims.where("is_core").groupBy("component").agg(F.min("id").alias("cluster_id"))
-    members = (
-        claims.join(materialize(names, "cluster-names"), "component")
-        .groupBy("id", "is_core")
-        .agg(F.min("cluster_id").alias("cluster_id"))
-    )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return members.join(materialize(sizes, "cluster-sizes"), "cluster_id").select(*members.columns, "cluster_size")
-
-
-def _cores_near_loose_points(crowding: Crowding, reach: Reach, min_neighbours: int) -> DataFrame:
-    """For each loose point (`id`, `own_cell`, `is_core`), every `cell` that has a core close to it."""
-    # Neighbours in a crowded cell go without an id, so that they are counted as one row.
-    others = crowding.loose
-    if crowding.crowded is not None:
-        others = union_all([others, crowding.crowded.drop("id")])
-    neighbours = (
-        close_pairs(crowding.loose, others, reach)
-        .where(~F.col("a.id").eqNullSafe(F.col("b.id")))
-        .select("a.id", F.col("a.cell").alias("own_cell"), "b.cell", F.col("b.id").alias("other"))
-        .groupBy("id", "own_cell", "cell", "other")
-        .count()
+    points = materialize(points, "points")
+    crowds = materialize(crowded_cells(points, reach, min_neighbours), "crowds")
+    points = materialize(with_crowd_id(points, reach, crowds), "points")
+    points = points.withColumn("node", F.coalesce("crowd_id", "id"))
+    neighbours, touching = at_once(
+        points.sparkSession,
+        lambda: _neighbours_of_loose_points(points, reach),
+        lambda: _touching_crowds(points.dropna(subset="crowd_id"), reach, max_comparisons),
     )
-    # Cells within reach are few and a loose one has few points, so these lists are bounded.
-    surroundings = neighbours.groupBy("id", "own_cell").agg(
-        (F.sum("count") >= min_neighbours).alias("is_core"),
-        F.collect_list(F.struct("cell", "other")).alias("neighbours"),
-    )
-    surroundings = materialize(surroundings, "surroundings")
-
-    itself = F.struct(F.col("own_cell").alias("cell"), F.col("id").alias("other"))
-    cores = surroundings.where("is_core").select(F.col("id").alias("other"), F.lit(True).alias("other_is_core"))
-    near_cores = (
-        surroundings.select("id", "own_cell", "is_core", F.inline(F.array_append("neighbours", itself)))
-        .join(cores, "other", "left")
-        .where(F.col("other_is_core") | F.col("other").isNull())
-        .select("id", "own_cell", "is_core", "cell")
+
+    counted = neighbours.groupBy("node").agg(F.sum("count").alias("count"))
+    cores = counted.where(F.col("count") >= min_neighbours).select("node").union(crowds.select("crowd_id"))
+    links = neighbours.join(cores, "node", "semi").join(cores.toDF("other"), "other", "semi")
+    components = connected_components(touching.union(links.select("node", "other")).toDF("a", "b"))
+    cores = cores.join(components.withColumnRenamed("vertex", "node"), "node", "left")
+    cores = materialize(cores.select("node", F.coalesce("component", "node").alias("cluster_id")), "cores")
+
+    # A core is offered only its own cluster, so one rule serves for cores and other points alike.
+    offers = neighbours.join(cores.withColumnRenamed("node", "other"), "other").select("node", "cluster_id")
+    members = (
+        union_all([cores.withColumn("is_core", F.lit(True)), offers])
+        .groupBy("node")
+        .agg(F.bool_or("is_core").alias("is_core"), F.min("cluster_id").alias("cluster_id"))
     )
-    return materialize(near_cores.distinct(), "near-cores")
+    placed = points.join(materialize(members, "members"), "node", "left")
+    clustered = placed.dropna(subset="cluster_id")
+    sizes = materialize(clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster-sizes")
+    return union_all([
+        clustered.join(sizes, "cluster_id").select("id", "is_core", "cluster_id", "cluster_size"),
+        placed.where(F.col("cluster_id").isNull()).select("id", F.lit(False).alias("is_core")),
+    ]).fillna({"is_core": False})
+
 
+def _neighbours_of_loose_points(points: DataFrame, reach: Reach) -> DataFrame:
+    """For each loose `node`: every `other` node with points close to it, and their `count`."""
+    pairs = close_pairs(points.where(F.col("crowd_id").isNull()), points, reach)
+    others = pairs.where(F.col("a.node") != F.col("b.node")).select("a.node", F.col("b.node").alias("other"))
+    return materialize(others.groupBy("node", "other").count(), "neighbours")
 
-def _touching_crowded_cells(crowding: Crowding, reach: Reach) -> DataFrame:
-    """The pairs of crowded cells in which some point of one is close to some point of the other.
 
-    One point of each box is tried. If they are close the cells touch; if the boxes are too far apart they are
-    dropped; otherwise both are halved and the halves are tried, until every pair of cells is decided.
+def _touching_crowds(crowded: DataFrame, reach: Reach, max_comparisons: int) -> DataFrame:
+    """The pairs of crowds (`crowd_a`, `crowd_b`) in which a point of one is close to a point of the other.
+
+    One point of each box is tried. If they are close the crowds touch; if the boxes are too far apart they
+    are dropped; if they are small their points are compared; otherwise the halves of both are tried.
     """
-    a, b = F.col("a"), F.col("b")
-    cells = ["cell_a", "cell_b"]
-    within_reach = reach.may_be_close(extent(a), extent(b))
+    crowds = ["crowd_a", "crowd_b"]
+    whole = materialize(boxes(crowded, reach), "boxes")
     # A box's own point lies within one reach of all its others, hence three reaches between two such points.
-    undecided = (
-        close_pairs(crowding.crowded_boxes, crowding.crowded_boxes, reach.times(3))
-        .where((a["cell"] < b["cell"]) & within_reach)
-        .select(a["cell"].alias("cell_a"), b["cell"].alias("cell_b"), "a", "b")
-    )
+    pairs = close_pairs(whole, whole, reach.times(3), bucket_reaches=4).where(F.col("a.id") < F.col("b.id"))
+    pairs = pairs.withColumns({"crowd_a": F.col("a.id"), "crowd_b": F.col("b.id")})
+
+    within_reach, close = reach.may_be_close(extent("a"), extent("b")), reach.close("a", "b")
+    few_comparisons = F.col("a.spots") <= max_comparisons / F.col("b.spots")
     touching = []
-    for depth in range(1, MAX_DEPTH + 2):
-        undecided = materialize(undecided, "box-pairs")
-        touching.append(undecided.where(reach.close(a, b)).select(*cells))
-        undecided = undecided.join(touching[-1], cells, "anti")
+    for depth in range(MAX_DEPTH + 1):
+        verdict = F.when(close, "touch").when(few_comparisons | (depth == MAX_DEPTH), "compare").otherwise("halve")
+        cells = (F.col(f"{side}.cell").alias(f"cell_{side}") for side in "ab")
+        tried = materialize(pairs.where(within_reach).select(*crowds, *cells, verdict.alias("verdict")), "box-pairs")
+        touch, compare, halve = (tried.where(F.col("verdict") == v) for v in ("touch", "compare", "halve"))
+
+        spots = crowded.select(*AXES).distinct().withColumn("cell", reach.cell(depth))
+        compared = _beside(compare.join(touch, crowds, "anti"), spots, "cell").where(close)
+        touching.append(materialize(touch.select(*crowds).union(compared.select(*crowds).distinct()), "touching"))
+        undecided = halve.join(touching[-1], crowds, "anti")
         if undecided.isEmpty():
             break
-        concerned = undecided.select(F.explode(F.array(*cells)).alias("cell"))
-        halves = materialize(boxes(crowding.crowded.join(concerned, "cell", "semi"), reach, depth), "halves")
-        for side in ("a", "b"):
-            whole = undecided.withColumn("parent", F.col(side)["cell"]).drop(side)
-            undecided = whole.join(halves.select("parent", F.struct("*").alias(side)), "parent").drop("parent")
-        undecided = undecided.where(within_reach)
+        concerned = undecided.select(F.explode(F.array(*crowds)).alias("crowd_id"))
+        halves = boxes(crowded.join(concerned, "crowd_id", "semi"), reach, depth + 1)
+        pairs = _beside(undecided, materialize(halves, "boxes"), "parent")
     return union_all(touching)
+
+
+def _beside(cell_pairs: DataFrame, contents: DataFrame, cell: str) -> DataFrame:
+    """Each pair of cells with every `a` of `contents` in the first and every `b` in the second."""
+    for side in "ab":
+        cell_pairs = cell_pairs.join(contents.alias(side), F.col(f"cell_{side}") == F.col(f"{side}.{cell}"))
+    return cell_pairs

@@ -3,16 +3,18 @@
 Points in cells that are not crowded are compared directly. A crowded cell is met as a box: if it lies wholly
 within reach, its timeline answers for all its points at once; if the edge of the reach runs through it, it is
 halved until its parts are wholly inside, wholly outside or small enough to compare.
+
+Each way yields findings: a point's `id`, a number `n` of its forerunners, and the latest of those.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.operators.grid import MAX_DEPTH, Crowding, Reach, boxes, close_pairs, extent, split_by_crowding
+from roadtoll.operators.grid import MAX_DEPTH, Reach, boxes, close_pairs, crowded_cells, extent, with_crowd_id
 from roadtoll.operators.joins import union_all
 from roadtoll.sources.scratch import materialize
 
-CROWD = 64
+CROWD = 256
 
 
 def count_forerunners(points: DataFrame, metres: float, look_back: int, crowd: int = CROWD) -> DataFrame:
@@ -22,18 +24,27 @@ def count_forerunners(points: DataFrame, metres: float, look_back: int, crowd: i
     time `elapsed` since it.
     """
     reach = Reach(metres)
-    # Cells are cut in space only. The time moves to `moment`, where the grid does not look at it.
-    crowding = split_by_crowding(points.withColumns({"moment": F.col("t"), "t": F.lit(0)}), reach, crowd)
-    direct = close_pairs(crowding.loose, crowding.everyone, reach)
-    findings = [points.select("id", F.lit(0).alias("n")), _among_pairs(direct, look_back)]
-    if crowding.crowded is not None:
-        findings += _among_crowds(crowding, reach, look_back, crowd)
-    latest = F.min(F.when(F.col("n") > 0, F.struct("elapsed", "last_id")))
+    # One number that orders the points lets the latest be picked by hashing, with no sort of the findings.
+    # Cells are cut in space only, so the time moves to `moment`, where the grid does not look at it.
+    latest_first = materialize(points, "points").orderBy(F.desc("t"), "id")
+    points = latest_first.withColumns({"place": F.monotonically_increasing_id(), "moment": F.col("t"), "t": F.lit(0)})
+    points = materialize(points, "points")
+
+    findings, loose = [points.select("id", F.lit(0).alias("n"))], points
+    crowds = materialize(crowded_cells(points, reach, crowd), "crowds")
+    if not crowds.isEmpty():
+        flagged = materialize(with_crowd_id(points, reach, crowds), "points")
+        loose = flagged.where(F.col("crowd_id").isNull())
+        findings += _among_crowds(points, flagged.dropna(subset="crowd_id"), reach, look_back, crowd)
+    findings.append(_among_pairs(close_pairs(loose, points, reach, bucket_reaches=4), look_back))
     return (
         union_all(findings)
         .groupBy("id")
-        .agg(F.sum("n").alias("n_forerunners"), latest.alias("latest"))
-        .select("id", "n_forerunners", "latest.last_id", "latest.elapsed")
+        .agg(
+            F.sum("n").alias("n_forerunners"),
+            F.min_by("last_id", "place").alias("last_id"),
+            F.min("elapsed").alias("elapsed"),
+        )
     )
 
 
@@ -41,53 +52,51 @@ def _among_pairs(pairs: DataFrame, look_back: int) -> DataFrame:
     """A finding for each pair of close points in which `a` is a forerunner of `b`."""
     elapsed = F.col("b.moment") - F.col("a.moment")
     return pairs.where(elapsed.between(1, look_back)).select(
-        "b.id", F.lit(1).alias("n"), elapsed.alias("elapsed"), F.col("a.id").alias("last_id")
+        "b.id", F.lit(1).alias("n"), "a.place", F.col("a.id").alias("last_id"), elapsed.alias("elapsed")
     )
 
 
-def _among_crowds(crowding: Crowding, reach: Reach, look_back: int, crowd: int) -> list[DataFrame]:
-    """Findings among the points of crowded cells. A meeting is a box `a` and a point `b` that may reach it."""
-    box, point = F.col("a"), F.col("b")
-    within_reach = reach.may_be_close(extent(box), (point, point))
-    meetings = close_pairs(crowding.crowded_boxes, crowding.everyone, reach.times(2))
+def _among_crowds(points: DataFrame, crowded: DataFrame, reach: Reach, look_back: int, crowd: int) -> list[DataFrame]:
+    """Findings among the `crowded` points. A meeting is a box `a` and a point `b` that may reach it."""
+    box, point = extent("a"), ("b", "b")
+    within_reach, wholly = reach.may_be_close(box, point), reach.all_close(box, point)
+    meetings = close_pairs(materialize(boxes(crowded, reach), "boxes"), points, reach.times(2), bucket_reaches=4)
+    asker = [f"b.{name}" for name in points.columns]
     findings = []
     for depth in range(MAX_DEPTH + 1):
-        treatment = (
-            F.when(reach.all_close(extent(box), (point, point)), "whole")
-            .when((box["size"] <= crowd) | F.lit(depth == MAX_DEPTH), "compare")
-            .otherwise("halve")
-        )
-        met = meetings.where(within_reach).select("a.cell", "b", treatment.alias("treatment"))
+        small = (F.col("a.size") <= crowd) | (depth == MAX_DEPTH)
+        verdict = F.when(wholly, "whole").when(small, "compare").otherwise("halve")
+        met = meetings.where(within_reach).select("a.cell", *asker, verdict.alias("verdict"))
         met = materialize(met, "meetings")
-        whole, compare, halve = (met.where(F.col("treatment") == t) for t in ("whole", "compare", "halve"))
+        whole, compare, halve = (met.where(F.col("verdict") == v) for v in ("whole", "compare", "halve"))
 
-        residents = crowding.crowded.withColumn("cell", reach.cell(depth))
-        findings.append(_among_whole_cells(whole.select("cell", "b.id", "b.moment"), residents, look_back))
-        pairs = compare.join(residents.select("cell", F.struct("*").alias("a")), "cell")
-        findings.append(_among_pairs(pairs.where(reach.close(box, point)), look_back))
+        residents = crowded.withColumn("cell", reach.cell(depth))
+        findings.append(_among_whole_cells(whole.select("cell", "id", "moment"), residents, look_back))
+        pairs = compare.alias("b").join(residents.alias("a"), "cell")
+        findings.append(_among_pairs(pairs.where(reach.close("a", "b")), look_back))
         if halve.isEmpty():
             break
-        halves = materialize(boxes(crowding.crowded, reach, depth + 1), "halves")
-        meetings = halve.join(halves.select(F.col("parent").alias("cell"), F.struct("*").alias("a")), "cell")
+        halves = materialize(boxes(crowded, reach, depth + 1), "boxes")
+        meetings = halves.alias("a").join(halve.withColumnRenamed("cell", "parent").alias("b"), "parent")
     return findings
 
 
 def _among_whole_cells(questions: DataFrame, residents: DataFrame, look_back: int) -> DataFrame:
     """A finding for each point (`id`, `moment`) and `cell` that lies wholly within its reach."""
     timelines = (
-        union_all([residents.select("cell", "moment", "id"), questions.select("cell", "moment")])
+        union_all([residents.select("cell", "moment", "id", "place"), questions.select("cell", "moment")])
         .groupBy("cell", "moment")
-        .agg(F.count("id").alias("n_now"), F.min("id").alias("last_id"))
+        .agg(F.count("id").alias("n_now"), F.min("place").alias("place"), F.min("id").alias("last_id"))
     )
     in_order = Window.partitionBy("cell").orderBy("moment")
     before, too_early = (in_order.rangeBetween(Window.unboundedPreceding, -gap) for gap in (1, look_back + 1))
-    latest = F.max(F.when(F.col("n_now") > 0, F.struct("moment", "last_id"))).over(before)
     answers = timelines.select(
         "cell",
         "moment",
         (F.sum("n_now").over(before) - F.zeroifnull(F.sum("n_now").over(too_early))).alias("n"),
-        (F.col("moment") - latest["moment"]).alias("elapsed"),
-        latest["last_id"].alias("last_id"),
+        F.min("place").over(before).alias("place"),
+        F.min_by("last_id", "place").over(before).alias("last_id"),
+        (F.col("moment") - F.min_by("moment", "place").over(before)).alias("elapsed"),
     )
-    answers = materialize(answers.where(F.col("n") > 0), "cell-timelines")
-    return questions.join(answers, ["cell", "moment"]).select("id", "n", "elapsed", "last_id")
+    answers = materialize(answers.where(F.col("n") > 0), "timelines")
+    return questions.join(answers, ["cell", "moment"]).drop("cell", "moment")

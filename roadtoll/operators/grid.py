@@ -4,6 +4,8 @@ A point is a row with a unique `id`, Earth-centred coordinates `x`, `y`, `z` in
 time `t`. The cells of the grid are so small that any two points in one cell are close. A cell with many
 points is "crowded" and is handled as a box, so that its points are never paired with each other; a box can
 be halved along every axis, which gives the cells of the next depth.
+
+Functions that compare two things take their names, such as the aliases "a" and "b" of a join.
 """
 
 import math
@@ -13,28 +15,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.geo import chord_metres, earth_centred
-from roadtoll.sources.scratch import materialize
+from roadtoll.operators.joins import salted_join
 
 SPACE = ("x", "y", "z")
 AXES = (*SPACE, "t")
 
 # After this many halvings a cell is about as small as doubles can resolve at the Earth's radius.
-MAX_DEPTH = 36
+MAX_DEPTH = 30
+
+# Bucket numbers wrap around on each axis so that four of them fit one key. Buckets that share a key this way
+# are far apart and only cost a comparison.
+_BUCKETS_PER_AXIS = 2**15
 
-# Side of a search bucket, in reaches. A wider one means fewer copies of a point but more candidates.
-_BUCKET_REACHES = 4
+Extent = tuple[str, str]
 
 
 def as_points(rows: DataFrame, id_column: str, time: Column) -> DataFrame:
-    """Store rows that have `lat` and `lon` in degrees as points; those whose `time` is null are left out."""
+    """Rows that have `lat` and `lon` in degrees as points; those whose `time` is null are left out."""
     position = earth_centred(F.col("lat"), F.col("lon"))
-    points = rows.select(F.col(id_column).alias("id"), *position, time.cast("long").alias("t"))
-    return materialize(points.where(F.col("t").isNotNull()), "points")
+    return rows.select(F.col(id_column).alias("id"), *position, time.cast("long").alias("t")).dropna(subset="t")
 
 
-def extent(item: Column) -> tuple[Column, Column]:
+def extent(box: str) -> Extent:
     """The low and the high corner of a box."""
-    return item["low"], item["high"]
+    return f"{box}.low", f"{box}.high"
+
+
+def _offset(start: str, end: str, axis: str) -> Column:
+    return F.col(f"{end}.{axis}") - F.col(f"{start}.{axis}")
 
 
 @dataclass(frozen=True)
@@ -47,82 +55,81 @@ class Reach:
     def times(self, factor: int) -> "Reach":
         return Reach(self.metres * factor, self.time * factor)
 
-    def close(self, a: Column, b: Column) -> Column:
-        return self._allows({axis: F.abs(a[axis] - b[axis]) for axis in AXES})
+    def close(self, a: str, b: str) -> Column:
+        return self._allows({axis: F.abs(_offset(a, b, axis)) for axis in AXES})
 
-    def may_be_close(self, a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
+    def may_be_close(self, a: Extent, b: Extent) -> Column:
         """Whether the nearest places of two extents are close."""
-        gaps = {axis: F.greatest(a[0][axis] - b[1][axis], b[0][axis] - a[1][axis], F.lit(0)) for axis in AXES}
+        gaps = {axis: F.greatest(_offset(a[1], b[0], axis), _offset(b[1], a[0], axis), F.lit(0)) for axis in AXES}
         return self._allows(gaps)
 
-    def all_close(self, a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
+    def all_close(self, a: Extent, b: Extent) -> Column:
         """Whether even the farthest places of two extents are close."""
-        return self._allows({axis: F.greatest(a[1][axis] - b[0][axis], b[1][axis] - a[0][axis]) for axis in AXES})
+        return self._allows({axis: F.greatest(_offset(a[0], b[1], axis), _offset(b[0], a[1], axis)) for axis in AXES})
 
     def cell(self, depth: int = 0) -> Column:
         """The cell of a point row after `depth` halvings."""
         # A shade under the side whose diagonal is the reach, so that rounding cannot part a cell's points.
-        side = 0.999 * chord_metres(self.metres) / math.sqrt(3)
-        indices = [F.floor(F.col(axis) / side * 2**depth).alias(axis) for axis in SPACE]
-        slots = self.time + 1
-        time_halvings = min(depth, slots.bit_length())
-        return F.struct(*indices, F.floor(F.col("t") / slots * 2**time_halvings).alias("t"))
+        sides = dict.fromkeys(SPACE, 0.999 * chord_metres(self.metres) / math.sqrt(3)) | {"t": self.time + 1}
+        return F.struct(*(F.floor(F.col(axis) / (side / 2**depth)).alias(axis) for axis, side in sides.items()))
 
     def _allows(self, gaps: dict[str, Column]) -> Column:
-        squared = sum(gaps[axis] * gaps[axis] for axis in SPACE)
-        return (squared <= chord_metres(self.metres) ** 2) & (gaps["t"] <= self.time)
+        x, y, z = (gaps[axis] for axis in SPACE)
+        return (gaps["t"] <= self.time) & (x * x + y * y + z * z <= chord_metres(self.metres) ** 2)
 
 
-def close_pairs(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
-    """Structs `a` and `b` for each row of `left` and each row of `right` close to it.
+def close_pairs(sparse: DataFrame, dense: DataFrame, reach: Reach, bucket_reaches: int = 8) -> DataFrame:
+    """Each row of `sparse`, under the alias `a`, beside each row of `dense` close to it, under `b`.
 
-    `left` must have a bounded number of rows in any cell, which keeps the work linear in `right`. Each of its
-    rows is sent to the few buckets that its reach touches.
+    `sparse` must have a bounded number of rows in any cell, which keeps the work linear in `dense`. Each of
+    its rows is sent to the few buckets that its reach touches, and a bucket that holds much of `dense` is
+    split. Buckets are `bucket_reaches` wide; wider ones mean fewer copies of a row but more comparisons.
     """
-    margins = dict.fromkeys(SPACE, reach.metres) | {"t": reach.time}
+    margins = dict.fromkeys(SPACE, reach.metres) | ({"t": reach.time} if reach.time else {})
+
+    def number(axis: str, shift: int = 0) -> Column:
+        return F.floor((F.col(axis) + shift * margins[axis]) / (bucket_reaches * margins[axis]))
 
-    def bucket(axis: str, shift: int = 0) -> Column:
-        return F.floor((F.col(axis) + shift * margins[axis]) / max(_BUCKET_REACHES * margins[axis], 1))
+    def bucket(numbers: list[Column]) -> Column:
+        digits = (F.pmod(n, _BUCKETS_PER_AXIS) * _BUCKETS_PER_AXIS**place for place, n in enumerate(numbers))
+        return sum(digits).alias("bucket")
 
-    probes = left.select(F.struct("*").alias("a"), *AXES)
-    for axis in AXES:
-        probes = probes.withColumn(axis, F.explode(F.sequence(bucket(axis, -1), bucket(axis, 1))))
-    residents = right.select(F.struct("*").alias("b"), *(bucket(axis).alias(axis) for axis in AXES))
-    return probes.join(residents, list(AXES)).where(reach.close(F.col("a"), F.col("b"))).select("a", "b")
+    visitors = sparse
+    for axis in margins:
+        visitors = visitors.withColumn(f"_{axis}", F.explode(F.sequence(number(axis, -1), number(axis, 1))))
+    visitors = visitors.select(*sparse.columns, bucket([F.col(f"_{axis}") for axis in margins]))
+    residents = dense.select("*", bucket([number(axis) for axis in margins]))
+    return salted_join(residents.alias("b"), visitors.alias("a"), ["bucket"]).where(reach.close("a", "b"))
 
 
 def boxes(points: DataFrame, reach: Reach, depth: int = 0) -> DataFrame:
-    """A row per occupied `cell`: its `parent` cell, its `size`, its extent, and one of its points as x, y, z, t."""
+    """A row per occupied `cell`: its `parent` cell, its `size`, its extent, and its least point as `id`, `x`, ...
+
+    `spots` is the size again, but 1 if all the points coincide.
+    """
 
     def corner(extreme) -> Column:
         return F.struct(*(extreme(axis).alias(axis) for axis in AXES))
 
-    cells = (reach.cell(max(depth - 1, 0)).alias("parent"), reach.cell(depth).alias("cell"))
-    return points.groupBy(*cells).agg(
+    cells = points.groupBy(reach.cell(depth).alias("cell")).agg(
         F.count("*").alias("size"),
         corner(F.min).alias("low"),
         corner(F.max).alias("high"),
+        F.min("id").alias("id"),
         *(F.min_by(axis, "id").alias(axis) for axis in AXES),
     )
+    return cells.withColumns({
+        "parent": F.struct(*(F.shiftright(f"cell.{axis}", 1).alias(axis) for axis in AXES)),
+        "spots": F.when(F.col("low") == F.col("high"), 1).otherwise(F.col("size")),
+    })
 
 
-@dataclass(frozen=True)
-class Crowding:
-    """Points, each with its `cell`, split by whether the cell is crowded. The last two are None if none is."""
-
-    everyone: DataFrame
-    loose: DataFrame
-    crowded: DataFrame | None
-    crowded_boxes: DataFrame | None
-
-
-def split_by_crowding(points: DataFrame, reach: Reach, crowd: int) -> Crowding:
-    """Tell the points in cells with more than `crowd` points from the others."""
-    everyone = points.withColumn("cell", reach.cell())
-    crowded_boxes = materialize(boxes(points, reach).where(F.col("size") > crowd), "crowded-cells")
-    if crowded_boxes.isEmpty():
-        return Crowding(everyone, everyone, None, None)
-    cells = crowded_boxes.select("cell", F.lit(True).alias("is_crowded"))
-    flagged = materialize(everyone.join(cells, "cell", "left"), "flagged-points")
-    loose = flagged.where(F.col("is_crowded").isNull()).select(*everyone.columns)
-    return Crowding(everyone, loose, flagged.where("is_crowded").select(*everyone.columns), crowded_boxes)
+def crowded_cells(points: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+    """Each `cell` with more than `crowd` points, and the least id among them as `crowd_id`."""
+    cells = points.groupBy(reach.cell().alias("cell")).agg(F.count("*").alias("size"), F.min("id").alias("crowd_id"))
+    return cells.where(F.col("size") > crowd).drop("size")
+
+
+def with_crowd_id(points: DataFrame, reach: Reach, crowds: DataFrame) -> DataFrame:
+    """Add the `crowd_id` of each point's cell from `crowded_cells`; it is null for the other, loose, points."""
+    return points.withColumn("cell", reach.cell()).join(crowds, "cell", "left").drop("cell")

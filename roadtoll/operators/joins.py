@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.sketches import heavy_hitters
-from roadtoll.session import shuffle_partitions
+from roadtoll.session import task_count
 
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -32,9 +32,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether narrow `rows` are few enough to send to every executor. Counts them."""
-    return rows.count() <= max_rows
+def broadcast_if_few(
+    rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, counted: DataFrame | None = None
+) -> DataFrame:
+    """Narrow `rows`, marked to be sent to every executor if a count finds no more than `max_rows` of them.
+
+    `counted` may be a frame that is cheaper to count and has at least as many rows.
+    """
+    return F.broadcast(rows) if (rows if counted is None else counted).count() <= max_rows else rows
 
 
 def salted_join(
@@ -48,7 +53,7 @@ def salted_join(
     any cheaper frame with the same spread of keys as `many`.
     """
     key_hash = F.xxhash64(*keys)
-    task_share = 0.5 / shuffle_partitions(many.sparkSession)
+    task_share = 0.5 / task_count(many.sparkSession)
     hot = heavy_hitters(many if sample is None else sample, key_hash, max(task_share, _SMALLEST_HOT_SHARE))
     fan_out = {key.value: math.ceil(2 * key.approx_rows / key.n_total / task_share) for key in hot.collect()}
     if not fan_out:

@@ -44,49 +44,45 @@ def discrete_quantiles(
     )
 
 
+def _magnitude_bucket(value: Column) -> Column:
+    """A number that never decreases as `value` grows and changes with every thousandth of its size."""
+    return F.zeroifnull(F.signum(value) * F.floor(F.log(F.abs(value)) * 1000 + 1_000_000))
+
+
 def order_statistics(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column,
-    positions: Callable[[Column], Sequence[Column]],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], positions: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
     """The `order` columns of the rows at chosen positions of each group, were it sorted by them.
 
-    `positions` maps a group's size to the positions wanted, counted from 0. `bucket` is a coarse version of
-    the order that never decreases along it. A first pass counts rows per bucket, and a second looks only
-    inside the buckets that hold a wanted position. Keys and order columns must not be null.
+    `positions` maps a group's size to the positions wanted, counted from 0. Each pass counts rows by one more
+    column, starting with a coarse version of the first, and only among those that share a wanted row's values
+    so far. For coordinates of single precision these histograms stay short however many rows a group has.
 
-    Returns the keys, `pick` (the index into the list of positions) and the `order` columns.
+    Returns the keys, `pick` (the index into the list of positions) and the `order` columns; none may be null.
     """
-    bucketed = rows.select(*keys, *order, bucket.alias("_bucket"))
-    group = Window.partitionBy(*keys)
-    wanted = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_before", sum_before("_count", group.orderBy("_bucket")))
-        .withColumn("_size", F.sum("_count").over(group))
-        .select("*", F.posexplode(F.array(*positions(F.col("_size")))).alias("pick", "_position"))
-        .where(_holds(F.col("_position")))
-        .select(*keys, "_bucket", "pick", (F.col("_position") - F.col("_before")).alias("_position"))
-    )
-    return (
-        bucketed.join(materialize(wanted, "wanted-buckets"), [*keys, "_bucket"])
-        .groupBy(*keys, "pick", "_position", *order)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_before", sum_before("_count", Window.partitionBy(*keys, "pick").orderBy(*order)))
-        .where(_holds(F.col("_position")))
-        .select(*keys, "pick", *order)
-    )
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, bucket_width: float) -> DataFrame:
+    rows = rows.select(*keys, _magnitude_bucket(F.col(order[0])).alias("_bucket"), *order)
+    count = F.count("*").alias("_count")
+
+    def narrowed(histogram: DataFrame, column: str) -> DataFrame:
+        return (
+            histogram.withColumn("_before", sum_before("_count", Window.partitionBy(*keys, "pick").orderBy(column)))
+            .where(_holds(F.col("_position")))
+            .withColumn("_position", F.col("_position") - F.col("_before"))
+            .drop("_count", "_before", "_size")
+        )
+
+    settled = [*keys, "_bucket"]
+    buckets = rows.groupBy(*settled).agg(count).withColumn("_size", F.sum("_count").over(Window.partitionBy(*keys)))
+    wanted = F.posexplode(F.array(*positions(F.col("_size")))).alias("pick", "_position")
+    picks = narrowed(buckets.select("*", wanted), "_bucket")
+    for column in order:
+        candidates = rows.join(materialize(picks, "picks"), settled)
+        picks = narrowed(candidates.groupBy(*picks.columns, column).agg(count), column)
+        settled = [*settled, column]
+    return picks.select(*keys, "pick", *order)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The keys and the `median` of each group: the mean of the middle two values for an even count."""
-    middle = order_statistics(
-        rows,
-        keys,
-        [value],
-        F.floor(F.col(value) / bucket_width),
-        lambda size: [F.floor((size - 1) / 2), F.floor(size / 2)],
-    )
+    middle = order_statistics(rows, keys, [value], lambda size: [F.floor((size - 1) / 2), F.floor(size / 2)])
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # 2**14 registers give a standard error of 0.8 percent, which puts a 5 percent error six of them away.
 _HLL_PRECISION = 14
 
+# The sketches of all tasks are first merged into this many, so that no task has to take in all of them.
+_MERGERS = 256
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values, which can be stored and merged."""
@@ -17,16 +20,20 @@ def distinct_sketch(value: Column | str) -> Column:
 def heavy_hitters(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values that hold at least `min_share` of the rows: `value`, `approx_rows`, `n_total`.
 
-    Each task keeps a frequent-items sketch and only the sketches are shuffled. No such value is missed, and
-    a count is too high by less than a quarter of `min_share` of the rows.
+    Each task keeps a frequent-items sketch and only the sketches are shuffled. No such value is missed, a
+    count is too high by less than a quarter of `min_share` of the rows, and there are at most 2 / `min_share`.
     """
-    top = F.call_function(
-        "approx_top_k", F.col("value"), F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(12 / min_share))
-    )
+    tracked, reported = F.lit(math.ceil(12 / min_share)), F.lit(math.ceil(2 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.select(value.alias("value"))
         .where(F.col("value").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .groupBy(F.spark_partition_id() % _MERGERS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Without a grouping column, Spark fails on a task that has no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.call_function("approx_top_k_estimate", merged, reported).alias("top"), F.sum("n_rows").alias("n_total"))
         .select(F.inline("top").alias("value", "approx_rows"), "n_total")
         .where(F.col("approx_rows") / F.col("n_total") >= min_share)
     )

@@ -1,7 +1,7 @@
 """The whole batch job: raw records to four silver tables to six gold reports, resumable after a stop."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,31 +10,23 @@ from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import union_all
 from roadtoll.plans.bronze import read_bronze, restore_bronze
-from roadtoll.plans.cleaning import CleanTables, clean
+from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.gold import REPORTS, read_report, shared_tolls, write_report
-from roadtoll.plans.silver import cleaning_account, read_silver, silver_table
+from roadtoll.plans.silver import cleaning_account, raw_fingerprint, read_silver, silver_table
 from roadtoll.schemas import KINDS
-from roadtoll.session import side_by_side
-from roadtoll.sources.files import read_marker, write_marker
+from roadtoll.session import at_once, side_by_side
+from roadtoll.sources.deliveries import AS_PUBLISHED, Reading
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.tables import list_files, read_records, table_path
+from roadtoll.sources.stamps import input_fingerprint, is_built_from, stamping
 
 log = logging.getLogger(__name__)
 
-_BUILT_FROM = "_BUILT_FROM"
 _REPORT_KEYS = ("atm", "catr", "dep", "jour_semaine", "heure")
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A text that changes when a file at or below `paths` is added, removed or rewritten."""
-    files = list_files(spark, paths)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return f"{count} files, digest {digest}"
-
-
 @dataclass(frozen=True)
 class BatchJob:
-    """Builds the silver and gold layers from `raw`, which gives the raw rows of a kind.
+    """Stores `tables` as the silver layer and builds the gold layer from what is stored.
 
     Once a table's write is committed it is stamped with the `fingerprint` of the input. With `resume`, tables
     that bear this stamp are kept. One that is half-written has no stamp, and one left by a run over other
@@ -42,45 +34,45 @@ class BatchJob:
     """
 
     spark: SparkSession
-    raw: Callable[[str], DataFrame]
+    tables: CleanTables
     fingerprint: str
     silver_dir: str
     gold_dir: str
     resume: bool = False
 
-    def run(self) -> CleanTables:
-        """Build both layers and return the silver one."""
+    @classmethod
+    def on_raw_tables(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "BatchJob":
+        """The resumable job from the raw tables of a data folder to `out_dir/silver` and `out_dir/gold`."""
+        tables, fingerprint = CleanTables.from_raw(spark, data_dir), raw_fingerprint(spark, data_dir)
+        return cls(spark, tables, fingerprint, f"{out_dir}/silver", f"{out_dir}/gold", resume=True)
+
+    def run(self) -> None:
         self.build_silver()
-        silver = read_silver(self.spark, self.silver_dir)
-        self.build_gold(silver)
-        return silver
+        self.build_gold()
 
-    def build_silver(self, kinds: tuple[str, ...] = KINDS) -> None:
+    def build_silver(self, kinds: Sequence[str] = KINDS) -> None:
         def write(kind: str) -> None:
-            silver_table(self.spark, self.silver_dir, kind).overwrite(clean(kind, self.raw(kind)))
+            with stamping(self.spark, f"{self.silver_dir}/{kind}", self.fingerprint):
+                silver_table(self.spark, self.silver_dir, kind).overwrite(self.tables.table(kind))
 
-        self._write_and_stamp(self.silver_dir, self._still_to_do(self.silver_dir, kinds), write)
+        side_by_side(self.spark, write, self._still_to_do(self.silver_dir, kinds))
 
-    def build_gold(self, silver: CleanTables, names: tuple[str, ...] = tuple(REPORTS)) -> None:
-        if to_do := self._still_to_do(self.gold_dir, names):
-            tolls = shared_tolls(silver)
-            self._write_and_stamp(self.gold_dir, to_do, lambda n: write_report(n, tolls[n], self.gold_dir))
+    def build_gold(self, names: Sequence[str] = tuple(REPORTS)) -> None:
+        to_do = self._still_to_do(self.gold_dir, names)
+        if not to_do:
+            return
+        tolls = shared_tolls(read_silver(self.spark, self.silver_dir))
 
-    def _still_to_do(self, layer: str, names: tuple[str, ...]) -> list[str]:
-        def finished(name: str) -> bool:
-            return read_marker(self.spark, f"{layer}/{name}/{_BUILT_FROM}") == self.fingerprint
+        def write(name: str) -> None:
+            with stamping(self.spark, f"{self.gold_dir}/{name}", self.fingerprint):
+                write_report(name, tolls[name], self.gold_dir)
 
-        return [name for name in names if not (self.resume and finished(name))]
+        side_by_side(self.spark, write, to_do)
 
-    def _write_and_stamp(self, layer: str, names: list[str], write: Callable[[str], object]) -> None:
-        def step(name: str) -> None:
-            stamp = f"{layer}/{name}/{_BUILT_FROM}"
-            # Blanked first, in case the job stops while the old files are being cleared away.
-            write_marker(self.spark, stamp, "")
-            write(name)
-            write_marker(self.spark, stamp, self.fingerprint)
-
-        side_by_side(self.spark, step, names)
+    def _still_to_do(self, layer: str, names: Sequence[str]) -> list[str]:
+        if not self.resume:
+            return list(names)
+        return [name for name in names if not is_built_from(self.spark, f"{layer}/{name}", self.fingerprint)]
 
 
 def run_batch(
@@ -89,22 +81,24 @@ def run_batch(
     silver_dir: str,
     gold_dir: str,
     resume: bool = False,
-    trim: bool = False,
+    reading: Reading = AS_PUBLISHED,
 ) -> DataFrame:
     """Turn the delivered files in `bronze_dir` into the silver tables and the gold reports.
 
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
     beside the verdict on each file's header.
     """
-    fingerprint = f"{input_fingerprint(spark, [bronze_dir])}, trim {trim}"
-    deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", trim=trim)
+    fingerprint = f"{input_fingerprint(spark, [bronze_dir])}, {reading}"
+    deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", reading=reading)
+    delivered = CleanTables(lambda kind: deliveries[kind].records)
+    job = BatchJob(spark, delivered, fingerprint, silver_dir, gold_dir, resume)
+    job.build_silver()
 
-    def raw(kind: str) -> DataFrame:
-        return deliveries[kind].rows.drop("delivery_id")
+    def store_account() -> DataFrame:
+        return store(cleaning_account(delivered.source, read_silver(spark, silver_dir)), f"{silver_dir}/audit/rows")
 
-    silver = BatchJob(spark, raw, fingerprint, silver_dir, gold_dir, resume).run()
-    account = store(cleaning_account(raw, silver), f"{silver_dir}/audit/rows")
-    for table in account.collect():
+    account, _ = at_once(spark, store_account, job.build_gold)
+    for table in account.take(len(KINDS)):
         log.info("%s: %d raw, %d kept, %d dropped", table.table_name, table.n_raw, table.n_kept, table.n_dropped)
     return account
 
@@ -141,21 +135,17 @@ def table_inventory(spark: SparkSession, silver: CleanTables, gold_dir: str) ->
     return union_all([*tables, *reports])
 
 
-def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the batch job over the archived deliveries and return its six reports in long form."""
-    lake = scratch_folder(spark, "lake")
-    run_batch(spark, restore_bronze(spark, data_dir), f"{lake}/silver", f"{lake}/gold")
+    lake = out_dir or scratch_folder(spark, "lake")
+    restore_bronze(spark, data_dir, f"{lake}/bronze")
+    run_batch(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/gold")
     return reports_in_long_form(spark, f"{lake}/gold")
 
 
-def batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop the batch job after two tables, resume it, and take stock of all ten."""
-    lake = scratch_folder(spark, "lake")
-
-    def start() -> BatchJob:
-        fingerprint = input_fingerprint(spark, [table_path(data_dir, kind) for kind in KINDS])
-        raw = partial(read_records, spark, data_dir)
-        return BatchJob(spark, raw, fingerprint, f"{lake}/silver", f"{lake}/gold", resume=True)
-
-    start().build_silver(("roads", "vehicles"))
-    return table_inventory(spark, start().run(), f"{lake}/gold")
+def batch_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stop the batch job after two tables, start it again on the same folders, and take stock of all ten."""
+    lake = out_dir or scratch_folder(spark, "lake")
+    BatchJob.on_raw_tables(spark, data_dir, lake).build_silver(["accidents", "persons"])
+    BatchJob.on_raw_tables(spark, data_dir, lake).run()
+    return table_inventory(spark, read_silver(spark, f"{lake}/silver"), f"{lake}/gold")

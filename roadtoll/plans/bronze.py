@@ -1,6 +1,5 @@
 """The bronze layer: delivered CSV files, checked and read under fixed schemas."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,58 +12,46 @@ from roadtoll.operators.joins import union_all
 from roadtoll.schemas import KEY, KINDS, RECORDS, TEXT
 from roadtoll.session import side_by_side
 from roadtoll.sources.deliveries import (
+    AS_PUBLISHED,
     Delivery,
-    check_headers,
+    Reading,
     delivery_paths,
     read_delivery,
+    report_headers,
     write_delivery_files,
 )
-from roadtoll.sources.scratch import materialize, scratch_folder
+from roadtoll.sources.scratch import scratch_folder
 from roadtoll.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-_REFUSALS_LOGGED = 20
-
-
-def log_refusals(headers: DataFrame) -> None:
-    """Warn of the first few refused files. The stored header report has them all."""
-    for file in headers.where(~F.col("accepted")).take(_REFUSALS_LOGGED):
-        name = file.asDict().get("file", f"of delivery {file.delivery_id}")
-        log.warning("Refused %s file %s: expected %s, found %s", file.kind, name, file.expected, file.found)
-
 
 def read_bronze(
-    spark: SparkSession, bronze_dir: str, report_dir: str, kinds: Sequence[str] = KINDS, trim: bool = False
+    spark: SparkSession, bronze_dir: str, report_dir: str, kinds: Sequence[str] = KINDS, reading: Reading = AS_PUBLISHED
 ) -> dict[str, Delivery]:
     """The delivery of each kind in a bronze folder. The verdicts on the headers go to `report_dir`."""
 
     def read(kind: str) -> Delivery:
-        paths = delivery_paths(spark, bronze_dir, kind)
-        delivery = read_delivery(spark, kind, paths, f"{report_dir}/{kind}", trim)
-        log_refusals(delivery.headers)
-        return delivery
+        return read_delivery(spark, kind, delivery_paths(spark, bronze_dir, kind), f"{report_dir}/{kind}", reading)
 
     return side_by_side(spark, read, kinds)
 
 
-def restore_bronze(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS) -> str:
-    """Lay out the archive table `delivery_lines` as files in a new bronze folder, and return the folder."""
+def restore_bronze(spark: SparkSession, data_dir: str, bronze_dir: str, kinds: Sequence[str] = KINDS) -> None:
+    """Lay out the archive table `delivery_lines` as the files of a bronze folder."""
     lines = read_table(spark, data_dir, "delivery_lines")
-    bronze_dir = scratch_folder(spark, "bronze")
 
     def restore(kind: str) -> None:
         write_delivery_files(lines.where(F.col("kind") == kind), f"{bronze_dir}/{kind}")
 
     side_by_side(spark, restore, kinds)
-    return bronze_dir
 
 
 def read_archived_deliveries(
-    spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS, trim: bool = False
+    spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS, reading: Reading = AS_PUBLISHED
 ) -> dict[str, Delivery]:
-    bronze_dir = restore_bronze(spark, data_dir, kinds)
-    return read_bronze(spark, bronze_dir, scratch_folder(spark, "headers"), kinds, trim)
+    """Restore the archived files of these kinds to a scratch folder and read them."""
+    folder = scratch_folder(spark, "deliveries")
+    restore_bronze(spark, data_dir, f"{folder}/bronze", kinds)
+    return read_bronze(spark, f"{folder}/bronze", f"{folder}/headers", kinds, reading)
 
 
 def load_summary(deliveries: Mapping[str, Delivery]) -> DataFrame:
@@ -106,16 +93,19 @@ def integer_cell_errors(kind: str, cells: DataFrame) -> DataFrame:
     return cells.select(F.lit(kind).alias("kind"), one_row_each("column_name", per_column))
 
 
-def bronze_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the header of each archived file with its schema, and report those that would be refused."""
+def bronze_header_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the header of each archived file with its schema, and report those that would be refused.
+
+    The expected and the found names are logged, and stored with every verdict in the table `headers`.
+    """
     files = (
         read_table(spark, data_dir, "delivery_lines")
         .groupBy("delivery_id", "kind")
         .agg((F.count("*") - 1).alias("n_lines"), F.min_by("line_text", "line_no").alias("header"))
+        .withColumn("file", F.concat(F.lit("delivery_id="), "delivery_id"))
     )
-    headers = materialize(check_headers(files), "headers")
-    log_refusals(headers)
-    return headers.drop("expected", "found")
+    out_dir = out_dir or scratch_folder(spark, "deliveries")
+    return report_headers(files, f"{out_dir}/headers").drop("file", "expected", "found")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +120,10 @@ def bronze_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_persons_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered person files with trimming on, so that padded codes are kept."""
-    return read_archived_deliveries(spark, data_dir, ["persons"], trim=True)["persons"].rows
+    return read_archived_deliveries(spark, data_dir, ["persons"], Reading(trim=True))["persons"].rows
 
 
 def bronze_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per integer column of the delivered files, the values that reading turns into null."""
-    deliveries = read_archived_deliveries(spark, data_dir)
-    return union_all(integer_cell_errors(kind, delivery.cells) for kind, delivery in deliveries.items())
+    deliveries = read_archived_deliveries(spark, data_dir, reading=Reading(as_text=True))
+    return union_all(integer_cell_errors(kind, delivery.rows) for kind, delivery in deliveries.items())

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.functions.geo import is_located
-from roadtoll.functions.measures import TOLL_COLUMNS, toll_counts
+from roadtoll.functions.measures import SEVERITY_COUNTS, TOLL_COLUMNS, toll_counts
 from roadtoll.functions.parsing import calendar_date, empty_to_null, is_hour, parse_decimal, parse_hour
 from roadtoll.operators.dedup import least_per_key
-from roadtoll.operators.joins import salted_join
+from roadtoll.operators.joins import salted_join, union_all
 from roadtoll.schemas import KEY
 from roadtoll.sources.tables import read_records
 
@@ -73,19 +73,21 @@ def clean(kind: str, raw: DataFrame, columns: Sequence[str] | None = None) -> Da
     return with_derived_columns(kept) if kind == "accidents" else kept
 
 
-def tolls(persons: DataFrame) -> DataFrame:
-    """Per accident number: `n_persons` and a count for each severity."""
-    return persons.groupBy(KEY).agg(*toll_counts())
+def tolls(persons: DataFrame, counts: Sequence[str] = TOLL_COLUMNS) -> DataFrame:
+    """Per accident number: `n_persons` and a count for each severity, or just the named `counts`."""
+    return persons.groupBy(KEY).agg(*toll_counts(*counts))
 
 
-def with_tolls(accidents: DataFrame, persons: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Add the toll counts to rows keyed by accident. Those without persons go, or get 0 with `keep_empty`.
+def with_tolls(
+    accidents: DataFrame, persons: DataFrame, keep_empty: bool = False, counts: Sequence[str] = TOLL_COLUMNS
+) -> DataFrame:
+    """Add the `tolls` to rows keyed by accident. Those without persons go, or get 0 with `keep_empty`.
 
     Persons are counted before the join, so an accident number that a third of them carry is one row in it.
     """
     if not keep_empty:
-        return accidents.join(tolls(persons), KEY)
-    return accidents.join(tolls(persons), KEY, "left").fillna(0, list(TOLL_COLUMNS))
+        return accidents.join(tolls(persons, counts), KEY)
+    return accidents.join(tolls(persons, counts), KEY, "left").fillna(0, list(counts))
 
 
 @dataclass(frozen=True)
@@ -104,21 +106,48 @@ class CleanTables:
         return cls(cache(partial(read_records, spark, data_dir)))
 
     def accidents(self, *columns: str) -> DataFrame:
-        return self._table("accidents", columns)
+        return self.table("accidents", *columns)
 
     def roads(self, *columns: str) -> DataFrame:
-        return self._table("roads", columns)
+        return self.table("roads", *columns)
 
     def vehicles(self, *columns: str) -> DataFrame:
-        return self._table("vehicles", columns)
+        return self.table("vehicles", *columns)
 
     def persons(self, *columns: str) -> DataFrame:
-        return self._table("persons", columns)
+        return self.table("persons", *columns)
+
+    def table(self, kind: str, *columns: str) -> DataFrame:
+        rows = self.source(kind)
+        if not self.already_clean:
+            rows = clean(kind, rows, columns or None)
+        return rows.select(*dict.fromkeys([KEY, *columns])) if columns else rows
+
+    def with_copies(self, kind: str) -> DataFrame:
+        """The clean vehicles or persons, some perhaps more than once. It takes no shuffle."""
+        return self.source(kind).where(is_valid(kind))
+
+    def persons_counting(self, severities: Sequence[int], *columns: str) -> DataFrame:
+        """The clean persons with their `grav`, for a job that counts only those of these severities.
+
+        The others may come more than once, which spares most of the table the comparison of whole rows.
+        """
+        counted = F.col("grav").isin(*severities)
+        parts = [self.persons().where(counted), self.with_copies("persons").where(~counted)]
+        return union_all(parts).select(KEY, "grav", *columns)
 
     def accident_tolls(self, *columns: str, keep_empty: bool = False) -> DataFrame:
         """The named accident columns with each accident's toll counts; see `with_tolls`."""
         return with_tolls(self.accidents(KEY, *columns), self.persons(), keep_empty)
 
+    def with_casualties(self, accidents: DataFrame, severities: Sequence[int] = (codes.KILLED,)) -> DataFrame:
+        """Add `n_killed`, or the counts of other severities, to rows keyed by accident; 0 where there is none.
+
+        The severities are picked in the scan, so the other persons are never shuffled.
+        """
+        casualties = self.persons().where(F.col("grav").isin(*severities))
+        return with_tolls(accidents, casualties, keep_empty=True, counts=[SEVERITY_COUNTS[s] for s in severities])
+
     def located_accidents(self, *columns: str) -> DataFrame:
         """The accidents that have a usable position, with `lat` and `lon` as doubles."""
         accidents = self.accidents("lat", "lon", *columns).where(is_located(F.col("lat"), F.col("lon")))
@@ -129,9 +158,3 @@ class CleanTables:
     ) -> DataFrame:
         """Join person rows to facts about their accident or vehicle, splitting any dominant key."""
         return salted_join(persons, facts, keys, how, sample=self.source("persons"))
-
-    def _table(self, kind: str, columns: Sequence[str]) -> DataFrame:
-        rows = self.source(kind)
-        if not self.already_clean:
-            rows = clean(kind, rows, columns or None)
-        return rows.select(*dict.fromkeys([KEY, *columns])) if columns else rows

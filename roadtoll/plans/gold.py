@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import sums
+from roadtoll.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few
 from roadtoll.plans import reports
 from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize, scratch_folder, store
 
@@ -20,6 +22,8 @@ _BY_ROAD = ("has_road", "catr", "surf", "vma")
 
 @dataclass(frozen=True)
 class Report:
+    """A stored report: the toll rows that it needs, how it follows from them, and the order of its rows."""
+
     grouping: tuple[str, ...]
     compute: Callable[[DataFrame], DataFrame]
     order: Callable[[], list[Column | str]]
@@ -64,66 +68,76 @@ def shared_tolls(tables: CleanTables) -> dict[str, DataFrame]:
 
 
 def write_report(name: str, tolls: DataFrame, gold_dir: str) -> DataFrame:
-    """Overwrite a report's table and return what is stored, in the report's order."""
+    """Overwrite a report's table and return what is stored. With a row per code, a report is one sorted file."""
     report = REPORTS[name]
-    return store(report.compute(tolls), f"{gold_dir}/{name}").orderBy(*report.order())
+    rows = report.compute(tolls).repartition(1).sortWithinPartitions(*report.order())
+    return store(rows, f"{gold_dir}/{name}").orderBy(*report.order())
 
 
 def read_report(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
-    """A stored report in its order, which Parquet files do not keep by themselves."""
+    """A stored report, in its order."""
     return spark.read.parquet(f"{gold_dir}/{name}").orderBy(*REPORTS[name].order())
 
 
-def _report_from_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    tolls = _accident_tolls(CleanTables.from_raw(spark, data_dir), REPORTS[name].grouping)
-    return write_report(name, tolls, scratch_folder(spark, "gold"))
+def _build_report(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    tolls = _accident_tolls(clean_tables(spark, data_dir), REPORTS[name].grouping)
+    return write_report(name, tolls, out_dir or scratch_folder(spark, "gold"))
 
 
-def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_by_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store persons, deaths and the share killed per weather condition, deadliest first."""
-    return _report_from_raw(spark, data_dir, "severity_by_weather")
+    return _build_report(spark, data_dir, out_dir, "severity_by_weather")
 
 
-def road_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_type_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store persons, deaths, mean speed limit and wet-surface share per road type."""
-    return _report_from_raw(spark, data_dir, "road_type_profile")
+    return _build_report(spark, data_dir, out_dir, "road_type_profile")
 
 
-def department_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the departments ranked by deaths, with the cumulative share of all deaths."""
-    return _report_from_raw(spark, data_dir, "department_ranking")
+    return _build_report(spark, data_dir, out_dir, "department_ranking")
 
 
-def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store persons, deaths and the share killed per hour of the day, ranked by persons."""
-    return _report_from_raw(spark, data_dir, "hour_profile")
+    return _build_report(spark, data_dir, out_dir, "hour_profile")
 
 
-def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store persons, deaths and the share killed per day of the week."""
-    return _report_from_raw(spark, data_dir, "weekday_profile")
+    return _build_report(spark, data_dir, out_dir, "weekday_profile")
 
 
-def weekday_hour_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_cross(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store persons and deaths per weekday and hour, to find the dangerous time slots."""
-    return _report_from_raw(spark, data_dir, "weekday_hour_cross")
+    return _build_report(spark, data_dir, out_dir, "weekday_hour_cross")
 
 
 def department_road_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count accidents per department and road type.
+    """Count accidents per department and road type."""
+    tables = clean_tables(spark, data_dir)
+    return reports.road_counts(tables.accidents("dep"), tables.roads("catr"))
+
+
+def department_road_counts_broadcast(
+    spark: SparkSession, data_dir: str, max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Count accidents per department and road type, broadcasting the roads while there are few of them.
 
-    Roads are as many as accidents, so the join carries no hint: Spark broadcasts them while they are small.
+    Roads are as many as accidents, so beyond `max_rows` of them the join is an ordinary one.
     """
-    tables = CleanTables.from_raw(spark, data_dir)
-    return tables.accidents("dep").join(tables.roads("catr"), KEY).groupBy("dep", "catr").count()
+    tables = clean_tables(spark, data_dir)
+    roads = broadcast_if_few(tables.roads("catr"), max_rows, counted=tables.source("roads"))
+    return reports.road_counts(tables.accidents("dep"), roads)
 
 
 def department_weather_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count persons and average their severity code per department and weather condition."""
-    tolls = CleanTables.from_raw(spark, data_dir).accident_tolls("dep", "atm")
+    tolls = clean_tables(spark, data_dir).accident_tolls("dep", "atm")
     return reports.mean_severity(tolls, "dep", "atm")
 
 
 def top_departments(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Give the departments with the most deaths and each one's share of all deaths."""
-    return reports.deadliest_departments(CleanTables.from_raw(spark, data_dir).accident_tolls("dep"), limit)
+    return reports.deadliest_departments(clean_tables(spark, data_dir).accident_tolls("dep"), limit)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions.measures import SEVERITY_COUNTS, percent, weighted_mean
 from roadtoll.operators.ranking import rank_within, sum_so_far
+from roadtoll.schemas import KEY
 
 
 def with_weekday(rows: DataFrame) -> DataFrame:
@@ -73,6 +74,11 @@ def by_weekday_and_hour(tolls: DataFrame) -> DataFrame:
     return tolls.groupBy("jour_semaine", "heure").agg(*_persons_and_killed("nb_accidents"))
 
 
+def road_counts(accidents: DataFrame, roads: DataFrame) -> DataFrame:
+    """Accidents per department and road type. It needs no tolls: accidents without persons count too."""
+    return accidents.join(roads, KEY).groupBy("dep", "catr").count()
+
+
 def mean_severity(tolls: DataFrame, *keys: str) -> DataFrame:
     """Per group: the persons, `nb`, and the plain mean of their severity codes, `grav_moy`."""
     code_sum = sum(code * F.sum(count) for code, count in SEVERITY_COUNTS.items())

@@ -4,24 +4,28 @@ A revision carries a whole new accident row, or withdraws the accident. Revision
 by `issued_at`, then `revision_id`, and the last one decides.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtoll.functions.measures import sums
 from roadtoll.operators.joins import null_safe_join, salted_join, union_all
 from roadtoll.operators.ranking import with_running_total
-from roadtoll.plans.cleaning import CleanTables, has_valid_values, with_derived_columns, with_tolls
-from roadtoll.schemas import BOOLEAN, INT, KEY, LONG, SILVER, TEXT, TIME, schema_of
-from roadtoll.sources.batch_log import BatchLog
+from roadtoll.plans.cleaning import CleanTables, has_valid_values, tolls, with_derived_columns
+from roadtoll.plans.silver import clean_tables, silver_table
+from roadtoll.schemas import INT, KEY, LONG, TEXT, TIME, schema_of
+from roadtoll.sources.batch_log import BatchLog, ChangeLog
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import materialize, scratch_folder, store, temporary_folder
+from roadtoll.sources.scratch import scratch_folder, store
+from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import read_records
 
 _ORDER = ("issued_at", "revision_id")
 _VERSIONED_COLUMNS = ("dep", "date_accident", "heure", "atm")
+_COUNTS = ("n_persons", "n_killed")
+_GROUP = schema_of(dep=TEXT, atm=INT)
 
 
 def usable_revisions(revisions: DataFrame) -> DataFrame:
@@ -36,20 +40,22 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return with_derived_columns(last.select(KEY, "last.*"))
 
 
-def revisable_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The clean accident table at `path`, with the `revision_id` that each row came from.
+def revisable_table(spark: SparkSession, silver_dir: str) -> ParquetTable:
+    """The accidents of a silver folder, with the `revision_id` that each row came from; null if never revised."""
+    table = silver_table(spark, silver_dir, "accidents")
+    return replace(table, schema=T.StructType([*table.schema, T.StructField("revision_id", LONG)]))
 
-    A table written by the silver job can be opened this way: its rows read as never revised.
-    """
-    schema = T.StructType([*SILVER["accidents"], T.StructField("revision_id", LONG)])
-    return ParquetTable(spark, path, schema, "dep")
+
+def revisable_copy(spark: SparkSession, data_dir: str, out_dir: str) -> ParquetTable:
+    """A `revisable_table` in `out_dir`, which gets the clean accidents of `data_dir` when first asked for."""
+    table = silver_table(spark, out_dir, "accidents")
+    fill_once(spark, table.path, lambda: table.overwrite(clean_tables(spark, data_dir).accidents()))
+    return revisable_table(spark, out_dir)
 
 
 def apply_decisions(table: ParquetTable, decisions: DataFrame) -> None:
     """Bring a `revisable_table` in line with `deciding_revisions`. Doing it again changes nothing."""
-    with temporary_folder(table.spark, "decisions") as folder:
-        decisions = store(decisions, folder)
-        table.upsert(decisions.where(~F.col("withdrawn")), [KEY], removed=decisions.where("withdrawn"))
+    table.upsert(decisions, [KEY], deleted=F.col("withdrawn"))
 
 
 def revised_accidents(table: ParquetTable) -> DataFrame:
@@ -85,9 +91,9 @@ def accident_versions(accidents: DataFrame, revisions: DataFrame) -> DataFrame:
 class RevisableTotals:
     """Stored persons and deaths per department and weather that follow revisions without a rebuild.
 
-    Each refresh stores a new version of the totals. Before that, and under the same version number, it notes
-    where the revised accidents are now counted. Those notes tell which revisions are news, and they only take
-    effect once the totals of their version are complete.
+    A ledger notes once, for each accident number, its counts and the `group` they first went to, which is
+    null if there was no such accident. Each refresh notes the new group of the accidents it moves and then
+    stores a new version of the totals. Its notes only count once that version is complete.
     """
 
     spark: SparkSession
@@ -96,78 +102,79 @@ class RevisableTotals:
     @property
     def versions(self) -> BatchLog:
         schema = schema_of(dep=TEXT, atm=INT, n_persons=LONG, n_killed=LONG)
-        return BatchLog(self.spark, f"{self.folder}/totals", schema)
+        return BatchLog(self.spark, f"{self.folder}/versions", schema)
 
     @property
-    def _applied(self) -> BatchLog:
-        schema = schema_of(num_acc=LONG, issued_at=TIME, revision_id=LONG, withdrawn=BOOLEAN, dep=TEXT, atm=INT)
-        return BatchLog(self.spark, f"{self.folder}/applied", schema)
-
-    def create(self, unrevised: CleanTables) -> None:
-        self.versions.write(_totals(unrevised.accident_tolls("dep", "atm")), 0)
-
-    def refresh(self, unrevised: CleanTables, revisions: DataFrame) -> None:
-        """Move the persons of newly revised accidents between groups. `unrevised` is as given to `create`."""
-        version = self.versions.last_batch_id() + 1
-        earlier = self._applied.current([KEY], before=version)
-        self._applied.write(_newer(deciding_revisions(revisions), earlier), version)
-        revised = self._applied.batch(version)
-
-        counted_so_far = union_all([
-            unrevised.accidents("dep", "atm").join(earlier, KEY, "anti"),
-            earlier.where(~F.col("withdrawn")).select(KEY, "dep", "atm"),
-        ])
-        moves = union_all([
-            counted_so_far.join(revised, KEY, "semi").withColumn("sign", F.lit(-1)),
-            revised.where(~F.col("withdrawn")).select(KEY, "dep", "atm", F.lit(1).alias("sign")),
-        ])
-        differences = with_tolls(moves, unrevised.persons().join(revised, KEY, "semi")).select(
-            "dep", "atm", *((F.col(name) * F.col("sign")).alias(name) for name in ("n_persons", "n_killed"))
-        )
-        totals = _totals(self.versions.batch(version - 1).unionByName(differences))
-        self.versions.write(totals.where(F.col("n_persons") > 0), version)
+    def _ledger(self) -> ParquetTable:
+        schema = schema_of(num_acc=LONG, n_persons=LONG, n_killed=LONG, group=_GROUP)
+        return ParquetTable(self.spark, f"{self.folder}/ledger", schema)
 
+    @property
+    def _moves(self) -> ChangeLog:
+        schema = schema_of(num_acc=LONG, revision=schema_of(issued_at=TIME, revision_id=LONG), group=_GROUP)
+        return ChangeLog(self.spark, f"{self.folder}/moves", schema, [KEY])
 
-def _totals(tolls: DataFrame) -> DataFrame:
-    return tolls.groupBy("dep", "atm").agg(*sums("n_persons", "n_killed"))
-
+    def latest(self) -> DataFrame:
+        return self.versions.batch(self.versions.batch_ids()[-1])
 
-def _newer(decisions: DataFrame, applied: DataFrame) -> DataFrame:
-    """The decisions that are later than the one applied to their accident, in the columns of `applied`."""
-    order: Column = F.struct(*_ORDER)
-    compared = decisions.join(applied.select(KEY, order.alias("applied")), KEY, "left")
-    return compared.where(F.col("applied").isNull() | (order > F.col("applied"))).select(*applied.columns)
+    def create(self, unrevised: CleanTables) -> None:
+        groups = unrevised.accidents(*_GROUP.names).select(KEY, F.struct(*_GROUP.names).alias("group"))
+        self._ledger.overwrite(tolls(unrevised.persons(), _COUNTS).join(groups, KEY, "left"))
+        self.versions.write(_totals(self._ledger.read()), 0)
+
+    def refresh(self, revisions: DataFrame) -> None:
+        """Move the counts of the accidents for which `revisions` holds something newer than was applied."""
+        version = self.versions.batch_ids()[-1] + 1
+        applied = self._moves.current(before=version).toDF(KEY, "applied", "applied_group")
+        decisions = deciding_revisions(revisions).select(
+            KEY,
+            F.struct(*_ORDER).alias("revision"),
+            F.when(~F.col("withdrawn"), F.struct(*_GROUP.names)).alias("group"),
+        )
+        never_revised = F.col("applied").isNull()
+        newer = decisions.join(applied, KEY, "left").where(never_revised | (F.col("revision") > F.col("applied")))
+        self._moves.write(newer.select(*decisions.columns), version)
+
+        new_groups = self._moves.changes.batch(version).select(KEY, F.col("group").alias("new_group"))
+        old_group = F.when(never_revised, F.col("group")).otherwise(F.col("applied_group"))
+        out_and_in = F.create_map(F.lit(-1), old_group, F.lit(1), "new_group")
+        differences = (
+            self._ledger.read()
+            .join(new_groups.join(applied, KEY, "left"), KEY)
+            .select(F.explode(out_and_in).alias("sign", "group"), *_COUNTS)
+            .withColumns({name: F.col(name) * F.col("sign") for name in _COUNTS})
+        )
+        so_far = self.versions.batch(version - 1).select(F.struct(*_GROUP.names).alias("group"), *_COUNTS)
+        self.versions.write(_totals(union_all([so_far, differences])).where(F.col("n_persons") > 0), version)
 
 
-def stored_clean_accidents(spark: SparkSession, data_dir: str) -> ParquetTable:
-    """A new `revisable_table` in the scratch folder, holding the clean accidents."""
-    table = revisable_table(spark, scratch_folder(spark, "accidents"))
-    accidents = CleanTables.from_raw(spark, data_dir).accidents()
-    table.overwrite(accidents.withColumn("revision_id", F.lit(None).cast("long")))
-    return table
+def _totals(counts: DataFrame) -> DataFrame:
+    grouped = counts.where(F.col("group").isNotNull()).select("group.*", *_COUNTS)
+    return grouped.groupBy(*_GROUP.names).agg(*sums(*_COUNTS))
 
 
-def revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrections, additions and withdrawals into the stored clean accident table."""
-    table = stored_clean_accidents(spark, data_dir)
+    table = revisable_copy(spark, data_dir, out_dir or scratch_folder(spark, "revised"))
     apply_decisions(table, deciding_revisions(read_records(spark, data_dir, "accident_revisions")))
     return revised_accidents(table)
 
 
-def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each accident with its period of validity, so past reports can be redone."""
-    accidents = CleanTables.from_raw(spark, data_dir).accidents(*_VERSIONED_COLUMNS)
+    out_dir = out_dir or scratch_folder(spark, "history")
+    accidents = clean_tables(spark, data_dir).accidents(*_VERSIONED_COLUMNS)
     revisions = read_records(spark, data_dir, "accident_revisions")
-    return materialize(accident_versions(accidents, revisions), "accident-versions")
+    return store(accident_versions(accidents, revisions), f"{out_dir}/accident_versions")
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update stored totals per department and weather from the revised accidents; show before and after."""
-    tables = CleanTables.from_raw(spark, data_dir)
-    totals = RevisableTotals(spark, scratch_folder(spark, "totals"))
-    totals.create(tables)
-    before = totals.versions.latest().toDF("dep", "atm", "n_persons_before", "n_killed_before")
-    totals.refresh(tables, read_records(spark, data_dir, "accident_revisions"))
-    after = totals.versions.latest().toDF("dep", "atm", "n_persons_after", "n_killed_after")
+    out_dir = out_dir or scratch_folder(spark, "gold")
+    totals = RevisableTotals(spark, f"{out_dir}/department_weather_totals")
+    fill_once(spark, totals.folder, lambda: totals.create(clean_tables(spark, data_dir)))
+    totals.refresh(read_records(spark, data_dir, "accident_revisions"))
+    before = totals.versions.batch(0).toDF("dep", "atm", "n_persons_before", "n_killed_before")
+    after = totals.latest().toDF("dep", "atm", "n_persons_after", "n_killed_after")
     counts = [*before.columns[2:], *after.columns[2:]]
-    return null_safe_join(before, after, ["dep", "atm"], "full").fillna(0, counts)
+    return null_safe_join(before, after, _GROUP.names, "full").fillna(0, counts)

@@ -1,5 +1,6 @@
 """The silver layer: the four clean tables in Parquet, with an account of every raw row."""
 
+import logging
 from collections.abc import Callable
 from functools import cache, partial
 
@@ -7,21 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import percent
-from roadtoll.operators.dedup import least_per_key, repeat_rows
+from roadtoll.operators.dedup import least_per_key, repeat_rows, rows_with_repeated_key
 from roadtoll.operators.joins import union_all
-from roadtoll.plans.cleaning import (
-    ONE_ROW_PER_ACCIDENT,
-    CleanTables,
-    clean,
-    has_valid_values,
-    is_valid,
-    with_tolls,
-)
+from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, has_valid_values, is_valid, with_tolls
 from roadtoll.schemas import KEY, KINDS, SILVER
-from roadtoll.session import side_by_side
+from roadtoll.session import side_by_side, task_count
+from roadtoll.sources.files import exists
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.tables import read_records
+from roadtoll.sources.stamps import input_fingerprint, is_built_from
+from roadtoll.sources.tables import read_records, table_path
+
+log = logging.getLogger(__name__)
 
 _BAD_VALUE_REASONS = {"accidents": "bad_hour", "persons": "bad_severity"}
 
@@ -35,15 +33,23 @@ def read_silver(spark: SparkSession, silver_dir: str) -> CleanTables:
     return CleanTables(cache(lambda kind: silver_table(spark, silver_dir, kind).read()), already_clean=True)
 
 
-def write_silver(
-    spark: SparkSession, raw: Callable[[str], DataFrame], silver_dir: str, kinds: tuple[str, ...] = KINDS
-) -> None:
-    """Clean the raw rows of each kind and overwrite its table."""
+def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    return input_fingerprint(spark, [table_path(data_dir, kind) for kind in KINDS])
+
 
-    def write(kind: str) -> None:
-        silver_table(spark, silver_dir, kind).overwrite(clean(kind, raw(kind)))
+def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
+    """The clean tables of a data folder, from which every report and analysis starts.
 
-    side_by_side(spark, write, kinds)
+    They are read from its subfolder `silver` if the batch job has stored them there from the raw tables as
+    these are now. Otherwise the raw tables are cleaned on the way, as far as each query needs.
+    """
+    silver_dir = f"{data_dir}/silver"
+    if exists(spark, silver_dir):
+        fingerprint = raw_fingerprint(spark, data_dir)
+        if all(is_built_from(spark, f"{silver_dir}/{kind}", fingerprint) for kind in KINDS):
+            return read_silver(spark, silver_dir)
+        log.warning("%s is unfinished or older than the raw tables, so it is not used", silver_dir)
+    return CleanTables.from_raw(spark, data_dir)
 
 
 def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> DataFrame:
@@ -77,28 +83,21 @@ def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> Da
 
 def dropped_rows(kind: str, raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, whole and as often as it is dropped, with its `reason`."""
+    valid = raw.where(is_valid(kind))
     if kind in ONE_ROW_PER_ACCIDENT:
-        kept = least_per_key(raw.where(is_valid(kind)), [KEY])
-        signed = raw.withColumn("sign", F.lit(1)).unionByName(kept.withColumn("sign", F.lit(-1)))
-        versions = signed.groupBy(*raw.columns).agg(F.sum("sign").alias("n_dropped"))
+        rivals = rows_with_repeated_key(valid, [KEY])
+        signed = rivals.withColumn("sign", F.lit(1)).union(least_per_key(rivals, [KEY]).withColumn("sign", F.lit(-1)))
+        surplus = signed.groupBy(*raw.columns).agg(F.sum("sign").alias("surplus"))
     else:
-        n_kept = is_valid(kind).cast("int")
-        versions = raw.groupBy(*raw.columns).agg((F.count("*") - n_kept).alias("n_dropped"))
-    reason = (
-        F.when(F.col(KEY).isNull(), "null_key")
-        .when(has_valid_values(kind), "duplicate")
-        .otherwise(_BAD_VALUE_REASONS.get(kind))
-    )
-    return repeat_rows(versions, "n_dropped").withColumn("reason", reason)
-
-
-def write_quarantine(
-    spark: SparkSession, raw: Callable[[str], DataFrame], quarantine_dir: str
-) -> dict[str, DataFrame]:
+        surplus = valid.groupBy(*raw.columns).agg((F.count("*") - 1).alias("surplus"))
+    duplicates = repeat_rows(surplus, "surplus", task_count(raw.sparkSession)).withColumn("reason", F.lit("duplicate"))
+    fault = F.when(F.col(KEY).isNull(), "null_key").otherwise(_BAD_VALUE_REASONS.get(kind))
+    return raw.where(~is_valid(kind)).withColumn("reason", fault).union(duplicates)
+
+
+def write_quarantine(spark: SparkSession, raw: Callable[[str], DataFrame], folder: str) -> dict[str, DataFrame]:
     """Overwrite a table of dropped rows for each kind and return the stored tables."""
-    return side_by_side(
-        spark, lambda kind: store(dropped_rows(kind, raw(kind)), f"{quarantine_dir}/{kind}"), KINDS
-    )
+    return side_by_side(spark, lambda kind: store(dropped_rows(kind, raw(kind)), f"{folder}/{kind}"), KINDS)
 
 
 def accidents_of_department(accidents: DataFrame, persons: DataFrame, dep: str) -> DataFrame:
@@ -108,52 +107,49 @@ def accidents_of_department(accidents: DataFrame, persons: DataFrame, dep: str)
     return with_tolls(chosen, involved, keep_empty=True).select(*chosen.columns, "n_persons", "n_killed")
 
 
-def silver_in_scratch(spark: SparkSession, data_dir: str, *kinds: str) -> str:
-    """Store the clean tables of these kinds in a new silver folder, and return the folder."""
-    silver_dir = scratch_folder(spark, "silver")
-    write_silver(spark, partial(read_records, spark, data_dir), silver_dir, kinds)
-    return silver_dir
-
-
-def _stored_in_scratch(spark: SparkSession, data_dir: str, *kinds: str) -> CleanTables:
-    return read_silver(spark, silver_in_scratch(spark, data_dir, *kinds))
+def clean_and_store(spark: SparkSession, data_dir: str, out_dir: str | None, *kinds: str) -> CleanTables:
+    """Overwrite the silver tables of these kinds in `out_dir`, or in a new scratch folder, and read them back."""
+    silver_dir, tables = out_dir or scratch_folder(spark, "silver"), CleanTables.from_raw(spark, data_dir)
+    side_by_side(spark, lambda kind: silver_table(spark, silver_dir, kind).overwrite(tables.table(kind)), kinds)
+    return read_silver(spark, silver_dir)
 
 
-def silver_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one valid row per accident, with hour, date and numeric coordinates, by department."""
-    return _stored_in_scratch(spark, data_dir, "accidents").accidents()
+    return clean_and_store(spark, data_dir, out_dir, "accidents").accidents()
 
 
-def silver_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one road row per accident number."""
-    return _stored_in_scratch(spark, data_dir, "roads").roads()
+    return clean_and_store(spark, data_dir, out_dir, "roads").roads()
 
 
-def silver_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_vehicles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the distinct vehicle rows that have an accident number."""
-    return _stored_in_scratch(spark, data_dir, "vehicles").vehicles()
+    return clean_and_store(spark, data_dir, out_dir, "vehicles").vehicles()
 
 
-def silver_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the distinct person rows that have an accident number and a known severity."""
-    return _stored_in_scratch(spark, data_dir, "persons").persons()
+    return clean_and_store(spark, data_dir, out_dir, "persons").persons()
 
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the whole silver layer and account for every raw row: kept, or dropped and why."""
-    silver = _stored_in_scratch(spark, data_dir, *KINDS)
+    silver = clean_and_store(spark, data_dir, out_dir, *KINDS)
     return cleaning_account(partial(read_records, spark, data_dir), silver)
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that cleaning drops, and count them by table, reason and accident number."""
-    raw = partial(read_records, spark, data_dir)
-    quarantine = write_quarantine(spark, raw, scratch_folder(spark, "quarantine"))
+    out_dir = out_dir or scratch_folder(spark, "rejected")
+    quarantine = write_quarantine(spark, partial(read_records, spark, data_dir), f"{out_dir}/quarantine")
     labelled = (rows.select(F.lit(kind).alias("table_name"), "reason", KEY) for kind, rows in quarantine.items())
     return union_all(labelled).groupBy("table_name", "reason", KEY).agg(F.count("*").alias("n_rows"))
 
 
 def department_extract(spark: SparkSession, data_dir: str, dep: str = "01") -> DataFrame:
     """List one department's accidents, read from its folder of the stored table, with persons and deaths."""
-    persons = CleanTables.from_raw(spark, data_dir).persons()
-    return accidents_of_department(silver_accidents(spark, data_dir), persons, dep)
+    tables = clean_tables(spark, data_dir)
+    stored = tables.accidents() if tables.already_clean else silver_accidents(spark, data_dir)
+    return accidents_of_department(stored, tables.persons(), dep)

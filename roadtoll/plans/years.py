@@ -9,10 +9,12 @@ from pyspark.sql import types as T
 from roadtoll.functions.measures import sums
 from roadtoll.plans.bronze import read_archived_deliveries
 from roadtoll.plans.cleaning import CleanTables, with_tolls
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import BOOLEAN, INT, KEY, SILVER
-from roadtoll.session import side_by_side
+from roadtoll.session import at_once, side_by_side
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import scratch_folder, store, temporary_folder
+from roadtoll.sources.scratch import scratch_folder
+from roadtoll.sources.stamps import fill_once
 
 _PARTITIONS = {"accidents": "accident_year", "persons": "number_series"}
 
@@ -43,12 +45,7 @@ class YearlyHistory:
     def add(self, delivery: CleanTables) -> None:
         """In each table, replace the rows of every delivered accident number. Other years are not rewritten."""
         rows = _laid_out(delivery, delivered=True)
-
-        def upsert(kind: str) -> None:
-            with temporary_folder(self.spark, "delivery") as folder:
-                self.table(kind).upsert(store(rows[kind], folder), [KEY])
-
-        side_by_side(self.spark, upsert, rows)
+        side_by_side(self.spark, lambda kind: self.table(kind).upsert(rows[kind], [KEY]), rows)
 
     def totals_by_year(self) -> DataFrame:
         accidents = with_tolls(self.table("accidents").read(), self.table("persons").read(), keep_empty=True)
@@ -67,10 +64,17 @@ def _laid_out(tables: CleanTables, delivered: bool) -> dict[str, DataFrame]:
     }
 
 
-def year_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the archived deliveries to the stored history, replacing accidents delivered again; total by year."""
-    history = YearlyHistory(spark, scratch_folder(spark, "history"))
-    history.create(CleanTables.from_raw(spark, data_dir))
-    deliveries = read_archived_deliveries(spark, data_dir, list(_PARTITIONS))
-    history.add(CleanTables(lambda kind: deliveries[kind].rows.drop("delivery_id")))
+def year_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the archived deliveries to the stored history, replacing accidents delivered again; total by year.
+
+    The history is made from the clean tables on the first run in `out_dir`.
+    """
+    out_dir = out_dir or scratch_folder(spark, "years")
+    history = YearlyHistory(spark, f"{out_dir}/history")
+    deliveries, _ = at_once(
+        spark,
+        lambda: read_archived_deliveries(spark, data_dir, list(_PARTITIONS)),
+        lambda: fill_once(spark, history.folder, lambda: history.create(clean_tables(spark, data_dir))),
+    )
+    history.add(CleanTables(lambda kind: deliveries[kind].records))
     return history.totals_by_year()

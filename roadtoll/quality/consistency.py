@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import one_row_each, sums
+from roadtoll.operators.dedup import rows_with_repeated_key
 from roadtoll.operators.joins import union_all
 from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY, KINDS
+from roadtoll.session import side_by_side
 from roadtoll.sources.tables import read_records
 
 _MEMBER_IDS = {"vehicles": "id_vehicule", "persons": "id_usager"}
@@ -48,17 +51,16 @@ def unmatched_rows(tables: CleanTables) -> DataFrame:
 
 def conflicting_records(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Records whose rows are not all alike: their rows, their versions and the columns that differ."""
-    identified = rows.dropna(subset=list(identity))
-    versions = identified.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
     def differs(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        # Inside a struct, null is a value like any other.
+        return F.min(F.struct(name)) != F.max(F.struct(name))
 
     differing = (F.when(differs(name), name) for name in rows.columns if name not in identity)
-    # Few records are repeated at all. Finding them from the ids alone spares the rest the wide comparison.
-    repeated = identified.groupBy(*identity).count().where(F.col("count") > 1)
     return (
-        versions.join(repeated, list(identity), "semi")
+        rows_with_repeated_key(rows, identity)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("n_rows"))
         .groupBy(*identity)
         .agg(*sums("n_rows"), F.count("*").alias("n_versions"), F.concat_ws(",", *differing).alias("differing"))
         .where(F.col("n_versions") > 1)
@@ -67,7 +69,7 @@ def conflicting_records(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clean rows that lack a partner in another table and so vanish from reports."""
-    return unmatched_rows(CleanTables.from_raw(spark, data_dir))
+    return unmatched_rows(clean_tables(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +83,4 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(kind).alias("table_name"), KEY, member_id.alias("member_id"), "n_rows", "n_versions", "differing"
         )
 
-    return union_all(map(conflicts, KINDS))
+    return union_all(side_by_side(spark, conflicts, KINDS).values())

@@ -9,7 +9,7 @@ from roadtoll.sources.tables import read_table
 _QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
 
 # An estimate is a real delay whose position is off by at most the group's size divided by this.
-_ACCURACY = 5_000
+_ACCURACY = 2_000
 
 
 def reporting_delays(feed: DataFrame) -> DataFrame:

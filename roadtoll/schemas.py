@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
+DOUBLE = T.DoubleType()
 FLOAT = T.FloatType()
 INT = T.IntegerType()
 LONG = T.LongType()

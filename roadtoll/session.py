@@ -23,15 +23,23 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread a step over where adaptive execution cannot choose.
 
+    That is the session's shuffle partitions, but on one machine no more than its cores.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if runs_on_one_machine(spark) else partitions
 
-def side_by_side(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `step` for a handful of items at once, so that the tail of one Spark job overlaps the others."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps `side_by_side` and return their results in order."""
+    return list(side_by_side(spark, lambda step: step(), steps).values())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.joins import union_all
 from roadtoll.sources.files import child_names, exists
 
 BATCH_ID = "batch_id"
@@ -15,10 +16,7 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A Parquet table with one folder `batch_id=N` per batch.
-
-    A batch may be a whole snapshot (see `latest`), the keys that changed (`current`) or new rows (`read`).
-    """
+    """A Parquet table with one folder `batch_id=N` per batch."""
 
     spark: SparkSession
     path: str
@@ -27,33 +25,75 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self._folder(batch_id))
 
-    def last_batch_id(self) -> int | None:
-        """The newest batch that was written to the end."""
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The finished batches in order. They are written one after another, so only the last can be partial."""
         prefix = f"{BATCH_ID}="
         names = [name for name in child_names(self.spark, self.path) if name.startswith(prefix)]
-        newest_first = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
-        return next((n for n in newest_first if exists(self.spark, f"{self._folder(n)}/_SUCCESS")), None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before batch `before`, with their `batch_id`."""
-        schema = T.StructType([*self.schema, T.StructField(BATCH_ID, T.LongType())])
-        last = self.last_batch_id()
-        if last is None:
-            return self.spark.createDataFrame([], schema).limit(0)
-        end = last + 1 if before is None else min(before, last + 1)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_ID) < end)
+        ids = sorted(int(name.removeprefix(prefix)) for name in names)
+        if ids and not exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS"):
+            ids.pop()
+        return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
-    def latest(self) -> DataFrame:
-        """The newest finished batch; no rows if there is none."""
-        last = self.last_batch_id()
-        return self.read().drop(BATCH_ID) if last is None else self.batch(last)
-
-    def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """For each key, the row of the last batch that changed it."""
-        return first_per_key(self.read(before), keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        batch_ids = self.batch_ids()
+        if not batch_ids:
+            return no_rows(self.spark, self.schema)
+        table = self.spark.read.schema(T.StructType([*self.schema, T.StructField(BATCH_ID, T.LongType())]))
+        return table.parquet(self.path).where(F.col(BATCH_ID) <= batch_ids[-1]).drop(BATCH_ID)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Keyed rows, of which each batch stores those that it changes.
+
+    Every `snapshot_every` batches all rows are stored as well, so that reading them takes one snapshot and
+    the changes after it, however long the job has run.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    keys: Sequence[str]
+    snapshot_every: int = 50
+
+    @property
+    def changes(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/changes", self.schema)
+
+    @property
+    def snapshots(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the new rows of a batch, at most one per key."""
+        self.changes.write(changed, batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            everything = self._last_per_key([*self._layers(before=batch_id), self.changes.batch(batch_id)])
+            self.snapshots.write(everything, batch_id)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Each key's row after all finished batches, or after those before batch `before`."""
+        return self._last_per_key(self._layers(before))
+
+    def _layers(self, before: int | None) -> list[DataFrame]:
+        snapshot_id = max(self.snapshots.batch_ids(before), default=-1)
+        later = [self.changes.batch(n) for n in self.changes.batch_ids(before) if n > snapshot_id]
+        return later if snapshot_id < 0 else [self.snapshots.batch(snapshot_id), *later]
+
+    def _last_per_key(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) < 2:
+            return layers[0] if layers else no_rows(self.spark, self.schema)
+        stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+        return first_per_key(stacked, self.keys, [F.desc("_layer")]).drop("_layer")
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

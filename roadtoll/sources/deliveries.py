@@ -1,9 +1,11 @@
 """Delivered CSV files: where they lie, whether their header is right, and their typed rows.
 
-A bronze folder holds a subfolder per kind (`accidents`, `roads`, `vehicles`, `persons`), with the files
-directly in it or in folders `delivery_id=N`. The four yearly open-data files may also lie at its top.
+A bronze folder holds a subfolder per kind (`accidents`, `roads`, `vehicles`, `persons`) with files at any
+depth; a folder `delivery_id=N` on the way names their delivery. The four yearly open-data files may also
+lie at its top.
 """
 
+import logging
 import re
 import string
 from collections.abc import Sequence
@@ -14,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtoll.functions.parsing import empty_to_null, parse_integer
+from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.schemas import KEY, KINDS, RAW_ACCIDENT_KEY, RECORDS, TEXT
+from roadtoll.session import task_count
 from roadtoll.sources.files import child_names
 from roadtoll.sources.scratch import store
 
+log = logging.getLogger(__name__)
+
 # The published file format, its file names, and the header names that differ from our column names.
 ENCODING = "iso-8859-1"
 SEPARATOR = ";"
@@ -29,20 +35,40 @@ YEARLY_FILES = {
 }
 HEADER_NAMES = {"inter": "int", "lon": "long"}
 
-LINES_PER_PART = 1_000_000
+_REFUSALS_LOGGED = 100
+
+
+@dataclass(frozen=True)
+class Reading:
+    """How to read delivered files.
+
+    With `trim`, spaces around a value are removed, so that " 3" is 3 rather than null. With `as_text`, no
+    field is parsed or trimmed.
+    """
+
+    separator: str = SEPARATOR
+    trim: bool = False
+    as_text: bool = False
+
+
+AS_PUBLISHED = Reading()
 
 
 @dataclass(frozen=True)
 class Delivery:
     """The delivered files of one kind.
 
-    `headers` has a row per file with the result of `check_headers`. `rows` and `cells` both have a row per
-    line of the accepted files, `delivery_id` first: typed in `rows`, as the unparsed text in `cells`.
+    `headers` has a row per file with the result of `check_headers`. `rows` has a row per line of the
+    accepted files, with its `delivery_id` first.
     """
 
     headers: DataFrame
     rows: DataFrame
-    cells: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """The rows in the columns of their raw table."""
+        return self.rows.drop("delivery_id")
 
 
 def expected_header(kind: str) -> list[str]:
@@ -55,7 +81,7 @@ def check_headers(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     Adds the `expected` and the `found` names, `first_mismatch` (from 1; null if none) and `accepted`.
     Quotes and ASCII case do not matter, and the accident number may go by either of its names.
     """
-    by_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(expected_header(kind))) for kind in KINDS))
+    by_kind = F.coalesce(*(F.when(F.col("kind") == kind, " ".join(expected_header(kind))) for kind in KINDS))
     found = F.split(F.replace("header", F.lit('"')), re.escape(separator))
 
     def comparable(name: Column, position: Column) -> Column:
@@ -64,13 +90,24 @@ def check_headers(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 
     agree = F.zip_with(F.transform("found", comparable), "expected", lambda a, b: a.eqNullSafe(b))
     return (
-        files.withColumns({"expected": F.coalesce(by_kind, F.array()), "found": found})
+        files.withColumns({"expected": F.coalesce(F.split(by_kind, " "), F.array()), "found": found})
         .withColumn("first_mismatch", F.nullif(F.array_position(agree, False), F.lit(0)).cast("int"))
         .withColumn("accepted", F.col("first_mismatch").isNull())
         .drop("header")
     )
 
 
+def report_headers(files: DataFrame, path: str, separator: str = SEPARATOR) -> DataFrame:
+    """Store the result of `check_headers` for each `file` at `path`, and warn of those that are refused."""
+    headers = store(check_headers(files, separator), path)
+    refusals = headers.where(~F.col("accepted")).take(_REFUSALS_LOGGED + 1)
+    for row in refusals[:_REFUSALS_LOGGED]:
+        log.warning("Refused %s file %s: expected %s, found %s", row.kind, row.file, row.expected, row.found)
+    if len(refusals) > _REFUSALS_LOGGED:
+        log.warning("More files were refused; %s lists them all", path)
+    return headers
+
+
 def delivery_paths(spark: SparkSession, bronze_dir: str, kind: str) -> list[str]:
     present = child_names(spark, bronze_dir)
     paths = [f"{bronze_dir}/{name}" for name in (kind, YEARLY_FILES[kind]) if name in present]
@@ -80,49 +117,46 @@ def delivery_paths(spark: SparkSession, bronze_dir: str, kind: str) -> list[str]
 
 
 def read_delivery(
-    spark: SparkSession,
-    kind: str,
-    paths: Sequence[str],
-    report_path: str,
-    trim: bool = False,
-    separator: str = SEPARATOR,
+    spark: SparkSession, kind: str, paths: Sequence[str], report_path: str, reading: Reading = AS_PUBLISHED
 ) -> Delivery:
-    """Read the files at `paths` under the schema of `kind`, leaving out those with a wrong header.
+    """Read the files at or below `paths` under the schema of `kind`, leaving out those with a wrong header.
 
     Fields bind by position, so a reordered file would otherwise load without error into the wrong columns.
     The verdict on each file is stored at `report_path`. An integer that cannot be read is null and its row
-    stays. With `trim`, spaces around a value are removed first, so that " 3" is 3 rather than null.
+    stays.
     """
     schema = RECORDS[kind]
-    options = {"header": True, "sep": separator, "encoding": ENCODING}
-    as_text = T.StructType([T.StructField(name, TEXT) for name in schema.names])
+    unparsed = T.StructType([T.StructField(name, TEXT) for name in schema.names])
     # Listed before the headers are, so that a file arriving in between is not read unchecked.
-    typed, cells = (spark.read.schema(s).options(**options).csv(list(paths)) for s in (schema, as_text))
-
-    first_lines = _first_lines(spark, paths).select(F.lit(kind).alias("kind"), "*")
-    headers = store(check_headers(first_lines, separator), report_path)
-    refused = headers.where(~F.col("accepted")).select("file")
-
-    def accepted(lines: DataFrame) -> DataFrame:
-        return _with_origin(lines).join(refused, "file", "anti").select("delivery_id", *schema.names)
+    lines = spark.read.csv(
+        list(paths),
+        unparsed if reading.trim or reading.as_text else schema,
+        header=True,
+        sep=reading.separator,
+        encoding=ENCODING,
+        recursiveFileLookup=True,
+    )
+    first_lines = _first_lines(spark, paths).select(F.lit(kind).alias("kind"), _delivery_id(), "*")
+    headers = report_headers(first_lines, report_path, reading.separator)
 
-    cells = accepted(cells)
-    rows = cells.select("delivery_id", *map(_trimmed, schema)) if trim else accepted(typed)
-    return Delivery(headers, rows, cells)
+    refused = broadcast_if_few(headers.where(~F.col("accepted")).select("file"))
+    accepted = lines.withColumn("file", F.col("_metadata.file_path")).join(refused, "file", "anti")
+    fields = map(_trimmed, schema) if reading.trim and not reading.as_text else schema.names
+    return Delivery(headers, accepted.select(_delivery_id(), *fields))
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
-    delivery_id = F.col("delivery_id") if "delivery_id" in lines.columns else F.lit(None)
-    return lines.withColumns({"file": F.col("_metadata.file_path"), "delivery_id": delivery_id.cast("long")})
+def _delivery_id() -> Column:
+    from_id_on = F.substring_index("file", "/delivery_id=", -1)
+    return F.substring_index(from_id_on, "/", 1).try_cast("long").alias("delivery_id")
 
 
 def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The first line of each file, picked within the task that reads the file's first split."""
-    first_splits = spark.read.text(list(paths)).where(F.col("_metadata.file_block_start") == 0)
+    """The `header` of each `file`, picked within the task that reads the file's first split."""
     return (
-        _with_origin(first_splits)
+        spark.read.text(list(paths), recursiveFileLookup=True)
+        .where(F.col("_metadata.file_block_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("delivery_id", "file")
+        .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
     )
 
@@ -133,31 +167,30 @@ def _trimmed(field: T.StructField) -> Column:
     return value.alias(field.name)
 
 
-def write_delivery_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_delivery_files(lines: DataFrame, folder: str, lines_per_block: int = 50_000) -> None:
     """Restore archived lines (`delivery_id`, `line_no`, `line_text`) to the files they were delivered as.
 
-    A long file is cut into parts that each repeat its header, so that no task has to write all of it.
+    A long file is dealt to the tasks block by block, and each writes its share under a copy of the header.
     Characters that the file encoding lacks become question marks.
     """
-    part = ["delivery_id", "part"]
-    lines = lines.select(
-        "delivery_id", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text"
-    )
+    n_tasks = task_count(lines.sparkSession)
+    task = F.pmod(F.hash("delivery_id") + F.floor(F.col("line_no") / lines_per_block), n_tasks).cast("int")
+    lines = lines.select("delivery_id", task.alias("task"), "line_no", "line_text")
     repeated_headers = (
-        lines.groupBy(*part)
+        lines.groupBy("delivery_id", "task")
         .agg(F.min(F.struct("line_no", "line_text")).alias("first_line"))
         .withColumn("header", F.min("first_line").over(Window.partitionBy("delivery_id")))
         .where(F.col("first_line") != F.col("header"))
-        .select(*part, "header.*")
+        .select("delivery_id", "task", "header.*")
     )
     encoded = F.encode(F.regexp_replace("line_text", r"[^\x00-\xFF]", "?"), ENCODING)
     (
         lines.unionByName(repeated_headers)
-        .repartition(*part)
-        .sortWithinPartitions(*part, "line_no")
+        .repartitionById(n_tasks, F.col("task"))
+        .sortWithinPartitions("delivery_id", "line_no")
         # The text writer passes a string's bytes through, whereas the CSV writer would add quoting.
-        .select(*part, encoded.cast("string"))
+        .select("delivery_id", encoded.cast("string"))
         .write.mode("overwrite")
-        .partitionBy(*part)
+        .partitionBy("delivery_id")
         .text(folder)
     )

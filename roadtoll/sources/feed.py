@@ -1,53 +1,63 @@
-"""Folders of comma-separated files with a header: the form in which rows reach the streaming jobs."""
-
-from dataclasses import dataclass
+"""Where the streaming jobs get their rows: folders of comma-separated files, and input tables that grow."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from roadtoll.schemas import TEXT
+from roadtoll.functions.parsing import empty_to_null
+from roadtoll.schemas import FEED_ROW, INPUT_TABLES
+from roadtoll.session import task_count
+from roadtoll.sources.files import exists, write_marker
 
-# Spark's defaults would trim text and cut timestamps to milliseconds on the way out.
-_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Spark's defaults would trim text on the way out and escape quotes with a backslash.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Marks a folder in which a quoted value holds a line break. Spark cannot split such files over tasks.
+_MULTI_LINE = "_MULTI_LINE"
 
-@dataclass(frozen=True)
-class FeedFolder:
-    """A folder of feed files with a fixed schema.
+_BATCH_BYTES_PER_TASK = 64 * 2**20
 
-    `files_per_batch` limits how many new files one micro-batch takes. `multi_line` is needed when a quoted
-    value holds a line break; it is off otherwise because it stops Spark from splitting a file over tasks.
-    """
 
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    files_per_batch: int = 1
-    multi_line: bool = False
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. A batch takes `files_per_batch` of them, or else one load for every task."""
+    # By default Spark would skip a file whose modification time is a week behind the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
 
-    def read(self) -> DataFrame:
-        """The rows of the files that are there now."""
-        return self.spark.read.schema(self.schema).options(**self._options()).csv(self.path)
 
-    def watch(self) -> DataFrame:
-        """The stream of rows in the files that are there or arrive later."""
-        reader = self.spark.readStream.schema(self.schema).options(**self._options())
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).csv(self.path)
+def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream: the files it has now, and those that are added to it later."""
+    # A stream's path must be a folder or a pattern. The braces make it a pattern, so one file will do too.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(pattern)
 
-    def _options(self) -> dict:
-        return _FORMAT | ({"multiLine": True, "lineSep": "\n"} if self.multi_line else {})
 
+def watch_messages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The live feed, `person_feed`, as a stream. An empty department is null, as it is in a feed file."""
+    messages = watch_table(spark, data_dir, "person_feed", files_per_batch)
+    return messages.withColumn("dep", empty_to_null(F.col("dep")))
 
-def write_feed_files(rows: DataFrame, path: str, rows_per_file: int = 0) -> FeedFolder:
-    """Overwrite `path` with a file per partition of `rows`, or more if `rows_per_file` limits their length.
 
-    Dates are written as yyyy-MM-dd and null as an empty field.
-    """
-    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+def write_feed_files(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write the six feed columns as a CSV file per partition: header first, yyyy-MM-dd, null as nothing."""
     seen = Observation()
-    observed = rows.observe(seen, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("line_breaks"))
-    options = _FORMAT | {"timestampNTZFormat": _TIMESTAMP_FORMAT, "maxRecordsPerFile": rows_per_file}
-    observed.write.mode("overwrite").options(**options).csv(path)
-    return FeedFolder(rows.sparkSession, path, rows.schema, multi_line=seen.get["line_breaks"] > 0)
+    observed = rows.select(*FEED_ROW.names).observe(seen, F.bool_or(F.col("dep").rlike("[\r\n]")).alias("breaks"))
+    observed.write.mode(mode).options(**_CSV).csv(folder)
+    if seen.get["breaks"]:
+        write_marker(rows.sparkSession, f"{folder}/{_MULTI_LINE}", "")
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the feed files that are in `folder` now."""
+    return spark.read.schema(FEED_ROW).options(**_read_options(spark, folder)).csv(folder)
+
+
+def watch_feed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of rows in the feed files that are in `folder` or arrive there later."""
+    return file_stream(spark, files_per_batch).schema(FEED_ROW).options(**_read_options(spark, folder)).csv(folder)
+
+
+def _read_options(spark: SparkSession, folder: str) -> dict:
+    return _CSV | ({"multiLine": True, "lineSep": "\n"} if exists(spark, f"{folder}/{_MULTI_LINE}") else {})

@@ -1,6 +1,6 @@
 """Small marker files and folder listings, on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`; none if it is missing."""
     file_system, location = hadoop_path(spark, folder)
@@ -22,9 +27,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def data_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """`child_names` in order, without the markers and hidden files that Spark's readers skip."""
-    return sorted(name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`path`, `length` and `modificationTime` of the data files at or below `paths`. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
 
 
 def write_marker(spark: SparkSession, path: str, line: str) -> None:

@@ -25,9 +25,6 @@ class ParquetTable:
     schema: T.StructType
     partition_by: str | None = None
 
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """The stored rows. The schema is given so that a folder `dep=01` is not read as the number 1."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -35,28 +32,32 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "static")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> None:
-        """Replace all stored rows that share `keys` with `rows`, and drop those with the keys in `removed`.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
+        """Replace all stored rows that share `keys` with `changes`. A change that is `deleted` only removes.
 
-        Only folders that gain or lose a row are rewritten. Their new content is staged and noted in the
-        table before any of them is touched, so an update that stops partway is completed by the next one.
-        `rows` and `removed` are read several times and should be cheap to read.
+        The table must be partitioned, and only folders that gain or lose a row are rewritten. Their new
+        content is staged and noted in the table before any of them is touched, so an update that stops
+        partway is completed by the next one.
         """
-        if not self.exists():
-            self.overwrite(rows)
-            return
         self._finish_pending_update()
-        stored = self.read()
-        rows = rows.select(*self.schema.names)
-        outdated = rows.select(*keys) if removed is None else rows.select(*keys).union(removed.select(*keys))
-        touched = self._partition_values(null_safe_join(stored, outdated, keys, "semi").union(rows))
+        with temporary_folder(self.spark, "upsert") as folder:
+            changes.write.parquet(f"{folder}/changes")
+            changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
+            added = (changes if deleted is None else changes.where(~deleted)).select(*self.schema.names)
+            if exists(self.spark, self.path):
+                self._replace(changes.select(*keys).distinct(), added, f"{folder}/staged")
+            else:
+                self.overwrite(added)
+
+    def _replace(self, outdated_keys: DataFrame, added: DataFrame, staged: str) -> None:
+        stored, keys = self.read(), outdated_keys.columns
+        touched = self._partition_values(null_safe_join(stored, outdated_keys, keys, "semi").union(added))
         if not touched:
             return
-        kept = null_safe_join(stored.where(self._in_partitions(touched)), outdated, keys, "anti")
-        with temporary_folder(self.spark, "staged") as folder:
-            emptied = touched - self._partition_values(store(kept.union(rows), folder))
-            write_marker(self.spark, self._pending, json.dumps({"staged": folder, "emptied": list(emptied)}))
-            self._finish_pending_update()
+        kept = null_safe_join(stored.where(self._in_partitions(touched)), outdated_keys, keys, "anti")
+        emptied = touched - self._partition_values(store(kept.union(added), staged))
+        write_marker(self.spark, self._pending, json.dumps({"staged": staged, "emptied": list(emptied)}))
+        self._finish_pending_update()
 
     @property
     def _pending(self) -> str:
@@ -82,7 +83,7 @@ class ParquetTable:
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _empty_partition(self, value: str | int | None) -> None:
-        """A dynamic overwrite passes over folders that get no row, so such a folder is named outright."""
+        """A dynamic overwrite passes over folders that get no row, so such a folder is overwritten by name."""
         table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({self.partition_by} = :value) SELECT * FROM {{no_rows}}",

@@ -10,21 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtoll.session import runs_on_one_machine
 from roadtoll.sources.files import hadoop_path
 
+_THIS_RUN = f"roadtoll-{uuid.uuid4().hex}"
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not runs_on_one_machine(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadtoll-"))
-    return spark.sparkContext.getCheckpointDir()
+
+def _run_folder(spark: SparkSession) -> str:
+    """The folder that this process makes for itself in the shared one."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadtoll-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{_THIS_RUN}"
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing else uses, below one folder per application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/roadtoll-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path that nothing else uses."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -32,8 +39,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new scratch folder that is removed when the block succeeds and left for recovery when it fails."""
     folder = scratch_folder(spark, purpose)
     yield folder
-    file_system, location = hadoop_path(spark, folder)
-    file_system.delete(location, True)
+    _remove(spark, folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that read from them are of no use after it."""
+    _remove(spark, _run_folder(spark))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -45,7 +56,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table.
 
-    The table cuts the lineage and outlives any executor. It also has a measured size, so Spark broadcasts
-    it in a later join if it is small and shuffles it if it is not.
+    The table cuts the lineage and outlives any executor. It also makes a later join safe at any size: Spark
+    broadcasts the table if its measured size is small, and otherwise both sides are plain shuffles, of which
+    adaptive execution splits a skewed partition.
     """
     return store(rows, scratch_folder(rows.sparkSession, purpose))

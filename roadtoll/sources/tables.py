@@ -22,8 +22,3 @@ def align_key(rows: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the accident number named `num_acc`."""
     return align_key(read_table(spark, data_dir, name))
-
-
-def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """`path`, `length` and `modificationTime` of the data files at or below `paths`. None is opened."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")

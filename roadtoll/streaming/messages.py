@@ -1,7 +1,8 @@
 """Jobs that follow single reports and accidents on the live feed.
 
 A report may be sent again at any later time, so no state expires; it is kept in RocksDB. No state row holds
-a list: one accident with a third of the messages is many small rows spread over all partitions.
+a list: one accident with a third of the messages is many small rows spread over all partitions, and the
+copies of one report are merged before they are shuffled.
 """
 
 from datetime import timedelta
@@ -11,52 +12,71 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.functions.measures import sums, toll_counts
-from roadtoll.functions.parsing import seconds_between
+from roadtoll.functions.parsing import time_slot
 from roadtoll.operators.joins import union_all
 from roadtoll.operators.ranking import sum_so_far
 from roadtoll.schemas import KEY
-from roadtoll.streaming.replay import replay
-from roadtoll.streaming.runner import Running, StreamJob
+from roadtoll.sources.batch_log import BatchLog
+from roadtoll.sources.feed import watch_messages, watch_table
+from roadtoll.streaming.runner import Running, StreamJob, first_sightings
+
+
+def _first_and_last(messages: DataFrame, batch_id: int) -> DataFrame:
+    """One row for the messages that differ only in `received_at`, with the `first` and `last` such time."""
+    alike = [name for name in messages.columns if name != "received_at"]
+    return messages.groupBy(*alike).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
 
 
 def start_unique_reports(feed: DataFrame, job: StreamJob) -> Running:
     """Append each report once. Messages are the same report if they differ only in when they came."""
-    return job.append(feed.drop("received_at").dropDuplicates(), "unique_reports")
+    reports = first_sightings(feed.drop("received_at"))
+    table = BatchLog(job.spark, f"{job.folder}/unique_reports", reports.schema)
+    return Running([job.each_batch(reports, "unique_reports", table.write, large_state=True)], table.read)
 
 
 def start_accident_records(feed: DataFrame, job: StreamJob) -> Running:
     """Emit an accident's persons, deaths, gravest severity and reporting times whenever it gets a message."""
-    messages = feed.dropna(subset=KEY)
     killed = F.col("grav") == codes.KILLED
-    # A stream cannot count distinct values, so each report is let through once as a person and once as a death.
-    counted_as = F.when(killed, F.lit(["person", "death"])).otherwise(F.lit(["person"]))
-    first_sightings = messages.select(KEY, "report_id", F.explode(counted_as).alias("role")).dropDuplicates()
-    gravest = F.coalesce(*(F.when(F.bool_or(F.col("grav") == code), code) for code in codes.GRAVEST_FIRST))
-    records = union_all([first_sightings, messages.select(KEY, "grav", "received_at")]).groupBy(KEY).agg(
-        F.count_if(F.col("role") == "person").alias("n_persons"),
-        F.count_if(F.col("role") == "death").alias("n_killed"),
-        gravest.alias("worst_grav"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-        F.min(F.when(killed, F.col("received_at"))).alias("first_death_received"),
-    )
-    return job.log_changes(records, "accident_records", [KEY], large_state=True)
+
+    def keep_records(reports: DataFrame) -> Running:
+        # A stream cannot count distinct values, so a report is let through once as a person and once as a death.
+        counted_as = F.when(killed, F.lit(["person", "death"])).otherwise(F.lit(["person"]))
+        counted = reports.select(KEY, "report_id", F.explode(counted_as).alias("role")).dropDuplicates()
+        gravest = F.coalesce(*(F.when(F.bool_or(F.col("grav") == code), code) for code in codes.GRAVEST_FIRST))
+        records = (
+            union_all([counted, reports])
+            .groupBy(KEY)
+            .agg(
+                F.count_if(F.col("role") == "person").alias("n_persons"),
+                F.count_if(F.col("role") == "death").alias("n_killed"),
+                gravest.alias("worst_grav"),
+                F.min("first").alias("first_received"),
+                F.max("last").alias("last_received"),
+                F.min(F.when(killed, F.col("first"))).alias("first_death_received"),
+            )
+        )
+        return job.log_changes(records, "accident_records", [KEY], large_state=True)
+
+    messages = feed.dropna(subset=KEY).select(KEY, "report_id", "grav", "received_at")
+    return job.relay(messages, "merged_reports", _first_and_last, keep_records)
 
 
 def start_report_bursts(feed: DataFrame, job: StreamJob, gap: timedelta = timedelta(minutes=30)) -> Running:
     """Group each accident's messages into bursts, which silences longer than `gap` divide.
 
     The stream keeps a summary per accident and time slot of length `gap`. Messages in one slot are always in
-    one burst, so bursts follow from the summaries alone, and a late message that joins two bursts needs no
-    stored row to be taken back.
+    one burst, so bursts follow from the summaries alone, of which the calendar limits an accident's number.
+    A late message that joins two bursts needs no stored row to be taken back.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    slot = F.floor(seconds_between(epoch, F.col("received_at")) / int(gap.total_seconds()))
-    summaries = feed.dropna(subset=KEY).groupBy(KEY, slot.alias("slot")).agg(
-        F.min("received_at").alias("first"),
-        F.max("received_at").alias("last"),
-        F.count("*").alias("n_messages"),
-        *toll_counts("n_killed"),
+    summaries = (
+        feed.dropna(subset=KEY)
+        .groupBy(KEY, time_slot(F.col("received_at"), gap).alias("slot"))
+        .agg(
+            F.min("received_at").alias("first"),
+            F.max("received_at").alias("last"),
+            F.count("*").alias("n_messages"),
+            *toll_counts("n_killed"),
+        )
     )
     slots = job.log_changes(summaries, "report_slots", [KEY, "slot"], large_state=True)
 
@@ -82,39 +102,59 @@ def start_outcome_changes(
     before: timedelta = timedelta(hours=1),
     after: timedelta = timedelta(days=30),
 ) -> Running:
-    """Append each notice that gives a reported person another severity, from `before` the report to `after`."""
-    known = F.col("grav").isin(*codes.SEVERITIES)
-    reported = feed.where(known).select("report_id", KEY, F.col("grav").alias("grav_reported"), "received_at")
-    noticed = notices.where(known).select(
-        "notice_id", "report_id", F.col("grav").alias("grav_noticed"), F.col("received_at").alias("noticed_at")
-    )
-    in_time = F.col("noticed_at").between(F.col("received_at") - F.lit(before), F.col("received_at") + F.lit(after))
-    # Copies go before the join, where those of a report and those of its notice would multiply.
-    changes = (
-        reported.dropDuplicates()
-        .join(noticed.dropDuplicates(), "report_id")
-        .where(in_time & (F.col("grav_reported") != F.col("grav_noticed")))
-        .select("notice_id", "report_id", KEY, "grav_reported", "grav_noticed", "noticed_at")
+    """Append each notice that gives a reported person another severity, from `before` the report to `after`.
+
+    Time is cut into slots as long as that period. If a notice matches any sending of a report within one
+    slot, it matches the first or the last, so only those two are kept and a report that is sent very often
+    does not multiply its notices.
+    """
+    period = before + after
+    earliest, latest = F.col("noticed_at") - F.lit(after), F.col("noticed_at") + F.lit(before)
+
+    def match(merged: DataFrame) -> Running:
+        is_report = F.col("notice_id").isNull()
+        reported = merged.where(is_report).drop("notice_id").withColumnRenamed("grav", "grav_reported")
+        noticed = (
+            merged.where(~is_report)
+            .select("notice_id", "report_id", F.col("grav").alias("grav_noticed"), F.col("first").alias("noticed_at"))
+            .withColumn("slot", F.explode(F.sequence(time_slot(earliest, period), time_slot(latest, period))))
+        )
+        in_time = F.col("first").between(earliest, latest) | F.col("last").between(earliest, latest)
+        changes = (
+            reported.join(noticed, ["report_id", "slot"])
+            .where(in_time & (F.col("grav_reported") != F.col("grav_noticed")))
+            .select("notice_id", "report_id", KEY, "grav_reported", "grav_noticed", "noticed_at")
+        )
+        return job.append(changes.dropDuplicates(), "outcome_changes")
+
+    messages = (
+        union_all([feed.select("report_id", KEY, "grav", "received_at"), notices])
+        .where(F.col("grav").isin(*codes.SEVERITIES) & F.col("report_id").isNotNull())
+        .withColumn("slot", time_slot(F.col("received_at"), period))
     )
-    return job.append(changes.dropDuplicates(), "outcome_changes")
+    return job.relay(messages, "merged_reports_and_notices", _first_and_last, match)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Pass each live report on once, however often and however late it is sent again."""
-    return start_unique_reports(replay(spark, data_dir), StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    return start_unique_reports(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
-def stream_accident_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_state(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Keep a live record of each accident as the reports on its persons come in."""
-    return start_accident_records(replay(spark, data_dir), StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    return start_accident_records(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
-def stream_report_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_bursts(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Group each accident's live reports into bursts, to tell the first response from later additions."""
-    return start_report_bursts(replay(spark, data_dir), StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    return start_report_bursts(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
-def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_join(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Match live reports with outcome notices to catch changes of severity, such as deaths within 30 days."""
-    notices = replay(spark, data_dir, "outcome_notices")
-    return start_outcome_changes(replay(spark, data_dir), notices, StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    notices = watch_table(spark, data_dir, "outcome_notices", job.files_per_batch)
+    return start_outcome_changes(watch_messages(spark, data_dir, job.files_per_batch), notices, job).wait()

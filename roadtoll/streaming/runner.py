@@ -1,28 +1,52 @@
 """Starting, awaiting and stopping streaming queries, and the sinks they write to."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadtoll.session import runs_on_one_machine
-from roadtoll.sources.batch_log import BatchLog
+from roadtoll.session import task_count
+from roadtoll.sources.batch_log import BatchLog, ChangeLog, no_rows
+from roadtoll.sources.feed import file_stream
+from roadtoll.sources.files import make_folder
 from roadtoll.sources.scratch import scratch_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State that grows with the feed lives on disk rather than on the heap, and only its changes are checkpointed.
-_LARGE_STATE = {
+_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Each state partition costs a task and a file in every batch. One that only merges the partial totals of a
+# few codes can serve this many input tasks.
+_TASKS_PER_SMALL_PARTITION = 8
+
+_starting = threading.Lock()
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes. Needs update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges them before the shuffle.
+    A batch's timestamp is kept in the checkpoint, so a batch that is run again finds the same rows new.
+    """
+    in_one_batch = F.min("_batch") == F.max("_batch")
+    sightings = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns).agg(in_one_batch.alias("_new"))
+    return sightings.where("_new").drop("_new")
+
 
 @dataclass(frozen=True)
 class Running:
-    """Started queries, and a function that reads what they have stored so far."""
+    """Started queries, upstream ones first, and a function that reads what they have stored so far."""
 
     queries: Sequence[StreamingQuery]
     result: Callable[[], DataFrame]
@@ -53,12 +77,16 @@ class StreamJob:
     """The folder in which a job keeps its checkpoints and tables, and how its queries are triggered.
 
     With an `interval` such as "5 seconds" the queries run until stopped. Without one they work through the
-    files that are there and end. A job started again on the same folder resumes where it was.
+    files that are there and end. A job started again on the same folder resumes where it was. A batch takes
+    `files_per_batch` new files, by default as many as keep all tasks busy. The first `rows_shown` rows of a
+    report are printed whenever it is published.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    files_per_batch: int | None = None
+    rows_shown: int = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "StreamJob":
@@ -71,22 +99,28 @@ class StreamJob:
         order: Sequence[Column | str],
         present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Running:
-        """Store the whole of a small aggregate, passed through `present` and sorted, after every batch."""
-        no_rows = self.spark.createDataFrame([], totals.schema)
-        snapshots = BatchLog(self.spark, f"{self.folder}/{name}", present(no_rows).schema)
+        """Store the whole of an aggregate with a row per code, through `present` and sorted, after every batch."""
+        before_any_batch = present(no_rows(self.spark, totals.schema))
+        snapshots = BatchLog(self.spark, f"{self.folder}/{name}", before_any_batch.schema)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # A global sort would run the stateful stage twice, once to sample it. A snapshot is one small file.
-            snapshots.write(present(batch.repartition(1)).sortWithinPartitions(*order), batch_id)
+            snapshots.write(present(batch).repartition(1).sortWithinPartitions(*order), batch_id)
+            if self.rows_shown:
+                snapshots.batch(batch_id).show(self.rows_shown, truncate=False)
 
-        query = self.each_batch(totals, name, "complete", write, large_state=False)
-        return Running([query], lambda: snapshots.latest().orderBy(*order))
+        def latest() -> DataFrame:
+            batch_ids = snapshots.batch_ids()
+            return (snapshots.batch(batch_ids[-1]) if batch_ids else before_any_batch).orderBy(*order)
 
-    def log_changes(self, totals: DataFrame, name: str, keys: Sequence[str], large_state: bool) -> Running:
+        partitions = max(task_count(self.spark) // _TASKS_PER_SMALL_PARTITION, 1)
+        writer = totals.writeStream.outputMode("complete").foreachBatch(write)
+        return Running([self._start(writer, name, large_state=False, partitions=partitions)], latest)
+
+    def log_changes(self, totals: DataFrame, name: str, keys: Sequence[str], large_state: bool = False) -> Running:
         """Store only the rows of an aggregate that each batch changes. The result has each key's last row."""
-        changes = BatchLog(self.spark, f"{self.folder}/{name}", totals.schema)
-        query = self.each_batch(totals, name, "update", changes.write, large_state)
-        return Running([query], lambda: changes.current(keys))
+        changes = ChangeLog(self.spark, f"{self.folder}/{name}", totals.schema, keys)
+        return Running([self.each_batch(totals, name, changes.write, large_state)], changes.current)
 
     def append(self, rows: DataFrame, name: str) -> Running:
         """Append each row to a Parquet table exactly once."""
@@ -95,30 +129,62 @@ class StreamJob:
         return Running([query], lambda: self.spark.read.schema(rows.schema).parquet(path))
 
     def each_batch(
-        self, rows: DataFrame, name: str, mode: str, handle: Callable[[DataFrame, int], None], large_state: bool
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], large_state: bool = False
     ) -> StreamingQuery:
-        """Call `handle` with each batch and its number. After a failure it gets the same batch again."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name, large_state)
+        """Call `handle` with each batch's new or changed rows and its number; again after a failure."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name, large_state)
 
-    def _start(self, writer: DataStreamWriter, name: str, large_state: bool) -> StreamingQuery:
+    def relay(
+        self,
+        rows: DataFrame,
+        name: str,
+        prepare: Callable[[DataFrame, int], DataFrame],
+        carry_on: Callable[[DataFrame], Running],
+        schema: T.StructType | None = None,
+    ) -> Running:
+        """Put each batch through the batch step `prepare`, and start `carry_on` on the stream of its output.
+
+        A stream can do little to its rows before it shuffles them into state, whereas a batch step can merge
+        those of a dominant key first. After a failure a batch's output may come twice, which `carry_on` must
+        not mind. The output's `schema` is found by trying `prepare` on no rows, unless it is given.
+        """
+        folder = f"{self.folder}/{name}"
+        make_folder(self.spark, folder)
+        first = self.each_batch(rows, name, lambda batch, n: prepare(batch, n).write.mode("append").parquet(folder))
+        try:
+            if not self.interval:
+                first.awaitTermination()
+            schema = schema or prepare(no_rows(self.spark, rows.schema), 0).schema
+            rest = carry_on(file_stream(self.spark).schema(schema).parquet(folder))
+        except BaseException:
+            first.stop()
+            raise
+        return Running([first, *rest.queries], rest.result)
+
+    def _start(
+        self, writer: DataStreamWriter, name: str, large_state: bool, partitions: int | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = dict(_LARGE_STATE) if large_state else {}
-        if runs_on_one_machine(self.spark):
-            # Stateful queries cannot coalesce partitions, and Spark's default of 200 is meant for a cluster.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _session_defaults(self.spark, defaults):
-            checkpoint = f"{self.folder}/checkpoints/{name}"
-            return writer.queryName(name).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = writer.queryName(f"{name} in {self.folder}").trigger(**trigger)
+        with _starting:
+            settings = {_PARTITIONS: str(partitions or task_count(self.spark))}
+            if large_state:
+                settings |= {key: self.spark.conf.get(key, value) for key, value in _ON_DISK.items()}
+            with _session_settings(self.spark, settings):
+                return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A query copies them when it starts."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,54 +1,47 @@
 """Keeping clean tables up to date as deliveries and revisions arrive."""
 
-import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.operators.joins import null_safe_join
-from roadtoll.plans.bronze import log_refusals, restore_bronze
+from roadtoll.plans.bronze import restore_bronze
 from roadtoll.plans.cleaning import clean
-from roadtoll.plans.revisions import (
-    apply_decisions,
-    deciding_revisions,
-    revised_accidents,
-    stored_clean_accidents,
-)
-from roadtoll.schemas import KEY, SILVER
-from roadtoll.sources.batch_log import BATCH_ID, BatchLog
+from roadtoll.plans.revisions import apply_decisions, deciding_revisions, revisable_copy, revised_accidents
+from roadtoll.schemas import SILVER
+from roadtoll.sources.batch_log import BATCH_ID, no_rows
 from roadtoll.sources.deliveries import read_delivery
+from roadtoll.sources.feed import file_stream, watch_table
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.tables import align_key, list_files
-from roadtoll.streaming.replay import REPLAY_BATCHES, replay
+from roadtoll.sources.stamps import fill_once
+from roadtoll.sources.tables import align_key
 from roadtoll.streaming.runner import Running, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_FILES_PER_BATCH = 10_000
 
 
-def start_person_intake(folder: str, job: StreamJob, files_per_batch: int = 1000) -> Running:
-    """Check and clean the person files that arrive below `folder`, appending rows not yet in `persons`.
+def start_person_intake(folder: str, job: StreamJob) -> Running:
+    """Check and clean the person files that arrive below `folder`, and append new rows to the table `persons`.
 
-    The stream carries file names only. Each batch of files goes through the same reader and rules as in the
-    batch job, and the stored table itself tells which rows are known, so no second copy of it is kept as state.
+    A header can only be judged file by file, so the first stream carries file names, and each batch of them
+    goes through the same reader and rules as in the batch job. A second stream drops rows seen before.
     """
     spark = job.spark
-    persons = BatchLog(spark, f"{job.folder}/persons", SILVER["persons"])
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(folder)
+    reader = file_stream(spark, job.files_per_batch or _FILES_PER_BATCH).format("binaryFile").schema(_FILE_LISTING)
+    arrivals = reader.load(folder, recursiveFileLookup=True).select("path")
 
-    def take_in(files: DataFrame, batch_id: int) -> None:
+    def read_and_clean(files: DataFrame, batch_id: int) -> DataFrame:
         # Spark reads paths as patterns, so pattern characters in a file's name are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]
         if not paths:
-            return
+            return no_rows(spark, SILVER["persons"])
         delivery = read_delivery(spark, "persons", paths, f"{job.folder}/headers/{BATCH_ID}={batch_id}")
-        log_refusals(delivery.headers)
-        raw = delivery.rows.drop("delivery_id")
-        known = persons.read(before=batch_id).join(raw, KEY, "semi")
-        persons.write(null_safe_join(clean("persons", raw), known, raw.columns, "anti"), batch_id)
+        return clean("persons", delivery.records)
 
-    query = job.each_batch(arrivals.select("path"), "person_intake", "append", take_in, large_state=False)
-    return Running([query], lambda: persons.read().drop(BATCH_ID))
+    def append_new(persons: DataFrame) -> Running:
+        return job.append(persons.dropDuplicates(), "persons")
+
+    return job.relay(arrivals, "cleaned_files", read_and_clean, append_new, SILVER["persons"])
 
 
 def start_revision_merge(revisions: DataFrame, accidents: ParquetTable, job: StreamJob) -> Running:
@@ -57,22 +50,24 @@ def start_revision_merge(revisions: DataFrame, accidents: ParquetTable, job: Str
     The state holds each accident's deciding revision, withdrawals included. A revision that arrives after a
     newer one therefore only makes the newer one be applied again.
     """
-    decisions = deciding_revisions(align_key(revisions))
-    query = job.each_batch(
-        decisions, "revision_merge", "update", lambda batch, _: apply_decisions(accidents, batch), large_state=True
-    )
+
+    def merge(decisions: DataFrame, batch_id: int) -> None:
+        apply_decisions(accidents, decisions)
+
+    query = job.each_batch(deciding_revisions(align_key(revisions)), "revision_merge", merge, large_state=True)
     return Running([query], lambda: revised_accidents(accidents))
 
 
-def stream_clean_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_persons(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Clean delivered person files as they arrive and append each distinct row to the clean table once."""
-    folder = f"{restore_bronze(spark, data_dir, ['persons'])}/persons"
-    files_per_batch = max(math.ceil(list_files(spark, [folder]).count() / REPLAY_BATCHES), 1)
-    return start_person_intake(folder, StreamJob.in_scratch(spark), files_per_batch).wait()
+    job = job or StreamJob.in_scratch(spark)
+    bronze_dir = f"{job.folder}/bronze"
+    fill_once(spark, bronze_dir, lambda: restore_bronze(spark, data_dir, bronze_dir, ["persons"]))
+    return start_person_intake(f"{bronze_dir}/persons", job).wait()
 
 
-def stream_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_merge(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Apply a stream of revisions to the stored clean accident table, even when they arrive out of order."""
-    revisions = replay(spark, data_dir, "accident_revisions")
-    accidents = stored_clean_accidents(spark, data_dir)
-    return start_revision_merge(revisions, accidents, StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    revisions = watch_table(spark, data_dir, "accident_revisions", job.files_per_batch)
+    return start_revision_merge(revisions, revisable_copy(spark, data_dir, job.folder), job).wait()

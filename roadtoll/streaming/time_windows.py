@@ -1,24 +1,25 @@
 """Live totals by hour, day and week of the accident.
 
-Reports come up to weeks late and every one must count, so these queries set no watermark. Their state has a
-row per hour or per day and area: it grows with the calendar, not with the feed.
+Reports come up to weeks late and every one must count, so these queries set no watermark. Their totals have a
+row per hour or per day and area: they grow with the calendar, not with the feed.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.functions.measures import toll_counts
 from roadtoll.functions.parsing import start_of_hour
-from roadtoll.plans.cleaning import CleanTables
-from roadtoll.sources.batch_log import BatchLog
+from roadtoll.plans.silver import clean_tables
+from roadtoll.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from roadtoll.sources.batch_log import BatchLog, ChangeLog
+from roadtoll.sources.feed import watch_messages
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import store, temporary_folder
+from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import read_table
-from roadtoll.streaming.replay import replay
-from roadtoll.streaming.runner import Running, StreamJob
+from roadtoll.streaming.runner import Running, StreamJob, first_sightings
 
 BASELINE_PERIOD = (date(2019, 1, 1), date(2022, 12, 31))
 
@@ -40,7 +41,7 @@ def start_hourly_windows(feed: DataFrame, job: StreamJob, grace: timedelta = tim
         F.count_if(on_time & (F.col("grav") == codes.KILLED)).alias("n_killed"),
         F.count_if("late").alias("n_late"),
     )
-    windows = job.log_changes(totals, "hourly_windows", ["window_start"], large_state=False)
+    windows = job.log_changes(totals, "hourly_windows", ["window_start"])
     set_aside = job.append(timed.where(F.col("late") | F.col("window_start").isNull()), "set_aside")
     return Running([*windows.queries, *set_aside.queries], windows.result)
 
@@ -53,7 +54,7 @@ def start_sliding_week(feed: DataFrame, departments: DataFrame, job: StreamJob)
         .groupBy("region_code", F.date_add("date_accident", "days_on").alias("week_end"))
         .agg(*toll_counts(*_CASUALTIES))
     )
-    return job.log_changes(totals, "sliding_week", ["region_code", "week_end"], large_state=False)
+    return job.log_changes(totals, "sliding_week", ["region_code", "week_end"])
 
 
 def start_daily_totals(feed: DataFrame, job: StreamJob) -> Running:
@@ -67,12 +68,7 @@ def start_daily_totals(feed: DataFrame, job: StreamJob) -> Running:
         .withColumn("quarter", F.concat(F.year("date_accident"), F.lit("Q"), F.quarter("date_accident")))
     )
     table = ParquetTable(job.spark, f"{job.folder}/daily_totals", totals.schema, "quarter")
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        with temporary_folder(job.spark, f"changes-{batch_id}") as folder:
-            table.upsert(store(changed, folder), _DEPARTMENT_DAY)
-
-    query = job.each_batch(totals, "daily_totals", "update", upsert, large_state=False)
+    query = job.each_batch(totals, "daily_totals", lambda changed, _: table.upsert(changed, _DEPARTMENT_DAY))
     return Running([query], lambda: table.read().drop("quarter"))
 
 
@@ -89,47 +85,56 @@ def start_surge_alerts(
 
     The table `alerts` gets a row in the batch that first passes the limit. The result has the latest counts.
     """
-    surges = (
-        feed.select(*_DEPARTMENT_DAY, "report_id")
-        .dropna()
-        .dropDuplicates()
-        .join(baseline, "dep")
-        .groupBy(*_DEPARTMENT_DAY)
-        .agg(F.count("*").alias("n_persons"), F.max("daily_mean").alias("daily_mean"))
-        .where((F.col("n_persons") >= min_persons) & (F.col("n_persons") > times_mean * F.col("daily_mean")))
-    )
-    counts = BatchLog(job.spark, f"{job.folder}/surges", surges.schema)
-    alerts = BatchLog(job.spark, f"{job.folder}/alerts", surges.schema)
-
-    def raise_alerts(changed: DataFrame, batch_id: int) -> None:
-        counts.write(changed, batch_id)
-        alerts.write(counts.batch(batch_id).join(alerts.read(before=batch_id), _DEPARTMENT_DAY, "anti"), batch_id)
-
-    query = job.each_batch(surges, "surges", "update", raise_alerts, large_state=True)
-    return Running([query], lambda: counts.current(_DEPARTMENT_DAY))
-
-
-def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = schema_of(dep=TEXT, date_accident=DATE, n_persons=LONG, daily_mean=DOUBLE, n_before=LONG)
+    days = ChangeLog(job.spark, f"{job.folder}/reported_days", schema, _DEPARTMENT_DAY)
+    alerts = BatchLog(job.spark, f"{job.folder}/alerts", schema)
+
+    def is_surge(count: str) -> Column:
+        return (F.col(count) >= min_persons) & (F.col(count) > times_mean * F.col("daily_mean"))
+
+    def count_and_alert(new_reports: DataFrame, batch_id: int) -> None:
+        earlier = days.current(before=batch_id).select(*_DEPARTMENT_DAY, F.col("n_persons").alias("n_before"))
+        changed = (
+            new_reports.groupBy(*_DEPARTMENT_DAY)
+            .count()
+            .join(earlier, _DEPARTMENT_DAY, "left")
+            .join(baseline, "dep", "left")
+            .fillna({"n_before": 0})
+            .withColumn("n_persons", F.col("n_before") + F.col("count"))
+        )
+        days.write(changed.select(*schema.names), batch_id)
+        alerts.write(days.changes.batch(batch_id).where(is_surge("n_persons") & ~is_surge("n_before")), batch_id)
+
+    reports = first_sightings(feed.select(*_DEPARTMENT_DAY, "report_id").dropna())
+    query = job.each_batch(reports, "surges", count_and_alert, large_state=True)
+    return Running([query], lambda: days.current().where(is_surge("n_persons")).drop("n_before"))
+
+
+def stream_hourly_windows(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Count live reports per hour of accident time, setting aside those that come more than a day late."""
-    return start_hourly_windows(replay(spark, data_dir), StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    return start_hourly_windows(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
-def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_week(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Keep seven-day totals per region over the live feed, moving forward one day at a time."""
+    job = job or StreamJob.in_scratch(spark)
     departments = read_table(spark, data_dir, "departments")
-    return start_sliding_week(replay(spark, data_dir), departments, StreamJob.in_scratch(spark)).wait()
+    return start_sliding_week(watch_messages(spark, data_dir, job.files_per_batch), departments, job).wait()
 
 
-def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_upsert(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Maintain a stored table of daily totals per department, upserting only the keys each batch changes."""
-    return start_daily_totals(replay(spark, data_dir), StreamJob.in_scratch(spark)).wait()
+    job = job or StreamJob.in_scratch(spark)
+    return start_daily_totals(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
 def stream_surge_alerts(
-    spark: SparkSession, data_dir: str, baseline_period: tuple[date, date] = BASELINE_PERIOD
+    spark: SparkSession, data_dir: str, job: StreamJob | None = None, period: tuple[date, date] = BASELINE_PERIOD
 ) -> DataFrame:
     """Raise one alert when a department's reported persons for a day pass twice its historical daily mean."""
-    job = StreamJob.in_scratch(spark)
-    tolls = CleanTables.from_raw(spark, data_dir).accident_tolls("dep", "date_accident")
-    baseline = store(daily_means(tolls, *baseline_period), f"{job.folder}/baseline")
-    return start_surge_alerts(replay(spark, data_dir), baseline, job).wait()
+    job = job or StreamJob.in_scratch(spark)
+    baseline = ParquetTable(spark, f"{job.folder}/baseline", schema_of(dep=TEXT, daily_mean=DOUBLE))
+    tolls = clean_tables(spark, data_dir).accident_tolls(*_DEPARTMENT_DAY)
+    fill_once(spark, baseline.path, lambda: baseline.overwrite(daily_means(tolls, *period)))
+    return start_surge_alerts(watch_messages(spark, data_dir, job.files_per_batch), baseline.read(), job).wait()
