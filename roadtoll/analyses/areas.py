@@ -1,10 +1,10 @@
-"""Accidents by named place: regions, departments, streets and numbered roads."""
+"""Accidents by named place: regions, departments, communes, streets and numbered roads."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll import codes
-from roadtoll.functions.measures import one_row_each, percent, sums
+from roadtoll.functions.measures import is_fatal, one_row_each, percent, sums
 from roadtoll.functions.parsing import metres_along_road, street_name
 from roadtoll.operators.joins import union_all
 from roadtoll.operators.ranking import with_count_rank, with_running_total
@@ -38,6 +38,35 @@ def death_rates(tolls: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_fatal_shares(tolls: DataFrame) -> DataFrame:
+    """Per commune: its share of fatal accidents, as counted and drawn towards that of its department.
+
+    `own_weight` is the part of the spread among the department's communes that chance does not explain, at
+    this commune's size (the empirical Bayes estimator of Marshall, 1991).
+    """
+    communes = (
+        tolls.where(F.col("dep").isNotNull() & (F.col("com") != ""))
+        .groupBy("dep", "com")
+        .agg(F.count("*").alias("n_accidents"), F.count_if(is_fatal()).alias("n_fatal"))
+    )
+    communes = materialize(communes, "communes")
+    share, usual = F.col("n_fatal") / F.col("n_accidents"), F.sum("n_fatal") / F.sum("n_accidents")
+    noise = usual * (1 - usual)
+    spread = F.sum(F.col("n_fatal") * share) / F.sum("n_accidents") - usual * usual
+    departments = communes.groupBy("dep").agg(
+        usual.alias("usual"),
+        noise.alias("noise"),
+        F.greatest(spread - noise / F.avg("n_accidents"), F.lit(0.0)).alias("signal"),
+    )
+    own_weight = F.zeroifnull(F.try_divide("signal", F.col("signal") + F.col("noise") / F.col("n_accidents")))
+    return communes.join(materialize(departments, "department-priors"), "dep").select(
+        *communes.columns,
+        (share * 100).alias("pct_fatal"),
+        ((F.col("usual") + own_weight * (share - F.col("usual"))) * 100).alias("pct_fatal_smoothed"),
+        own_weight.alias("own_weight"),
+    )
+
+
 def ranked_streets(tolls: DataFrame) -> DataFrame:
     """Every street by its killed and hospitalised: rank in the country and the commune, and running share.
 
@@ -121,6 +150,12 @@ def region_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return death_rates(tables.with_casualties(tables.accidents("dep")), read_table(spark, data_dir, "departments"))
 
 
+def commune_fatal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare communes by their share of fatal accidents, without letting a small one stand out by luck."""
+    tables = clean_tables(spark, data_dir)
+    return smoothed_fatal_shares(tables.with_casualties(tables.accidents("dep", "com")))
+
+
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every street by serious casualties, nationally and in its commune, with the cumulative share."""
     tables = clean_tables(spark, data_dir)

@@ -14,7 +14,7 @@ from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 from roadtoll.sources.scratch import materialize
 
-OUTLIER_KM = 150
+OUTLIER_KM = 150.0
 
 _MINUTES_PER_DAY = 24 * 60
 
@@ -100,21 +100,21 @@ def grid_density(spark: SparkSession, data_dir: str, cells_per_degree: int = 100
     return density_grid(tables.with_casualties(tables.located_accidents()), cells_per_degree)
 
 
-def repeat_site_accidents(spark: SparkSession, data_dir: str, metres: float = 100, days: int = 365) -> DataFrame:
+def repeat_site_accidents(spark: SparkSession, data_dir: str, metres: float = 100.0, days: int = 365) -> DataFrame:
     """Count each accident's forerunners at the same place in the past year, to show missed warnings."""
     located = clean_tables(spark, data_dir).located_accidents("date_accident")
     return earlier_accidents_nearby(located, metres, days)
 
 
 def hotspot_clusters(
-    spark: SparkSession, data_dir: str, metres: float = 50, min_neighbours: int = 3
+    spark: SparkSession, data_dir: str, metres: float = 50.0, min_neighbours: int = 3
 ) -> DataFrame:
     """Group accidents into black spots of any shape by the density of their positions."""
     return black_spot_clusters(clean_tables(spark, data_dir).located_accidents(), metres, min_neighbours)
 
 
 def double_report_groups(
-    spark: SparkSession, data_dir: str, metres: float = 100, minutes: int = 10
+    spark: SparkSession, data_dir: str, metres: float = 100.0, minutes: int = 10
 ) -> DataFrame:
     """Find accidents recorded several times under different numbers, which no check of keys can catch."""
     located = clean_tables(spark, data_dir).located_accidents("date_accident", "hrmn")

@@ -1,5 +1,7 @@
 """Who is hurt, and by which vehicles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +10,18 @@ from roadtoll.functions.measures import is_fatal, sums, toll_counts
 from roadtoll.functions.parsing import age_on
 from roadtoll.operators.quantiles import discrete_quantiles
 from roadtoll.plans.cleaning import CleanTables
-from roadtoll.plans.flat_tables import VEHICLE_KEY, one_row_per_vehicle
+from roadtoll.plans.flat_tables import VEHICLE_KEY, one_row_per_vehicle, wide_persons
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
 
+# Each piece of equipment, with its code and the vehicles in which it is meant to be worn.
+_EQUIPMENT = {
+    "belt in a car or van": (codes.BELT, codes.CARS_AND_VANS),
+    "helmet on a motorcycle or moped": (codes.HELMET, codes.MOTORCYCLES_AND_MOPEDS),
+    "helmet on a bicycle or scooter": (codes.HELMET, codes.BICYCLES_AND_SCOOTERS),
+}
+_Z_95_PERCENT = 1.96
+
 
 def deaths_by_vehicle_category(tables: CleanTables) -> DataFrame:
     """Per category: its accidents and, of their deaths, its occupants, the pedestrians it hit and the rest."""
@@ -70,6 +80,41 @@ def age_quartiles(tables: CleanTables) -> DataFrame:
     return profile.withColumnsRenamed({"n_rows": "n_persons", "n_values": "n_aged"})
 
 
+def equipment_risk_ratios(persons: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per piece of equipment: the risk of death with it relative to that without, and a 95 percent interval.
+
+    Occupants are only compared within a stratum. The strata are pooled by the Mantel-Haenszel method, with
+    the variance of Greenland and Robins.
+    """
+    worn, killed = F.col("secu1") != codes.NO_EQUIPMENT, F.col("grav") == codes.KILLED
+    equipment = F.coalesce(*(
+        F.when(F.col("catv").isin(*vehicles) & F.col("secu1").isin(code, codes.NO_EQUIPMENT), name)
+        for name, (code, vehicles) in _EQUIPMENT.items()
+    ))
+    counts = {"n_with": worn, "killed_with": worn & killed, "n_without": ~worn, "killed_without": ~worn & killed}
+    per_stratum = (
+        persons.where(F.col("catu").isin(*codes.OCCUPANTS) & equipment.isNotNull())
+        .groupBy(equipment.alias("equipment"), *strata)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    )
+    n1, a, n0, b = (F.col(name).cast("double") for name in counts)
+    n = n1 + n0
+    risk_with, risk_without = F.sum(a * n0 / n), F.sum(b * n1 / n)
+    log_variance = F.try_divide(F.sum((n1 * n0 * (a + b) - a * b * n) / (n * n)), risk_with * risk_without)
+    ratio, margin = F.try_divide(risk_with, risk_without), F.exp(_Z_95_PERCENT * F.sqrt(log_variance))
+    return per_stratum.groupBy("equipment").agg(
+        *sums(*counts),
+        ratio.alias("risk_ratio"),
+        (ratio / margin).alias("ratio_low"),
+        (ratio * margin).alias("ratio_high"),
+    )
+
+
+def safety_equipment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much belts and helmets lower the risk of death, among people in like accidents."""
+    return equipment_risk_ratios(wide_persons(clean_tables(spark, data_dir)), ["catr", "agg", "col"])
+
+
 def vehicle_category_toll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each vehicle category the deaths among its occupants, pedestrians it hit and other parties."""
     return deaths_by_vehicle_category(clean_tables(spark, data_dir))

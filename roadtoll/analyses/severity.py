@@ -175,7 +175,7 @@ def weather_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardised_risk(tolls, "atm", ["catr", "agg", "lum"])
 
 
-def fatal_factor_patterns(spark: SparkSession, data_dir: str, min_percent: float = 2) -> DataFrame:
+def fatal_factor_patterns(spark: SparkSession, data_dir: str, min_percent: float = 2.0) -> DataFrame:
     """Find combinations of conditions that are frequent in fatal accidents, and how much they raise the risk."""
     tables = clean_tables(spark, data_dir)
     accidents = tables.with_casualties(tables.accidents(*ACCIDENT_CONDITIONS))

@@ -110,7 +110,7 @@ def daily_series(spark: SparkSession, data_dir: str, period: tuple[date, date] =
 
 
 def abnormal_days(
-    spark: SparkSession, data_dir: str, times_usual: float = 2, min_accidents: int = 3
+    spark: SparkSession, data_dir: str, times_usual: float = 2.0, min_accidents: int = 3
 ) -> DataFrame:
     """Flag days with far more accidents than the same weekday in recent weeks, with their main weather."""
     accidents = clean_tables(spark, data_dir).accidents("date_accident", "atm")

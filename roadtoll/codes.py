@@ -10,8 +10,20 @@ SERIOUS = (KILLED, HOSPITALISED)
 GRAVEST_FIRST = (KILLED, HOSPITALISED, LIGHTLY_HURT, UNHURT)
 
 # Role of a person (`catu`).
+OCCUPANTS = (1, 2)
 PEDESTRIAN = 3
 
+# Safety equipment (`secu1`).
+NO_EQUIPMENT = 0
+BELT = 1
+HELMET = 2
+
+# Vehicle categories (`catv`).
+CARS_AND_VANS = (7, 10)
+MOTORCYCLES_AND_MOPEDS = (2, 31, 33)
+BICYCLES_AND_SCOOTERS = (1, 50)
+HEAVY_VEHICLES = (14, 17, 21, 37)
+
 # State of the road surface (`surf`).
 WET = 2
 

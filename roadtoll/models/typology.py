@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll import codes
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
@@ -28,13 +29,13 @@ TRAITS = {
         "on a slippery surface": "surf BETWEEN 2 AND 8",
     },
     "vehicles": {
-        "with a bicycle or scooter": "catv IN (1, 50)",
-        "with a motorcycle or moped": "catv IN (2, 31, 33)",
-        "with a heavy vehicle": "catv IN (14, 17, 21, 37)",
+        "with a bicycle or scooter": f"catv IN {codes.BICYCLES_AND_SCOOTERS}",
+        "with a motorcycle or moped": f"catv IN {codes.MOTORCYCLES_AND_MOPEDS}",
+        "with a heavy vehicle": f"catv IN {codes.HEAVY_VEHICLES}",
     },
     "persons": {
-        "with a pedestrian": "catu = 3",
-        "with serious casualties": "grav IN (2, 3)",
+        "with a pedestrian": f"catu = {codes.PEDESTRIAN}",
+        "with serious casualties": f"grav IN {codes.SERIOUS}",
     },
 }
 TRAIT_NAMES = [name for traits in TRAITS.values() for name in traits]

@@ -16,6 +16,10 @@ BROADCAST_ROW_LIMIT = 500_000
 # Bounds the list of hot keys, and the sketch that finds them, on sessions with very many partitions.
 _SMALLEST_HOT_SHARE = 0.0005
 
+# Salts reach their tasks by a hash, so it takes a good many to load the tasks evenly.
+_SALTS_PER_TASK = 4
+_FEWEST_SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
@@ -53,9 +57,12 @@ def salted_join(
     any cheaper frame with the same spread of keys as `many`.
     """
     key_hash = F.xxhash64(*keys)
-    task_share = 0.5 / task_count(many.sparkSession)
-    hot = heavy_hitters(many if sample is None else sample, key_hash, max(task_share, _SMALLEST_HOT_SHARE))
-    fan_out = {key.value: math.ceil(2 * key.approx_rows / key.n_total / task_share) for key in hot.collect()}
+    n_tasks = task_count(many.sparkSession)
+    hot = heavy_hitters(many if sample is None else sample, key_hash, max(0.5 / n_tasks, _SMALLEST_HOT_SHARE))
+    fan_out = {
+        key.value: max(math.ceil(key.approx_rows / key.n_total * n_tasks * _SALTS_PER_TASK), _FEWEST_SALTS)
+        for key in hot.collect()
+    }
     if not fan_out:
         return many.join(few, list(keys), how)
 

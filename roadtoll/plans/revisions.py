@@ -6,13 +6,13 @@ by `issued_at`, then `revision_id`, and the last one decides.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtoll.functions.measures import sums
 from roadtoll.operators.joins import null_safe_join, salted_join, union_all
-from roadtoll.operators.ranking import with_running_total
+from roadtoll.operators.ranking import sum_so_far, with_running_total
 from roadtoll.plans.cleaning import CleanTables, has_valid_values, tolls, with_derived_columns
 from roadtoll.plans.silver import clean_tables, silver_table
 from roadtoll.schemas import INT, KEY, LONG, TEXT, TIME, schema_of
@@ -87,6 +87,36 @@ def accident_versions(accidents: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def tolls_by_month_of_issue(versions: DataFrame, tables: CleanTables) -> DataFrame:
+    """Each year's accidents and deaths as they stood after every month in which a revision touched that year.
+
+    `as_of_month` is null for the figures before any revision. A version enters the count when it becomes
+    valid and leaves it when the next one does, so the figures are a running sum rather than a join on periods.
+    """
+    dated = versions.dropna(subset="date_accident").withColumn("accident_year", F.year("date_accident"))
+
+    def steps(rows: DataFrame, moment: str, sign: int) -> DataFrame:
+        month = F.trunc(F.to_date(moment), "month").alias("as_of_month")
+        return rows.select(KEY, "accident_year", month, F.lit(sign).alias("sign"))
+
+    entries_and_exits = steps(dated, "valid_from", 1).union(steps(dated.dropna(subset="valid_to"), "valid_to", -1))
+    net_steps = entries_and_exits.groupBy(KEY, "accident_year", "as_of_month").agg(*sums("sign"))
+    changes = (
+        tables.with_casualties(net_steps)
+        .groupBy("accident_year", "as_of_month")
+        .agg(F.sum("sign").alias("accidents_change"), F.sum(F.col("sign") * F.col("n_killed")).alias("killed_change"))
+    )
+    in_order = Window.partitionBy("accident_year").orderBy("as_of_month")
+    return changes.select(
+        "accident_year",
+        "as_of_month",
+        sum_so_far("accidents_change", in_order).alias("n_accidents"),
+        sum_so_far("killed_change", in_order).alias("n_killed"),
+        "accidents_change",
+        "killed_change",
+    )
+
+
 @dataclass(frozen=True)
 class RevisableTotals:
     """Stored persons and deaths per department and weather that follow revisions without a rebuild.
@@ -168,6 +198,11 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store(accident_versions(accidents, revisions), f"{out_dir}/accident_versions")
 
 
+def toll_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce each year's accidents and deaths as they stood month by month while revisions came in."""
+    return tolls_by_month_of_issue(revision_history(spark, data_dir), clean_tables(spark, data_dir))
+
+
 def gold_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update stored totals per department and weather from the revised accidents; show before and after."""
     out_dir = out_dir or scratch_folder(spark, "gold")

@@ -1,4 +1,4 @@
-SELECT kind, position, column_name, f[position] AS text,
+SELECT delivery_id, kind, position, column_name, f[position] AS text,
        TRY_CAST(regexp_extract(f[position], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS number,
        CASE WHEN text IS NULL THEN 'empty'
             WHEN column_name = '-' THEN 'valid'

@@ -1,14 +1,16 @@
 """Whether the tables agree with each other and with themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.functions.measures import one_row_each, sums
+from roadtoll import codes
+from roadtoll.functions.measures import one_row_each, percent, sums
 from roadtoll.operators.dedup import rows_with_repeated_key
 from roadtoll.operators.joins import union_all
-from roadtoll.plans.cleaning import CleanTables
+from roadtoll.plans.cleaning import CleanTables, has_valid_values
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY, KINDS
 from roadtoll.session import side_by_side
@@ -67,6 +69,45 @@ def conflicting_records(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     )
 
 
+def person_fates(raw: Callable[[str], DataFrame]) -> DataFrame:
+    """Every raw person row, counted under the first thing that keeps it from the reports, or as reported."""
+    persons = raw("persons")
+    fault = F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values("persons"), "bad_severity")
+    first_and_copies = {
+        "first": {"fault": fault, "n": F.lit(1)},
+        "copies": {"fault": F.coalesce(fault, F.lit("duplicate")), "n": F.col("count") - 1},
+    }
+    killed = F.when(F.col("grav") == codes.KILLED, F.col("n")).otherwise(0)
+    per_accident = (
+        persons.groupBy(*persons.columns)
+        .count()
+        .select(KEY, "grav", one_row_each("which", first_and_copies))
+        .where(F.col("n") > 0)
+        .groupBy(KEY, "fault")
+        .agg(F.sum("n").alias("n_persons"), F.sum(killed).alias("n_killed"))
+    )
+    accidents = raw("accidents").groupBy(KEY).agg(F.bool_or(has_valid_values("accidents")).alias("kept"))
+    roads = raw("roads").select(KEY, F.lit(True).alias("has_road")).distinct()
+    by_partners = (
+        F.when(F.col("kept").isNull(), "accident_unknown")
+        .when(~F.col("kept"), "accident_rejected")
+        .when(F.col("has_road").isNull(), "reported_without_road")
+        .otherwise("reported")
+    )
+    return (
+        per_accident.join(accidents, KEY, "left")
+        .join(roads, KEY, "left")
+        .groupBy(F.coalesce("fault", by_partners).alias("fate"))
+        .agg(*sums("n_persons", "n_killed"))
+        .withColumn("pct_persons", percent("n_persons", persons.agg(F.count("*")).scalar()))
+    )
+
+
+def person_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the gap between the raw persons and deaths and those in the reports, cause by cause."""
+    return person_fates(partial(read_records, spark, data_dir))
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clean rows that lack a partner in another table and so vanish from reports."""
     return unmatched_rows(clean_tables(spark, data_dir))

@@ -1,9 +1,15 @@
-"""How long after an accident its reports reach the live feed."""
+"""How long the live feed takes to report an accident, and how well its first word on a person holds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtoll import codes
+from roadtoll.functions.measures import percent
 from roadtoll.functions.parsing import empty_to_null, seconds_between, start_of_hour
+from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.joins import salted_join
 from roadtoll.sources.tables import read_table
 
 _QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
@@ -24,6 +30,32 @@ def reporting_delays(feed: DataFrame) -> DataFrame:
     )
 
 
+def settled_severities(feed: DataFrame, notices: DataFrame, within: timedelta) -> DataFrame:
+    """Per report: its first known severity, and that of its last notice `within` this time, if it has one."""
+    known = F.col("grav").isin(*codes.SEVERITIES) & F.col("report_id").isNotNull()
+    reports = first_per_key(feed.where(known), ["report_id"], [F.col("received_at"), F.col("grav")]).select(
+        "report_id", F.col("received_at").alias("reported_at"), F.col("grav").alias("grav_reported")
+    )
+    noticed = salted_join(notices.where(known), reports, ["report_id"])
+    in_time = noticed.where(F.col("received_at") <= F.col("reported_at") + F.lit(within))
+    last = first_per_key(in_time, ["report_id"], [F.desc("received_at"), F.desc("notice_id")])
+    return reports.join(last.select("report_id", "grav"), "report_id", "left").select(
+        "report_id", "grav_reported", F.coalesce("grav", "grav_reported").alias("grav_settled")
+    )
+
+
+def severity_transitions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Count persons by the severity first reported and that known 30 days on, to show what live totals miss."""
+    feed, notices = (read_table(spark, data_dir, name) for name in ("person_feed", "outcome_notices"))
+    of_reported = F.sum("n_persons").over(Window.partitionBy("grav_reported"))
+    return (
+        settled_severities(feed, notices, timedelta(days=days))
+        .groupBy("grav_reported", "grav_settled")
+        .agg(F.count("*").alias("n_persons"))
+        .withColumn("pct_of_reported", percent("n_persons", of_reported))
+    )
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the reporting delay in each department."""
     return reporting_delays(read_table(spark, data_dir, "person_feed"))

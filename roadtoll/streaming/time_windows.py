@@ -79,7 +79,7 @@ def daily_means(tolls: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def start_surge_alerts(
-    feed: DataFrame, baseline: DataFrame, job: StreamJob, times_mean: float = 2, min_persons: int = 5
+    feed: DataFrame, baseline: DataFrame, job: StreamJob, times_mean: float = 2.0, min_persons: int = 5
 ) -> Running:
     """Watch for days on which a department's distinct reports pass `times_mean` its `daily_means` value.
 

@@ -1,6 +1,8 @@
 """Input tables made up for the tests. Every value here is invented, the corrupted ones on purpose."""
 
+import os
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -9,20 +11,45 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadtoll.schemas import INPUT_TABLES, KINDS, TEXT
-from roadtoll.sources.deliveries import expected_header
+from roadtoll.sources.deliveries import ENCODING, YEARLY_FILES, expected_header
 
 NOON = datetime(2023, 7, 1, 12)
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given rows. Tables that are not given are empty, and missing fields are null."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+def _write_parquet(path: Path, name: str, rows: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name])), path)
+
+
+def write_tables(folder: Path, growing: Sequence[str] = (), **tables: list[dict]) -> str:
+    """A data folder with the given rows. Tables that are not given are empty, and missing fields are null.
+
+    The `growing` tables are left to `add_file`.
+    """
+    for name in INPUT_TABLES.keys() - growing:
+        _write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: list[dict]) -> None:
+    """Give a table of a data folder one more file, dated so that a stream takes it after the others."""
+    number = len(list(folder.glob(f"{name}.parquet/*")))
+    path = folder / f"{name}.parquet/{number}.parquet"
+    _write_parquet(path, name, rows)
+    os.utime(path, (NOON.timestamp() + number,) * 2)
+
+
+def write_csv(path: Path, lines: list[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding=ENCODING)
+
+
+def write_bronze(folder: Path, **tables: list[dict]) -> None:
+    """The four yearly files with the given rows."""
+    for kind, name in YEARLY_FILES.items():
+        write_csv(folder / name, [header_line(kind), *(csv_line(kind, row) for row in tables.get(kind, []))])
+
+
 def accident(number: int | None, **fields) -> dict:
     usual = dict(jour=1, mois=5, an=2022, hrmn="08:05", lum=1, dep="01", atm=1, lat="48,85", lon="2,35")
     return {"accident_id": number} | usual | fields
