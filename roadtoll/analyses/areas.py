@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions.measures import is_fatal, one_row_each, percent, sums
 from roadtoll.functions.parsing import metres_along_road, street_name
-from roadtoll.operators.joins import union_all
+from roadtoll.operators.joins import with_every_label
 from roadtoll.operators.ranking import with_count_rank, with_running_total
 from roadtoll.operators.sketches import distinct_sketch
 from roadtoll.plans.cleaning import CleanTables, with_tolls
@@ -27,14 +27,19 @@ def death_rates(tolls: DataFrame, departments: DataFrame) -> DataFrame:
     areas = {"department": F.col("dep"), "region": F.col("region_code"), "country": F.lit("all")}
     memberships = deaths.select(
         one_row_each("area_kind", {kind: {"area_code": code} for kind, code in areas.items()}),
-        F.zeroifnull("n_killed").alias("n_killed"),
+        "n_killed",
         F.when(F.col("population") > 0, F.col("population")).alias("population"),
     )
-    empty_country = tolls.sparkSession.sql("SELECT 'country' AS area_kind, 'all' AS area_code, 0 AS n_killed")
-    killed_with_population = F.sum(F.when(F.col("population").isNotNull(), F.col("n_killed")))
-    return union_all([memberships, empty_country]).groupBy("area_kind", "area_code").agg(
-        *sums("n_killed", "population"),
-        (killed_with_population / F.sum("population") * 1_000_000).alias("killed_per_million"),
+    killed_with_population = F.zeroifnull(F.sum(F.when(F.col("population").isNotNull(), F.col("n_killed"))))
+    return (
+        with_every_label(memberships, "area_kind", ["country"])
+        .fillna({"area_code": "all"})
+        .groupBy("area_kind", "area_code")
+        .agg(
+            F.zeroifnull(F.sum("n_killed")).alias("n_killed"),
+            *sums("population"),
+            (killed_with_population / F.sum("population") * 1_000_000).alias("killed_per_million"),
+        )
     )
 
 

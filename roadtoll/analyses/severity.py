@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.functions.measures import SEVERITY_COUNTS, TOLL_COLUMNS, is_fatal, percent, sums, toll_counts
-from roadtoll.operators.joins import union_all
+from roadtoll.operators.joins import with_every_label
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.flat_tables import wide_persons
 from roadtoll.plans.silver import clean_tables
@@ -80,8 +80,7 @@ def severity_association(tolls: DataFrame, factors: list[str]) -> DataFrame:
         return F.zeroifnull(F.try_divide((F.col(observed) - expected) ** 2, expected))
 
     deviations = per_code.withColumn("deviation", sum(map(deviation, SEVERITY_COUNTS.values())))
-    every_factor = tolls.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(factors)).alias("factor"))
-    tables = union_all([deviations, every_factor]).groupBy("factor").agg(
+    tables = with_every_label(deviations, "factor", factors).groupBy("factor").agg(
         F.zeroifnull(F.sum("n_persons")).alias("n_persons"),
         F.sum("deviation").alias("chi_square"),
         (F.count("code") - 1).alias("free_codes"),

@@ -40,6 +40,7 @@ TRAITS = {
 }
 TRAIT_NAMES = [name for traits in TRAITS.values() for name in traits]
 
+_WITHOUT_TRAITS = "by day in a built-up area"
 _PROFILE_PARTITIONS = 4
 
 
@@ -90,7 +91,7 @@ def learn_scenarios(profiles: DataFrame, n_scenarios: int, seed: int) -> DataFra
 
 def _describe(centre: Sequence[float]) -> str:
     """The traits that most of a scenario's accidents have."""
-    return ", ".join(name for name, share in zip(TRAIT_NAMES, centre) if share >= 0.5) or "no marked trait"
+    return ", ".join(name for name, share in zip(TRAIT_NAMES, centre) if share >= 0.5) or _WITHOUT_TRAITS
 
 
 def accident_typology(spark: SparkSession, data_dir: str, n_scenarios: int = 8, seed: int = 1) -> DataFrame:

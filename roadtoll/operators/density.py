@@ -83,10 +83,10 @@ def _touching_crowds(crowded: DataFrame, reach: Reach, max_comparisons: int) ->
     few_comparisons = F.col("a.spots") <= max_comparisons / F.col("b.spots")
     touching = []
     for depth in range(MAX_DEPTH + 1):
-        verdict = F.when(close, "touch").when(few_comparisons | (depth == MAX_DEPTH), "compare").otherwise("halve")
+        outcome = F.when(close, "touch").when(few_comparisons | (depth == MAX_DEPTH), "compare").otherwise("halve")
         cells = (F.col(f"{side}.cell").alias(f"cell_{side}") for side in "ab")
-        tried = materialize(pairs.where(within_reach).select(*crowds, *cells, verdict.alias("verdict")), "box-pairs")
-        touch, compare, halve = (tried.where(F.col("verdict") == v) for v in ("touch", "compare", "halve"))
+        tried = materialize(pairs.where(within_reach).select(*crowds, *cells, outcome.alias("outcome")), "box-pairs")
+        touch, compare, halve = (tried.where(F.col("outcome") == v) for v in ("touch", "compare", "halve"))
 
         spots = crowded.select(*AXES).distinct().withColumn("cell", reach.cell(depth))
         compared = _beside(compare.join(touch, crowds, "anti"), spots, "cell").where(close)

@@ -65,10 +65,10 @@ def _among_crowds(points: DataFrame, crowded: DataFrame, reach: Reach, look_back
     findings = []
     for depth in range(MAX_DEPTH + 1):
         small = (F.col("a.size") <= crowd) | (depth == MAX_DEPTH)
-        verdict = F.when(wholly, "whole").when(small, "compare").otherwise("halve")
-        met = meetings.where(within_reach).select("a.cell", *asker, verdict.alias("verdict"))
+        outcome = F.when(wholly, "whole").when(small, "compare").otherwise("halve")
+        met = meetings.where(within_reach).select("a.cell", *asker, outcome.alias("outcome"))
         met = materialize(met, "meetings")
-        whole, compare, halve = (met.where(F.col("verdict") == v) for v in ("whole", "compare", "halve"))
+        whole, compare, halve = (met.where(F.col("outcome") == v) for v in ("whole", "compare", "halve"))
 
         residents = crowded.withColumn("cell", reach.cell(depth))
         findings.append(_among_whole_cells(whole.select("cell", "id", "moment"), residents, look_back))

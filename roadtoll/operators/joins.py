@@ -26,6 +26,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_every_label(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+    """Add an otherwise null row for each of `labels`, so that grouping by `column` lists those without rows too."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return union_all([rows, one_row.select(F.explode(F.lit(list(labels))).alias(column))])
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on `keys` in which null matches null. Each key column appears once in the result."""
     twins = {key: f"_right_{key}" for key in keys}

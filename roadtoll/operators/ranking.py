@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadtoll.operators.joins import null_safe_join, salted_join
+from roadtoll.operators.joins import null_safe_join
 from roadtoll.sources.scratch import materialize
 
 
@@ -44,9 +44,7 @@ def with_count_rank(
         .agg(F.count("*").alias("_ties"))
         .select(*keys, count, (sum_before("_ties", greatest_first) + 1).alias(name))
     )
-    if not keys:
-        return rows.join(F.broadcast(ranks), count)
-    return salted_join(rows, ranks, [*keys, count], sample=source)
+    return rows.join(materialize(ranks, "ranks"), [*keys, count])
 
 
 def with_running_total(

@@ -86,7 +86,7 @@ def run_batch(
     """Turn the delivered files in `bronze_dir` into the silver tables and the gold reports.
 
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
-    beside the verdict on each file's header.
+    beside the check of each file's header.
     """
     fingerprint = f"{input_fingerprint(spark, [bronze_dir])}, {reading}"
     deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", reading=reading)

@@ -27,7 +27,7 @@ from roadtoll.sources.tables import read_table
 def read_bronze(
     spark: SparkSession, bronze_dir: str, report_dir: str, kinds: Sequence[str] = KINDS, reading: Reading = AS_PUBLISHED
 ) -> dict[str, Delivery]:
-    """The delivery of each kind in a bronze folder. The verdicts on the headers go to `report_dir`."""
+    """The delivery of each kind in a bronze folder. The checks of the headers go to `report_dir`."""
 
     def read(kind: str) -> Delivery:
         return read_delivery(spark, kind, delivery_paths(spark, bronze_dir, kind), f"{report_dir}/{kind}", reading)
@@ -96,7 +96,7 @@ def integer_cell_errors(kind: str, cells: DataFrame) -> DataFrame:
 def bronze_header_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the header of each archived file with its schema, and report those that would be refused.
 
-    The expected and the found names are logged, and stored with every verdict in the table `headers`.
+    The expected and the found names are logged, and stored for every file in the table `headers`.
     """
     files = (
         read_table(spark, data_dir, "delivery_lines")

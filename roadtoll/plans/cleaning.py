@@ -150,8 +150,10 @@ class CleanTables:
 
     def located_accidents(self, *columns: str) -> DataFrame:
         """The accidents that have a usable position, with `lat` and `lon` as doubles."""
-        accidents = self.accidents("lat", "lon", *columns).where(is_located(F.col("lat"), F.col("lon")))
-        return accidents.withColumns({name: F.col(name).cast("double") for name in ("lat", "lon")})
+        facts = F.struct(*(F.col(name).cast("double").alias(name) for name in ("lat", "lon")), *columns)
+        # Behind a generator the text is parsed once; otherwise every condition on it gets a copy of the parser.
+        accidents = self.accidents("lat", "lon", *columns).select(KEY, F.inline(F.array(facts)))
+        return accidents.where(is_located(F.col("lat"), F.col("lon")))
 
     def join_persons(
         self, persons: DataFrame, facts: DataFrame, keys: Sequence[str] = (KEY,), how: str = "inner"

@@ -33,11 +33,15 @@ def _share_killed(tolls: DataFrame, key: str, persons_name: str) -> DataFrame:
 
 
 def by_weather(tolls: DataFrame) -> DataFrame:
+    """Persons, deaths and the percentage killed per weather code."""
     return _share_killed(tolls, "atm", "nb_usagers")
 
 
 def by_road_type(tolls: DataFrame) -> DataFrame:
-    """Means are weighted by persons, take every recorded limit as it is, and count an unknown surface dry."""
+    """Persons, mean speed limit, deaths and the percentage on wet roads per road type.
+
+    Means are weighted by persons, take every recorded limit as it is, and count an unknown surface as dry.
+    """
     persons = F.col("n_persons")
     on_wet_roads = F.sum(F.when(F.col("surf") == codes.WET, persons).otherwise(0))
     return tolls.groupBy("catr").agg(
@@ -49,7 +53,10 @@ def by_road_type(tolls: DataFrame) -> DataFrame:
 
 
 def ranked_departments(tolls: DataFrame) -> DataFrame:
-    """Ties share a rank; the running share takes them in the order of their codes, so it is repeatable."""
+    """Persons and casualties per department, with its rank by deaths and the running share of all deaths.
+
+    Ties share a rank; the running share takes them in the order of their codes, so it is repeatable.
+    """
     departments = tolls.groupBy("dep").agg(
         *_persons_and_killed("nb_usagers"), F.sum("n_hospitalised").alias("nb_blesses_hosp")
     )
@@ -63,14 +70,17 @@ def ranked_departments(tolls: DataFrame) -> DataFrame:
 
 
 def by_hour(tolls: DataFrame) -> DataFrame:
+    """Persons, deaths and the percentage killed per hour, ranked by persons; the unknown hour is ranked too."""
     return _share_killed(tolls, "heure", "nb_accidents").withColumn("rang", rank_within("nb_accidents"))
 
 
 def by_weekday(tolls: DataFrame) -> DataFrame:
+    """Persons, deaths and the percentage killed per day of the week."""
     return _share_killed(tolls, "jour_semaine", "nb_accidents")
 
 
 def by_weekday_and_hour(tolls: DataFrame) -> DataFrame:
+    """Persons and deaths in each hour of the week that has any."""
     return tolls.groupBy("jour_semaine", "heure").agg(*_persons_and_killed("nb_accidents"))
 
 

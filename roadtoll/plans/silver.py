@@ -60,17 +60,17 @@ def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> Da
     """
 
     def account(kind: str) -> DataFrame:
-        verdict = F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values(kind), "bad_value")
+        fault = F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values(kind), "bad_value")
         marked = union_all([
-            raw(kind).select(verdict.alias("verdict"), F.lit(False).alias("stored")),
+            raw(kind).select(fault.alias("fault"), F.lit(False).alias("stored")),
             silver.source(kind).select(F.lit(True).alias("stored")),
         ])
         return marked.agg(
             F.lit(kind).alias("table_name"),
             F.count_if(~F.col("stored")).alias("n_raw"),
             F.count_if("stored").alias("n_kept"),
-            F.count_if(F.col("verdict") == "null_key").alias("n_null_key"),
-            F.count_if(F.col("verdict") == "bad_value").alias("n_bad_value"),
+            F.count_if(F.col("fault") == "null_key").alias("n_null_key"),
+            F.count_if(F.col("fault") == "bad_value").alias("n_bad_value"),
         )
 
     dropped = F.col("n_raw") - F.col("n_kept")

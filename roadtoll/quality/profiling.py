@@ -107,8 +107,8 @@ def audit_accident_fields(raw_accidents: DataFrame) -> DataFrame:
 
     states = ("missing", "unreadable", "out_of_range", "valid")
     counts = {name: {f"n_{s}": F.count_if(F.col(name) == s) for s in states} for name in _VALID_RANGES}
-    judged = raw_accidents.select("dep", *map(state, _VALID_RANGES))
-    return judged.groupBy("dep").agg(one_row_each("field_name", counts))
+    marked = raw_accidents.select("dep", *map(state, _VALID_RANGES))
+    return marked.groupBy("dep").agg(one_row_each("field_name", counts))
 
 
 def stray_codes(raw: DataFrame, columns: list[str], code_labels: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from roadtoll.sources.files import child_names, exists
 
 BATCH_ID = "batch_id"
 
+# A finished batch is known by its _SUCCESS file, which some clusters turn off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -23,7 +26,7 @@ class BatchLog:
     schema: T.StructType
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order. They are written one after another, so only the last can be partial."""

@@ -76,7 +76,7 @@ def expected_header(kind: str) -> list[str]:
 
 
 def check_headers(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """Judge each row's `header` against the schema that its `kind` names.
+    """Compare each row's `header` with the schema that its `kind` names.
 
     Adds the `expected` and the `found` names, `first_mismatch` (from 1; null if none) and `accepted`.
     Quotes and ASCII case do not matter, and the accident number may go by either of its names.
@@ -122,7 +122,7 @@ def read_delivery(
     """Read the files at or below `paths` under the schema of `kind`, leaving out those with a wrong header.
 
     Fields bind by position, so a reordered file would otherwise load without error into the wrong columns.
-    The verdict on each file is stored at `report_path`. An integer that cannot be read is null and its row
+    The check of each file is stored at `report_path`. An integer that cannot be read is null and its row
     stays.
     """
     schema = RECORDS[kind]
@@ -191,6 +191,7 @@ def write_delivery_files(lines: DataFrame, folder: str, lines_per_block: int = 5
         # The text writer passes a string's bytes through, whereas the CSV writer would add quoting.
         .select("delivery_id", encoded.cast("string"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("delivery_id")
         .text(folder)
     )

@@ -23,7 +23,7 @@ _FILES_PER_BATCH = 10_000
 def start_person_intake(folder: str, job: StreamJob) -> Running:
     """Check and clean the person files that arrive below `folder`, and append new rows to the table `persons`.
 
-    A header can only be judged file by file, so the first stream carries file names, and each batch of them
+    A header can only be checked file by file, so the first stream carries file names, and each batch of them
     goes through the same reader and rules as in the batch job. A second stream drops rows seen before.
     """
     spark = job.spark
