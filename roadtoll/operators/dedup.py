@@ -38,13 +38,19 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], needed: Sequence[str] |
     return first_per_key(rows, keys, [F.asc_nulls_last(name) for name in compared])
 
 
-def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose non-null `keys` occur more than once, as a scratch table.
+def counted_versions(rows: DataFrame) -> DataFrame:
+    """Each distinct row, with the number of its copies as `n_rows`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
-    Usually they are few, and finding them from the keys alone spares the others any comparison of whole rows.
+
+def versions_of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `counted_versions` of the rows whose non-null `keys` occur more than once.
+
+    Those keys are found from their own columns first. While they are few enough to broadcast, Spark drops all
+    other rows in the scan.
     """
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return materialize(rows.join(materialize(repeated, "repeated-keys"), list(keys), "semi"), "repeated-rows")
+    return counted_versions(rows).join(materialize(repeated, "repeated-keys"), list(keys), "semi")
 
 
 def repeat_rows(rows: DataFrame, times: str, n_partitions: int) -> DataFrame:

@@ -57,10 +57,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which a key may hold a large share of the rows of `many`.
 
-    The rows of such a key are dealt over several tasks by a hash of their content, which a retried task
-    reproduces, and only that key's rows in `few` are copied to each. Adaptive execution cannot do this when
-    a side comes straight from an aggregate or a window. Hot keys are looked for in `sample`, which may be
-    any cheaper frame with the same spread of keys as `many`.
+    The rows of such a key are dealt over several tasks by a hash of their content and their partition, which
+    a retried task reproduces, and only that key's rows in `few` are copied to each. Adaptive execution cannot
+    do this when a side comes straight from an aggregate or a window. Hot keys are looked for in `sample`,
+    which may be any cheaper frame with the same spread of keys as `many`.
     """
     key_hash = F.xxhash64(*keys)
     n_tasks = task_count(many.sparkSession)
@@ -74,7 +74,7 @@ def salted_join(
 
     salts_of = F.map_from_arrays(F.lit(list(fan_out)).cast("array<long>"), F.lit(list(fan_out.values())))
     is_hot = key_hash.isin(list(fan_out))
-    salt = F.when(is_hot, F.pmod(F.hash(*many.columns), salts_of[key_hash])).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *many.columns), salts_of[key_hash])).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts_of[key_hash] - 1).otherwise(0))
     return (
         many.withColumn("_salt", salt)

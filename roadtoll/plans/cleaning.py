@@ -23,6 +23,8 @@ from roadtoll.sources.tables import read_records
 
 ONE_ROW_PER_ACCIDENT = ("accidents", "roads")
 
+_VALUE_FAULTS = {"accidents": "bad_hour", "persons": "bad_severity"}
+
 # Each column that cleaning gives an accident, with its parser and the raw columns it is parsed from.
 _DERIVED = {
     "dep": (empty_to_null, ["dep"]),
@@ -63,6 +65,11 @@ def is_valid(kind: str) -> Column:
     return F.col(KEY).isNotNull() & has_valid_values(kind)
 
 
+def fault(kind: str) -> Column:
+    """The first rule that a raw row breaks: "null_key", "bad_hour" or "bad_severity"; null if it is valid."""
+    return F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values(kind), _VALUE_FAULTS.get(kind))
+
+
 def clean(kind: str, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The clean rows of a raw table. With `columns`, others may be missing, which can save most of a scan."""
     valid = raw.where(is_valid(kind))

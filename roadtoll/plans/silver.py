@@ -7,22 +7,20 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.functions.measures import percent
-from roadtoll.operators.dedup import least_per_key, repeat_rows, rows_with_repeated_key
+from roadtoll.functions.measures import percent, sums
+from roadtoll.operators.dedup import counted_versions, least_per_key, repeat_rows, versions_of_repeated_keys
 from roadtoll.operators.joins import union_all
-from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, has_valid_values, is_valid, with_tolls
+from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, fault, is_valid, with_tolls
 from roadtoll.schemas import KEY, KINDS, SILVER
 from roadtoll.session import side_by_side, task_count
 from roadtoll.sources.files import exists
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import scratch_folder, store
+from roadtoll.sources.scratch import materialize, scratch_folder, store
 from roadtoll.sources.stamps import input_fingerprint, is_built_from
 from roadtoll.sources.tables import read_records, table_path
 
 log = logging.getLogger(__name__)
 
-_BAD_VALUE_REASONS = {"accidents": "bad_hour", "persons": "bad_severity"}
-
 
 def silver_table(spark: SparkSession, silver_dir: str, kind: str) -> ParquetTable:
     """Where a clean table is stored. Accidents have a folder per department."""
@@ -60,9 +58,8 @@ def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> Da
     """
 
     def account(kind: str) -> DataFrame:
-        fault = F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values(kind), "bad_value")
         marked = union_all([
-            raw(kind).select(fault.alias("fault"), F.lit(False).alias("stored")),
+            raw(kind).select(fault(kind).alias("fault"), F.lit(False).alias("stored")),
             silver.source(kind).select(F.lit(True).alias("stored")),
         ])
         return marked.agg(
@@ -70,7 +67,7 @@ def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> Da
             F.count_if(~F.col("stored")).alias("n_raw"),
             F.count_if("stored").alias("n_kept"),
             F.count_if(F.col("fault") == "null_key").alias("n_null_key"),
-            F.count_if(F.col("fault") == "bad_value").alias("n_bad_value"),
+            F.count_if(F.col("fault") != "null_key").alias("n_bad_value"),
         )
 
     dropped = F.col("n_raw") - F.col("n_kept")
@@ -85,14 +82,13 @@ def dropped_rows(kind: str, raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, whole and as often as it is dropped, with its `reason`."""
     valid = raw.where(is_valid(kind))
     if kind in ONE_ROW_PER_ACCIDENT:
-        rivals = rows_with_repeated_key(valid, [KEY])
-        signed = rivals.withColumn("sign", F.lit(1)).union(least_per_key(rivals, [KEY]).withColumn("sign", F.lit(-1)))
-        surplus = signed.groupBy(*raw.columns).agg(F.sum("sign").alias("surplus"))
+        rivals = materialize(versions_of_repeated_keys(valid, [KEY]), "rival-rows")
+        less_the_kept = least_per_key(rivals, [KEY]).withColumn("n_rows", F.lit(-1))
+        surplus = rivals.union(less_the_kept).groupBy(*raw.columns).agg(*sums("n_rows"))
     else:
-        surplus = valid.groupBy(*raw.columns).agg((F.count("*") - 1).alias("surplus"))
-    duplicates = repeat_rows(surplus, "surplus", task_count(raw.sparkSession)).withColumn("reason", F.lit("duplicate"))
-    fault = F.when(F.col(KEY).isNull(), "null_key").otherwise(_BAD_VALUE_REASONS.get(kind))
-    return raw.where(~is_valid(kind)).withColumn("reason", fault).union(duplicates)
+        surplus = counted_versions(valid).withColumn("n_rows", F.col("n_rows") - 1)
+    duplicates = repeat_rows(surplus, "n_rows", task_count(raw.sparkSession)).withColumn("reason", F.lit("duplicate"))
+    return raw.where(~is_valid(kind)).withColumn("reason", fault(kind)).union(duplicates)
 
 
 def write_quarantine(spark: SparkSession, raw: Callable[[str], DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -36,7 +36,7 @@ class YearlyHistory:
     def table(self, kind: str) -> ParquetTable:
         added = [T.StructField("delivered", BOOLEAN), T.StructField(_PARTITIONS[kind], INT)]
         schema = T.StructType([*SILVER[kind], *added])
-        return ParquetTable(self.spark, f"{self.folder}/{kind}", schema, _PARTITIONS[kind])
+        return ParquetTable(self.spark, f"{self.folder}/{kind}", schema, _PARTITIONS[kind], rebalance=False)
 
     def create(self, history: CleanTables) -> None:
         rows = _laid_out(history, delivered=False)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.functions.measures import one_row_each, percent, sums
-from roadtoll.operators.dedup import rows_with_repeated_key
+from roadtoll.operators.dedup import counted_versions, versions_of_repeated_keys
 from roadtoll.operators.joins import union_all
-from roadtoll.plans.cleaning import CleanTables, has_valid_values
+from roadtoll.plans.cleaning import CleanTables, fault, has_valid_values
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY, KINDS
 from roadtoll.session import side_by_side
@@ -60,9 +60,7 @@ def conflicting_records(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     differing = (F.when(differs(name), name) for name in rows.columns if name not in identity)
     return (
-        rows_with_repeated_key(rows, identity)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("n_rows"))
+        versions_of_repeated_keys(rows, identity)
         .groupBy(*identity)
         .agg(*sums("n_rows"), F.count("*").alias("n_versions"), F.concat_ws(",", *differing).alias("differing"))
         .where(F.col("n_versions") > 1)
@@ -72,15 +70,13 @@ def conflicting_records(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 def person_fates(raw: Callable[[str], DataFrame]) -> DataFrame:
     """Every raw person row, counted under the first thing that keeps it from the reports, or as reported."""
     persons = raw("persons")
-    fault = F.when(F.col(KEY).isNull(), "null_key").when(~has_valid_values("persons"), "bad_severity")
     first_and_copies = {
-        "first": {"fault": fault, "n": F.lit(1)},
-        "copies": {"fault": F.coalesce(fault, F.lit("duplicate")), "n": F.col("count") - 1},
+        "first": {"fault": fault("persons"), "n": F.lit(1)},
+        "copies": {"fault": F.coalesce(fault("persons"), F.lit("duplicate")), "n": F.col("n_rows") - 1},
     }
     killed = F.when(F.col("grav") == codes.KILLED, F.col("n")).otherwise(0)
     per_accident = (
-        persons.groupBy(*persons.columns)
-        .count()
+        counted_versions(persons)
         .select(KEY, "grav", one_row_each("which", first_and_copies))
         .where(F.col("n") > 0)
         .groupBy(KEY, "fault")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadtoll.operators.joins import null_safe_join
+from roadtoll.operators.joins import null_safe_join, union_all
 from roadtoll.sources.files import exists, read_marker, write_marker
 from roadtoll.sources.scratch import store, temporary_folder
 
@@ -17,13 +17,16 @@ from roadtoll.sources.scratch import store, temporary_folder
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and a single writer.
 
-    `partition_by` names a text or integer column with few values; each value gets its own subfolder.
+    `partition_by` names a text or integer column with few values; each value gets its own subfolder. Rows are
+    then shuffled by it before a write, which gives a small folder one file and spreads a dominant one over
+    many tasks. With only a handful of folders, `rebalance` can be turned off to save that shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: str | None = None
+    rebalance: bool = True
 
     def read(self) -> DataFrame:
         """The stored rows. The schema is given so that a folder `dep=01` is not read as the number 1."""
@@ -51,7 +54,8 @@ class ParquetTable:
 
     def _replace(self, outdated_keys: DataFrame, added: DataFrame, staged: str) -> None:
         stored, keys = self.read(), outdated_keys.columns
-        touched = self._partition_values(null_safe_join(stored, outdated_keys, keys, "semi").union(added))
+        places = stored.select(*keys, self.partition_by).distinct()
+        touched = self._partition_values(union_all([null_safe_join(places, outdated_keys, keys, "semi"), added]))
         if not touched:
             return
         kept = null_safe_join(stored.where(self._in_partitions(touched)), outdated_keys, keys, "anti")
@@ -75,11 +79,9 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Gives each small folder one file and spreads a dominant one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _empty_partition(self, value: str | int | None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.components import connected_components
-from roadtoll.operators.dedup import least_per_key, repeat_rows, rows_with_repeated_key
+from roadtoll.operators.dedup import least_per_key, repeat_rows, versions_of_repeated_keys
 from roadtoll.operators.joins import broadcast_if_few, null_safe_join, salted_join
 from roadtoll.operators.quantiles import discrete_quantiles, exact_medians, order_statistics
 from roadtoll.operators.ranking import with_count_rank, with_running_total
@@ -39,9 +39,10 @@ def test_least_row_has_nulls_last_and_text_by_code_point(spark, partitions):
 
 
 @pytest.mark.concurrent
-def test_rows_with_repeated_key(spark):
-    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")], "key int, text string")
-    assert_same_rows(rows_with_repeated_key(table, ["key"]).collect(), [(1, "a"), (1, "b")])
+def test_versions_of_repeated_keys(spark):
+    rows = [(1, "a"), (1, "a"), (1, None), (2, "a"), (None, "a"), (None, "a")]
+    versions = versions_of_repeated_keys(spark.createDataFrame(rows, "key int, text string"), ["key"])
+    assert_same_rows(versions.collect(), [(1, "a", 2), (1, None, 1)])
 
 
 @pytest.mark.concurrent
@@ -71,6 +72,13 @@ def test_salted_join_gives_the_plain_result_with_the_hot_key_spread(spark, skewe
     assert sizes[-1] < 0.7 * sum(sizes)
 
 
+def test_salted_join_spreads_exact_copies_too(spark):
+    copies = spark.range(12_000, numPartitions=12).select(F.least("id", F.lit(0)).alias("key"))
+    with settings(spark, AS_IF_LARGE):
+        sizes = partition_sizes(salted_join(copies, spark.range(5).toDF("key"), ["key"]))
+    assert sum(sizes) == 12_000 and sizes[-1] < 0.7 * 12_000
+
+
 def test_broadcast_only_up_to_the_limit(spark, skewed):
     few = spark.range(10).toDF("key")
     with settings(spark, AS_IF_LARGE):
