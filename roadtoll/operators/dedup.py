@@ -44,13 +44,14 @@ def counted_versions(rows: DataFrame) -> DataFrame:
 
 
 def versions_of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `counted_versions` of the rows whose non-null `keys` occur more than once.
+    """The `counted_versions` of the rows whose non-null `keys` occur more than once, as a scratch table.
 
     Those keys are found from their own columns first. While they are few enough to broadcast, Spark drops all
     other rows in the scan.
     """
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return counted_versions(rows).join(materialize(repeated, "repeated-keys"), list(keys), "semi")
+    versions = counted_versions(rows).join(materialize(repeated, "repeated-keys"), list(keys), "semi")
+    return materialize(versions, "versions")
 
 
 def repeat_rows(rows: DataFrame, times: str, n_partitions: int) -> DataFrame:

@@ -42,14 +42,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def broadcast_if_few(
-    rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, counted: DataFrame | None = None
-) -> DataFrame:
-    """Narrow `rows`, marked to be sent to every executor if a count finds no more than `max_rows` of them.
+def is_few(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a count finds narrow `rows` few enough to send to every executor."""
+    return rows.count() <= max_rows
 
-    `counted` may be a frame that is cheaper to count and has at least as many rows.
-    """
-    return F.broadcast(rows) if (rows if counted is None else counted).count() <= max_rows else rows
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`rows`, marked to be broadcast if `is_few`. Otherwise Spark chooses how to join them."""
+    return F.broadcast(rows) if is_few(rows, max_rows) else rows
 
 
 def salted_join(

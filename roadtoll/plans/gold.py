@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import sums
-from roadtoll.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_few
+from roadtoll.operators.joins import BROADCAST_ROW_LIMIT, is_few
 from roadtoll.plans import reports
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.silver import clean_tables
@@ -128,7 +128,9 @@ def department_road_counts_broadcast(
     Roads are as many as accidents, so beyond `max_rows` of them the join is an ordinary one.
     """
     tables = clean_tables(spark, data_dir)
-    roads = broadcast_if_few(tables.roads("catr"), max_rows, counted=tables.source("roads"))
+    roads = tables.roads("catr")
+    if is_few(tables.source("roads"), max_rows):
+        roads = F.broadcast(roads)
     return reports.road_counts(tables.accidents("dep"), roads)
 
 

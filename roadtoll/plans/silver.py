@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import percent, sums
 from roadtoll.operators.dedup import counted_versions, least_per_key, repeat_rows, versions_of_repeated_keys
-from roadtoll.operators.joins import union_all
+from roadtoll.operators.joins import is_few, union_all
 from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, fault, is_valid, with_tolls
 from roadtoll.schemas import KEY, KINDS, SILVER
 from roadtoll.session import side_by_side, task_count
 from roadtoll.sources.files import exists
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import materialize, scratch_folder, store
+from roadtoll.sources.scratch import scratch_folder, store
 from roadtoll.sources.stamps import input_fingerprint, is_built_from
 from roadtoll.sources.tables import read_records, table_path
 
@@ -82,7 +82,7 @@ def dropped_rows(kind: str, raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, whole and as often as it is dropped, with its `reason`."""
     valid = raw.where(is_valid(kind))
     if kind in ONE_ROW_PER_ACCIDENT:
-        rivals = materialize(versions_of_repeated_keys(valid, [KEY]), "rival-rows")
+        rivals = versions_of_repeated_keys(valid, [KEY])
         less_the_kept = least_per_key(rivals, [KEY]).withColumn("n_rows", F.lit(-1))
         surplus = rivals.union(less_the_kept).groupBy(*raw.columns).agg(*sums("n_rows"))
     else:
@@ -99,8 +99,10 @@ def write_quarantine(spark: SparkSession, raw: Callable[[str], DataFrame], folde
 def accidents_of_department(accidents: DataFrame, persons: DataFrame, dep: str) -> DataFrame:
     """The department's accidents with their toll. On the stored table only its own folder is read."""
     chosen = accidents.where(F.col("dep") == dep).select(KEY, "dep", "com", "date_accident", "heure")
-    involved = persons.join(chosen, KEY, "semi")
-    return with_tolls(chosen, involved, keep_empty=True).select(*chosen.columns, "n_persons", "n_killed")
+    if is_few(chosen):
+        # Drops the other departments' persons in the scan. As a shuffle it would gather a dominant accident.
+        persons = persons.join(F.broadcast(chosen.select(KEY)), KEY, "semi")
+    return with_tolls(chosen, persons, keep_empty=True, counts=["n_persons", "n_killed"])
 
 
 def clean_and_store(spark: SparkSession, data_dir: str, out_dir: str | None, *kinds: str) -> CleanTables:

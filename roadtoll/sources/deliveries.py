@@ -1,8 +1,8 @@
 """Delivered CSV files: where they lie, whether their header is right, and their typed rows.
 
 A bronze folder holds a subfolder per kind (`accidents`, `roads`, `vehicles`, `persons`) with files at any
-depth; a folder `delivery_id=N` on the way names their delivery. The four yearly open-data files may also
-lie at its top.
+depth; a folder `delivery_id=N` on the way names their delivery. The yearly open-data files, such as
+`usagers.csv` or `usagers-2022.csv`, may also lie at its top.
 """
 
 import logging
@@ -27,12 +27,7 @@ log = logging.getLogger(__name__)
 # The published file format, its file names, and the header names that differ from our column names.
 ENCODING = "iso-8859-1"
 SEPARATOR = ";"
-YEARLY_FILES = {
-    "accidents": "caracteristiques.csv",
-    "roads": "lieux.csv",
-    "vehicles": "vehicules.csv",
-    "persons": "usagers.csv",
-}
+YEARLY_FILES = {"accidents": "caracteristiques", "roads": "lieux", "vehicles": "vehicules", "persons": "usagers"}
 HEADER_NAMES = {"inter": "int", "lon": "long"}
 
 _REFUSALS_LOGGED = 100
@@ -109,10 +104,11 @@ def report_headers(files: DataFrame, path: str, separator: str = SEPARATOR) -> D
 
 
 def delivery_paths(spark: SparkSession, bronze_dir: str, kind: str) -> list[str]:
-    present = child_names(spark, bronze_dir)
-    paths = [f"{bronze_dir}/{name}" for name in (kind, YEARLY_FILES[kind]) if name in present]
+    """The folder and the yearly files of one kind in a bronze folder."""
+    of_kind = re.compile(rf"{kind}|{YEARLY_FILES[kind]}([-_][0-9]{{4}})?\.csv")
+    paths = [f"{bronze_dir}/{name}" for name in child_names(spark, bronze_dir) if of_kind.fullmatch(name)]
     if not paths:
-        raise FileNotFoundError(f"{bronze_dir} has neither a folder {kind} nor a file {YEARLY_FILES[kind]}")
+        raise FileNotFoundError(f"{bronze_dir} has neither a folder {kind} nor a file {YEARLY_FILES[kind]}.csv")
     return paths
 
 

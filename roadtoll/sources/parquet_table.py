@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtoll.operators.joins import null_safe_join, union_all
-from roadtoll.sources.files import exists, read_marker, write_marker
+from roadtoll.sources.files import child_names, read_marker, write_marker
 from roadtoll.sources.scratch import store, temporary_folder
 
 
@@ -47,7 +47,7 @@ class ParquetTable:
             changes.write.parquet(f"{folder}/changes")
             changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
             added = (changes if deleted is None else changes.where(~deleted)).select(*self.schema.names)
-            if exists(self.spark, self.path):
+            if any(name.startswith(f"{self.partition_by}=") for name in child_names(self.spark, self.path)):
                 self._replace(changes.select(*keys).distinct(), added, f"{folder}/staged")
             else:
                 self.overwrite(added)

@@ -56,8 +56,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table.
 
-    The table cuts the lineage and outlives any executor. It also makes a later join safe at any size: Spark
-    broadcasts the table if its measured size is small, and otherwise both sides are plain shuffles, of which
-    adaptive execution splits a skewed partition.
+    The table cuts the lineage and outlives any executor. In a later join Spark broadcasts it if its measured
+    size is small. Otherwise both sides are plain shuffles, of which adaptive execution splits a skewed
+    partition, provided that the step after the join does not group by the join's keys.
     """
     return store(rows, scratch_folder(rows.sparkSession, purpose))

@@ -16,6 +16,7 @@ from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from roadtoll.sources.batch_log import BatchLog, ChangeLog
 from roadtoll.sources.feed import watch_messages
+from roadtoll.sources.files import make_folder
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import read_table
@@ -68,6 +69,7 @@ def start_daily_totals(feed: DataFrame, job: StreamJob) -> Running:
         .withColumn("quarter", F.concat(F.year("date_accident"), F.lit("Q"), F.quarter("date_accident")))
     )
     table = ParquetTable(job.spark, f"{job.folder}/daily_totals", totals.schema, "quarter")
+    make_folder(job.spark, table.path)
     query = job.each_batch(totals, "daily_totals", lambda changed, _: table.upsert(changed, _DEPARTMENT_DAY))
     return Running([query], lambda: table.read().drop("quarter"))
 

@@ -47,7 +47,7 @@ def write_csv(path: Path, lines: list[str]) -> None:
 def write_bronze(folder: Path, **tables: list[dict]) -> None:
     """The four yearly files with the given rows."""
     for kind, name in YEARLY_FILES.items():
-        write_csv(folder / name, [header_line(kind), *(csv_line(kind, row) for row in tables.get(kind, []))])
+        write_csv(folder / f"{name}.csv", [header_line(kind), *(csv_line(kind, row) for row in tables.get(kind, []))])
 
 
 def accident(number: int | None, **fields) -> dict:

@@ -71,10 +71,11 @@ def test_a_long_archived_file_is_restored_in_parts_that_read_as_one(spark, tmp_p
 
 
 @pytest.mark.concurrent
-def test_yearly_file_and_folder_of_a_kind_are_read_together(spark, tmp_path):
+def test_yearly_files_and_folder_of_a_kind_are_read_together(spark, tmp_path):
     write_csv(tmp_path / "bronze/usagers.csv", [PERSONS, "1;a"])
+    write_csv(tmp_path / "bronze/usagers-2021.csv", [PERSONS, "4;c"])
     write_csv(tmp_path / "bronze/persons/delivery_id=3/a.csv", [PERSONS, "2;b"])
     deliveries = read_bronze(spark, str(tmp_path / "bronze"), str(tmp_path / "headers"), ["persons"])
-    assert_same_rows([row[:2] for row in deliveries["persons"].rows.collect()], [(None, 1), (3, 2)])
+    assert_same_rows([row[:2] for row in deliveries["persons"].rows.collect()], [(None, 1), (None, 4), (3, 2)])
     with pytest.raises(FileNotFoundError, match="roads"):
         read_bronze(spark, str(tmp_path / "bronze"), str(tmp_path / "headers"), ["roads"])

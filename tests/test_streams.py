@@ -31,7 +31,7 @@ def feed_of(spark, folder: Path, *batches: list[dict]):
 
 def forget_last_commits(job_folder: Path) -> None:
     """Leave every query as if it had stopped after writing its last batch and before noting that it had."""
-    for commits in job_folder.glob("checkpoints/*/commits"):
+    for commits in (first.parent for first in job_folder.glob("checkpoints/*/commits/0")):
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink()
@@ -56,7 +56,7 @@ def test_a_broken_run_ends_like_an_unbroken_one(spark, tmp_path, name):
     tables = made_up.awkward_tables(seed=3)
     data_dir = write_tables(tmp_path / "data", growing=GROWING, **tables)
     job = StreamJob(spark, str(tmp_path), files_per_batch=1)
-    for parts in ([2, 0], [1]):
+    for parts in ([], [2, 0], [1]):
         forget_last_commits(tmp_path)
         for table, part in product(GROWING, parts):
             add_file(tmp_path / "data", table, tables[table][part::3])
