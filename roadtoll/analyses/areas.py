@@ -150,30 +150,46 @@ def site_totals(sketches: DataFrame) -> DataFrame:
 
 
 def region_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report deaths per million inhabitants for departments, regions and the whole country."""
+    """Deaths in proportion to population, so that large and small areas can be compared.
+
+    A row per listed department, per region and for the country, over all years together.
+    """
     tables = clean_tables(spark, data_dir)
     return death_rates(tables.with_casualties(tables.accidents("dep")), read_table(spark, data_dir, "departments"))
 
 
 def commune_fatal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare communes by their share of fatal accidents, without letting a small one stand out by luck."""
+    """Communes compared by their share of fatal accidents, without letting a small one stand out by luck.
+
+    A row per commune; see `smoothed_fatal_shares`.
+    """
     tables = clean_tables(spark, data_dir)
     return smoothed_fatal_shares(tables.with_casualties(tables.accidents("dep", "com")))
 
 
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every street by serious casualties, nationally and in its commune, with the cumulative share."""
+    """A priority list of streets by their killed and hospitalised, for the country and for each commune.
+
+    Addresses that differ only in case, spacing or house number are one street. `pct_cumulative` shows how few
+    streets hold how much of the harm.
+    """
     tables = clean_tables(spark, data_dir)
     return ranked_streets(with_tolls(tables.accidents("com", "adr"), tables.persons_counting(codes.SERIOUS)))
 
 
 def road_black_spots(spark: SparkSession, data_dir: str, metres: int = 1000) -> DataFrame:
-    """Find the kilometre with the most accidents on every numbered road in each department."""
+    """Where along each numbered road, department by department, accidents are thickest.
+
+    A row per road with its worst stretch of `metres`, located by the kilometre posts.
+    """
     return worst_stretches(clean_tables(spark, data_dir), metres)
 
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct accident addresses per department and year, and in total, from stored sketches."""
+    """About how many different addresses have accidents, by department and year and in every total.
+
+    One small sketch per department and year is stored, and the totals, marked by nulls, are merged from those.
+    """
     accidents = clean_tables(spark, data_dir).accidents("dep", "date_accident", "com", "adr")
     out_dir = out_dir or scratch_folder(spark, "sketches")
     return site_totals(store(site_sketches(accidents), f"{out_dir}/site_sketches"))

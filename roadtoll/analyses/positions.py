@@ -89,19 +89,28 @@ def same_event_groups(located: DataFrame, metres: float, minutes: int) -> DataFr
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str, km: float = OUTLIER_KM) -> DataFrame:
-    """Find accidents placed far from the rest of their department, as swapped or wrongly signed ones are."""
+    """The accidents whose coordinates cannot be right, being over `km` from their department's centre.
+
+    Most have latitude and longitude swapped or a wrong sign.
+    """
     accidents = with_distance_from_centre(clean_tables(spark, data_dir).located_accidents("dep"))
     return accidents.where(F.col("distance_km") > km).select(KEY, "dep", "centre_lat", "centre_lon", "distance_km")
 
 
 def grid_density(spark: SparkSession, data_dir: str, cells_per_degree: int = 100) -> DataFrame:
-    """Map accidents and deaths on a grid of about a kilometre, with neighbourhood totals and local peaks."""
+    """A density map of accidents and deaths, in cells of about a kilometre.
+
+    A row per occupied cell, with the accidents in the 3 by 3 block around it and whether it tops that block.
+    """
     tables = clean_tables(spark, data_dir)
     return density_grid(tables.with_casualties(tables.located_accidents()), cells_per_degree)
 
 
 def repeat_site_accidents(spark: SparkSession, data_dir: str, metres: float = 100.0, days: int = 365) -> DataFrame:
-    """Count each accident's forerunners at the same place in the past year, to show missed warnings."""
+    """Whether an accident could have been seen coming, from those at the same spot in the year before it.
+
+    A row per dated accident, with the number of those within `metres` and `days`, and the latest of them.
+    """
     located = clean_tables(spark, data_dir).located_accidents("date_accident")
     return earlier_accidents_nearby(located, metres, days)
 
@@ -109,13 +118,20 @@ def repeat_site_accidents(spark: SparkSession, data_dir: str, metres: float = 10
 def hotspot_clusters(
     spark: SparkSession, data_dir: str, metres: float = 50.0, min_neighbours: int = 3
 ) -> DataFrame:
-    """Group accidents into black spots of any shape by the density of their positions."""
+    """Black spots found from positions alone, whether they are junctions, bends or long stretches.
+
+    A row per accident with its cluster, if any. An accident with `min_neighbours` others within `metres` is a
+    core, and clusters grow from core to core.
+    """
     return black_spot_clusters(clean_tables(spark, data_dir).located_accidents(), metres, min_neighbours)
 
 
 def double_report_groups(
     spark: SparkSession, data_dir: str, metres: float = 100.0, minutes: int = 10
 ) -> DataFrame:
-    """Find accidents recorded several times under different numbers, which no check of keys can catch."""
+    """Records under different numbers that are probably one accident, being so close in place and time.
+
+    A row per record that lies within `metres` and `minutes` of another, with the group that such links form.
+    """
     located = clean_tables(spark, data_dir).located_accidents("date_accident", "hrmn")
     return same_event_groups(located, metres, minutes)

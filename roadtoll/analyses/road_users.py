@@ -111,20 +111,32 @@ def equipment_risk_ratios(persons: DataFrame, strata: Sequence[str]) -> DataFram
 
 
 def safety_equipment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much belts and helmets lower the risk of death, among people in like accidents."""
+    """How much belts and helmets lower the risk of death, among people in like accidents.
+
+    A row per piece of equipment. Accidents are alike if they share road type, area and kind of collision.
+    """
     return equipment_risk_ratios(wide_persons(clean_tables(spark, data_dir)), ["catr", "agg", "col"])
 
 
 def vehicle_category_toll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each vehicle category the deaths among its occupants, pedestrians it hit and other parties."""
+    """Whom each kind of vehicle endangers: those in it, pedestrians, or the other side.
+
+    A row per category. A death counts once for each category in its accident.
+    """
     return deaths_by_vehicle_category(clean_tables(spark, data_dir))
 
 
 def collision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count two-vehicle accidents and their casualties for each pair of vehicle categories."""
+    """Which kinds of vehicle collide with which, and at what cost.
+
+    A row per unordered pair of categories, over the accidents with exactly two vehicles.
+    """
     return two_vehicle_collisions(clean_tables(spark, data_dir))
 
 
 def victim_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact age quartiles by role, sex and severity."""
+    """How old the people in accidents are, by their role, sex and severity.
+
+    The quartiles are exact, and are over the persons whose age is known and possible.
+    """
     return age_quartiles(clean_tables(spark, data_dir))

@@ -146,36 +146,57 @@ def frequent_fatal_patterns(tolls: DataFrame, factors: Sequence[str], min_percen
 def road_profile_by_accident(
     spark: SparkSession, data_dir: str, unknown_codes: Sequence[int] = (codes.NOT_RECORDED, 0)
 ) -> DataFrame:
-    """Profile road types with each accident counted once and unknown codes left out of the means."""
+    """Road types compared accident by accident, so that a full bus does not outweigh a lone cyclist.
+
+    The mean speed limit and the wet share are over the accidents where the value is neither null nor one of
+    `unknown_codes`.
+    """
     return road_types_by_accident(clean_tables(spark, data_dir), unknown_codes)
 
 
 def severity_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the four severities against every coded factor, with readable labels."""
+    """One labelled table of how people fare under each light, weather, road, vehicle, role and equipment.
+
+    A row per factor and code, with its persons of each severity. Every factor covers all persons.
+    """
     persons = wide_persons(clean_tables(spark, data_dir))
     return severity_crosstab(persons, PERSON_FACTORS, read_table(spark, data_dir, "code_labels"))
 
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total accidents, persons and deaths by department, road type and weather, with all subtotals."""
+    """Totals for a dashboard to drill through, by any choice of department, road type and weather.
+
+    `rolled_up` adds 4, 2 and 1 for these three where they are summed over, which tells a subtotal from a real
+    null.
+    """
     tolls = tolls_with_road_type(clean_tables(spark, data_dir), "dep", "atm")
     return toll_cube(tolls, ["dep", "catr", "atm"])
 
 
 def factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly weather and the other conditions are associated with severity."""
+    """Which conditions of an accident say most about its severity.
+
+    A row per condition with a chi-square test against severity. Cramér's V makes the rows comparable.
+    """
     tolls = clean_tables(spark, data_dir).accident_tolls(*ACCIDENT_CONDITIONS)
     return severity_association(tolls, ACCIDENT_CONDITIONS)
 
 
 def weather_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare deaths in each weather with those expected from its mix of road types, areas and light."""
+    """Whether a weather is deadly in itself, or only through the roads, areas and light that go with it.
+
+    `risk_ratio` is above 1 where more persons died than those three would lead one to expect.
+    """
     tolls = tolls_with_road_type(clean_tables(spark, data_dir), "agg", "lum", "atm")
     return standardised_risk(tolls, "atm", ["catr", "agg", "lum"])
 
 
 def fatal_factor_patterns(spark: SparkSession, data_dir: str, min_percent: float = 2.0) -> DataFrame:
-    """Find combinations of conditions that are frequent in fatal accidents, and how much they raise the risk."""
+    """The circumstances that keep coming together in fatal accidents.
+
+    A row per set of conditions that `min_percent` of them share. `lift` is how many times likelier than usual an
+    accident with that set is to be fatal.
+    """
     tables = clean_tables(spark, data_dir)
     accidents = tables.with_casualties(tables.accidents(*ACCIDENT_CONDITIONS))
     tolls = accidents.join(tables.roads("catr", "surf"), KEY, "left")

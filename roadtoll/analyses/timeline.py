@@ -95,23 +95,36 @@ def unusual_days(accidents: DataFrame, times_usual: float, min_accidents: int) -
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow accidents and deaths per department over the years, with the change from the year before."""
+    """Whether each department is getting safer: its deaths against the year before, and its rank each year.
+
+    A row per department and year that has accidents. After a year without any there is no comparison.
+    """
     return year_on_year(_dated_tolls(spark, data_dir))
 
 
 def accident_slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count true accidents, not persons, in each of the week's 168 hours for every department."""
+    """A heat map of the week for each department, in accidents rather than persons.
+
+    All 168 hours get a row, empty ones too, and are ranked within their department.
+    """
     return weekly_slots(_dated_tolls(spark, data_dir, "heure"))
 
 
 def daily_series(spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:
-    """Build a gap-free daily series per department, with a weekly mean and rolling totals of deaths."""
+    """Every department's accidents and deaths day by day, with the rolling figures that a chart needs.
+
+    Each day of `period` has a row. The 7-day mean and the 365-day total reach back before it.
+    """
     return rolling_days(_dated_tolls(spark, data_dir), *period)
 
 
 def abnormal_days(
     spark: SparkSession, data_dir: str, times_usual: float = 2.0, min_accidents: int = 3
 ) -> DataFrame:
-    """Flag days with far more accidents than the same weekday in recent weeks, with their main weather."""
+    """The days on which accidents shot up, such as storm days, with the weather most often reported.
+
+    A row per date. It is `abnormal` with at least `min_accidents` and more than `times_usual` the median of that
+    weekday in the eight weeks before.
+    """
     accidents = clean_tables(spark, data_dir).accidents("date_accident", "atm")
     return unusual_days(accidents, times_usual, min_accidents)

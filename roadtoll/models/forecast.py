@@ -45,6 +45,9 @@ def _poisson_median(mean: Column) -> Column:
 
 
 def daily_forecast(spark: SparkSession, data_dir: str, year: int = 2022, years_learned: int = 3) -> DataFrame:
-    """Forecast daily accidents per region for a year ahead, and set them beside what happened."""
+    """The accidents to plan for in each region on each day of `year`, going by the years before it.
+
+    The true count stands beside the forecast.
+    """
     accidents = clean_tables(spark, data_dir).accidents("dep", "date_accident")
     return forecast_year(accidents, read_table(spark, data_dir, "departments"), year, years_learned)

@@ -57,7 +57,10 @@ def bootstrap_ranks(accidents: DataFrame, group: str, replicates: int, confidenc
 def department_rank_uncertainty(
     spark: SparkSession, data_dir: str, replicates: int = 1000, confidence: float = 0.95, seed: int = 1
 ) -> DataFrame:
-    """Give each department's rank by deaths an interval, to show which differences are only chance."""
+    """How far each department could move in the ranking by chance alone.
+
+    A row per department with its deaths, its rank and an interval for both; see `bootstrap_ranks`.
+    """
     tables = clean_tables(spark, data_dir)
     accidents = tables.with_casualties(tables.accidents("dep"))
     return bootstrap_ranks(accidents, "dep", replicates, confidence, seed).orderBy("rank_observed", "dep")

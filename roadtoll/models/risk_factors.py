@@ -55,6 +55,9 @@ def fit_multipliers(
 
 
 def multiplicative_risk_fit(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Separate the effects of department, road type, weather and light on the death rate."""
+    """By what factor each department, road type, weather and light changes the risk of death, all else equal.
+
+    A row per level of each factor. Multipliers are only comparable within a factor.
+    """
     tolls = tolls_with_road_type(clean_tables(spark, data_dir), "dep", "atm", "lum")
     return fit_multipliers(tolls, ["dep", "catr", "atm", "lum"], iterations)

@@ -98,12 +98,19 @@ def impute_severity(tables: CleanTables, raw_persons: DataFrame, scored_from: da
 def fatality_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scored_from: date = SCORED_FROM
 ) -> DataFrame:
-    """Learn a person's risk of being killed from the circumstances, and score the latest year."""
+    """Each person's probability of being killed, given the circumstances of their accident.
+
+    The model is learned from accidents before `scored_from` and stored. The result has the later persons, with
+    what really happened beside the probability.
+    """
     out_dir = out_dir or scratch_folder(spark, "models")
     return score_fatality(clean_tables(spark, data_dir), scored_from, f"{out_dir}/fatality_model")
 
 
 def severity_imputation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
-    """Estimate the four severity probabilities where severity was not recorded, tested on the latest year."""
+    """A probability for each severity, so that persons recorded without one need not be left out.
+
+    Persons from `scored_from` on are scored too and keep their `grav`, which shows how far to trust the rest.
+    """
     tables = clean_tables(spark, data_dir)
     return impute_severity(tables, tables.source("persons"), scored_from)

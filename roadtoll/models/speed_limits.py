@@ -52,7 +52,10 @@ def predict_speed_limits(roads: DataFrame, scored_from: date) -> DataFrame:
 
 
 def speed_limit_imputation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
-    """Predict missing or impossible speed limits from the road and its setting, tested on the latest year."""
+    """A likely speed limit for roads recorded with none or with an absurd one.
+
+    Roads from `scored_from` on get one too, beside `vma_known`, which shows how far to trust the rest.
+    """
     tables = clean_tables(spark, data_dir)
     roads = tables.accidents("date_accident", "agg").join(tables.roads("catr", "nbv", "vma"), KEY)
     return predict_speed_limits(roads, scored_from)

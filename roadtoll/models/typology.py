@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from roadtoll import codes
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY
+from roadtoll.session import side_by_side
 from roadtoll.sources.scratch import materialize
 
 # The traits that each table can give an accident. It has a trait if any of its rows meets the condition.
@@ -41,7 +42,8 @@ TRAITS = {
 TRAIT_NAMES = [name for traits in TRAITS.values() for name in traits]
 
 _WITHOUT_TRAITS = "by day in a built-up area"
-_PROFILE_PARTITIONS = 4
+_PROFILE_PARTITIONS = 2
+_STARTS = 4
 
 
 def accident_profiles(tables: CleanTables) -> DataFrame:
@@ -74,7 +76,7 @@ def learn_scenarios(profiles: DataFrame, n_scenarios: int, seed: int) -> DataFra
     if weighted.isEmpty():
         clustered, centres, sizes = weighted.withColumn("prediction", F.lit(0)), [], []
     else:
-        model = KMeans(k=n_scenarios, seed=seed, weightCol="count").fit(weighted)
+        model = _best_fit(weighted, n_scenarios, seed)
         clustered, centres = model.transform(weighted), [centre.tolist() for centre in model.clusterCenters()]
         sizes = clustered.groupBy("prediction").sum("count").collect()
 
@@ -89,15 +91,26 @@ def learn_scenarios(profiles: DataFrame, n_scenarios: int, seed: int) -> DataFra
     )
 
 
+def _best_fit(weighted: DataFrame, n_scenarios: int, seed: int) -> KMeansModel:
+    """The tightest of several fits, since k-means settles near wherever it starts."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=n_scenarios, seed=seed + start, weightCol="count").fit(weighted)
+
+    fits = side_by_side(weighted.sparkSession, fit, range(_STARTS))
+    return min(fits.values(), key=lambda model: model.summary.trainingCost)
+
+
 def _describe(centre: Sequence[float]) -> str:
     """The traits that most of a scenario's accidents have."""
     return ", ".join(name for name, share in zip(TRAIT_NAMES, centre) if share >= 0.5) or _WITHOUT_TRAITS
 
 
 def accident_typology(spark: SparkSession, data_dir: str, n_scenarios: int = 8, seed: int = 1) -> DataFrame:
-    """Learn a few typical scenarios from conditions, road, vehicles and victims; give each accident its own.
+    """A few recurring kinds of accident, each with a description, for prevention to aim at.
 
-    Scenarios are numbered from the most common. `distance` says how untypical of it the accident is.
+    A row per accident with its scenario. Scenarios are numbered from the most common, and `distance` says how
+    untypical of its own the accident is.
     """
     profiles = materialize(accident_profiles(clean_tables(spark, data_dir)), "profiles")
     return profiles.join(F.broadcast(learn_scenarios(profiles, n_scenarios, seed)), "profile").drop("profile")

@@ -61,6 +61,9 @@ def _moved_centre(zone: int) -> list[Column]:
 
 
 def patrol_zones(spark: SparkSession, data_dir: str, n_zones: int = 3, iterations: int = 10) -> DataFrame:
-    """Divide each department's accidents, misplaced ones aside, into zones and give their centres."""
+    """Where in each department to station patrols or ambulances so that they are near its accidents.
+
+    A row per department and zone with its centre and its accidents. Misplaced accidents are left out first.
+    """
     accidents = with_distance_from_centre(clean_tables(spark, data_dir).located_accidents("dep"))
     return zones_per_department(accidents.where(F.col("distance_km") <= OUTLIER_KM), n_zones, iterations)

@@ -136,7 +136,11 @@ def table_inventory(spark: SparkSession, silver: CleanTables, gold_dir: str) ->
 
 
 def batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the batch job over the archived deliveries and return its six reports in long form."""
+    """Go from the archived CSV deliveries all the way to the stored reports.
+
+    The three layers are built below `out_dir`. The result stacks the six reports, with a row for each `report`,
+    row of it (`key1`, `key2`) and `metric`.
+    """
     lake = out_dir or scratch_folder(spark, "lake")
     restore_bronze(spark, data_dir, f"{lake}/bronze")
     run_batch(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/gold")
@@ -144,7 +148,11 @@ def batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def batch_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stop the batch job after two tables, start it again on the same folders, and take stock of all ten."""
+    """Recovery drill: break off the batch job, resume it, and take stock of what it stored.
+
+    The first start ends after two of the ten tables. The result has each table's rows and, for a report, its
+    deaths; they are those of a run that was never broken off.
+    """
     lake = out_dir or scratch_folder(spark, "lake")
     BatchJob.on_raw_tables(spark, data_dir, lake).build_silver(["accidents", "persons"])
     BatchJob.on_raw_tables(spark, data_dir, lake).run()

@@ -94,9 +94,10 @@ def integer_cell_errors(kind: str, cells: DataFrame) -> DataFrame:
 
 
 def bronze_header_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the header of each archived file with its schema, and report those that would be refused.
+    """Which archived files would be refused, and at which column their header goes wrong.
 
-    The expected and the found names are logged, and stored for every file in the table `headers`.
+    A row per file, with its lines after the header. The expected and the found names are logged, and stored for
+    every file in the table `headers`.
     """
     files = (
         read_table(spark, data_dir, "delivery_lines")
@@ -109,21 +110,33 @@ def bronze_header_check(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the four kinds of delivered file and count what was read and what was refused."""
+    """An intake report on the deliveries: files taken and refused, rows, accident numbers and null cells.
+
+    A row for each of the four kinds, also one of which nothing came. Nothing has been cleaned at this point.
+    """
     return load_summary(read_archived_deliveries(spark, data_dir))
 
 
 def bronze_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered accident files into typed but uncleaned rows, each with its delivery."""
+    """The lines of the accepted accident files, typed but uncleaned and traceable to their delivery.
+
+    Text is exactly as delivered, and a line that came twice is there twice.
+    """
     return read_archived_deliveries(spark, data_dir, ["accidents"])["accidents"].rows
 
 
 def bronze_persons_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered person files with trimming on, so that padded codes are kept."""
+    """The lines of the accepted person files, with the spaces around each value taken off.
+
+    Some senders pad their codes, and a plain read loses those to null.
+    """
     return read_archived_deliveries(spark, data_dir, ["persons"], Reading(trim=True))["persons"].rows
 
 
 def bronze_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per integer column of the delivered files, the values that reading turns into null."""
+    """How much of each integer column is lost in reading, and how much of that trimming would save.
+
+    A row per kind and column, in which every line read counts as valid, empty, padded or unreadable.
+    """
     deliveries = read_archived_deliveries(spark, data_dir, reading=Reading(as_text=True))
     return union_all(integer_cell_errors(kind, delivery.rows) for kind, delivery in deliveries.items())

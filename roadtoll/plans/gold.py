@@ -85,37 +85,60 @@ def _build_report(spark: SparkSession, data_dir: str, out_dir: str | None, name:
 
 
 def severity_by_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store persons, deaths and the share killed per weather condition, deadliest first."""
+    """Report: in which weather is an accident most likely to kill?
+
+    A row per weather code with persons, deaths and the percentage killed, the highest percentage first.
+    """
     return _build_report(spark, data_dir, out_dir, "severity_by_weather")
 
 
 def road_type_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store persons, deaths, mean speed limit and wet-surface share per road type."""
+    """Report: on which types of road do people die, and how fast and how wet are those roads?
+
+    A row per road type, the most deaths first. An accident weighs as much as it has persons;
+    `road_profile_by_accident` counts each once.
+    """
     return _build_report(spark, data_dir, out_dir, "road_type_profile")
 
 
 def department_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the departments ranked by deaths, with the cumulative share of all deaths."""
+    """Report: how are deaths concentrated among the departments?
+
+    A row per department with its persons, deaths and hospitalised, its rank, and the share of all deaths reached
+    down to that row.
+    """
     return _build_report(spark, data_dir, out_dir, "department_ranking")
 
 
 def hour_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store persons, deaths and the share killed per hour of the day, ranked by persons."""
+    """Report: at which hours are most people in accidents, and at which do most of them die?
+
+    A row per hour in order, after one for the accidents whose time is unknown.
+    """
     return _build_report(spark, data_dir, out_dir, "hour_profile")
 
 
 def weekday_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store persons, deaths and the share killed per day of the week."""
+    """Report: how do the days of the week differ in persons and in deaths?
+
+    A row per day from Sunday (1) to Saturday (7), after one for the accidents without a date.
+    """
     return _build_report(spark, data_dir, out_dir, "weekday_profile")
 
 
 def weekday_hour_cross(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store persons and deaths per weekday and hour, to find the dangerous time slots."""
+    """Report: persons and deaths in each hour of the week, where weekend nights stand out.
+
+    Only hours that have persons get a row; `accident_slot_grid` has them all.
+    """
     return _build_report(spark, data_dir, out_dir, "weekday_hour_cross")
 
 
 def department_road_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count accidents per department and road type."""
+    """Each department's accidents, split by the type of road they happened on.
+
+    An accident counts once, with or without persons, if it has a road row.
+    """
     tables = clean_tables(spark, data_dir)
     return reports.road_counts(tables.accidents("dep"), tables.roads("catr"))
 
@@ -123,7 +146,7 @@ def department_road_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_road_counts_broadcast(
     spark: SparkSession, data_dir: str, max_rows: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """Count accidents per department and road type, broadcasting the roads while there are few of them.
+    """The same counts as `department_road_counts`, with the roads broadcast while they are few.
 
     Roads are as many as accidents, so beyond `max_rows` of them the join is an ordinary one.
     """
@@ -135,11 +158,17 @@ def department_road_counts_broadcast(
 
 
 def department_weather_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count persons and average their severity code per department and weather condition."""
+    """Persons by department and weather, with the mean of their severity codes.
+
+    The codes are not in order of gravity, so the mean serves to spot differences in coding rather than in risk.
+    """
     tolls = clean_tables(spark, data_dir).accident_tolls("dep", "atm")
     return reports.mean_severity(tolls, "dep", "atm")
 
 
 def top_departments(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Give the departments with the most deaths and each one's share of all deaths."""
+    """The head of the department ranking, ten rows unless `limit` says otherwise.
+
+    Ties go by department code. `pct_of_deaths` is of the deaths in the whole country.
+    """
     return reports.deadliest_departments(clean_tables(spark, data_dir).accident_tolls("dep"), limit)

@@ -184,14 +184,21 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 def revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge corrections, additions and withdrawals into the stored clean accident table."""
+    """The accidents as they stand once every revision is applied to the stored table.
+
+    An accident's last usable revision replaces, adds or withdraws it, and is named in `revision_id`. The table is
+    made from the clean accidents on the first run in `out_dir`.
+    """
     table = revisable_copy(spark, data_dir, out_dir or scratch_folder(spark, "revised"))
     apply_decisions(table, deciding_revisions(read_records(spark, data_dir, "accident_revisions")))
     return revised_accidents(table)
 
 
 def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every version of each accident with its period of validity, so past reports can be redone."""
+    """A stored audit trail: what each accident said, from when and until when.
+
+    A row per version, the original first. `valid_from` is null for an original and `valid_to` for the last.
+    """
     out_dir = out_dir or scratch_folder(spark, "history")
     accidents = clean_tables(spark, data_dir).accidents(*_VERSIONED_COLUMNS)
     revisions = read_records(spark, data_dir, "accident_revisions")
@@ -199,12 +206,18 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def toll_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce each year's accidents and deaths as they stood month by month while revisions came in."""
+    """Each year's accidents and deaths as they stood month by month while revisions came in.
+
+    It explains why a figure published in spring differs from today's.
+    """
     return tolls_by_month_of_issue(revision_history(spark, data_dir), clean_tables(spark, data_dir))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update stored totals per department and weather from the revised accidents; show before and after."""
+    """Carry revisions into stored totals by department and weather, without adding up all persons again.
+
+    The result sets each group's persons and deaths before any revision beside those now.
+    """
     out_dir = out_dir or scratch_folder(spark, "gold")
     totals = RevisableTotals(spark, f"{out_dir}/department_weather_totals")
     fill_once(spark, totals.folder, lambda: totals.create(clean_tables(spark, data_dir)))

@@ -113,33 +113,54 @@ def clean_and_store(spark: SparkSession, data_dir: str, out_dir: str | None, *ki
 
 
 def silver_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one valid row per accident, with hour, date and numeric coordinates, by department."""
+    """The clean accidents, stored in a folder per department.
+
+    Rows without a number or with an impossible hour go, and of a number's other rows the least stays. It gains
+    `heure` and `date_accident`, and its coordinates become numbers; what cannot be read is null.
+    """
     return clean_and_store(spark, data_dir, out_dir, "accidents").accidents()
 
 
 def silver_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one road row per accident number."""
+    """The clean roads, stored with one unchanged row per accident number.
+
+    Where a number has several rows the least stays, so that a join with accidents never doubles anything.
+    """
     return clean_and_store(spark, data_dir, out_dir, "roads").roads()
 
 
 def silver_vehicles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the distinct vehicle rows that have an accident number."""
+    """The clean vehicles, stored without copies and without rows that lack an accident number.
+
+    Rows for one vehicle that differ in anything all stay; `duplicate_conflicts` lists them.
+    """
     return clean_and_store(spark, data_dir, out_dir, "vehicles").vehicles()
 
 
 def silver_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the distinct person rows that have an accident number and a known severity."""
+    """The clean persons, stored without copies and without rows that lack an accident number or a severity.
+
+    Each remaining row is one person in every report.
+    """
     return clean_and_store(spark, data_dir, out_dir, "persons").persons()
 
 
 def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the whole silver layer and account for every raw row: kept, or dropped and why."""
+    """Store all four clean tables and balance them against the raw ones.
+
+    A row per table, in which each dropped row counts once: for having no number, else for a bad hour or severity,
+    else as a duplicate.
+    """
     silver = clean_and_store(spark, data_dir, out_dir, *KINDS)
     return cleaning_account(partial(read_records, spark, data_dir), silver)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the rows that cleaning drops, and count them by table, reason and accident number."""
+    """Set aside what cleaning drops, so that it can be inspected or sent back.
+
+    The whole rows go to `quarantine`, each with its `reason`. The result counts them by table, reason and
+    accident number.
+    """
     out_dir = out_dir or scratch_folder(spark, "rejected")
     quarantine = write_quarantine(spark, partial(read_records, spark, data_dir), f"{out_dir}/quarantine")
     labelled = (rows.select(F.lit(kind).alias("table_name"), "reason", KEY) for kind, rows in quarantine.items())
@@ -147,7 +168,10 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def department_extract(spark: SparkSession, data_dir: str, dep: str = "01") -> DataFrame:
-    """List one department's accidents, read from its folder of the stored table, with persons and deaths."""
+    """One department's accidents with their persons and deaths, as a local authority would ask for them.
+
+    Only that department's folder of the stored table is read. `dep` is text, so "1" is not "01".
+    """
     tables = clean_tables(spark, data_dir)
     stored = tables.accidents() if tables.already_clean else silver_accidents(spark, data_dir)
     return accidents_of_department(stored, tables.persons(), dep)

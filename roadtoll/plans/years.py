@@ -65,9 +65,10 @@ def _laid_out(tables: CleanTables, delivered: bool) -> dict[str, DataFrame]:
 
 
 def year_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the archived deliveries to the stored history, replacing accidents delivered again; total by year.
+    """Bring a further year's deliveries into the stored history, and give its totals by year.
 
-    The history is made from the clean tables on the first run in `out_dir`.
+    A number that is delivered again replaces what was stored for it. The history is made from the clean tables on
+    the first run in `out_dir`.
     """
     out_dir = out_dir or scratch_folder(spark, "years")
     history = YearlyHistory(spark, f"{out_dir}/history")

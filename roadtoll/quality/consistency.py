@@ -100,17 +100,26 @@ def person_fates(raw: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def person_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the gap between the raw persons and deaths and those in the reports, cause by cause."""
+    """Why the reports have fewer persons and deaths than the raw table, cause by cause.
+
+    A row per `fate`; together they hold every raw person row once.
+    """
     return person_fates(partial(read_records, spark, data_dir))
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the clean rows that lack a partner in another table and so vanish from reports."""
+    """The accident numbers on which the four clean tables disagree, and which joins would quietly lose.
+
+    A row per `finding`, such as `person_without_accident`, and number.
+    """
     return unmatched_rows(clean_tables(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw records that were sent several times with different content, and where they disagree."""
+    """The raw records that exist in contradicting versions, for their senders to settle.
+
+    A row per accident, road, vehicle or person, with the names of the columns at issue in `differing`.
+    """
 
     def conflicts(kind: str) -> DataFrame:
         member = _MEMBER_IDS.get(kind)

@@ -46,7 +46,10 @@ def code_drift(delivered: DataFrame, history: DataFrame, columns: list[str], fal
 
 
 def delivery_drift(spark: SparkSession, data_dir: str, false_alarms: float = 0.001) -> DataFrame:
-    """Flag deliveries whose codes are spread unlike the history's, as after a recoding that no header shows."""
+    """The deliveries whose codes are spread unlike the history's, as after a recoding that no header shows.
+
+    A row per delivery and coded column; see `code_drift`.
+    """
     deliveries = read_archived_deliveries(spark, data_dir)
     return union_all(
         code_drift(deliveries[kind].rows, read_table(spark, data_dir, kind), columns, false_alarms)

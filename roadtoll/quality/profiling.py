@@ -123,7 +123,10 @@ def stray_codes(raw: DataFrame, columns: list[str], code_labels: DataFrame) -> D
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column before a load: nulls, distinct values, range and most frequent value."""
+    """A first look at all raw columns, to catch an emptied or shifted one before it is loaded.
+
+    A row per column with its nulls, its exact number of different values, its range and its commonest value.
+    """
     return union_all(
         profile_columns(read_table(spark, data_dir, kind)).select(F.lit(kind).alias("table_name"), "*")
         for kind in KINDS
@@ -131,12 +134,19 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per department how often time, date and coordinates are missing, unreadable or out of range."""
+    """Which departments send times, dates and coordinates that cannot be used.
+
+    A row per raw department and field, in which every raw accident row counts as missing, unreadable, out of
+    range or valid.
+    """
     return audit_accident_fields(read_table(spark, data_dir, "accidents"))
 
 
 def code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the coded columns against the list of allowed codes and report each stray value."""
+    """The values in coded columns that the code lists do not know, null among them.
+
+    A row per column and such value, with its raw rows, their accidents and their share of the table.
+    """
     labels = read_table(spark, data_dir, "code_labels")
     return union_all(
         stray_codes(read_records(spark, data_dir, kind), columns, labels)
@@ -145,7 +155,10 @@ def code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_skew_report(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Name the departments and accident numbers with the most rows, from exact counts of every key."""
+    """The join and grouping keys that would load one task far more than the others.
+
+    For each key column, the `limit` values with the most raw rows, from exact counts of all its values.
+    """
     return union_all(
         heaviest_values(read_table(spark, data_dir, kind).select(*keys), limit)
         .select(F.concat(F.lit(f"{kind}."), "column_name").alias("key_name"), "*")
@@ -155,7 +168,10 @@ def key_skew_report(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Spot the accident numbers and communes with at least `min_share` of the rows, without counting all keys."""
+    """A cheap check for dominant accident numbers and communes, from sketches instead of full counts.
+
+    Every value with at least `min_share` of the rows is listed, with a close estimate of its rows.
+    """
     return union_all(
         heavy_hitters(read_table(spark, data_dir, kind), F.col(key), min_share).select(
             F.lit(f"{kind}.{key}").alias("key_name"),

@@ -45,7 +45,10 @@ def settled_severities(feed: DataFrame, notices: DataFrame, within: timedelta) -
 
 
 def severity_transitions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Count persons by the severity first reported and that known 30 days on, to show what live totals miss."""
+    """How often the severity first reported has changed 30 days on, which live totals cannot know.
+
+    A row per pair of first and settled severity, with its persons.
+    """
     feed, notices = (read_table(spark, data_dir, name) for name in ("person_feed", "outcome_notices"))
     of_reported = F.sum("n_persons").over(Window.partitionBy("grav_reported"))
     return (
@@ -57,5 +60,8 @@ def severity_transitions(spark: SparkSession, data_dir: str, days: int = 30) ->
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of the reporting delay in each department."""
+    """How long each department takes to report: the usual delay and the slowest tenth and hundredth.
+
+    Delays are in seconds from the start of the accident's hour, and are estimated from summaries of bounded size.
+    """
     return reporting_delays(read_table(spark, data_dir, "person_feed"))

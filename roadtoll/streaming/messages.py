@@ -136,25 +136,37 @@ def start_outcome_changes(
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Pass each live report on once, however often and however late it is sent again."""
+    """The live feed without its repeats, for readers that must not count a person twice.
+
+    Messages that differ only in when they were received are one report, whatever the time between them.
+    """
     job = job or StreamJob.in_scratch(spark)
     return start_unique_reports(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
 def stream_accident_state(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Keep a live record of each accident as the reports on its persons come in."""
+    """What is known so far about each accident on the live feed.
+
+    A row per accident with its persons, deaths and gravest severity, and when the first and last word came.
+    """
     job = job or StreamJob.in_scratch(spark)
     return start_accident_records(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
 def stream_report_bursts(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Group each accident's live reports into bursts, to tell the first response from later additions."""
+    """The waves in which an accident is reported: from the scene first, and then in later additions.
+
+    A row per accident and wave. More than half an hour without a message ends a wave.
+    """
     job = job or StreamJob.in_scratch(spark)
     return start_report_bursts(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
 def stream_outcome_join(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Match live reports with outcome notices to catch changes of severity, such as deaths within 30 days."""
+    """The reported persons whose severity a notice then changes, as when someone dies in hospital.
+
+    A row per notice and report. A notice counts from an hour before the report until 30 days after it.
+    """
     job = job or StreamJob.in_scratch(spark)
     notices = watch_table(spark, data_dir, "outcome_notices", job.files_per_batch)
     return start_outcome_changes(watch_messages(spark, data_dir, job.files_per_batch), notices, job).wait()

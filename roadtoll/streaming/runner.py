@@ -107,6 +107,7 @@ class StreamJob:
             # A global sort would run the stateful stage twice, once to sample it. A snapshot is one small file.
             snapshots.write(present(batch).repartition(1).sortWithinPartitions(*order), batch_id)
             if self.rows_shown:
+                print(f"{name} after batch {batch_id}")
                 snapshots.batch(batch_id).show(self.rows_shown, truncate=False)
 
         def latest() -> DataFrame:

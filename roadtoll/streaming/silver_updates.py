@@ -59,7 +59,10 @@ def start_revision_merge(revisions: DataFrame, accidents: ParquetTable, job: Str
 
 
 def stream_clean_persons(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Clean delivered person files as they arrive and append each distinct row to the clean table once."""
+    """A clean table of persons that grows as their files are delivered.
+
+    It applies the checks and rules of the batch job, and a row that a later file repeats is not added again.
+    """
     job = job or StreamJob.in_scratch(spark)
     bronze_dir = f"{job.folder}/bronze"
     fill_once(spark, bronze_dir, lambda: restore_bronze(spark, data_dir, bronze_dir, ["persons"]))
@@ -67,7 +70,10 @@ def stream_clean_persons(spark: SparkSession, data_dir: str, job: StreamJob | No
 
 
 def stream_revision_merge(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Apply a stream of revisions to the stored clean accident table, even when they arrive out of order."""
+    """A clean table of accidents that follows revisions as they come, in whatever order.
+
+    It ends as the table of `revision_merge` does.
+    """
     job = job or StreamJob.in_scratch(spark)
     revisions = watch_table(spark, data_dir, "accident_revisions", job.files_per_batch)
     return start_revision_merge(revisions, revisable_copy(spark, data_dir, job.folder), job).wait()

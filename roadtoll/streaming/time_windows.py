@@ -113,20 +113,29 @@ def start_surge_alerts(
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Count live reports per hour of accident time, setting aside those that come more than a day late."""
+    """Live counts by the hour of the accident, keeping prompt messages apart from those over a day late.
+
+    A row per hour. Late messages and those without a usable hour are also kept whole, in `set_aside`.
+    """
     job = job or StreamJob.in_scratch(spark)
     return start_hourly_windows(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
 
 def stream_sliding_week(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Keep seven-day totals per region over the live feed, moving forward one day at a time."""
+    """Live casualties by region over the seven days up to each day.
+
+    A row per region and `week_end`. A late message still corrects all seven weeks that it falls in.
+    """
     job = job or StreamJob.in_scratch(spark)
     departments = read_table(spark, data_dir, "departments")
     return start_sliding_week(watch_messages(spark, data_dir, job.files_per_batch), departments, job).wait()
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
-    """Maintain a stored table of daily totals per department, upserting only the keys each batch changes."""
+    """A stored table of casualties by department and day that follows the live feed.
+
+    Each batch touches only the days it has messages for, however long ago they were.
+    """
     job = job or StreamJob.in_scratch(spark)
     return start_daily_totals(watch_messages(spark, data_dir, job.files_per_batch), job).wait()
 
@@ -134,7 +143,11 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str, job: StreamJob | Non
 def stream_surge_alerts(
     spark: SparkSession, data_dir: str, job: StreamJob | None = None, period: tuple[date, date] = BASELINE_PERIOD
 ) -> DataFrame:
-    """Raise one alert when a department's reported persons for a day pass twice its historical daily mean."""
+    """An alert, once per department and day, when far more persons are reported than is usual there.
+
+    Usual is the department's daily mean over `period`. The result has the days in alert, with their latest
+    counts.
+    """
     job = job or StreamJob.in_scratch(spark)
     baseline = ParquetTable(spark, f"{job.folder}/baseline", schema_of(dep=TEXT, daily_mean=DOUBLE))
     tolls = clean_tables(spark, data_dir).accident_tolls(*_DEPARTMENT_DAY)
