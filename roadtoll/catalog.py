@@ -3,7 +3,7 @@
 from roadtoll.analyses import areas, positions, road_users, severity, timeline
 from roadtoll.models import forecast, rank_intervals, risk_factors, severity_models, speed_limits, typology, zones
 from roadtoll.plans import batch, bronze, flat_tables, gold, revisions, silver, years
-from roadtoll.quality import consistency, drift, profiling, timeliness
+from roadtoll.quality import consistency, drift, profiling, repairs, timeliness
 from roadtoll.streaming import live_reports, messages, silver_updates, time_windows
 
 SECTIONS = {
@@ -56,6 +56,8 @@ SECTIONS = {
         consistency.duplicate_conflicts,
         consistency.person_funnel,
         drift.delivery_drift,
+        repairs.coordinate_repairs,
+        repairs.department_code_repairs,
         timeliness.approx_delay_quantiles,
         timeliness.severity_transitions,
     ],

@@ -18,6 +18,7 @@ from roadtoll.sources.feed import watch_feed_files
 from roadtoll.sources.scratch import release_scratch, scratch_folder, store
 from roadtoll.streaming.live_reports import start_reports_from_silver, start_standard_reports
 from roadtoll.streaming.runner import StreamJob
+from roadtoll.streaming.silver_updates import start_person_intake
 
 
 class UsageError(ValueError):
@@ -25,7 +26,8 @@ class UsageError(ValueError):
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_batch(spark, args.bronze, args.silver, args.gold, args.resume, Reading(args.separator, args.trim)).show()
+    reading = Reading(args.separator, args.trim)
+    run_batch(spark, args.bronze, args.silver, args.gold, args.resume, reading, args.quarantine).show()
     for name in REPORTS:
         print(name)
         read_report(spark, args.gold, name).show(args.rows)
@@ -47,6 +49,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         start_standard_reports(watch_feed_files(spark, args.feed, job.files_per_batch), job).wait()
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    start_person_intake(args.inbox, _stream_job(spark, args)).wait().show(args.rows)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
@@ -104,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--resume", action="store_true", help="keep tables already built from these files")
     batch.add_argument("--trim", action="store_true", help="remove spaces around values")
     batch.add_argument("--separator", default=SEPARATOR, help="field separator (default: %(default)s)")
+    batch.add_argument("--quarantine", help="folder for the rows that cleaning drops")
     batch.set_defaults(run=_batch)
 
     prepare = commands.add_parser("prepare", help="store a data folder's clean tables, for its queries to share")
@@ -118,6 +125,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder for checkpoints and published reports")
     stream.set_defaults(run=_stream)
 
+    intake = commands.add_parser("intake", parents=[showing, streaming], help="clean person files as they arrive")
+    intake.add_argument("inbox", help="folder of arriving person files")
+    intake.add_argument("--out", required=True, help="folder for checkpoints and the table persons")
+    intake.set_defaults(run=_intake)
+
     query = commands.add_parser("query", parents=[showing, streaming], help="run one query on a data folder")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
     query.add_argument("data", help="folder of input tables")

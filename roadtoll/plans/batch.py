@@ -12,7 +12,7 @@ from roadtoll.operators.joins import union_all
 from roadtoll.plans.bronze import read_bronze, restore_bronze
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.gold import REPORTS, read_report, shared_tolls, write_report
-from roadtoll.plans.silver import cleaning_account, raw_fingerprint, read_silver, silver_table
+from roadtoll.plans.silver import cleaning_account, raw_fingerprint, read_silver, silver_table, write_quarantine
 from roadtoll.schemas import KINDS
 from roadtoll.session import at_once, side_by_side
 from roadtoll.sources.deliveries import AS_PUBLISHED, Reading
@@ -82,17 +82,20 @@ def run_batch(
     gold_dir: str,
     resume: bool = False,
     reading: Reading = AS_PUBLISHED,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Turn the delivered files in `bronze_dir` into the silver tables and the gold reports.
 
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
-    beside the check of each file's header.
+    beside the check of each file's header. With `quarantine_dir`, the dropped rows themselves are stored there.
     """
     fingerprint = f"{input_fingerprint(spark, [bronze_dir])}, {reading}"
     deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", reading=reading)
     delivered = CleanTables(lambda kind: deliveries[kind].records)
     job = BatchJob(spark, delivered, fingerprint, silver_dir, gold_dir, resume)
     job.build_silver()
+    if quarantine_dir:
+        write_quarantine(spark, delivered.source, quarantine_dir)
 
     def store_account() -> DataFrame:
         return store(cleaning_account(delivered.source, read_silver(spark, silver_dir)), f"{silver_dir}/audit/rows")

@@ -8,7 +8,7 @@ import pytest
 from roadtoll.catalog import QUERIES
 from roadtoll.cli import main
 from roadtoll.plans.silver import clean_tables
-from tests.made_up import accident, message, person, write_bronze, write_tables
+from tests.made_up import accident, csv_line, header_line, message, person, write_bronze, write_csv, write_tables
 
 
 @pytest.fixture
@@ -24,9 +24,13 @@ def test_list_describes_every_query(capsys):
 
 
 def test_batch_then_both_kinds_of_stream(spark, tmp_path, capsys):
-    write_bronze(tmp_path / "bronze", accidents=[accident(1)], persons=[person(1, "a", " 2"), person(1, "b")])
-    main(["batch", *(str(tmp_path / layer) for layer in ("bronze", "silver", "gold")), "--trim"])
+    persons = [person(1, "a", " 2"), person(1, "b"), person(1, "c", 0)]
+    write_bronze(tmp_path / "bronze", accidents=[accident(1)], persons=persons)
+    layers = [str(tmp_path / layer) for layer in ("bronze", "silver", "gold")]
+    main(["batch", *layers, "--trim", "--quarantine", f"{tmp_path}/dropped"])
     assert "pct_cumul_tues" in capsys.readouterr().out
+    [dropped] = spark.read.parquet(f"{tmp_path}/dropped/persons").collect()
+    assert (dropped.id_usager, dropped.reason) == ("c", "bad_severity")
 
     main(["stream", "--silver", f"{tmp_path}/silver", "--files", "1", "--out", f"{tmp_path}/exported"])
     main(["stream", "--feed", f"{tmp_path}/exported/feed", "--out", f"{tmp_path}/watched"])
@@ -34,6 +38,12 @@ def test_batch_then_both_kinds_of_stream(spark, tmp_path, capsys):
         assert spark.read.parquet(f"{tmp_path}/{job}/by_weather/batch_id=0").collect() == [(1, 2, 1, 50.0)]
 
 
+def test_intake(spark, tmp_path):
+    write_csv(tmp_path / "inbox/a.csv", [header_line("persons"), *[csv_line("persons", person(1, "a"))] * 2])
+    main(["intake", f"{tmp_path}/inbox", "--out", f"{tmp_path}/clean"])
+    assert spark.read.parquet(f"{tmp_path}/clean/persons").count() == 1
+
+
 def test_query_with_parameters_on_prepared_tables(spark, data_dir, tmp_path):
     main(["prepare", data_dir])
     assert clean_tables(spark, data_dir).already_clean
