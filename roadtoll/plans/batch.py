@@ -15,9 +15,9 @@ from roadtoll.plans.gold import REPORTS, read_report, shared_tolls, write_report
 from roadtoll.plans.silver import cleaning_account, raw_fingerprint, read_silver, silver_table, write_quarantine
 from roadtoll.schemas import KINDS
 from roadtoll.session import at_once, side_by_side
-from roadtoll.sources.deliveries import AS_PUBLISHED, Reading
+from roadtoll.sources.deliveries import AS_PUBLISHED, FILE_FACTS, Reading
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.stamps import input_fingerprint, is_built_from, stamping
+from roadtoll.sources.stamps import fingerprint_of, is_built_from, stamping
 
 log = logging.getLogger(__name__)
 
@@ -89,10 +89,10 @@ def run_batch(
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
     beside the check of each file's header. With `quarantine_dir`, the dropped rows themselves are stored there.
     """
-    fingerprint = f"{input_fingerprint(spark, [bronze_dir])}, {reading}"
     deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", reading=reading)
     delivered = CleanTables(lambda kind: deliveries[kind].records)
-    job = BatchJob(spark, delivered, fingerprint, silver_dir, gold_dir, resume)
+    files = union_all(delivery.headers.select("file", *FILE_FACTS) for delivery in deliveries.values())
+    job = BatchJob(spark, delivered, f"{fingerprint_of(files)}, {reading}", silver_dir, gold_dir, resume)
     job.build_silver()
     if quarantine_dir:
         write_quarantine(spark, delivered.source, quarantine_dir)

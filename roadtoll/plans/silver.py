@@ -13,10 +13,10 @@ from roadtoll.operators.joins import is_few, union_all
 from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, fault, is_valid, with_tolls
 from roadtoll.schemas import KEY, KINDS, SILVER
 from roadtoll.session import side_by_side, task_count
-from roadtoll.sources.files import exists
+from roadtoll.sources.files import exists, list_files
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.stamps import input_fingerprint, is_built_from
+from roadtoll.sources.stamps import fingerprint_of, is_built_from
 from roadtoll.sources.tables import read_records, table_path
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def read_silver(spark: SparkSession, silver_dir: str) -> CleanTables:
 
 
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    return input_fingerprint(spark, [table_path(data_dir, kind) for kind in KINDS])
+    return fingerprint_of(list_files(spark, [table_path(data_dir, kind) for kind in KINDS]))
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:

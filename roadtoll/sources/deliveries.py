@@ -30,6 +30,9 @@ SEPARATOR = ";"
 YEARLY_FILES = {"accidents": "caracteristiques", "roads": "lieux", "vehicles": "vehicules", "persons": "usagers"}
 HEADER_NAMES = {"inter": "int", "lon": "long"}
 
+# What the header report notes of a file besides its path.
+FILE_FACTS = ("file_size", "file_modification_time")
+
 _REFUSALS_LOGGED = 100
 
 
@@ -152,7 +155,7 @@ def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.text(list(paths), recursiveFileLookup=True)
         .where(F.col("_metadata.file_block_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .groupBy(F.col("_metadata.file_path").alias("file"), *(f"_metadata.{fact}" for fact in FILE_FACTS))
         .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
     )
 

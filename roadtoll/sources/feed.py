@@ -1,6 +1,6 @@
 """Where the streaming jobs get their rows: folders of comma-separated files, and input tables that grow."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -40,12 +40,13 @@ def watch_messages(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return messages.withColumn("dep", empty_to_null(F.col("dep")))
 
 
-def write_feed_files(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write the six feed columns as a CSV file per partition: header first, yyyy-MM-dd, null as nothing."""
-    seen = Observation()
-    observed = rows.select(*FEED_ROW.names).observe(seen, F.bool_or(F.col("dep").rlike("[\r\n]")).alias("breaks"))
-    observed.write.mode(mode).options(**_CSV).csv(folder)
-    if seen.get["breaks"]:
+def write_feed_files(rows: DataFrame, folder: str, mode: str = "overwrite", source: DataFrame | None = None) -> None:
+    """Write the six feed columns as a CSV file per partition: header first, yyyy-MM-dd, null as nothing.
+
+    The departments are then searched for line breaks, in `source` if that is a cheaper frame which has them all.
+    """
+    rows.select(*FEED_ROW.names).write.mode(mode).options(**_CSV).csv(folder)
+    if (rows if source is None else source).where(F.col("dep").contains("\n") | F.col("dep").contains("\r")).count():
         write_marker(rows.sparkSession, f"{folder}/{_MULTI_LINE}", "")
 
 

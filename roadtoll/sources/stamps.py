@@ -3,17 +3,16 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.sources.files import list_files, read_marker, write_marker
+from roadtoll.sources.files import read_marker, write_marker
 
 _STAMP = "_BUILT_FROM"
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A text that changes when a file at or below `paths` is added, removed or rewritten."""
-    files = list_files(spark, paths)
+def fingerprint_of(files: DataFrame) -> str:
+    """A text that changes when a file is added, removed or rewritten, from a row per file: path, size and time."""
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{count} files, digest {digest}"
 

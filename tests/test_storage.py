@@ -40,6 +40,16 @@ def test_upsert_moves_and_deletes_rows_and_leaves_other_folders_alone(spark, tab
     assert not (tmp_path / "dep=01").exists()
 
 
+@pytest.mark.concurrent
+def test_emptying_a_folder_never_hits_one_with_a_similar_name(spark, tmp_path):
+    gone, staying = ["NULL", "01", " 02", "it's", "2a"], [None, "1", "02", "its", "2A"]
+    rows = list(enumerate(gone + staying))
+    stored = ParquetTable(spark, str(tmp_path), SCHEMA, "dep")
+    stored.overwrite(spark.createDataFrame(rows, SCHEMA))
+    stored.upsert(spark.createDataFrame(rows[: len(gone)], SCHEMA), ["key"], deleted=F.lit(True))
+    assert_same_rows(stored.read().collect(), rows[len(gone) :])
+
+
 def test_an_upsert_that_stops_while_replacing_a_folder_loses_no_row(spark, table, tmp_path, monkeypatch):
     def lose_a_folder(*_):
         for file in parquet_files(tmp_path / "dep=02"):
