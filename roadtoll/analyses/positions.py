@@ -91,7 +91,7 @@ def same_event_groups(located: DataFrame, metres: float, minutes: int) -> DataFr
 def coordinate_outliers(spark: SparkSession, data_dir: str, km: float = OUTLIER_KM) -> DataFrame:
     """The accidents whose coordinates cannot be right, being over `km` from their department's centre.
 
-    Most have latitude and longitude swapped or a wrong sign.
+    The usual causes are swapped coordinates, a wrong sign or a wrong department; see `coordinate_repairs`.
     """
     accidents = with_distance_from_centre(clean_tables(spark, data_dir).located_accidents("dep"))
     return accidents.where(F.col("distance_km") > km).select(KEY, "dep", "centre_lat", "centre_lon", "distance_km")

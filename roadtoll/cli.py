@@ -141,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":

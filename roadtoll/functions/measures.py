@@ -17,6 +17,7 @@ TOLL_COLUMNS = ("n_persons", *SEVERITY_COUNTS.values())
 
 
 def count_severity(severity: int) -> Column:
+    """Aggregate: the person rows with this severity."""
     return F.count_if(F.col("grav") == severity)
 
 

@@ -113,4 +113,5 @@ def accident_typology(spark: SparkSession, data_dir: str, n_scenarios: int = 8,
     untypical of its own the accident is.
     """
     profiles = materialize(accident_profiles(clean_tables(spark, data_dir)), "profiles")
+    # There are at most 2 ** len(TRAIT_NAMES) profiles to broadcast.
     return profiles.join(F.broadcast(learn_scenarios(profiles, n_scenarios, seed)), "profile").drop("profile")

@@ -53,9 +53,11 @@ class Reach:
     time: int = 0
 
     def times(self, factor: int) -> "Reach":
+        """A reach that goes `factor` times as far."""
         return Reach(self.metres * factor, self.time * factor)
 
     def close(self, a: str, b: str) -> Column:
+        """Whether two points are close."""
         return self._allows({axis: F.abs(_offset(a, b, axis)) for axis in AXES})
 
     def may_be_close(self, a: Extent, b: Extent) -> Column:

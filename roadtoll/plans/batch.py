@@ -51,6 +51,8 @@ class BatchJob:
         self.build_gold()
 
     def build_silver(self, kinds: Sequence[str] = KINDS) -> None:
+        """Store the clean tables of these kinds, all at once."""
+
         def write(kind: str) -> None:
             with stamping(self.spark, f"{self.silver_dir}/{kind}", self.fingerprint):
                 silver_table(self.spark, self.silver_dir, kind).overwrite(self.tables.table(kind))
@@ -58,6 +60,7 @@ class BatchJob:
         side_by_side(self.spark, write, self._still_to_do(self.silver_dir, kinds))
 
     def build_gold(self, names: Sequence[str] = tuple(REPORTS)) -> None:
+        """Store these reports, from one pass over the stored silver tables."""
         to_do = self._still_to_do(self.gold_dir, names)
         if not to_do:
             return

@@ -62,6 +62,7 @@ def has_valid_values(kind: str) -> Column:
 
 
 def is_valid(kind: str) -> Column:
+    """Whether a raw row breaks no rule. It may still be dropped as a duplicate."""
     return F.col(KEY).isNotNull() & has_valid_values(kind)
 
 
@@ -110,6 +111,7 @@ class CleanTables:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> "CleanTables":
+        """Cleaned on demand from the raw tables of a data folder."""
         return cls(cache(partial(read_records, spark, data_dir)))
 
     def accidents(self, *columns: str) -> DataFrame:

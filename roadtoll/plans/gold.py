@@ -127,7 +127,7 @@ def weekday_profile(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def weekday_hour_cross(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report: persons and deaths in each hour of the week, where weekend nights stand out.
+    """Report: in which hours of the week would road checks reach most people and prevent most deaths?
 
     Only hours that have persons get a row; `accident_slot_grid` has them all.
     """

@@ -54,7 +54,7 @@ def revisable_copy(spark: SparkSession, data_dir: str, out_dir: str) -> ParquetT
 
 
 def apply_decisions(table: ParquetTable, decisions: DataFrame) -> None:
-    """Bring a `revisable_table` in line with `deciding_revisions`. Doing it again changes nothing."""
+    """Bring a `revisable_table` in line with the `deciding_revisions` among all so far. It is safe to repeat."""
     table.upsert(decisions, [KEY], deleted=F.col("withdrawn"))
 
 
@@ -131,6 +131,7 @@ class RevisableTotals:
 
     @property
     def versions(self) -> BatchLog:
+        """The totals: version 0 before any revision, and one more for each refresh."""
         schema = schema_of(dep=TEXT, atm=INT, n_persons=LONG, n_killed=LONG)
         return BatchLog(self.spark, f"{self.folder}/versions", schema)
 
@@ -148,6 +149,7 @@ class RevisableTotals:
         return self.versions.batch(self.versions.batch_ids()[-1])
 
     def create(self, unrevised: CleanTables) -> None:
+        """Store the ledger and version 0. This is the only time that persons are read."""
         groups = unrevised.accidents(*_GROUP.names).select(KEY, F.struct(*_GROUP.names).alias("group"))
         self._ledger.overwrite(tolls(unrevised.persons(), _COUNTS).join(groups, KEY, "left"))
         self.versions.write(_totals(self._ledger.read()), 0)

@@ -28,10 +28,12 @@ def silver_table(spark: SparkSession, silver_dir: str, kind: str) -> ParquetTabl
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> CleanTables:
+    """The clean tables stored in a silver folder."""
     return CleanTables(cache(lambda kind: silver_table(spark, silver_dir, kind).read()), already_clean=True)
 
 
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """The fingerprint of the files of a data folder's four raw tables."""
     return fingerprint_of(list_files(spark, [table_path(data_dir, kind) for kind in KINDS]))
 
 

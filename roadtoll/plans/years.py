@@ -39,6 +39,7 @@ class YearlyHistory:
         return ParquetTable(self.spark, f"{self.folder}/{kind}", schema, _PARTITIONS[kind], rebalance=False)
 
     def create(self, history: CleanTables) -> None:
+        """Overwrite both tables with the clean rows so far."""
         rows = _laid_out(history, delivered=False)
         side_by_side(self.spark, lambda kind: self.table(kind).overwrite(rows[kind]), rows)
 
@@ -48,6 +49,7 @@ class YearlyHistory:
         side_by_side(self.spark, lambda kind: self.table(kind).upsert(rows[kind], [KEY]), rows)
 
     def totals_by_year(self) -> DataFrame:
+        """Per year: the stored accidents, those of them that were delivered later, their persons and deaths."""
         accidents = with_tolls(self.table("accidents").read(), self.table("persons").read(), keep_empty=True)
         return accidents.groupBy("accident_year").agg(
             F.count("*").alias("n_accidents"),

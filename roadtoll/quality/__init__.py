@@ -1 +1 @@
-"""Audits of the raw and clean tables."""
+"""Audits of the raw and clean tables, and proposed repairs."""

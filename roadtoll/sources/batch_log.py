@@ -26,6 +26,7 @@ class BatchLog:
     schema: T.StructType
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch in place of any earlier attempt at it."""
         rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:

@@ -70,6 +70,7 @@ class Delivery:
 
 
 def expected_header(kind: str) -> list[str]:
+    """The names that a file of this kind must have in its header, in order."""
     return [HEADER_NAMES.get(name, name) for name in RECORDS[kind].names]
 
 

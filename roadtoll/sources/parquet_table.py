@@ -33,6 +33,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table, also the folders that `rows` has nothing for."""
         self._write(rows, "static")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:

@@ -19,11 +19,13 @@ from roadtoll.sources.scratch import scratch_folder
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the feed lives on disk rather than on the heap, and only its changes are checkpointed.
+# Its rows are not counted, which would cost a lookup for every write. The session may set any of these otherwise.
 _ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Each state partition costs a task and a file in every batch. One that only merges the partial totals of a
@@ -90,6 +92,7 @@ class StreamJob:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "StreamJob":
+        """A job that runs once, in a new scratch folder."""
         return cls(spark, scratch_folder(spark, "stream"))
 
     def publish(
