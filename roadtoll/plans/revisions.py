@@ -55,7 +55,7 @@ def revisable_copy(spark: SparkSession, data_dir: str, out_dir: str) -> ParquetT
 
 def apply_decisions(table: ParquetTable, decisions: DataFrame) -> None:
     """Bring a `revisable_table` in line with the `deciding_revisions` among all so far. It is safe to repeat."""
-    table.upsert(decisions, [KEY], deleted=F.col("withdrawn"))
+    table.upsert(decisions, [KEY], deleted=F.col("withdrawn"), version=["revision_id"])
 
 
 def revised_accidents(table: ParquetTable) -> DataFrame:

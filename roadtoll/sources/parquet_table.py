@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadtoll.operators.joins import null_safe_join, union_all
+from roadtoll.operators.dedup import counted_versions
+from roadtoll.operators.joins import null_safe_join
 from roadtoll.sources.files import child_names, read_marker, write_marker
 from roadtoll.sources.scratch import store, temporary_folder
 
@@ -36,12 +37,15 @@ class ParquetTable:
         """Replace the whole table, also the folders that `rows` has nothing for."""
         self._write(rows, "static")
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None, version: Sequence[str] = ()
+    ) -> None:
         """Replace all stored rows that share `keys` with `changes`. A change that is `deleted` only removes.
 
         The table must be partitioned, and only folders that gain or lose a row are rewritten. Their new
         content is staged and noted in the table before any of them is touched, so an update that stops
-        partway is completed by the next one.
+        partway is completed by the next one. If keys are unique and the `version` columns tell a row's content,
+        a change that is stored already does not count as one.
         """
         self._finish_pending_update()
         with temporary_folder(self.spark, "upsert") as folder:
@@ -49,18 +53,20 @@ class ParquetTable:
             changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
             added = (changes if deleted is None else changes.where(~deleted)).select(*self.schema.names)
             if any(name.startswith(f"{self.partition_by}=") for name in child_names(self.spark, self.path)):
-                self._replace(changes.select(*keys).distinct(), added, f"{folder}/staged")
+                self._replace(changes.select(*keys).distinct(), added, version, f"{folder}/staged")
             else:
                 self.overwrite(added)
 
-    def _replace(self, outdated_keys: DataFrame, added: DataFrame, staged: str) -> None:
-        stored, keys = self.read(), outdated_keys.columns
-        places = stored.select(*keys, self.partition_by).distinct()
-        touched = self._partition_values(union_all([null_safe_join(places, outdated_keys, keys, "semi"), added]))
+    def _replace(self, changed_keys: DataFrame, added: DataFrame, version: Sequence[str], staged: str) -> None:
+        stored, keys = self.read(), changed_keys.columns
+        place = [*keys, self.partition_by, *version]
+        leaving = null_safe_join(stored.select(*place).distinct(), changed_keys, keys, "semi")
+        moves = leaving.union(added.select(*place))
+        touched = self._partition_values(counted_versions(moves).where(F.col("n_rows") == 1) if version else moves)
         if not touched:
             return
-        kept = null_safe_join(stored.where(self._in_partitions(touched)), outdated_keys, keys, "anti")
-        emptied = touched - self._partition_values(store(kept.union(added), staged))
+        updated = null_safe_join(stored, changed_keys, keys, "anti").union(added)
+        emptied = touched - self._partition_values(store(updated.where(self._in_partitions(touched)), staged))
         write_marker(self.spark, self._pending, json.dumps({"staged": staged, "emptied": list(emptied)}))
         self._finish_pending_update()
 

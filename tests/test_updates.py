@@ -36,6 +36,18 @@ def test_the_last_usable_revision_decides_and_merging_twice_changes_nothing(spar
     assert {folder.name for folder in tmp_path.glob("out/accidents/dep=*")} == {"dep=03", "dep=04"}
 
 
+def test_a_later_merge_rewrites_only_the_departments_of_its_new_revisions(spark, tmp_path):
+    def merged(revisions: list[dict]) -> list:
+        data_dir = write_tables(tmp_path / "data", **HISTORY, accident_revisions=revisions)
+        return revision_merge(spark, data_dir, str(tmp_path)).select("num_acc", "dep", "revision_id").collect()
+
+    merged(REVISIONS)
+    untouched = parquet_files(tmp_path / "accidents/dep=04")
+    later = [revision(18, 3, day=9, dep="05")]
+    assert_same_rows(merged(REVISIONS + later), [(1, "03", 11), (3, "05", 18), (4, "04", 16)])
+    assert untouched and parquet_files(tmp_path / "accidents/dep=04") == untouched
+
+
 def test_versions_follow_each_other_without_gaps(spark, tmp_path):
     data_dir = write_tables(tmp_path, **HISTORY, accident_revisions=REVISIONS * 2)
     versions = revision_history(spark, data_dir).where("num_acc = 1")
