@@ -154,5 +154,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
     except UsageError as error:
         parser.error(str(error))
+    except KeyboardInterrupt:
+        parser.exit(130, "Stopped.\n")
     # After a failure the scratch folders stay, since the next run may have to finish an update from them.
     release_scratch(spark)

@@ -1,6 +1,7 @@
 """Starting, awaiting and stopping streaming queries, and the sinks they write to."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _ON_DISK = {
 # few codes can serve this many input tasks.
 _TASKS_PER_SMALL_PARTITION = 8
 
+_POLL_SECONDS = 0.05
+
 _starting = threading.Lock()
 
 
@@ -58,7 +61,9 @@ class Running:
         try:
             pending = list(self.queries)
             while pending:
-                pending = [query for query in pending if not query.awaitTermination(1)]
+                # Waiting here rather than in the JVM lets Ctrl-C through without breaking the connection to it.
+                time.sleep(_POLL_SECONDS)
+                pending = [query for query in pending if query.isActive or not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.result()

@@ -46,6 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "Europe/Paris",
+        # One test loses shuffle output far more often than a cluster would.
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
         # On so few rows, most time would go to optimising compilation and to recording Python call sites.

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from roadtoll.sources.batch_log import BatchLog, ChangeLog
 from roadtoll.sources.feed import read_feed_files, write_feed_files
 from roadtoll.sources.files import read_marker
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.scratch import materialize, temporary_folder
+from roadtoll.sources.scratch import materialize, scratch_folder, temporary_folder
 from roadtoll.sources.stamps import fill_once
 from tests.comparison import assert_same_rows
 from tests.inspection import parquet_files
@@ -115,6 +116,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")
+
+
 @pytest.mark.concurrent
 def test_a_temporary_folder_is_kept_only_after_a_failure(spark):
     with temporary_folder(spark, "succeeds") as finished:
