@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from roadtoll.catalog import QUERIES, SECTIONS
-from roadtoll.plans.batch import BatchJob, run_batch
+from roadtoll.plans.batch import BatchJob, RefusedFilesError, run_batch
 from roadtoll.plans.flat_tables import FEED_FILES
 from roadtoll.plans.gold import REPORTS, read_report
 from roadtoll.session import build_session
@@ -26,8 +26,17 @@ class UsageError(ValueError):
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    reading = Reading(args.separator, args.trim)
-    run_batch(spark, args.bronze, args.silver, args.gold, args.resume, reading, args.quarantine).show()
+    account = run_batch(
+        spark,
+        args.bronze,
+        args.silver,
+        args.gold,
+        resume=args.resume,
+        strict=args.strict,
+        reading=Reading(args.separator, args.trim),
+        quarantine_dir=args.quarantine,
+    )
+    account.show()
     for name in REPORTS:
         print(name)
         read_report(spark, args.gold, name).show(args.rows)
@@ -108,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("silver", help="folder for the clean tables")
     batch.add_argument("gold", help="folder for the reports")
     batch.add_argument("--resume", action="store_true", help="keep tables already built from these files")
+    batch.add_argument("--strict", action="store_true", help="replace no table if a file is refused")
     batch.add_argument("--trim", action="store_true", help="remove spaces around values")
     batch.add_argument("--separator", default=SEPARATOR, help="field separator (default: %(default)s)")
     batch.add_argument("--quarantine", help="folder for the rows that cleaning drops")
@@ -154,6 +164,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
     except UsageError as error:
         parser.error(str(error))
+    except RefusedFilesError as error:
+        parser.exit(1, f"{error}\n")
     except KeyboardInterrupt:
         parser.exit(130, "Stopped.\n")
     # After a failure the scratch folders stay, since the next run may have to finish an update from them.

@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 _REPORT_KEYS = ("atm", "catr", "dep", "jour_semaine", "heure")
 
 
+class RefusedFilesError(ValueError):
+    """A strict run found delivered files with a wrong header."""
+
+
 @dataclass(frozen=True)
 class BatchJob:
     """Stores `tables` as the silver layer and builds the gold layer from what is stored.
@@ -83,19 +87,26 @@ def run_batch(
     bronze_dir: str,
     silver_dir: str,
     gold_dir: str,
+    *,
     resume: bool = False,
+    strict: bool = False,
     reading: Reading = AS_PUBLISHED,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Turn the delivered files in `bronze_dir` into the silver tables and the gold reports.
 
+    A file with a wrong header is left out; with `strict` it stops the job before any table is replaced.
+
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
     beside the check of each file's header. With `quarantine_dir`, the dropped rows themselves are stored there.
     """
     deliveries = read_bronze(spark, bronze_dir, f"{silver_dir}/audit/headers", reading=reading)
+    files = union_all(delivery.headers for delivery in deliveries.values())
+    if strict and not files.where(~F.col("accepted")).isEmpty():
+        raise RefusedFilesError(f"Some files have a wrong header; see {silver_dir}/audit/headers")
     delivered = CleanTables(lambda kind: deliveries[kind].records)
-    files = union_all(delivery.headers.select("file", *FILE_FACTS) for delivery in deliveries.values())
-    job = BatchJob(spark, delivered, f"{fingerprint_of(files)}, {reading}", silver_dir, gold_dir, resume)
+    fingerprint = fingerprint_of(files.select("file", *FILE_FACTS))
+    job = BatchJob(spark, delivered, f"{fingerprint}, {reading}", silver_dir, gold_dir, resume)
     job.build_silver()
     if quarantine_dir:
         write_quarantine(spark, delivered.source, quarantine_dir)

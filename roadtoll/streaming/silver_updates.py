@@ -31,7 +31,7 @@ def start_person_intake(folder: str, job: StreamJob) -> Running:
     arrivals = reader.load(folder, recursiveFileLookup=True).select("path")
 
     def read_and_clean(files: DataFrame, batch_id: int) -> DataFrame:
-        # Spark reads paths as patterns, so pattern characters in a file's name are escaped.
+        # A batch has a limited number of files. Spark reads paths as patterns, so their names are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]
         if not paths:
             return no_rows(spark, SILVER["persons"])

@@ -38,6 +38,15 @@ def test_batch_then_both_kinds_of_stream(spark, tmp_path, capsys):
         assert spark.read.parquet(f"{tmp_path}/{job}/by_weather/batch_id=0").collect() == [(1, 2, 1, 50.0)]
 
 
+def test_a_strict_batch_stops_at_a_wrong_header_before_it_writes_a_table(spark, tmp_path, capsys):
+    write_bronze(tmp_path / "bronze", accidents=[accident(1)])
+    write_csv(tmp_path / "bronze/usagers-2023.csv", ["made;up;header", "1;a"])
+    with pytest.raises(SystemExit, match="1"):
+        main(["batch", *(str(tmp_path / layer) for layer in ("bronze", "silver", "gold")), "--strict"])
+    assert "wrong header" in capsys.readouterr().err
+    assert [folder.name for folder in (tmp_path / "silver").iterdir()] == ["audit"]
+
+
 def test_intake(spark, tmp_path):
     write_csv(tmp_path / "inbox/a.csv", [header_line("persons"), *[csv_line("persons", person(1, "a"))] * 2])
     main(["intake", f"{tmp_path}/inbox", "--out", f"{tmp_path}/clean"])
