@@ -59,6 +59,7 @@ SECTIONS = {
         repairs.coordinate_repairs,
         repairs.department_code_repairs,
         timeliness.approx_delay_quantiles,
+        timeliness.feed_nowcast,
         timeliness.severity_transitions,
     ],
     "Severity and road users": [

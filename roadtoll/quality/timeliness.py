@@ -44,6 +44,33 @@ def settled_severities(feed: DataFrame, notices: DataFrame, within: timedelta) -
     )
 
 
+def expected_daily_reports(feed: DataFrame, days_to_settle: int, days_learned: int) -> DataFrame:
+    """Per accident date: its reports by the end of that day and `days_to_settle` later, and `n_expected`.
+
+    That is the first count scaled by how the latest `days_learned` settled days grew, so it uses nothing that
+    was unknown on the evening itself. The window sees one row per date.
+    """
+    reports = feed.dropna(subset="date_accident").groupBy("date_accident", "report_id").agg(
+        F.datediff(F.to_date(F.min("received_at")), "date_accident").alias("days_late")
+    )
+    days = reports.groupBy("date_accident").agg(
+        F.count_if(F.col("days_late") <= 0).alias("n_same_day"),
+        F.count_if(F.col("days_late") <= days_to_settle).alias("n_settled"),
+    )
+    by_date = Window.orderBy(F.unix_date("date_accident"))
+    settled = by_date.rangeBetween(1 - days_to_settle - days_learned, -days_to_settle)
+    growth = F.try_divide(F.sum("n_settled").over(settled), F.sum("n_same_day").over(settled))
+    return days.withColumn("n_expected", F.col("n_same_day") * growth)
+
+
+def feed_nowcast(spark: SparkSession, data_dir: str, days_to_settle: int = 30, days_learned: int = 28) -> DataFrame:
+    """What each day's count of persons will come to once the late reports are in, as seen that evening.
+
+    A row per accident date. For past dates `n_settled` shows how good the estimate was.
+    """
+    return expected_daily_reports(read_table(spark, data_dir, "person_feed"), days_to_settle, days_learned)
+
+
 def severity_transitions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """How often the severity first reported has changed 30 days on, which live totals cannot know.
 

@@ -1,13 +1,16 @@
 """Whether the audits and analyses find what was planted in made-up rows, and nothing else."""
 
+from datetime import timedelta
+
 import pytest
 
 from roadtoll.analyses.areas import smoothed_fatal_shares
 from roadtoll.analyses.road_users import equipment_risk_ratios
 from roadtoll.quality.drift import code_drift
 from roadtoll.quality.repairs import coordinate_repairs, department_code_repairs
+from roadtoll.quality.timeliness import feed_nowcast
 from tests.comparison import assert_same_rows
-from tests.made_up import accident, write_tables
+from tests.made_up import NOON, accident, message, write_tables
 
 pytestmark = pytest.mark.concurrent
 
@@ -43,6 +46,19 @@ def test_a_recoded_delivery_is_flagged_but_a_merely_small_one_is_not(spark):
     assert_same_rows(drift.select("delivery_id", "n_new_codes", "distance", "drifted").collect(), expected)
 
 
+def test_the_nowcast_learns_only_from_days_that_have_settled(spark, tmp_path):
+    # For each day, how many days late its reports come. One report is also sent again much later.
+    delays = [[0, 0, 1, 9], [0, 2, 2, 2], [0] * 10]
+    feed = [
+        message(100 * day + n, (day + late) * 24 * 60, date_accident=NOON.date() + timedelta(day))
+        for day, lates in enumerate(delays)
+        for n, late in enumerate(lates)
+    ]
+    data_dir = write_tables(tmp_path, person_feed=[*feed, message(0, 9 * 24 * 60), message(7, date_accident=None)])
+    days = feed_nowcast(spark, data_dir, days_to_settle=2).orderBy("date_accident").drop("date_accident")
+    assert days.collect() == [(2, 3, None), (1, 4, None), (10, 10, 15.0)]
+
+
 def test_a_belt_halves_the_risk_although_it_is_worn_mostly_on_dangerous_roads(spark):
     persons_and_killed = {(1, 1): (400, 80), (1, 0): (50, 20), (4, 1): (100, 1), (4, 0): (400, 8)}
     rows = [
