@@ -1,42 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.sources.scratch import materialize
 
-# What is left of a graph is finished by one task once it has no more edges than this, which take 16 MB.
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `vertex` that an edge (`a`, `b`) links to another, with the least vertex of its `component`.
 
-    In each pass a vertex moves to whichever of itself and its neighbours has the lowest hash, and the edges
-    are restated between the vertices moved to. The graph shrinks by a constant factor on average, so even a
-    long chain takes only logarithmically many passes, and a hub's neighbours are never gathered.
+    In each pass a vertex steps to whichever of itself and its neighbours comes first in some order, and on to
+    where that one steps. The edges are then restated between the vertices reached. Under a random order the
+    graph shrinks by a constant factor on average, so even a long chain takes only logarithmically many passes,
+    and a hub's neighbours are never gathered. Each order serves for two passes, which is what any star needs.
     """
     edges = _simplified(edges)
     passes = []
-    while (n_edges := edges.count()) > edges_per_task:
-        moves = materialize(_lowest_neighbours(edges, seed=len(passes)), "moves")
+    while not edges.isEmpty():
+        steps = materialize(_first_neighbours(edges, order_no=len(passes) // 2), "steps")
+        moves = materialize(_renamed(steps, steps), "moves")
         passes.append(moves)
         for end in ("a", "b"):
             moved = edges.join(moves.withColumnRenamed("vertex", end), end)
             edges = moved.drop(end).withColumnRenamed("component", end)
         edges = _simplified(edges)
-
-    components = materialize(_finish(edges), "components") if n_edges else edges.toDF("vertex", "component")
     if not passes:
-        return components
-    for moves in reversed(passes):
+        return edges.toDF("vertex", "component")
+
+    components = passes[-1]
+    for moves in reversed(passes[:-1]):
         components = materialize(_renamed(moves, components), "components")
+    if len(passes) <= 2:
+        # So far every step went to a lesser vertex.
+        return components
     least = components.groupBy("component").agg(F.min("vertex").alias("least"))
-    return _renamed(components, materialize(least, "component-names"))
+    return materialize(_renamed(components, materialize(least, "component-names")), "components")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -45,33 +43,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(once, "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("vertex")) for end in "ab")
+def _first_neighbours(edges: DataFrame, order_no: int) -> DataFrame:
+    """Order 0 is that of the vertices themselves; the later ones are random."""
+    a, b = (F.xxhash64(F.lit(order_no), end) if order_no else F.col(end) for end in "ab")
+    first_end = F.when(a < b, F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("lower_end"))
+        edges.withColumn("vertex", F.explode(F.array("a", "b")))
         .groupBy("vertex")
-        .agg(F.min("lower_end")["vertex"].alias("component"))
+        .agg(F.min_by(first_end, F.least(a, b)).alias("component"))
     )
 
 
 def _renamed(components: DataFrame, old_and_new: DataFrame) -> DataFrame:
     renamed = components.join(old_and_new.toDF("component", "new_name"), "component", "left")
     return renamed.select("vertex", F.coalesce("new_name", "component").alias("component"))
-
-
-def _finish(few_edges: DataFrame) -> DataFrame:
-    """Components of a small graph: hang the greater root of each edge under the lesser until none has two."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = pa.Table.from_batches(batches).columns
-        vertices, ends = np.unique(np.concatenate(columns), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(vertices))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"vertex": vertices, "component": vertices[root]})
-
-    return few_edges.coalesce(1).mapInArrow(label, "vertex long, component long")

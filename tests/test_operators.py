@@ -150,11 +150,10 @@ def test_heavy_hitters_stay_within_their_bounds_when_the_sketch_overflows(spark)
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_loops(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_loops(spark):
     chain = random.Random(4).sample(range(-150, 150), 300)
     spokes = range(1000, 1200)
     edges = [*zip(chain, chain[1:]), *((2**63 - 1, spoke) for spoke in spokes), (500, 501), (501, 500), (600, 600)]
-    components = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task)
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
     expected = dict.fromkeys(chain, -150) | dict.fromkeys([*spokes, 2**63 - 1], 1000) | {500: 500, 501: 500}
     assert_same_rows(components.collect(), list(expected.items()))
