@@ -19,7 +19,7 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     """Run all `concurrent` tests of a module when the first is reached. One small Spark job leaves most cores idle."""
     if not pyfuncitem.get_closest_marker("concurrent"):
         return None
-    request = pyfuncitem.funcargs["request"]
+    request = pyfuncitem.funcargs["own_request"]
 
     def argument(test: pytest.Function, name: str) -> object:
         if hasattr(test, "callspec") and name in test.callspec.params:
@@ -38,6 +38,12 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     return True
 
 
+@pytest.fixture(autouse=True)
+def own_request(request: pytest.FixtureRequest) -> pytest.FixtureRequest:
+    """Lets the hook above reach the fixtures, even from a test that uses none."""
+    return request
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -60,14 +66,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
