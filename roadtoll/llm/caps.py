@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import ranges
-from roadtoll.llm.linking import linked_components
-from roadtoll.llm.pairing import TILE, tiled
+from roadtoll.llm.linking import LINKS, linked_components, spanning_links
+from roadtoll.llm.pairing import compare_in_tiles
 from roadtoll.llm.rows import one_per_key
 from roadtoll.llm.vectors import ROUNDING, as_matrix, cosine, directions, exact_cosines, length, usable_vectors
 from roadtoll.sources.scratch import materialize
@@ -26,7 +27,6 @@ _CAPS_PER_VECTOR = 8
 _SLACK = 2.5
 
 _VECTORS_AT_ONCE = 256
-_ROWS_PER_SIDE = 2000
 
 
 @dataclass(frozen=True)
@@ -108,8 +108,8 @@ def near_duplicate_vectors(
     code = ProductCode.random(usable.dimension, usable.count, min_cosine, seed)
     components = linked_components(
         members=materialize(_filters(distinct, code), "filters"),
-        sketches=distinct.select("id", F.struct("scope", "vector").alias("sketch")),
-        alike=lambda a, b: F.when(a["scope"] == b["scope"], cosine(a["vector"], b["vector"])) >= min_cosine,
+        link_pairs=partial(_link_pairs, distinct, min_cosine),
+        link_crowds=partial(_link_crowds, distinct, min_cosine),
     )
     linked = _count_near(distinct.drop("scope").join(components, "id"), min_cosine).withColumnRenamed("id", "original")
     repeated = distinct.where(F.col("n_copies") > 1).withColumnRenamed("id", "original")
@@ -135,9 +135,32 @@ def _filters(vectors: DataFrame, code: ProductCode) -> DataFrame:
                 row, number = code.list_decode(directions(as_matrix(block["vector"])))
                 yield block.drop_columns("vector").take(row).append_column("filter", pa.array(number))
 
-    scoped = vectors.select("id", F.xxhash64("scope").alias("scope"), "vector")
-    passed = scoped.mapInArrow(decode, "id long, scope long, filter long")
-    return passed.select(F.xxhash64("scope", "filter").alias("bucket"), "id")
+    schema = f"id long, scope {vectors.schema['scope'].dataType.simpleString()}, filter long"
+    passed = vectors.select("id", "scope", "vector").mapInArrow(decode, schema)
+    return passed.select(F.concat_ws(" ", "filter", "scope").alias("bucket"), "id")
+
+
+def _link_pairs(vectors: DataFrame, min_cosine: float, pairs: DataFrame) -> DataFrame:
+    vectors = vectors.select("id", "vector")
+    pairs = pairs.join(vectors, "id").join(vectors.toDF("other", "other_vector"), "other")
+    return pairs.where(cosine(F.col("vector"), F.col("other_vector")) >= min_cosine).select("id", "other")
+
+
+def _link_crowds(vectors: DataFrame, min_cosine: float, crowds: DataFrame) -> DataFrame:
+    def link_tile(outsiders: pa.Table, crowd: pa.Table) -> pa.Table:
+        row, column = np.nonzero(_are_near(outsiders, crowd, min_cosine))
+        return spanning_links(outsiders["component"].to_numpy()[row], crowd["component"].to_numpy()[column])
+
+    crowds = crowds.join(vectors.select("id", "vector"), "id")
+    return compare_in_tiles(crowds.where("component != crowd"), crowds, "crowd", link_tile, LINKS)
+
+
+def _are_near(left: pa.Table, right: pa.Table, min_cosine: float) -> np.ndarray:
+    a, b = as_matrix(left["vector"]), as_matrix(right["vector"])
+    cosines = directions(a) @ directions(b).T
+    row, column = np.nonzero(np.abs(cosines - min_cosine) <= ROUNDING)
+    cosines[row, column] = exact_cosines(a, row, b, column)
+    return cosines >= min_cosine
 
 
 def _count_near(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -148,11 +171,7 @@ def _count_near(members: DataFrame, min_cosine: float) -> DataFrame:
     """
 
     def count_in_tile(outside: pa.Table, everyone: pa.Table) -> pa.Table:
-        a, b = as_matrix(outside["vector"]), as_matrix(everyone["vector"])
-        cosines = directions(a) @ directions(b).T
-        row, column = np.nonzero(np.abs(cosines - min_cosine) <= ROUNDING)
-        cosines[row, column] = exact_cosines(a, row, b, column)
-        is_near, in_core = cosines >= min_cosine, everyone["in_core"].to_numpy()
+        is_near, in_core = _are_near(outside, everyone, min_cosine), everyone["in_core"].to_numpy()
         counts = is_near @ everyone["n_copies"].to_numpy(), outside["n_copies"].to_numpy() @ is_near[:, in_core]
         ids = outside["id"].to_numpy(), everyone["id"].to_numpy()[in_core]
         return pa.table({"id": np.concatenate(ids), "n_compared": np.concatenate(counts)})
@@ -169,9 +188,8 @@ def _count_near(members: DataFrame, min_cosine: float) -> DataFrame:
     members = members.join(materialize(centres, "centres"), "component").withColumn("in_core", in_core)
     members = materialize(members.drop("centre", "length"), "cores")
 
-    sides = tiled(members.where(~F.col("in_core")), members, "component", _ROWS_PER_SIDE)
-    left, right = (side.groupBy("component", *TILE) for side in sides)
-    compared = left.cogroup(right).applyInArrow(count_in_tile, "id long, n_compared long")
+    outside = members.where(~F.col("in_core"))
+    compared = compare_in_tiles(outside, members, "component", count_in_tile, "id long, n_compared long")
     cores = members.where("in_core").groupBy("component", "in_core").agg(F.sum("n_copies").alias("n_in_core"))
     counted = members.join(materialize(cores, "core-sizes"), ["component", "in_core"], "left")
     counted = counted.join(compared.groupBy("id").agg(F.sum("n_compared").alias("n_compared")), "id", "left")

@@ -2,75 +2,68 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.pairing import TILE, tiled
 from roadtoll.operators.components import connected_components
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
 
-_ROWS_PER_SIDE = 2000
+LINKS = "a long, b long"
 
 
 def linked_components(
-    members: DataFrame,
-    sketches: DataFrame,
-    alike: Callable[[Column, Column], Column],
-    confirm: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    members: DataFrame, link_pairs: Callable[[DataFrame], DataFrame], link_crowds: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Each `id` that is linked with another, and the least id of its `component`.
 
-    Two ids are linked if they share a bucket in `members` (`bucket`, `id`), their `sketches` (`id`, `sketch`) are
-    `alike`, and `confirm` keeps the pair (`id`, `other`). The components are those that testing every such pair
-    would give, but pairs already known to be connected are skipped:
+    No link between ids that share a bucket in `members` (`bucket`, `id`) is lost, though few pairs are formed:
 
-    1. Each member is tested against the least of its bucket. That connects a group of copies in linear work.
-    2. Where a bucket still spans several components, the members outside the largest are tested against all
-       members of other components, tile by tile.
+    1. `link_pairs` gets each member with the least of its bucket (`id`, `other`), and keeps the linked pairs. That
+       connects a group of copies in linear work.
+    2. The buckets that still span several components are pooled into crowds, one per largest component.
+       `link_crowds` gets their members (`crowd`, `id`, `component`). It compares those whose component is not the
+       `crowd` itself with the whole crowd, and returns the `spanning_links` between components.
     """
     buckets = members.groupBy("bucket").agg(F.min("id").alias("other"), F.count("*").alias("size"))
     buckets = materialize(buckets.where(F.col("size") > 1), "buckets")
     followers = members.join(broadcast_if_few(buckets), "bucket").where(F.col("id") != F.col("other"))
     followers = materialize(followers, "followers")
-
-    to_least = materialize(followers.select("id", "other").distinct(), "candidates")
-    to_least = to_least.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
-    links = confirm(to_least.where(alike(F.col("sketch"), F.col("other_sketch"))).select("id", "other"))
+    links = link_pairs(materialize(followers.select("id", "other").distinct(), "candidates"))
     components = connected_components(links.toDF("a", "b")).toDF("id", "component")
 
-    unsettled = _in_mixed_buckets(followers.where(F.col("size") > 2).select("bucket", "id"), components)
-    if unsettled.isEmpty():
-        return components
-    candidates = _across_components(materialize(unsettled.join(sketches, "id"), "unsettled"), alike)
-    if candidates.isEmpty():
+    crowds = _crowds(followers.where(F.col("size") > 2).select("bucket", "id"), components)
+    if crowds.isEmpty():
         return components
-    bridges = materialize(confirm(candidates), "bridges")
-    if bridges.isEmpty():
-        return components
-    return connected_components(components.union(bridges).toDF("a", "b")).toDF("id", "component")
+    merged = connected_components(link_crowds(crowds)).toDF("component", "merged")
+    joined = components.join(merged, "component", "left").select("id", F.coalesce("merged", "component"))
+    return materialize(joined.union(merged).distinct().toDF("id", "component"), "components")
+
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """`LINKS` that connect what the links from `a` to `b` connect: one per vertex, however dense those are."""
+    vertices, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, root = ends.reshape(2, len(a)), np.arange(len(vertices))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return pa.table({"a": vertices, "b": vertices[root]})
 
-def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with several components, each with its `component` and the bucket's `largest`."""
+
+def _crowds(members: DataFrame, components: DataFrame) -> DataFrame:
     members = members.join(broadcast_if_few(components), "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_components"))
+        .agg(F.max(F.struct("count", "component"))["component"].alias("crowd"), F.count("*").alias("n_components"))
         .where(F.col("n_components") > 1)
-        .select("bucket", "largest")
+        .select("bucket", "crowd")
     )
-    return members.join(broadcast_if_few(materialize(mixed, "mixed-buckets")), "bucket")
-
-
-def _across_components(members: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
-    outsiders = members.where(F.col("component") != F.col("largest"))
-    left, right = tiled(outsiders, members.drop("largest"), "bucket", _ROWS_PER_SIDE)
-    right = right.withColumnsRenamed({"id": "other", "component": "other_component", "sketch": "other_sketch"})
-    once = (F.col("other_component") == F.col("largest")) | (F.col("other_component") < F.col("component"))
-    pairs = left.join(right, ["bucket", *TILE]).where(once & alike(F.col("sketch"), F.col("other_sketch")))
-    ends = F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")
-    return materialize(pairs.select(*ends).distinct(), "candidates")
+    in_crowds = members.join(broadcast_if_few(materialize(mixed, "mixed-buckets")), "bucket")
+    return materialize(in_crowds.select("crowd", "id", "component").distinct(), "crowds")

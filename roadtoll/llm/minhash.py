@@ -8,18 +8,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chunks, odd_factors, run_starts, scramble
-from roadtoll.llm.linking import linked_components
-from roadtoll.llm.pairing import compare_texts
+from roadtoll.llm.arrays import as_rows, chunks, odd_factors, offsets_of, run_starts, scramble
+from roadtoll.llm.linking import LINKS, linked_components, spanning_links
+from roadtoll.llm.pairing import compare_in_tiles, compare_texts
 from roadtoll.llm.rows import one_per_key
 from roadtoll.llm.words import shingles_by_text
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2048
+_TEXTS_PER_SIDE = 128
 
 # A pair is discarded on its estimate only if that is this many standard errors short of the threshold.
 _ESTIMATE_MARGIN = 5
@@ -76,11 +77,11 @@ def near_duplicate_groups(
     signed = materialize(signatures(texts, hashing), "signatures")
     copies = _copies(signed.where(F.col("n_shingles") > 0))
     distinct = signed.where(F.col("n_shingles") > 0).join(copies, "id", "anti")
+    sketches = signed.select("id", F.array_prepend("signature", F.col("n_shingles")).alias("sketch"))
     components = linked_components(
         members=distinct.select(F.explode("bands").alias("bucket"), "id"),
-        sketches=signed.select("id", F.struct("n_shingles", "signature").alias("sketch")),
-        alike=partial(_may_be_similar, hashing),
-        confirm=lambda pairs: compare_texts(pairs, texts, partial(_similar_pairs, hashing), "id long, other long"),
+        link_pairs=partial(_link_pairs, sketches, texts, hashing),
+        link_crowds=partial(_link_crowds, sketches, texts, hashing),
     )
     component = F.coalesce("component", "original")
     return (
@@ -113,28 +114,85 @@ def signatures(texts: DataFrame, hashing: MinHashing) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sign, schema)
 
 
-def estimated_similarity(a: Column, b: Column, hashing: MinHashing) -> Column:
-    """The Jaccard similarity that two packed signatures suggest, corrected for low bits that agree by chance."""
-    lowest_bits = sum(1 << shift for shift in range(0, 64, hashing.bits)) if hashing.bits > 1 else -1
-    n_differing = F.lit(0)
+def estimated_similarity(a: np.ndarray, b: np.ndarray, hashing: MinHashing) -> np.ndarray:
+    """The Jaccard similarity that packed signatures suggest, corrected for low bits that agree by chance."""
+    lowest_bits = np.uint64(sum(1 << shift for shift in range(0, 64, hashing.bits)))
+    n_differing = np.uint16(0)
     for place in range(hashing.n_longs):
-        differing = folded = a[place].bitwiseXOR(b[place])
-        for shift in range(1, hashing.bits):
-            folded = folded.bitwiseOR(F.shiftrightunsigned(differing, shift))
-        n_differing += F.bit_count(folded.bitwiseAND(lowest_bits))
+        differing = (a[..., place] ^ b[..., place]).view(np.uint64)
+        for power in range(hashing.bits.bit_length() - 1):
+            differing |= differing >> np.uint64(1 << power)
+        n_differing = n_differing + np.bitwise_count(differing & lowest_bits)
     by_chance = 2.0**-hashing.bits
-    return (1 - n_differing / hashing.n_hashes - by_chance) / (1 - by_chance)
+    return (1 - n_differing / np.float32(hashing.n_hashes) - by_chance) / (1 - by_chance)
 
 
-def _may_be_similar(hashing: MinHashing, a: Column, b: Column) -> Column:
+def _may_be_similar(a: np.ndarray, b: np.ndarray, hashing: MinHashing) -> np.ndarray:
+    """Whether sketches, each the size of a set followed by its signature, leave the threshold in reach."""
     threshold, by_chance = hashing.min_percent / 100, 2.0**-hashing.bits
     agreeing = by_chance + (1 - by_chance) * threshold
     standard_error = math.sqrt(agreeing * (1 - agreeing) / hashing.n_hashes) / (1 - by_chance)
-    sizes = a["n_shingles"], b["n_shingles"]
-    estimate = estimated_similarity(a["signature"], b["signature"], hashing)
-    return (100 * F.least(*sizes) >= hashing.min_percent * F.greatest(*sizes)) & (
-        estimate >= threshold - _ESTIMATE_MARGIN * standard_error
-    )
+    sizes_fit = 100 * np.minimum(a[..., 0], b[..., 0]) >= hashing.min_percent * np.maximum(a[..., 0], b[..., 0])
+    estimate = estimated_similarity(a[..., 1:], b[..., 1:], hashing)
+    return sizes_fit & (estimate >= threshold - _ESTIMATE_MARGIN * standard_error)
+
+
+def _link_pairs(sketches: DataFrame, texts: DataFrame, hashing: MinHashing, pairs: DataFrame) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(_may_be_similar(as_rows(a), as_rows(b), hashing))
+
+    def confirm(block: pa.Table, ids: list[int], block_texts: pa.Array) -> pa.Table:
+        set_of = dict(zip(ids, _shingle_sets(block_texts, hashing.shingle_words)))
+        sets = [(set_of[a], set_of[b]) for a, b in zip(block["id"].to_pylist(), block["other"].to_pylist())]
+        counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets]
+        return block.select(["id", "other"]).filter(_are_similar(*np.array(counts).T, hashing))
+
+    pairs = pairs.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other")
+    likely = materialize(pairs.where(may_be_similar("sketch", "other_sketch")).select("id", "other"), "likely-pairs")
+    return compare_texts(likely, texts, confirm, "id long, other long")
+
+
+def _link_crowds(sketches: DataFrame, texts: DataFrame, hashing: MinHashing, crowds: DataFrame) -> DataFrame:
+    """Screen each tile by its sketches, and send texts only to the blocks of it in which a pair may be similar."""
+
+    def screen(outsiders: pa.Table, crowd: pa.Table) -> pa.Table:
+        likely = _may_be_similar(as_rows(outsiders["sketch"])[:, None], as_rows(crowd["sketch"]), hashing)
+        likely &= outsiders["component"].to_numpy()[:, None] != crowd["component"].to_numpy()
+        blocks = [np.empty((5, 0), np.int64)]
+        for rows in _in_blocks(likely.any(axis=1)):
+            for columns in _in_blocks(likely[rows].any(axis=0)):
+                sides = outsiders.take(rows), crowd.take(columns)
+                corner = [side["id"][0].as_py() for side in sides]
+                for number, side in enumerate(sides):
+                    blocks.append(np.broadcast_arrays(*corner, number, side["id"], side["component"]))
+        members = pa.table(list(np.hstack(blocks)), ["top", "left", "side", "id", "component"])
+        return members.append_column("crowd", pa.repeat(crowd["crowd"][0], len(members)))
+
+    def confirm(block: pa.Table) -> pa.Table:
+        sets = _shingle_sets(block["text"].combine_chunks(), hashing.shingle_words)
+        sizes, components = np.array(list(map(len, sets))), block["component"].to_numpy()
+        codes, offsets = np.unique(np.concatenate(sets), return_inverse=True)[1], offsets_of(sizes)
+        similar = np.zeros((len(sets), len(sets)), bool)
+        for row in np.flatnonzero(block["side"].to_numpy() == 0):
+            is_shared = np.isin(codes, codes[offsets[row] : offsets[row + 1]], kind="table")
+            similar[row] = _are_similar(np.add.reduceat(is_shared, offsets[:-1]), sizes + sizes[row], hashing)
+        return spanning_links(*components[np.array(np.nonzero(similar))])
+
+    crowds = materialize(crowds.join(sketches, "id"), "sketched-crowds")
+    schema = "top long, left long, side long, id long, component long, crowd long"
+    blocks = compare_in_tiles(crowds.where("component != crowd"), crowds, "crowd", screen, schema)
+    with_texts = texts.join(broadcast_if_few(materialize(blocks, "blocks")), "id")
+    return with_texts.groupBy("crowd", "top", "left").applyInArrow(confirm, LINKS)
+
+
+def _in_blocks(is_chosen: np.ndarray) -> list[np.ndarray]:
+    chosen = np.flatnonzero(is_chosen)
+    return [chosen[start : start + _TEXTS_PER_SIDE] for start in range(0, len(chosen), _TEXTS_PER_SIDE)]
+
+
+def _are_similar(n_shared: np.ndarray, sum_of_sizes: np.ndarray, hashing: MinHashing) -> np.ndarray:
+    return 100 * n_shared >= hashing.min_percent * (sum_of_sizes - n_shared)
 
 
 def _copies(signed: DataFrame) -> DataFrame:
@@ -172,14 +230,3 @@ def _sign(texts: pa.Array, hashing: MinHashing) -> dict[str, pa.Array]:
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel().view(np.int64))
-
-
-def _similar_pairs(hashing: MinHashing, pairs: pa.Table, ids: list[int], texts: pa.Array) -> pa.Table:
-    set_of = dict(zip(ids, _shingle_sets(texts, hashing.shingle_words)))
-
-    def is_similar(a: np.ndarray, b: np.ndarray) -> bool:
-        n_shared = np.count_nonzero(b.take(np.searchsorted(b, a), mode="clip") == a)
-        return 100 * n_shared >= hashing.min_percent * (len(a) + len(b) - n_shared)
-
-    pairs = pairs.select(["id", "other"])
-    return pairs.filter([is_similar(set_of[a], set_of[b]) for a, b in zip(*pairs.to_pydict().values())])

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import places_in_runs
 from roadtoll.llm.centroids import CentroidGraph, balanced_centroids, distance
-from roadtoll.llm.pairing import TILE, tiled
+from roadtoll.llm.pairing import compare_in_tiles
 from roadtoll.llm.rows import bounded_sample, one_per_key
 from roadtoll.llm.vectors import ROUNDING, Vectors, as_matrix, directions, exact_cosines, has_direction, usable_vectors
 from roadtoll.sources.scratch import materialize
 
-_ROWS_PER_SIDE = 2000
 _VECTORS_AT_ONCE = 256
 _SAMPLED_PER_LIST = 4
 
@@ -144,7 +143,6 @@ def _nearest(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
         best = order[places_in_runs(row[order]) < k]
         return pa.table({"query_id": query_ids[row[best]], "id": ids[column[best]], "score": score[best]})
 
-    left, right = (side.groupBy("list", *TILE) for side in tiled(probes, postings, "list", _ROWS_PER_SIDE))
-    found = left.cogroup(right).applyInArrow(nearest_in_tile, "query_id long, id long, score double")
+    found = compare_in_tiles(probes, postings, "list", nearest_in_tile, "query_id long, id long, score double")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k).distinct()

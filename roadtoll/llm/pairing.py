@@ -3,19 +3,24 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
 
-TILE = ["left_part", "right_part"]
-
 _PAIRS_PER_BLOCK = 256
 
 
-def tiled(left: DataFrame, right: DataFrame, group: str, rows_per_side: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides, whose rows have an `id`, with the columns `TILE` added.
+def compare_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    group: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    rows_per_side: int = 2000,
+) -> DataFrame:
+    """Apply `compare` to the left and the right rows of each tile. Rows have an `id`.
 
     A left and a right row of one `group` meet in exactly one tile, and a tile has about `rows_per_side` rows of
     each side at most. A group that fits is a single tile, and one that a side lacks has none.
@@ -24,15 +29,15 @@ def tiled(left: DataFrame, right: DataFrame, group: str, rows_per_side: int) ->
     def n_parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_side).alias(name))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
         rows = rows.join(parts, group).withColumn(own, F.pmod(F.xxhash64("id"), own)).withColumn(other, every_other)
         # New columns, so that Spark can tell the sides apart when both come from one table.
-        return rows.toDF(*rows.columns)
+        return rows.toDF(*rows.columns).groupBy(group, "left_part", "right_part")
 
-    parts = materialize(n_parts(left, TILE[0]).join(n_parts(right, TILE[1]), group), "tiles")
-    parts = broadcast_if_few(parts)
-    return dealt(left, *TILE), dealt(right, *reversed(TILE))
+    parts = broadcast_if_few(materialize(n_parts(left, "left_part").join(n_parts(right, "right_part"), group), "tiles"))
+    tiles = dealt(left, "left_part", "right_part").cogroup(dealt(right, "right_part", "left_part"))
+    return tiles.applyInArrow(compare, schema)
 
 
 def compare_texts(

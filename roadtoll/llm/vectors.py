@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.llm.arrays import as_rows
+
 # How far a cosine from a matrix product may lie from the one that `exact_cosines` gives.
 ROUNDING = 1e-12
 
@@ -46,7 +47,7 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return as_rows(vectors).astype(np.float64)
 
 
 def directions(matrix: np.ndarray) -> np.ndarray:

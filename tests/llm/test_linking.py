@@ -1,11 +1,12 @@
 """The shared steps of the pair operators."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadtoll.llm.linking import linked_components
-from roadtoll.llm.pairing import TILE, compare_texts, tiled
+from roadtoll.llm.linking import LINKS, linked_components, spanning_links
+from roadtoll.llm.pairing import compare_in_tiles, compare_texts
 from roadtoll.llm.rows import bounded_sample
 from tests.comparison import assert_same_rows
 
@@ -13,31 +14,39 @@ pytestmark = pytest.mark.concurrent
 
 
 def test_links_are_found_where_the_least_of_a_bucket_is_like_none(spark):
-    positions = {0: 500, 1: 10, 2: 11, 3: 12, 4: 30, 5: 31, 6: 50, 7: 13, 8: 14}
-    members = spark.createDataFrame([(int(one > 7), one) for one in positions] + [(1, 7)], "bucket long, id long")
-    sketches = spark.createDataFrame(positions.items(), "id long, sketch long")
-    found = linked_components(members, sketches, lambda a, b: F.abs(a - b) <= 1)
-    assert_same_rows(found.collect(), [(1, 1), (2, 1), (3, 1), (7, 1), (8, 1), (4, 4), (5, 4)])
+    def link_crowds(crowds):
+        pairs = crowds.where("component != crowd").toDF("crowd", "other", "a").join(crowds, "crowd")
+        return pairs.where(are_next).selectExpr("a", "component AS b")
 
+    are_next = F.abs(F.col("id") - F.col("other")) == 1
+    members = [(0, one) for one in (0, 10, 11, 12, 13, 30, 31, 50)] + [(1, 13), (1, 14)]
+    members = spark.createDataFrame(members, "bucket long, id long")
+    found = linked_components(members, lambda pairs: pairs.where(are_next), link_crowds)
+    assert_same_rows(found.collect(), [(10, 10), (11, 10), (12, 10), (13, 10), (14, 10), (30, 30), (31, 30)])
 
-def test_a_large_group_of_copies_takes_linear_work(spark):
-    ids, n_tested = spark.range(20_000), []
 
-    def confirm(pairs):
-        n_tested.append(pairs.count())
+def test_a_large_group_of_copies_takes_linear_work(spark):
+    def link_pairs(pairs):
+        assert pairs.count() == 19_999
         return pairs
 
-    members = ids.select(F.explode(F.lit([1, 2, 3])).alias("bucket"), "id")
-    found = linked_components(members, ids.withColumn("sketch", F.lit(0)), lambda a, b: a == b, confirm)
-    assert found.where("component = 0").count() == 20_000 and n_tested == [19_999]
+    members = spark.range(20_000).select(F.explode(F.lit([1, 2, 3])).alias("bucket"), "id")
+    assert linked_components(members, link_pairs, pytest.fail).where("component = 0").count() == 20_000
+
+
+def test_dense_links_are_reduced_to_one_per_vertex():
+    a, b = np.nonzero(np.add.outer(np.arange(100), np.arange(100)) % 2 == 0)
+    assert spanning_links(a, b).to_pydict() == {"a": list(range(100)), "b": [0, 1] * 50}
 
 
 def test_tiles_are_bounded_and_bring_each_pair_together_once(spark):
+    def pairs_of(left, right):
+        assert max(len(left), len(right)) < 60
+        return pa.table([side.ravel() for side in np.meshgrid(left["id"], right["id"])], ["a", "b"])
+
     rows = spark.range(330).withColumn("group", F.greatest(F.col("id") - 299, F.lit(0)))
-    left, right = tiled(rows.where("id % 2 = 0"), rows, "group", rows_per_side=40)
-    pairs = left.join(right.withColumnRenamed("id", "other"), ["group", *TILE])
-    assert tuple(pairs.agg(F.count("*"), F.count_distinct("id", "other")).first()) == (150 * 300 + 15,) * 2
-    assert right.groupBy("group", *TILE).count().agg(F.max("count")).first()[0] < 60
+    pairs = compare_in_tiles(rows.where("id % 2 = 0"), rows, "group", pairs_of, LINKS, rows_per_side=40).collect()
+    assert len(pairs) == len(set(pairs)) == 150 * 300 + 15
 
 
 def test_a_text_that_all_are_compared_with_gathers_none(spark):

@@ -4,8 +4,8 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
+from roadtoll.llm.arrays import as_rows
 from roadtoll.llm.minhash import (
     MinHashing,
     drop_near_duplicates,
@@ -69,6 +69,6 @@ def test_no_documents(spark):
 def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
     hashing = MinHashing(shingle_words=1, bits=bits)
     sides = ([(n, " ".join(words(100, n)[part])) for n in range(200)] for part in (slice(65), slice(35, None)))
-    left, right = (signatures(spark.createDataFrame(rows, ["id", "text"]), hashing) for rows in sides)
-    estimate = estimated_similarity(left["signature"], right["signature"], hashing)
-    assert left.join(right, "id").agg(F.avg(estimate)).first()[0] == pytest.approx(0.3, abs=0.015)
+    signed = (signatures(spark.createDataFrame(rows, ["id", "text"]), hashing).toArrow() for rows in sides)
+    left, right = (as_rows(table.sort_by("id")["signature"]) for table in signed)
+    assert estimated_similarity(left, right, hashing).mean() == pytest.approx(0.3, abs=0.015)
