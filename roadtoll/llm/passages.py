@@ -20,7 +20,6 @@ from roadtoll.llm.arrays import chunks, odd_factors, ranges
 from roadtoll.llm.pairing import compare_texts
 from roadtoll.llm.rows import one_per_key
 from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
-from roadtoll.operators.joins import is_few
 from roadtoll.sources.scratch import materialize
 
 _STRETCHES_AT_ONCE = 4096
@@ -75,8 +74,6 @@ def remove_repeated_passages(
     repeats = repeated_stretches(texts, search)
     taken = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last", "other"))).alias("repeats"))
     lent = repeats.groupBy(F.col("other").alias("id")).agg(F.count_distinct(repeats["id"]).alias("n_borrowers"))
-    if is_few(repeats):
-        taken, lent = F.broadcast(taken), F.broadcast(lent)
 
     @F.arrow_udf("text string, passages array<struct<start: int, end: int, source_id: long>>")
     def without_repeats(whole: pa.Array, found: pa.Array) -> pa.Array:
