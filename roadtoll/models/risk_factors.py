@@ -11,13 +11,8 @@ from roadtoll.functions.measures import one_row_each, sums
 from roadtoll.plans.silver import clean_tables
 from roadtoll.sources.scratch import materialize
 
-# A contingency table of no more cells than this is kept in one partition, which spares each update a shuffle.
-CELLS_PER_TASK = 100_000
 
-
-def fit_multipliers(
-    tolls: DataFrame, factors: Sequence[str], iterations: int, cells_per_task: int = CELLS_PER_TASK
-) -> DataFrame:
+def fit_multipliers(tolls: DataFrame, factors: Sequence[str], iterations: int) -> DataFrame:
     """A multiplier per level of each factor; a person's risk is the overall rate times those of their levels.
 
     Each iteration takes the factors in turn and scales every level so that its fitted deaths equal its real
@@ -25,7 +20,7 @@ def fit_multipliers(
     size the code lists bound, and the iterations run on that.
     """
     cells = materialize(tolls.groupBy(*factors).agg(*sums("n_persons", "n_killed")), "contingency-table")
-    n_cells, overall_rate = cells.agg(F.count("*"), F.zeroifnull(F.sum("n_killed") / F.sum("n_persons"))).first()
+    overall_rate = cells.agg(F.zeroifnull(F.sum("n_killed") / F.sum("n_persons"))).first()[0]
     multipliers = {factor: f"{factor}_multiplier" for factor in factors}
     cells = cells.withColumns({name: F.lit(1.0) for name in multipliers.values()})
     fitted = prod(map(F.col, multipliers.values()), start=F.col("n_persons") * overall_rate)
@@ -37,8 +32,6 @@ def fit_multipliers(
 
     updates = {multipliers[factor]: corrected(factor) for factor in factors}
     for _ in range(iterations):
-        if n_cells <= cells_per_task:
-            cells = cells.coalesce(1)
         for name, update in updates.items():
             cells = cells.withColumn(name, update)
         cells = materialize(cells, "contingency-table")

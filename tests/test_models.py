@@ -166,11 +166,10 @@ def test_rank_intervals_tell_real_differences_from_chance_and_resample_whole_acc
     assert pile_up.killed_low == 0 and pile_up.killed_high >= 60 and none.killed_high == 0
 
 
-@pytest.mark.parametrize("cells_per_task", [0, 100])
-def test_multipliers_recover_planted_effects_despite_confounding(spark, cells_per_task):
+def test_multipliers_recover_planted_effects_despite_confounding(spark):
     cells = [("x", 1, 3000, 30), ("x", None, 1000, 30), ("y", 1, 1000, 20), ("y", None, 3000, 180), ("z", 1, 50, 0)]
     tolls = spark.createDataFrame(cells, "dep string, atm int, n_persons long, n_killed long")
-    fit = fit_multipliers(tolls, ["dep", "atm"], 8, cells_per_task)
+    fit = fit_multipliers(tolls, ["dep", "atm"], 8)
     multipliers = dict(fit.select("factor_level", "multiplier").collect())
     assert multipliers["y"] / multipliers["x"] == pytest.approx(2, rel=1e-3)
     assert multipliers[None] / multipliers["1"] == pytest.approx(3, rel=1e-3)
