@@ -7,6 +7,8 @@ halved until its parts are wholly inside, wholly outside or small enough to comp
 Each way yields findings: a point's `id`, a number `n` of its forerunners, and the latest of those.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,8 @@ def count_forerunners(points: DataFrame, metres: float, look_back: int, crowd: i
     reach = Reach(metres)
     # One number that orders the points lets the latest be picked by hashing, with no sort of the findings.
     # Cells are cut in space only, so the time moves to `moment`, where the grid does not look at it.
-    latest_first = materialize(points, "points").orderBy(F.desc("t"), "id")
-    points = latest_first.withColumns({"place": F.monotonically_increasing_id(), "moment": F.col("t"), "t": F.lit(0)})
-    points = materialize(points, "points")
+    place = F.col("id").cast("decimal(20, 0)") - F.col("t").cast("decimal(15, 0)") * F.lit(Decimal(2**64))
+    points = materialize(points.withColumns({"place": place, "moment": F.col("t")}).withColumn("t", F.lit(0)), "points")
 
     findings, loose = [points.select("id", F.lit(0).alias("n"))], points
     crowds = materialize(crowded_cells(points, reach, crowd), "crowds")
@@ -36,7 +37,10 @@ def count_forerunners(points: DataFrame, metres: float, look_back: int, crowd: i
         flagged = materialize(with_crowd_id(points, reach, crowds), "points")
         loose = flagged.where(F.col("crowd_id").isNull())
         findings += _among_crowds(points, flagged.dropna(subset="crowd_id"), reach, look_back, crowd)
-    findings.append(_among_pairs(close_pairs(loose, points, reach, bucket_reaches=4), look_back))
+    # Moved on by half the look-back, a forerunner is within that half of its followers, which puts time in the key.
+    half = look_back // 2 + 1
+    earlier, later = loose.withColumn("t", F.col("moment") + half), points.withColumn("t", F.col("moment"))
+    findings.append(_among_pairs(close_pairs(earlier, later, Reach(metres, half), bucket_reaches=4), look_back))
     return (
         union_all(findings)
         .groupBy("id")
