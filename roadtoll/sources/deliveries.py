@@ -11,6 +11,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.schemas import KEY, KINDS, RAW_ACCIDENT_KEY, RECORDS, TEXT
 from roadtoll.session import task_count
 from roadtoll.sources.files import child_names
-from roadtoll.sources.scratch import store
+from roadtoll.sources.scratch import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -117,32 +118,55 @@ def delivery_paths(spark: SparkSession, bronze_dir: str, kind: str) -> list[str]
 
 
 def read_delivery(
-    spark: SparkSession, kind: str, paths: Sequence[str], report_path: str, reading: Reading = AS_PUBLISHED
+    spark: SparkSession,
+    kind: str,
+    paths: Sequence[str],
+    report_path: str,
+    reading: Reading = AS_PUBLISHED,
+    parsed_path: str | None = None,
 ) -> Delivery:
-    """Read the files at or below `paths` under the schema of `kind`, leaving out those with a wrong header.
+    """Read the files at or below `paths` under the schema of `kind`, leaving out those without the right header.
 
     Fields bind by position, so a reordered file would otherwise load without error into the wrong columns.
-    The check of each file is stored at `report_path`. An integer that cannot be read is null and its row
-    stays.
+    The check of each file is stored at `report_path`. An integer that cannot be read is null and its row stays.
+    The files are read once, into Parquet at `parsed_path` or in scratch space, and all later steps start there.
     """
-    schema = RECORDS[kind]
-    unparsed = T.StructType([T.StructField(name, TEXT) for name in schema.names])
-    # Listed before the headers are, so that a file arriving in between is not read unchecked.
-    lines = spark.read.csv(
-        list(paths),
-        unparsed if reading.trim or reading.as_text else schema,
-        header=True,
-        sep=reading.separator,
-        encoding=ENCODING,
-        recursiveFileLookup=True,
-    )
-    first_lines = _first_lines(spark, paths).select(F.lit(kind).alias("kind"), _delivery_id(), "*")
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    parsed = store(_parsed_lines(text, kind, reading), parsed_path or scratch_folder(spark, "parsed"))
+    first_lines = _first_lines(parsed, text.inputFiles()).select(F.lit(kind).alias("kind"), _delivery_id(), "*")
     headers = report_headers(first_lines, report_path, reading.separator)
 
-    refused = broadcast_if_few(headers.where(~F.col("accepted")).select("file"))
-    accepted = lines.withColumn("file", F.col("_metadata.file_path")).join(refused, "file", "anti")
+    accepted = broadcast_if_few(headers.where("accepted").select("file", "delivery_id", "header_position"))
+    lines = parsed.where("has_text").join(accepted, "file").where(F.col("position") != F.col("header_position"))
+    return Delivery(headers, lines.select("delivery_id", *RECORDS[kind].names))
+
+
+def _parsed_lines(text: DataFrame, kind: str, reading: Reading) -> DataFrame:
+    """Every line's fields, `file` and `position`. The line itself is kept only if it could be a `header`."""
+    schema = RECORDS[kind]
+    as_text = reading.trim or reading.as_text
+    types = ", ".join(f"`{field.name}` {(TEXT if as_text else field.dataType).simpleString()}" for field in schema)
+    line = F.decode(F.col("value").cast("binary"), ENCODING)
+    about_line = {
+        "file": F.col("_metadata.file_path"),
+        **{fact: F.col(f"_metadata.{fact}") for fact in FILE_FACTS},
+        "in_first_split": F.col("_metadata.file_block_start") == 0,
+        "position": F.monotonically_increasing_id(),
+        "has_text": line.rlike(r"[^\x00-\x20]"),
+        "header": F.when(~line.rlike('^[" ]*[0-9]'), line),
+    }
+    lines = text.withColumns(about_line).withColumn("fields", F.from_csv(line, types, {"sep": reading.separator}))
     fields = map(_trimmed, schema) if reading.trim and not reading.as_text else schema.names
-    return Delivery(headers, accepted.select(_delivery_id(), *fields))
+    return lines.select(*about_line, "fields.*").select(*about_line, *fields)
+
+
+def _first_lines(parsed: DataFrame, files: list[str]) -> DataFrame:
+    """The `header` of each of `files`, which is empty if the file is or starts with a record."""
+    first = F.min("position").alias("header_position"), F.min_by("header", "position").alias("header")
+    read = parsed.where("in_first_split").groupBy("file", *FILE_FACTS).agg(*first)
+    # The listing spells an empty host with three slashes, and the rows' own paths with one.
+    listed = pa.table({"file": pa.array([file.replace(":///", ":/", 1) for file in files], pa.string())})
+    return read.join(parsed.sparkSession.createDataFrame(listed), "file", "full").fillna({"header": ""})
 
 
 def _delivery_id() -> Column:
@@ -150,24 +174,13 @@ def _delivery_id() -> Column:
     return F.substring_index(from_id_on, "/", 1).try_cast("long").alias("delivery_id")
 
 
-def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `header` of each `file`, picked within the task that reads the file's first split."""
-    return (
-        spark.read.text(list(paths), recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(F.col("_metadata.file_path").alias("file"), *(f"_metadata.{fact}" for fact in FILE_FACTS))
-        .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
-    )
-
-
 def _trimmed(field: T.StructField) -> Column:
     text = F.col(field.name)
     value = empty_to_null(F.trim(text)) if field.dataType == TEXT else parse_integer(text, field.dataType)
     return value.alias(field.name)
 
 
-def write_delivery_files(lines: DataFrame, folder: str, lines_per_block: int = 50_000) -> None:
+def write_delivery_files(lines: DataFrame, folder: str, lines_per_block: int = 50_000, mode: str = "overwrite") -> None:
     """Restore archived lines (`delivery_id`, `line_no`, `line_text`) to the files they were delivered as.
 
     A long file is dealt to the tasks block by block, and each writes its share under a copy of the header.
@@ -190,7 +203,7 @@ def write_delivery_files(lines: DataFrame, folder: str, lines_per_block: int = 5
         .sortWithinPartitions("delivery_id", "line_no")
         # The text writer passes a string's bytes through, whereas the CSV writer would add quoting.
         .select("delivery_id", encoded.cast("string"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "static")
         .partitionBy("delivery_id")
         .text(folder)

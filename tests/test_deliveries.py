@@ -79,3 +79,14 @@ def test_yearly_files_and_folder_of_a_kind_are_read_together(spark, tmp_path):
     assert_same_rows([row[:2] for row in deliveries["persons"].rows.collect()], [(None, 1), (None, 4), (3, 2)])
     with pytest.raises(FileNotFoundError, match="roads"):
         read_bronze(spark, str(tmp_path / "bronze"), str(tmp_path / "headers"), ["roads"])
+
+
+@pytest.mark.concurrent
+def test_files_are_read_only_once_and_those_without_a_header_are_refused(spark, tmp_path):
+    for name, lines in {"good": [PERSONS, "1;a"], "empty": [], "headless": ["2;b", PERSONS, "3;c"]}.items():
+        write_csv(tmp_path / f"files/{name}.csv", lines)
+    delivery = read(spark, tmp_path, "persons")
+    assert not any(file.endswith(".csv") for rows in (delivery.rows, delivery.headers) for file in rows.inputFiles())
+    assert [row[:2] for row in delivery.records.collect()] == [(1, "a")]
+    verdicts = {Path(row.file).stem: row.accepted for row in delivery.headers.collect()}
+    assert verdicts == {"good": True, "empty": False, "headless": False}
