@@ -115,7 +115,8 @@ def safety_equipment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per piece of equipment. Accidents are alike if they share road type, area and kind of collision.
     """
-    return equipment_risk_ratios(wide_persons(clean_tables(spark, data_dir)), ["catr", "agg", "col"])
+    compared = F.col("catu").isin(*codes.OCCUPANTS) & F.col("secu1").isin(codes.NO_EQUIPMENT, codes.BELT, codes.HELMET)
+    return equipment_risk_ratios(wide_persons(clean_tables(spark, data_dir), compared), ["catr", "agg", "col"])
 
 
 def vehicle_category_toll(spark: SparkSession, data_dir: str) -> DataFrame:
