@@ -1,13 +1,13 @@
 """Every query by name. Each takes a session and a data folder and returns a DataFrame."""
 
-from roadtoll.analyses import areas, positions, road_users, severity, timeline
+from roadtoll.analyses import areas, delivered, positions, road_users, severity, timeline
 from roadtoll.models import forecast, rank_intervals, risk_factors, severity_models, speed_limits, typology, zones
-from roadtoll.plans import batch, bronze, flat_tables, gold, revisions, silver, years
+from roadtoll.plans import batch, bronze, flat_tables, gold, revisions, silver, update, years
 from roadtoll.quality import consistency, drift, profiling, repairs, timeliness
-from roadtoll.streaming import live_reports, messages, silver_updates, time_windows
+from roadtoll.streaming import delivery_totals, live_reports, messages, silver_updates, time_windows
 
 SECTIONS = {
-    "Whole batch job": [batch.batch_run, batch.batch_restart],
+    "Whole batch job": [batch.batch_run, batch.batch_restart, delivered.silver_analyses],
     "Delivered files": [
         bronze.bronze_header_check,
         bronze.bronze_load,
@@ -40,6 +40,7 @@ SECTIONS = {
         gold.top_departments,
     ],
     "Later deliveries and corrections": [
+        update.update_run,
         years.year_append,
         revisions.revision_merge,
         revisions.revision_history,
@@ -114,6 +115,7 @@ SECTIONS = {
         messages.stream_outcome_join,
         silver_updates.stream_clean_persons,
         silver_updates.stream_revision_merge,
+        delivery_totals.stream_delivery_run,
     ],
 }
 

@@ -12,10 +12,15 @@ from roadtoll.catalog import QUERIES, SECTIONS
 from roadtoll.plans.batch import BatchJob, RefusedFilesError, run_batch
 from roadtoll.plans.flat_tables import FEED_FILES
 from roadtoll.plans.gold import REPORTS, read_report
+from roadtoll.plans.update import run_update
+from roadtoll.schemas import INPUT_TABLES
 from roadtoll.session import build_session
+from roadtoll.sources.batch_log import no_rows
 from roadtoll.sources.deliveries import SEPARATOR, Reading
 from roadtoll.sources.feed import watch_feed_files
 from roadtoll.sources.scratch import release_scratch, scratch_folder, store
+from roadtoll.sources.tables import align_key
+from roadtoll.streaming.delivery_totals import start_delivery_totals
 from roadtoll.streaming.live_reports import start_reports_from_silver, start_standard_reports
 from roadtoll.streaming.runner import StreamJob
 from roadtoll.streaming.silver_updates import start_person_intake
@@ -42,6 +47,14 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
         read_report(spark, args.gold, name).show(args.rows)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = INPUT_TABLES["accident_revisions"]
+    revisions = spark.read.schema(schema).parquet(args.revisions) if args.revisions else no_rows(spark, schema)
+    held_back = run_update(spark, args.bronze, align_key(revisions), args.silver, args.gold)
+    print("held back")
+    held_back.orderBy("delivery_id", "kind").show(args.rows)
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     BatchJob.on_raw_tables(spark, args.data, args.data).run()
 
@@ -54,6 +67,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _stream_job(spark, args)
     if args.silver:
         start_reports_from_silver(args.silver, job, args.files).wait()
+    elif args.bronze:
+        start_delivery_totals(args.bronze, job).wait().show(args.rows)
     else:
         start_standard_reports(watch_feed_files(spark, args.feed, job.files_per_batch), job).wait()
 
@@ -123,6 +138,13 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--quarantine", help="folder for the rows that cleaning drops")
     batch.set_defaults(run=_batch)
 
+    update = commands.add_parser("update", parents=[showing], help="later deliveries and revisions into stored tables")
+    update.add_argument("bronze", help="folder of newly delivered files")
+    update.add_argument("silver", help="folder of the clean tables")
+    update.add_argument("gold", help="folder of the reports")
+    update.add_argument("--revisions", help="Parquet table of all accident revisions so far")
+    update.set_defaults(run=_update)
+
     prepare = commands.add_parser("prepare", help="store a data folder's clean tables, for its queries to share")
     prepare.add_argument("data", help="folder of input tables; gets the subfolders silver and gold")
     prepare.set_defaults(run=_prepare)
@@ -131,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", help="folder of arriving feed files")
     source.add_argument("--silver", help="folder of clean tables to export and stream")
+    source.add_argument("--bronze", help="folder whose subfolders accidents and persons get delivered files")
     stream.add_argument("--files", type=int, default=FEED_FILES, help="files to export (default: %(default)s)")
     stream.add_argument("--out", required=True, help="folder for checkpoints and published reports")
     stream.set_defaults(run=_stream)
@@ -142,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[showing, streaming], help="run one query on a data folder")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
-    query.add_argument("data", help="folder of input tables")
+    query.add_argument("data", help="folder of input tables, or a silver folder")
     query.add_argument("--out", help="folder for the result and for any tables that the query keeps")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     query.add_argument("--explain", action="store_true", help="print the plan of the result")
@@ -168,5 +191,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{error}\n")
     except KeyboardInterrupt:
         parser.exit(130, "Stopped.\n")
-    # After a failure the scratch folders stay, since the next run may have to finish an update from them.
     release_scratch(spark)

@@ -41,7 +41,7 @@ class BatchJob:
     tables: CleanTables
     fingerprint: str
     silver_dir: str
-    gold_dir: str
+    gold_dir: str | None
     resume: bool = False
 
     @classmethod
@@ -65,7 +65,7 @@ class BatchJob:
 
     def build_gold(self, names: Sequence[str] = tuple(REPORTS)) -> None:
         """Store these reports, from one pass over the stored silver tables."""
-        to_do = self._still_to_do(self.gold_dir, names)
+        to_do = self._still_to_do(self.gold_dir, names) if self.gold_dir else []
         if not to_do:
             return
         tolls = shared_tolls(read_silver(self.spark, self.silver_dir))
@@ -86,16 +86,16 @@ def run_batch(
     spark: SparkSession,
     bronze_dir: str,
     silver_dir: str,
-    gold_dir: str,
+    gold_dir: str | None,
     *,
     resume: bool = False,
     strict: bool = False,
     reading: Reading = AS_PUBLISHED,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the delivered files in `bronze_dir` into the silver tables and the gold reports.
+    """Turn the delivered files in `bronze_dir` into the silver tables and, given a `gold_dir`, the reports.
 
-    A file with a wrong header is left out; with `strict` it stops the job before any table is replaced.
+    A file with a wrong header or none is left out; with `strict` it stops the job before any table is replaced.
 
     Returns the account of raw, kept and dropped rows. It is also logged and stored below `silver_dir/audit`,
     beside the check of each file's header. With `quarantine_dir`, the dropped rows themselves are stored there.
@@ -124,20 +124,24 @@ def _stored_reports(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:
     return side_by_side(spark, partial(read_report, spark, gold_dir), REPORTS)
 
 
+def in_long_form(name: str, report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per row of the report and figure in it: `report`, its up to two keys as text, `metric` and `amount`."""
+    first, second, *_ = [*map(F.col, keys), F.lit(None), F.lit(None)]
+    metrics = [column for column in report.columns if column not in keys]
+    return report.select(
+        F.lit(name).alias("report"),
+        first.cast("string").alias("key1"),
+        second.cast("string").alias("key2"),
+        *(F.col(metric).cast("double") for metric in metrics),
+    ).unpivot(["report", "key1", "key2"], metrics, "metric", "amount")
+
+
 def reports_in_long_form(spark: SparkSession, gold_dir: str) -> DataFrame:
-    """All stored reports as one table, with a row per report, report row and figure."""
-
-    def long_form(name: str, report: DataFrame) -> DataFrame:
-        keys = [F.col(column) for column in report.columns if column in _REPORT_KEYS] + [F.lit(None)]
-        metrics = [column for column in report.columns if column not in _REPORT_KEYS]
-        return report.select(
-            F.lit(name).alias("report"),
-            keys[0].cast("string").alias("key1"),
-            keys[1].cast("string").alias("key2"),
-            *(F.col(metric).cast("double") for metric in metrics),
-        ).unpivot(["report", "key1", "key2"], metrics, "metric", "amount")
-
-    return union_all(long_form(name, report) for name, report in _stored_reports(spark, gold_dir).items())
+    """All stored reports as one table, `in_long_form`."""
+    return union_all(
+        in_long_form(name, report, [column for column in report.columns if column in _REPORT_KEYS])
+        for name, report in _stored_reports(spark, gold_dir).items()
+    )
 
 
 def table_inventory(spark: SparkSession, silver: CleanTables, gold_dir: str) -> DataFrame:

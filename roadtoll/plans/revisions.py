@@ -14,12 +14,11 @@ from roadtoll.functions.measures import sums
 from roadtoll.operators.joins import null_safe_join, salted_join, union_all
 from roadtoll.operators.ranking import sum_so_far, with_running_total
 from roadtoll.plans.cleaning import CleanTables, has_valid_values, tolls, with_derived_columns
-from roadtoll.plans.silver import clean_tables, silver_table
+from roadtoll.plans.silver import clean_tables, fill_from_clean_tables, silver_table
 from roadtoll.schemas import INT, KEY, LONG, TEXT, TIME, schema_of
 from roadtoll.sources.batch_log import BatchLog, ChangeLog
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import read_records
 
 _ORDER = ("issued_at", "revision_id")
@@ -47,9 +46,12 @@ def revisable_table(spark: SparkSession, silver_dir: str) -> ParquetTable:
 
 
 def revisable_copy(spark: SparkSession, data_dir: str, out_dir: str) -> ParquetTable:
-    """A `revisable_table` in `out_dir`, which gets the clean accidents of `data_dir` when first asked for."""
-    table = silver_table(spark, out_dir, "accidents")
-    fill_once(spark, table.path, lambda: table.overwrite(clean_tables(spark, data_dir).accidents()))
+    """A `revisable_table` in `out_dir`, which gets the clean accidents of `data_dir` unless it is finished already.
+
+    `out_dir` may thus be the silver folder that queries read, and they then see the revisions.
+    """
+    table, accidents = silver_table(spark, out_dir, "accidents"), clean_tables(spark, data_dir).accidents()
+    fill_from_clean_tables(spark, data_dir, table.path, lambda: table.overwrite(accidents))
     return revisable_table(spark, out_dir)
 
 
@@ -138,7 +140,7 @@ class RevisableTotals:
     @property
     def _ledger(self) -> ParquetTable:
         schema = schema_of(num_acc=LONG, n_persons=LONG, n_killed=LONG, group=_GROUP)
-        return ParquetTable(self.spark, f"{self.folder}/ledger", schema)
+        return ParquetTable(self.spark, f"{self.folder}/ledger", schema, blocks_of=KEY)
 
     @property
     def _moves(self) -> ChangeLog:
@@ -146,7 +148,7 @@ class RevisableTotals:
         return ChangeLog(self.spark, f"{self.folder}/moves", schema, [KEY])
 
     def latest(self) -> DataFrame:
-        return self.versions.batch(self.versions.batch_ids()[-1])
+        return self.versions.latest()
 
     def create(self, unrevised: CleanTables) -> None:
         """Store the ledger and version 0. This is the only time that persons are read."""
@@ -171,7 +173,7 @@ class RevisableTotals:
         old_group = F.when(never_revised, F.col("group")).otherwise(F.col("applied_group"))
         out_and_in = F.create_map(F.lit(-1), old_group, F.lit(1), "new_group")
         differences = (
-            self._ledger.read()
+            self._ledger.read(near=new_groups)
             .join(new_groups.join(applied, KEY, "left"), KEY)
             .select(F.explode(out_and_in).alias("sign", "group"), *_COUNTS)
             .withColumns({name: F.col(name) * F.col("sign") for name in _COUNTS})
@@ -222,7 +224,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = out_dir or scratch_folder(spark, "gold")
     totals = RevisableTotals(spark, f"{out_dir}/department_weather_totals")
-    fill_once(spark, totals.folder, lambda: totals.create(clean_tables(spark, data_dir)))
+    fill_from_clean_tables(spark, data_dir, totals.folder, lambda: totals.create(clean_tables(spark, data_dir)))
     totals.refresh(read_records(spark, data_dir, "accident_revisions"))
     before = totals.versions.batch(0).toDF("dep", "atm", "n_persons_before", "n_killed_before")
     after = totals.latest().toDF("dep", "atm", "n_persons_after", "n_killed_after")

@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import percent, sums
 from roadtoll.operators.dedup import counted_versions, least_per_key, repeat_rows, versions_of_repeated_keys
-from roadtoll.operators.joins import is_few, union_all
+from roadtoll.operators.joins import union_all
 from roadtoll.plans.cleaning import ONE_ROW_PER_ACCIDENT, CleanTables, fault, is_valid, with_tolls
 from roadtoll.schemas import KEY, KINDS, SILVER
 from roadtoll.session import side_by_side, task_count
 from roadtoll.sources.files import exists, list_files
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.scratch import scratch_folder, store
-from roadtoll.sources.stamps import fingerprint_of, is_built_from
+from roadtoll.sources.stamps import fill_once, fingerprint_of, is_built_from, stamp_of
 from roadtoll.sources.tables import read_records, table_path
 
 log = logging.getLogger(__name__)
 
 
 def silver_table(spark: SparkSession, silver_dir: str, kind: str) -> ParquetTable:
-    """Where a clean table is stored. Accidents have a folder per department."""
-    return ParquetTable(spark, f"{silver_dir}/{kind}", SILVER[kind], "dep" if kind == "accidents" else None)
+    """Where a clean table is stored. Accidents have a folder per department, and in it one per block of numbers."""
+    layout = {"partition_by": "dep", "blocks_of": KEY} if kind == "accidents" else {}
+    return ParquetTable(spark, f"{silver_dir}/{kind}", SILVER[kind], **layout)
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> CleanTables:
@@ -33,23 +34,41 @@ def read_silver(spark: SparkSession, silver_dir: str) -> CleanTables:
 
 
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """The fingerprint of the files of a data folder's four raw tables."""
-    return fingerprint_of(list_files(spark, [table_path(data_dir, kind) for kind in KINDS]))
+    """The fingerprint of the files of a data folder's raw tables."""
+    paths = (table_path(data_dir, kind) for kind in KINDS)
+    return fingerprint_of(list_files(spark, [path for path in paths if exists(spark, path)]))
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
     """The clean tables of a data folder, from which every report and analysis starts.
 
-    They are read from its subfolder `silver` if the batch job has stored them there from the raw tables as
-    these are now. Otherwise the raw tables are cleaned on the way, as far as each query needs.
+    A folder without raw tables may be a silver folder or have one as `silver`. Beside raw tables, `silver` is used
+    if it was stored from them as they are now, whatever updates it has had since. Otherwise the raw tables are
+    cleaned on the way, as far as each query needs.
     """
+    silver_dir = _usable_silver(spark, data_dir)
+    return read_silver(spark, silver_dir) if silver_dir else CleanTables.from_raw(spark, data_dir)
+
+
+def _usable_silver(spark: SparkSession, data_dir: str) -> str | None:
     silver_dir = f"{data_dir}/silver"
+    if not any(exists(spark, table_path(data_dir, kind)) for kind in KINDS):
+        return next((folder for folder in (silver_dir, data_dir) if exists(spark, f"{folder}/accidents")), None)
     if exists(spark, silver_dir):
         fingerprint = raw_fingerprint(spark, data_dir)
         if all(is_built_from(spark, f"{silver_dir}/{kind}", fingerprint) for kind in KINDS):
-            return read_silver(spark, silver_dir)
+            return silver_dir
         log.warning("%s is unfinished or older than the raw tables, so it is not used", silver_dir)
-    return CleanTables.from_raw(spark, data_dir)
+    return None
+
+
+def fill_from_clean_tables(
+    spark: SparkSession, data_dir: str, folder: str, fill: Callable[[], object], *parameters: object
+) -> None:
+    """`fill_once`, for a starting point that follows from the clean tables of `data_dir` and these parameters."""
+    silver_dir = _usable_silver(spark, data_dir)
+    origin = stamp_of(spark, f"{silver_dir}/accidents") if silver_dir else raw_fingerprint(spark, data_dir)
+    fill_once(spark, folder, fill, ", ".join(map(str, [origin or silver_dir, *parameters])))
 
 
 def cleaning_account(raw: Callable[[str], DataFrame], silver: CleanTables) -> DataFrame:
@@ -98,12 +117,16 @@ def write_quarantine(spark: SparkSession, raw: Callable[[str], DataFrame], folde
     return side_by_side(spark, lambda kind: store(dropped_rows(kind, raw(kind)), f"{folder}/{kind}"), KINDS)
 
 
-def accidents_of_department(accidents: DataFrame, persons: DataFrame, dep: str) -> DataFrame:
-    """The department's accidents with their toll. On the stored table only its own folder is read."""
+def accidents_of_department(accidents: DataFrame, tables: CleanTables, dep: str) -> DataFrame:
+    """The department's accidents with their toll. Of the stored `accidents`, only its own folder is read.
+
+    Persons are reduced to the department before they are compared or counted, with any dominant number split.
+    """
     chosen = accidents.where(F.col("dep") == dep).select(KEY, "dep", "com", "date_accident", "heure")
-    if is_few(chosen):
-        # Drops the other departments' persons in the scan. As a shuffle it would gather a dominant accident.
-        persons = persons.join(F.broadcast(chosen.select(KEY)), KEY, "semi")
+    if tables.already_clean:
+        persons = tables.join_persons(tables.persons("grav"), chosen.select(KEY))
+    else:
+        persons = tables.join_persons(tables.with_copies("persons"), chosen.select(KEY)).distinct()
     return with_tolls(chosen, persons, keep_empty=True, counts=["n_persons", "n_killed"])
 
 
@@ -176,4 +199,4 @@ def department_extract(spark: SparkSession, data_dir: str, dep: str = "01") -> D
     """
     tables = clean_tables(spark, data_dir)
     stored = tables.accidents() if tables.already_clean else silver_accidents(spark, data_dir)
-    return accidents_of_department(stored, tables.persons(), dep)
+    return accidents_of_department(stored, tables, dep)

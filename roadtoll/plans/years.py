@@ -9,12 +9,11 @@ from pyspark.sql import types as T
 from roadtoll.functions.measures import sums
 from roadtoll.plans.bronze import read_archived_deliveries
 from roadtoll.plans.cleaning import CleanTables, with_tolls
-from roadtoll.plans.silver import clean_tables
+from roadtoll.plans.silver import clean_tables, fill_from_clean_tables
 from roadtoll.schemas import BOOLEAN, INT, KEY, SILVER
 from roadtoll.session import at_once, side_by_side
 from roadtoll.sources.parquet_table import ParquetTable
 from roadtoll.sources.scratch import scratch_folder
-from roadtoll.sources.stamps import fill_once
 
 _PARTITIONS = {"accidents": "accident_year", "persons": "number_series"}
 
@@ -73,11 +72,11 @@ def year_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the first run in `out_dir`.
     """
     out_dir = out_dir or scratch_folder(spark, "years")
-    history = YearlyHistory(spark, f"{out_dir}/history")
+    history, so_far = YearlyHistory(spark, f"{out_dir}/history"), clean_tables(spark, data_dir)
     deliveries, _ = at_once(
         spark,
         lambda: read_archived_deliveries(spark, data_dir, list(_PARTITIONS)),
-        lambda: fill_once(spark, history.folder, lambda: history.create(clean_tables(spark, data_dir))),
+        lambda: fill_from_clean_tables(spark, data_dir, history.folder, lambda: history.create(so_far)),
     )
     history.add(CleanTables(lambda kind: deliveries[kind].records))
     return history.totals_by_year()

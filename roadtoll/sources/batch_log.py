@@ -34,13 +34,23 @@ class BatchLog:
         prefix = f"{BATCH_ID}="
         names = [name for name in child_names(self.spark, self.path) if name.startswith(prefix)]
         ids = sorted(int(name.removeprefix(prefix)) for name in names)
-        if ids and not exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS"):
+        if ids and not self.has(ids[-1]):
             ids.pop()
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
+    def has(self, batch_id: int) -> bool:
+        return exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
     def batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The last finished batch, or the last one before batch `before`; no rows if there is none."""
+        if before and self.has(before - 1):
+            return self.batch(before - 1)
+        batch_ids = self.batch_ids(before)
+        return self.batch(batch_ids[-1]) if batch_ids else no_rows(self.spark, self.schema)
+
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         batch_ids = self.batch_ids()
@@ -87,9 +97,14 @@ class ChangeLog:
         return self._last_per_key(self._layers(before))
 
     def _layers(self, before: int | None) -> list[DataFrame]:
-        snapshot_id = max(self.snapshots.batch_ids(before), default=-1)
-        later = [self.changes.batch(n) for n in self.changes.batch_ids(before) if n > snapshot_id]
-        return later if snapshot_id < 0 else [self.snapshots.batch(snapshot_id), *later]
+        """Walks back to the last snapshot, so that a running job never lists all that it has written."""
+        layers = []
+        for batch_id in reversed(range(max(self.changes.batch_ids(), default=-1) + 1 if before is None else before)):
+            if self.snapshots.has(batch_id):
+                return [self.snapshots.batch(batch_id), *layers]
+            if self.changes.has(batch_id):
+                layers.insert(0, self.changes.batch(batch_id))
+        return layers
 
     def _last_per_key(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) < 2:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from roadtoll.functions.parsing import empty_to_null
 from roadtoll.schemas import FEED_ROW, INPUT_TABLES
@@ -50,6 +50,12 @@ def write_feed_files(rows: DataFrame, folder: str, mode: str = "overwrite", sour
         write_marker(rows.sparkSession, f"{folder}/{_MULTI_LINE}", "")
 
 
+def feed_file_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer of a stream's feed files. What values will come is not known, so readers are told to expect any."""
+    write_marker(messages.sparkSession, f"{folder}/{_MULTI_LINE}", "")
+    return messages.select(*FEED_ROW.names).writeStream.format("csv").options(**_CSV)
+
+
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the feed files that are in `folder` now."""
     return spark.read.schema(FEED_ROW).options(**_read_options(spark, folder)).csv(folder)

@@ -1,7 +1,7 @@
 """Plain Parquet tables that can be overwritten whole or updated folder by folder."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,26 @@ from pyspark.sql import types as T
 
 from roadtoll.operators.dedup import counted_versions
 from roadtoll.operators.joins import null_safe_join
+from roadtoll.sources.batch_log import no_rows
 from roadtoll.sources.files import child_names, read_marker, write_marker
 from roadtoll.sources.scratch import store, temporary_folder
+from roadtoll.sources.stamps import stamp_of, stamping
+
+BLOCK = "number_block"
+
+# An accident number is a year and a serial of nine digits. A million serials make a block, so there are at most a
+# thousand, and accidents registered at about the same time share one.
+SERIALS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and a single writer.
 
-    `partition_by` names a text or integer column with few values; each value gets its own subfolder. Rows are
-    then shuffled by it before a write, which gives a small folder one file and spreads a dominant one over
-    many tasks. With only a handful of folders, `rebalance` can be turned off to save that shuffle.
+    `partition_by` names a text or integer column with few values; each value gets its own subfolder. `blocks_of`
+    names a column of accident numbers, whose blocks get a further level of folders. Rows are shuffled by folder
+    before a write, which gives a small folder one file and spreads a dominant one over many tasks. With only a
+    handful of folders, `rebalance` can be turned off to save that shuffle.
     """
 
     spark: SparkSession
@@ -28,84 +37,140 @@ class ParquetTable:
     schema: T.StructType
     partition_by: str | None = None
     rebalance: bool = True
+    blocks_of: str | None = None
 
-    def read(self) -> DataFrame:
-        """The stored rows. The schema is given so that a folder `dep=01` is not read as the number 1."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or just the blocks that hold the numbers in `near`. A stopped update reads as finished."""
+        rows = self._read(self.path)
+        if update := self._pending_update():
+            rows = rows.where(~self._in_folders(update["touched"])).union(self._read(self._staged))
+        return self._near(rows, near).drop(BLOCK)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, also the folders that `rows` has nothing for."""
-        self._write(rows, "static")
+        if self._pending_update():
+            write_marker(self.spark, self._pending, "")
+        self._write(self._with_block(rows.select(*self.schema.names)), "static")
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None, version: Sequence[str] = ()
     ) -> None:
         """Replace all stored rows that share `keys` with `changes`. A change that is `deleted` only removes.
 
-        The table must be partitioned, and only folders that gain or lose a row are rewritten. Their new
-        content is staged and noted in the table before any of them is touched, so an update that stops
-        partway is completed by the next one. If keys are unique and the `version` columns tell a row's content,
-        a change that is stored already does not count as one.
+        Only the blocks of the changed numbers are searched, and only folders that gain or lose a row are rewritten.
+        Their new content is first staged with the table, so an update that stops partway is completed by the next
+        one, from any process. If keys are unique and the `version` columns tell a row's content, a change that is
+        stored already does not count as one.
         """
         self._finish_pending_update()
         with temporary_folder(self.spark, "upsert") as folder:
-            changes.write.parquet(f"{folder}/changes")
-            changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
+            changes = store(changes, folder)
             added = (changes if deleted is None else changes.where(~deleted)).select(*self.schema.names)
-            if any(name.startswith(f"{self.partition_by}=") for name in child_names(self.spark, self.path)):
-                self._replace(changes.select(*keys).distinct(), added, version, f"{folder}/staged")
+            if any(not name.startswith(("_", ".")) for name in child_names(self.spark, self.path)):
+                self._replace(changes.select(*keys).distinct(), self._with_block(added), version)
             else:
-                self.overwrite(added)
+                with stamping(self.spark, self.path, stamp_of(self.spark, self.path)):
+                    self.overwrite(added)
 
-    def _replace(self, changed_keys: DataFrame, added: DataFrame, version: Sequence[str], staged: str) -> None:
-        stored, keys = self.read(), changed_keys.columns
-        place = [*keys, self.partition_by, *version]
+    def _replace(self, changed_keys: DataFrame, added: DataFrame, version: Sequence[str]) -> None:
+        everything, keys = self._read(self.path), changed_keys.columns
+        stored, place = self._near(everything, changed_keys), [*keys, *self._levels, *version]
         leaving = null_safe_join(stored.select(*place).distinct(), changed_keys, keys, "semi")
         moves = leaving.union(added.select(*place))
-        touched = self._partition_values(counted_versions(moves).where(F.col("n_rows") == 1) if version else moves)
+        touched = self._folders(counted_versions(moves).where(F.col("n_rows") == 1) if version else moves)
         if not touched:
             return
         updated = null_safe_join(stored, changed_keys, keys, "anti").union(added)
-        emptied = touched - self._partition_values(store(updated.where(self._in_partitions(touched)), staged))
-        write_marker(self.spark, self._pending, json.dumps({"staged": staged, "emptied": list(emptied)}))
+        emptied = touched - self._folders(store(updated.where(self._in_folders(touched)), self._staged))
+        if emptied:
+            remaining = {folder[:1] for folder in (touched | self._folders(everything)) - emptied}
+            emptied = {folder if folder[:1] in remaining else folder[:1] for folder in emptied if folder}
+        update = {"touched": list(touched), "emptied": list(emptied), "stamp": stamp_of(self.spark, self.path)}
+        write_marker(self.spark, self._pending, json.dumps(update))
         self._finish_pending_update()
 
+    @property
+    def _levels(self) -> list[str]:
+        return [name for name in (self.partition_by, self.blocks_of and BLOCK) if name]
+
+    @property
+    def _update_folder(self) -> str:
+        """Inside the table, but beside one without subfolders, which an update replaces whole."""
+        return f"{self.path}/_update" if self._levels else f"{self.path}.update"
+
     @property
     def _pending(self) -> str:
-        return f"{self.path}/_PENDING_UPDATE"
+        return f"{self._update_folder}/_PENDING"
+
+    @property
+    def _staged(self) -> str:
+        return f"{self._update_folder}/staged"
+
+    def _pending_update(self) -> dict:
+        return json.loads(read_marker(self.spark, self._pending) or "{}")
 
     def _finish_pending_update(self) -> None:
-        marker = read_marker(self.spark, self._pending)
-        if not marker:
+        update = self._pending_update()
+        if not update:
             return
-        update = json.loads(marker)
-        self._write(self.spark.read.schema(self.schema).parquet(update["staged"]), "dynamic")
-        for value in update["emptied"]:
-            self._empty_partition(value)
+        with stamping(self.spark, self.path, update["stamp"], blank_first=False):
+            self._write(self._read(self._staged), "dynamic")
+            for folder in update["emptied"]:
+                self._empty_folder(dict(zip(self._levels, folder)))
         write_marker(self.spark, self._pending, "")
+        store(no_rows(self.spark, self.schema), self._staged)
+
+    def _read(self, path: str) -> DataFrame:
+        """The schema is given so that a folder `dep=01` is not read as the number 1."""
+        return self.spark.read.schema(self._stored_schema).parquet(path).select(*self._stored_schema.names)
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema, T.StructField(BLOCK, T.IntegerType())]) if self.blocks_of else self.schema
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        if self._levels and self.rebalance:
+            rows = rows.hint("rebalance", *self._levels)
+        writer = rows.write.partitionBy(self._levels).mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
-    def _empty_partition(self, value: str | int | None) -> None:
+    def _empty_folder(self, values: dict[str, str | int | None]) -> None:
         """A dynamic overwrite passes over folders that get no row, so such a folder is overwritten by name."""
-        table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+        table = self.spark.read.schema(self._stored_schema).option("partitionOverwriteMode", "static")
+        folder = ", ".join(f"{level} = :{level}" for level in values)
         self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({self.partition_by} = :value) SELECT * FROM {{no_rows}}",
-            args={"value": value},
+            f"INSERT OVERWRITE {{table}} PARTITION ({folder}) SELECT * FROM {{no_rows}}",
+            args=values,
             table=table.parquet(self.path),
-            no_rows=self.spark.createDataFrame([], self.schema).drop(self.partition_by).limit(0),
+            no_rows=no_rows(self.spark, self._stored_schema).drop(*values),
         )
 
-    def _partition_values(self, rows: DataFrame) -> set:
-        """One value per folder: no more than Spark's own listing of the table holds."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        if not self.blocks_of:
+            return rows
+        return rows.withColumn(BLOCK, (F.pmod(self.blocks_of, 10**9) / SERIALS_PER_BLOCK).cast("int"))
+
+    def _near(self, stored: DataFrame, numbers: DataFrame | None) -> DataFrame:
+        if numbers is None or not self.blocks_of:
+            return stored
+        blocks = self._with_block(numbers).select(BLOCK).distinct().collect()
+        return stored.where(_is_among(BLOCK, {block for (block,) in blocks}))
+
+    def _folders(self, rows: DataFrame) -> set[tuple]:
+        """The values that name each folder: no more than Spark's own listing of the table holds."""
+        return {tuple(row) for row in rows.select(*self._levels).distinct().collect()}
+
+    def _in_folders(self, folders: Collection[Sequence]) -> Column:
+        if not self._levels:
+            return F.lit(True)
+
+        def name(values: Sequence) -> str:
+            return "/".join("" if value is None else f"={value}" for value in values)
+
+        parts = (F.coalesce(F.concat(F.lit("="), F.col(level).cast("string")), F.lit("")) for level in self._levels)
+        return F.concat_ws("/", *parts).isin([name(values) for values in folders])
+
 
-    def _in_partitions(self, values: set) -> Column:
-        column = F.col(self.partition_by)
-        named = column.isin([value for value in values if value is not None])
-        return named | column.isNull() if None in values else named
+def _is_among(name: str, values: set) -> Column:
+    named = F.col(name).isin([value for value in values if value is not None])
+    return named | F.col(name).isNull() if None in values else named

@@ -1,5 +1,6 @@
 """Notes of finished work, from which a job that is started again knows what it may keep."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roadtoll.sources.files import read_marker, write_marker
 
+log = logging.getLogger(__name__)
+
 _STAMP = "_BUILT_FROM"
 
 
@@ -18,22 +21,35 @@ def fingerprint_of(files: DataFrame) -> str:
 
 
 @contextmanager
-def stamping(spark: SparkSession, table_path: str, fingerprint: str) -> Iterator[None]:
-    """Stamp the table with the fingerprint of its input once the block that writes it has succeeded."""
-    # Blanked first, in case the job stops while the old files are being replaced.
-    write_marker(spark, f"{table_path}/{_STAMP}", "")
+def stamping(spark: SparkSession, table_path: str, fingerprint: str, blank_first: bool = True) -> Iterator[None]:
+    """Stamp the table with the fingerprint of its input once the block that writes it has succeeded.
+
+    The old stamp is blanked first, in case the job stops while the old files are being replaced.
+    """
+    if blank_first:
+        write_marker(spark, f"{table_path}/{_STAMP}", "")
     yield
     write_marker(spark, f"{table_path}/{_STAMP}", fingerprint)
 
 
+def stamp_of(spark: SparkSession, table_path: str) -> str:
+    """The fingerprint of the table's input; empty unless the table was written to the end."""
+    return read_marker(spark, f"{table_path}/{_STAMP}")
+
+
 def is_built_from(spark: SparkSession, table_path: str, fingerprint: str) -> bool:
     """Whether the table was written to the end, and from this input."""
-    return read_marker(spark, f"{table_path}/{_STAMP}") == fingerprint
+    return stamp_of(spark, table_path) == fingerprint
+
 
+def fill_once(spark: SparkSession, folder: str, fill: Callable[[], object], fingerprint: str) -> None:
+    """Call `fill` to write `folder` from the input with this fingerprint, unless it has been written to the end.
 
-def fill_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> None:
-    """Call `fill` to write `folder`, unless an earlier call has done so to the end."""
-    marker = f"{folder}/_FILLED"
-    if not read_marker(spark, marker):
-        fill()
-        write_marker(spark, marker, "yes")
+    Later work builds on the folder, so it is kept even if its input has changed since; that is warned of.
+    """
+    stamp = stamp_of(spark, folder)
+    if not stamp:
+        with stamping(spark, folder, fingerprint):
+            fill()
+    elif stamp != fingerprint:
+        log.warning("%s was made from other input and is kept as it is; use a new folder to start afresh", folder)

@@ -159,17 +159,25 @@ class StreamJob:
         """
         folder = f"{self.folder}/{name}"
         make_folder(self.spark, folder)
+        schema = schema or prepare(no_rows(self.spark, rows.schema), 0).schema
         first = self.each_batch(rows, name, lambda batch, n: prepare(batch, n).write.mode("append").parquet(folder))
+        return self.after(first, lambda: carry_on(file_stream(self.spark).schema(schema).parquet(folder)))
+
+    def after(self, first: StreamingQuery, start_rest: Callable[[], Running]) -> Running:
+        """Start the queries that read what `first` writes: beside it, or once it ends if the job has no interval."""
         try:
             if not self.interval:
                 first.awaitTermination()
-            schema = schema or prepare(no_rows(self.spark, rows.schema), 0).schema
-            rest = carry_on(file_stream(self.spark).schema(schema).parquet(folder))
+            rest = start_rest()
         except BaseException:
             first.stop()
             raise
         return Running([first, *rest.queries], rest.result)
 
+    def write_files(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Write a stream to files in the folder `name`. Spark's log of them lets readers see each row exactly once."""
+        return self._start(writer.option("path", f"{self.folder}/{name}"), name, large_state=False)
+
     def _start(
         self, writer: DataStreamWriter, name: str, large_state: bool, partitions: int | None = None
     ) -> StreamingQuery:

@@ -1,47 +1,32 @@
 """Keeping clean tables up to date as deliveries and revisions arrive."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.plans.bronze import restore_bronze
 from roadtoll.plans.cleaning import clean
 from roadtoll.plans.revisions import apply_decisions, deciding_revisions, revisable_copy, revised_accidents
 from roadtoll.schemas import SILVER
-from roadtoll.sources.batch_log import BATCH_ID, no_rows
-from roadtoll.sources.deliveries import read_delivery
-from roadtoll.sources.feed import file_stream, watch_table
+from roadtoll.sources.feed import watch_table
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import align_key
+from roadtoll.streaming.arrivals import arrived_records, arriving_files, start_restoring
 from roadtoll.streaming.runner import Running, StreamJob
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-_FILES_PER_BATCH = 10_000
-
 
 def start_person_intake(folder: str, job: StreamJob) -> Running:
     """Check and clean the person files that arrive below `folder`, and append new rows to the table `persons`.
 
-    A header can only be checked file by file, so the first stream carries file names, and each batch of them
-    goes through the same reader and rules as in the batch job. A second stream drops rows seen before.
+    Each batch of files goes through the same reader and rules as in the batch job. A second stream drops rows seen
+    before.
     """
-    spark = job.spark
-    reader = file_stream(spark, job.files_per_batch or _FILES_PER_BATCH).format("binaryFile").schema(_FILE_LISTING)
-    arrivals = reader.load(folder, recursiveFileLookup=True).select("path")
 
     def read_and_clean(files: DataFrame, batch_id: int) -> DataFrame:
-        # A batch has a limited number of files. Spark reads paths as patterns, so their names are escaped.
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]
-        if not paths:
-            return no_rows(spark, SILVER["persons"])
-        delivery = read_delivery(spark, "persons", paths, f"{job.folder}/headers/{BATCH_ID}={batch_id}")
-        return clean("persons", delivery.records)
+        return clean("persons", arrived_records(files, "persons", job, batch_id))
 
     def append_new(persons: DataFrame) -> Running:
         return job.append(persons.dropDuplicates(), "persons")
 
-    return job.relay(arrivals, "cleaned_files", read_and_clean, append_new, SILVER["persons"])
+    files = arriving_files(folder, "persons", job)
+    return job.relay(files, "cleaned_files", read_and_clean, append_new, SILVER["persons"])
 
 
 def start_revision_merge(revisions: DataFrame, accidents: ParquetTable, job: StreamJob) -> Running:
@@ -65,8 +50,8 @@ def stream_clean_persons(spark: SparkSession, data_dir: str, job: StreamJob | No
     """
     job = job or StreamJob.in_scratch(spark)
     bronze_dir = f"{job.folder}/bronze"
-    fill_once(spark, bronze_dir, lambda: restore_bronze(spark, data_dir, bronze_dir, ["persons"]))
-    return start_person_intake(f"{bronze_dir}/persons", job).wait()
+    restoring = start_restoring(data_dir, bronze_dir, ["persons"], job)
+    return job.after(restoring, lambda: start_person_intake(f"{bronze_dir}/persons", job)).wait()
 
 
 def stream_revision_merge(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:

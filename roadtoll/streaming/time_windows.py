@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions.measures import toll_counts
 from roadtoll.functions.parsing import start_of_hour
-from roadtoll.plans.silver import clean_tables
+from roadtoll.plans.silver import clean_tables, fill_from_clean_tables
 from roadtoll.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from roadtoll.sources.batch_log import BatchLog, ChangeLog
 from roadtoll.sources.feed import watch_messages
 from roadtoll.sources.files import make_folder
 from roadtoll.sources.parquet_table import ParquetTable
-from roadtoll.sources.stamps import fill_once
 from roadtoll.sources.tables import read_table
 from roadtoll.streaming.runner import Running, StreamJob, first_sightings
 
@@ -150,6 +149,6 @@ def stream_surge_alerts(
     """
     job = job or StreamJob.in_scratch(spark)
     baseline = ParquetTable(spark, f"{job.folder}/baseline", schema_of(dep=TEXT, daily_mean=DOUBLE))
-    tolls = clean_tables(spark, data_dir).accident_tolls(*_DEPARTMENT_DAY)
-    fill_once(spark, baseline.path, lambda: baseline.overwrite(daily_means(tolls, *period)))
+    means = daily_means(clean_tables(spark, data_dir).accident_tolls(*_DEPARTMENT_DAY), *period)
+    fill_from_clean_tables(spark, data_dir, baseline.path, lambda: baseline.overwrite(means), *period)
     return start_surge_alerts(watch_messages(spark, data_dir, job.files_per_batch), baseline.read(), job).wait()

@@ -4,12 +4,12 @@ import pytest
 
 from roadtoll.catalog import QUERIES
 from roadtoll.plain_sql import plain_sql
-from roadtoll.plans.batch import BatchJob, reports_in_long_form, run_batch, table_inventory
+from roadtoll.plans.batch import BatchJob, RefusedFilesError, reports_in_long_form, run_batch, table_inventory
 from roadtoll.plans.silver import clean_tables, read_silver
 from roadtoll.session import side_by_side
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.inspection import parquet_files
-from tests.made_up import accident, awkward_tables, person, write_bronze, write_tables
+from tests.made_up import accident, awkward_tables, person, revision, write_bronze, write_tables
 
 
 @pytest.mark.concurrent
@@ -64,3 +64,28 @@ def test_queries_share_a_stored_silver_layer_while_it_is_current(spark, tmp_path
 
     write_tables(tmp_path, accidents=[accident(1)])
     assert clean_tables(spark, data_dir).accidents().count() == 1
+
+
+@pytest.mark.concurrent
+def test_analyses_run_on_tables_built_from_csv_and_an_empty_file_cannot_replace_them(spark, tmp_path):
+    layers = [str(tmp_path / layer) for layer in ("bronze", "silver", "gold")]
+    persons, roads = [person(1, "a", 2), person(1, "b", 3)], [{"num_acc": 1, "catr": 4}]
+    write_bronze(tmp_path / "bronze", accidents=[accident(1)], roads=roads, persons=persons)
+    run_batch(spark, *layers, strict=True)
+    stored = parquet_files(tmp_path) - parquet_files(tmp_path / "silver/audit")
+
+    (tmp_path / "bronze/usagers.csv").write_text("")
+    with pytest.raises(RefusedFilesError):
+        run_batch(spark, *layers, strict=True)
+    assert stored <= parquet_files(tmp_path)
+    assert QUERIES["department_road_counts"](spark, str(tmp_path)).collect() == [("01", 4, 1)]
+    assert QUERIES["department_weather_mean"](spark, layers[1]).collect() == [("01", 1, 2, 2.5)]
+
+
+@pytest.mark.concurrent
+def test_a_revision_merged_into_the_silver_layer_reaches_the_reports(spark, tmp_path):
+    moved = [revision(1, 1, day=1, dep="03")]
+    data_dir = write_tables(tmp_path, accidents=[accident(1)], persons=[person(1, "a")], accident_revisions=moved)
+    BatchJob.on_raw_tables(spark, data_dir, data_dir).build_silver()
+    QUERIES["revision_merge"](spark, data_dir, f"{data_dir}/silver")
+    assert [row.dep for row in QUERIES["department_ranking"](spark, data_dir).collect()] == ["03"]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from roadtoll.analyses.road_users import safety_equipment_effect
 from roadtoll.analyses.timeline import yearly_trend
 from roadtoll.plans import gold, silver
 from roadtoll.plans.cleaning import CleanTables
@@ -18,7 +19,7 @@ def as_if_large(spark):
 
 
 def test_one_department_is_read_from_its_own_folder(spark, small_dir):
-    scans = re.findall(r"PartitionFilters: .*", plan_of(silver.department_extract(spark, small_dir)))
+    scans = re.findall(r"PartitionFilters: \[.+\]", plan_of(silver.department_extract(spark, small_dir)))
     assert scans and all("= 01" in scan for scan in scans)
 
 
@@ -40,3 +41,19 @@ def test_a_report_on_deaths_reads_only_the_killed(spark, small_dir):
 def test_first_rows_are_picked_before_the_shuffle_too(spark, small_dir):
     for rows in (CleanTables.from_raw(spark, small_dir).accidents(), key_skew_report(spark, small_dir)):
         assert re.search(r"WindowGroupLimit .*, Partial", plan_of(rows, "simple"))
+
+
+@pytest.fixture
+def as_if_many_tasks(monkeypatch):
+    """With this many tasks, the catch-all accident number counts as dominant."""
+    monkeypatch.setattr("roadtoll.operators.joins.task_count", lambda spark: 200)
+
+
+def test_persons_are_reduced_to_the_department_by_a_salted_join_first(spark, small_dir, as_if_many_tasks):
+    plan = plan_of(silver.department_extract(spark, small_dir), "simple")
+    assert "Aggregate" not in re.split(r"Join \[num_acc#\w+, _salt", plan)[1]
+
+
+def test_occupants_are_picked_in_the_scan_below_the_salted_joins(spark, small_dir, as_if_many_tasks):
+    plan = plan_of(safety_equipment_effect(spark, small_dir))
+    assert "_salt" in plan and "In(catu, [1,2])" in plan

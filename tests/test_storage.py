@@ -60,6 +60,8 @@ def test_an_upsert_that_stops_while_replacing_a_folder_loses_no_row(spark, table
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "_write", lose_a_folder)
         table.upsert(spark.createDataFrame([(1, "02")], SCHEMA), ["key"])
+    assert_same_rows(table.read().collect(), [(1, "02"), (2, "02"), (3, "02"), (4, None), (5, "05")])
+    assert all(str(tmp_path) in file for file in table.read().inputFiles())
     table.upsert(spark.createDataFrame([(6, "05")], SCHEMA), ["key"])
     assert_same_rows(table.read().collect(), [(1, "02"), (2, "02"), (3, "02"), (4, None), (5, "05"), (6, "05")])
 
@@ -100,14 +102,13 @@ def test_a_marker_without_its_line_end_counts_as_missing(spark, tmp_path):
     assert read_marker(spark, str(tmp_path / "_MARKER")) == ""
 
 
-@pytest.mark.concurrent
-def test_a_folder_is_filled_again_only_after_a_failure(spark, tmp_path):
+def test_a_folder_is_filled_again_only_after_a_failure_and_other_input_is_warned_of(spark, tmp_path, caplog):
     calls = []
     with pytest.raises(IndexError):
-        fill_once(spark, str(tmp_path), calls.pop)
-    for _ in range(2):
-        fill_once(spark, str(tmp_path), lambda: calls.append("filled"))
-    assert calls == ["filled"]
+        fill_once(spark, str(tmp_path), calls.pop, "input")
+    for fingerprint in ("input", "input", "other input"):
+        fill_once(spark, str(tmp_path), lambda: calls.append("filled"), fingerprint)
+    assert calls == ["filled"] and len(caplog.messages) == 1
 
 
 @pytest.mark.concurrent

@@ -11,14 +11,14 @@ from pyspark.errors import StreamingQueryException
 from roadtoll.catalog import QUERIES
 from roadtoll.plain_sql import plain_sql
 from roadtoll.sources.feed import watch_feed_files, watch_messages
-from roadtoll.streaming import live_reports, messages, silver_updates, time_windows
+from roadtoll.streaming import delivery_totals, live_reports, messages, silver_updates, time_windows
 from roadtoll.streaming.runner import Running, StreamJob
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.inspection import parquet_files
 from tests.made_up import NOON, add_file, message, write_csv, write_tables
 
-GROWING = ("person_feed", "outcome_notices", "accident_revisions")
+GROWING = ("person_feed", "outcome_notices", "accident_revisions", "delivery_lines")
 FEED_HEADER = "num_acc,dep,atm,date_accident,heure,grav"
 
 
@@ -37,6 +37,7 @@ def forget_last_commits(job_folder: Path) -> None:
             (commits / name).unlink()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "name",
     [
@@ -50,6 +51,10 @@ def forget_last_commits(job_folder: Path) -> None:
         "stream_sliding_week",
         "stream_report_bursts",
         "stream_dedup",
+        "stream_by_department",
+        "stream_by_weather",
+        "stream_clean_persons",
+        "stream_delivery_run",
     ],
 )
 def test_a_broken_run_ends_like_an_unbroken_one(spark, tmp_path, name):
@@ -173,3 +178,19 @@ def test_person_files_are_checked_and_each_row_is_appended_once(spark, tmp_path)
         assert_same_rows(running.catch_up().select("num_acc", "id_usager").collect(), [(1, "a"), (2, "c")])
     finally:
         running.stop()
+
+
+@pytest.mark.concurrent
+def test_persons_wait_for_their_accident_and_move_with_it(spark, tmp_path):
+    def totals_after(name: str, **tables: list[dict]) -> list:
+        forget_last_commits(tmp_path)
+        for kind in ("accidents", "persons"):
+            lines = [made_up.header_line(kind), *(made_up.csv_line(kind, row) for row in tables.get(kind, []))]
+            write_csv(tmp_path / f"bronze/{kind}/{name}.csv", lines)
+        job = StreamJob(spark, str(tmp_path))
+        return delivery_totals.start_delivery_totals(f"{tmp_path}/bronze", job).wait().collect()
+
+    killed, unhurt = made_up.person(1, "a", 2), made_up.person(1, "b")
+    assert totals_after("first", persons=[killed]) == []
+    assert totals_after("second", accidents=[made_up.accident(1, dep="02")], persons=[killed]) == [("02", 1, 1, 1, 1)]
+    assert totals_after("third", accidents=[made_up.accident(1, dep="01")], persons=[unhurt]) == [("01", 1, 1, 2, 1)]

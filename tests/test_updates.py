@@ -6,12 +6,13 @@ import pytest
 
 from roadtoll.plans.cleaning import CleanTables
 from roadtoll.plans.revisions import RevisableTotals, gold_refresh, revision_history, revision_merge
+from roadtoll.plans.silver import read_silver
+from roadtoll.plans.update import update_run
 from roadtoll.plans.years import YearlyHistory
+from roadtoll.sources.parquet_table import SERIALS_PER_BLOCK, ParquetTable
 from tests.comparison import assert_same_rows
 from tests.inspection import parquet_files
-from tests.made_up import accident, person, revision, write_tables
-
-pytestmark = pytest.mark.concurrent
+from tests.made_up import accident, csv_line, header_line, person, revision, write_tables
 
 HISTORY = {
     "accidents": [accident(1, dep="01"), accident(2, dep="02"), accident(3, dep="03")],
@@ -28,6 +29,7 @@ REVISIONS = [
 ]
 
 
+@pytest.mark.concurrent
 def test_the_last_usable_revision_decides_and_merging_twice_changes_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **HISTORY, accident_revisions=REVISIONS * 2)
     for _ in range(2):
@@ -36,6 +38,7 @@ def test_the_last_usable_revision_decides_and_merging_twice_changes_nothing(spar
     assert {folder.name for folder in tmp_path.glob("out/accidents/dep=*")} == {"dep=03", "dep=04"}
 
 
+@pytest.mark.concurrent
 def test_a_later_merge_rewrites_only_the_departments_of_its_new_revisions(spark, tmp_path):
     def merged(revisions: list[dict]) -> list:
         data_dir = write_tables(tmp_path / "data", **HISTORY, accident_revisions=revisions)
@@ -48,6 +51,7 @@ def test_a_later_merge_rewrites_only_the_departments_of_its_new_revisions(spark,
     assert untouched and parquet_files(tmp_path / "accidents/dep=04") == untouched
 
 
+@pytest.mark.concurrent
 def test_versions_follow_each_other_without_gaps(spark, tmp_path):
     data_dir = write_tables(tmp_path, **HISTORY, accident_revisions=REVISIONS * 2)
     versions = revision_history(spark, data_dir).where("num_acc = 1")
@@ -56,6 +60,7 @@ def test_versions_follow_each_other_without_gaps(spark, tmp_path):
     assert_same_rows(versions.select("version_no", "valid_from", "valid_to", "dep").collect(), expected)
 
 
+@pytest.mark.concurrent
 def test_totals_follow_revisions_that_come_in_lots_again_and_out_of_order(spark, tmp_path):
     totals = RevisableTotals(spark, f"{tmp_path}/out/department_weather_totals")
 
@@ -73,6 +78,7 @@ def test_totals_follow_revisions_that_come_in_lots_again_and_out_of_order(spark,
     assert_same_rows(refreshed(later), [("03", 3, 1), ("04", 1, 0)])
 
 
+@pytest.mark.concurrent
 def test_a_delivery_replaces_its_accidents_and_leaves_other_years_alone(spark, tmp_path):
     old, moved, kept, new = 2019_000_000_001, 2021_000_000_001, 2022_000_000_002, 2023_000_000_001
 
@@ -92,3 +98,40 @@ def test_a_delivery_replaces_its_accidents_and_leaves_other_years_alone(spark, t
         expected = [(2019, 1, 0, 1, 0), (2022, 2, 1, 2, 1), (2023, 1, 1, 0, 0)]
         assert_same_rows(history.totals_by_year().collect(), expected)
     assert len(untouched) == 2 and untouched <= parquet_files(tmp_path)
+
+
+@pytest.mark.concurrent
+def test_revisions_in_every_department_leave_most_files_alone(spark, tmp_path):
+    accidents = [accident(block * SERIALS_PER_BLOCK + n, dep=f"0{n % 4}") for block in range(10) for n in range(4)]
+    revision_merge(spark, write_tables(tmp_path / "data", accidents=accidents), str(tmp_path))
+    before = set(tmp_path.glob("accidents/dep=*/*/*.parquet"))
+    revisions = [revision(n, n * SERIALS_PER_BLOCK + n, 1, withdrawn=n == 0, dep=f"0{n}", atm=5) for n in range(4)]
+    data_dir = write_tables(tmp_path / "data", accidents=accidents, accident_revisions=revisions)
+    assert_same_rows(revision_merge(spark, data_dir, str(tmp_path)).groupBy("atm").count().collect(), [(1, 36), (5, 3)])
+    assert (len(before), len(before & parquet_files(tmp_path))) == (40, 36)
+
+
+def test_an_update_holds_back_incomplete_deliveries_and_can_be_run_again_after_a_stop(spark, tmp_path, monkeypatch):
+    def file(delivery_id: int, kind: str, *rows: dict, header: str | None = None) -> list[dict]:
+        texts = enumerate([header or header_line(kind), *(csv_line(kind, row) for row in rows)], start=1)
+        return [dict(delivery_id=delivery_id, kind=kind, line_no=number, line_text=text) for number, text in texts]
+
+    def stop_halfway(table, rows, mode, write=ParquetTable._write):
+        write(table, rows if mode == "static" else rows.limit(0), mode)
+        if mode == "dynamic":
+            raise OSError("made-up failure")
+
+    lines = file(1, "accidents", accident(1, dep="05"), accident(3, dep="06")) + file(1, "persons", person(1, "z", 2))
+    lines += file(1, "roads", {"num_acc": 1}) + file(1, "vehicles", {"num_acc": 1})
+    lines += file(2, "accidents", accident(7)) + file(2, "roads") + file(2, "persons", person(3, "y"), header="wrong")
+    data_dir = write_tables(tmp_path / "data", **HISTORY, accident_revisions=REVISIONS, delivery_lines=lines)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "_write", stop_halfway)
+        update_run(spark, data_dir, str(tmp_path))
+
+    figures = update_run(spark, data_dir, str(tmp_path))
+    ranking = figures.where("report = 'department_ranking' AND metric = 'nb_usagers'")
+    assert_same_rows(ranking.select("key1", "amount").collect(), [("03", 1.0), ("04", 1.0), ("06", 1.0)])
+    assert {row.id_usager for row in read_silver(spark, f"{tmp_path}/silver").persons().collect()} == set("zcde")
+    faults = [(2, "roads", "empty"), (2, "vehicles", "missing"), (2, "persons", "refused")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/silver/audit/held_back").collect(), faults)
