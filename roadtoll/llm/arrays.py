@@ -8,11 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take up to about a hundred times the text they describe.
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about a megabyte, which bounds a task's memory whatever its batches hold."""
+    """Runs of whole texts of about half a megabyte, which bounds a task's memory whatever its batches hold."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadtoll.llm.arrays import as_rows, chunks, odd_factors, offsets_of, run_starts, scramble
 from roadtoll.llm.linking import LINKS, linked_components, spanning_links
 from roadtoll.llm.pairing import compare_in_tiles, compare_texts
-from roadtoll.llm.rows import one_per_key
+from roadtoll.llm.rows import one_per_key, use_small_batches
 from roadtoll.llm.words import shingles_by_text
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
@@ -110,6 +110,7 @@ def signatures(texts: DataFrame, hashing: MinHashing) -> DataFrame:
             for part in chunks(batch["text"]):
                 yield pa.record_batch({"id": batch["id"][part], **_sign(batch["text"][part], hashing)})
 
+    use_small_batches(texts.sparkSession)
     schema = "id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
     return texts.select("id", "text").mapInArrow(sign, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import chunks, odd_factors, ranges
 from roadtoll.llm.pairing import compare_texts
-from roadtoll.llm.rows import one_per_key
+from roadtoll.llm.rows import one_per_key, use_small_batches
 from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
 from roadtoll.sources.scratch import materialize
 
@@ -135,6 +135,7 @@ def compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                         }
                     )
 
+    use_small_batches(texts.sparkSession)
     return texts.select("id", "text").mapInArrow(windows_of, "min_hash long, id long, first long, last long")
 
 

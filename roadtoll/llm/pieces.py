@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import chunks, cut_bytes, flat_bytes, offsets_of
 from roadtoll.llm.lattice import Vocabulary, sample_pieces
+from roadtoll.llm.rows import use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -39,6 +40,7 @@ def encode(
     Every row stays, and repeated rows get equal ids. A null key is a key like any other. A null text gives null
     ids and an empty one no ids; both count as lossless. Columns of the three names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("ids array<int>, lossless boolean")

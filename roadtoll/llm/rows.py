@@ -1,13 +1,25 @@
-"""Choosing the rows that an operator works on."""
+"""Choosing the rows that an operator works on, and how many of them reach Python at once."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.operators.dedup import least_per_key
 from roadtoll.sources.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 2 MB at a time, unless the session has made its own choice.
+
+    Spark's default of 64 MB is held several times over by every task, outside the heap. The setting is read when
+    a result is computed, so it has to stay in place; it changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """The least row of each non-null `key`. The other columns are shuffled only if some key does repeat."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadtoll.llm.arrays import chunks
 from roadtoll.llm.lexicon import SEPARATORS, Lexicon, learn_lexicon
 from roadtoll.llm.minhash import MinHashing, signatures
-from roadtoll.llm.rows import bounded_sample, one_per_key
+from roadtoll.llm.rows import bounded_sample, one_per_key, use_small_batches
 from roadtoll.llm.segments import ExtremeValues, maximal_segments
 from roadtoll.llm.words import split_words, word_spans
 from roadtoll.sources.scratch import materialize
@@ -73,6 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p: float = 0.01, t
     Only the text is looked at, every row stays, and equal texts score alike. A null or empty text has no passages
     and the lowest score. Columns of the two names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     scanned = docs.withColumn("passages", _scan(model.lexicon, F.col(text), F.lit(None).cast("int")))
     scan = F.col("passages")
 

@@ -29,7 +29,7 @@ def test_every_text_comes_back_unchanged(spark, vocabulary):
     generator = random.Random(0)
     # Deliberately garbled text, made up for the test.
     noise = ["".join(chr(generator.randrange(limit)) for _ in range(300)) for limit in (0x80, 0x500, 0xD800)]
-    awkward = [" ", "  two  spaces ", "mark ▁ itself", "<s> <0x41> <unk>", "ﬁ１²\x00\r\n\t", "日本語 😀 𝔘", "a" * 20_000]
+    awkward = [" ", "  two  gaps ", "a ▁ mark", "<s> <0x41> <unk>", "ﬁ１²\x00\r\n\t", "日本語 😀 𝔘", "a" * 20_000]
     texts = [None, "", *awkward, *noise, prose(200_000, "long")]
     encoded = encode(spark.createDataFrame(enumerate(texts), DOCS), vocabulary)
     rows = sorted(decode(encoded, vocabulary, text="decoded").collect())
