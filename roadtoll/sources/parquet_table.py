@@ -137,7 +137,7 @@ class ParquetTable:
     def _empty_folder(self, values: dict[str, str | int | None]) -> None:
         """A dynamic overwrite passes over folders that get no row, so such a folder is overwritten by name."""
         table = self.spark.read.schema(self._stored_schema).option("partitionOverwriteMode", "static")
-        folder = ", ".join(f"{level} = :{level}" for level in values)
+        folder = ", ".join(f"{level} = :{level}" if level in values else level for level in self._levels)
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({folder}) SELECT * FROM {{no_rows}}",
             args=values,
