@@ -20,10 +20,15 @@ from roadtoll.llm.arrays import chunks, odd_factors, ranges
 from roadtoll.llm.pairing import compare_texts
 from roadtoll.llm.rows import one_per_key, use_small_batches
 from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
+from roadtoll.operators.joins import union_all
 from roadtoll.sources.scratch import materialize
 
 _STRETCHES_AT_ONCE = 4096
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}))
+_TESTED = ["id", "other", "first", "last", "fingerprint", "ends", "wider_ends"]
+
+# With this many min-hashes that further documents hold, a stretch may have been led away from its source.
+_CROWDED_HASHES = 2
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,9 @@ def remove_repeated_passages(
 
     Windows are joined only with the earliest holder of their min-hash, so a passage in a million documents costs
     a million tests. A stretch whose min-hashes have further holders, and which that test does not settle, is then
-    matched by a fingerprint of all its shingles. No exact repeat is therefore ever missed.
+    matched by a fingerprint of all its shingles, so no exact repeat is ever missed. It is also tested against the
+    earliest such stretch that begins and ends as it does. That finds a copy with a word changed, added or dropped
+    even where all its phrases occur piecemeal in earlier documents, as they do in a very large corpus.
 
     Words are the runs between ASCII white space, with A to Z lower-cased, and texts are taken whole. Null, empty
     and short texts come back unchanged, as do repeats within one text. Rows without a key are left out, and rows
@@ -103,15 +110,15 @@ def repeated_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     windows = compact_windows(texts, search)
     holders = windows.groupBy("min_hash").agg(F.min("id").alias("other"), F.count("*").alias("n_holders"))
     collisions = windows.join(materialize(holders.where(F.col("n_holders") > 1), "holders"), "min_hash")
-    schema = "id long, other long, first long, last long, fingerprint long"
-    tested = compare_texts(_candidates(collisions, search), texts, partial(_test_candidates, search), schema)
-    tested = materialize(tested, "tested-stretches")
+    schema = ", ".join(f"{name} long" for name in _TESTED)
+    test = partial(compare_texts, texts=texts, compare=partial(_test_candidates, search), schema=schema)
+    tested = materialize(test(_candidates(collisions, search)), "tested-stretches")
 
     unsettled = tested.where(F.col("other") == F.col("id")).drop("other")
     earliest = unsettled.groupBy("fingerprint").agg(F.min("id").alias("other"), F.max("id").alias("latest"))
     earliest = materialize(earliest.where(F.col("other") < F.col("latest")).drop("latest"), "earliest-stretches")
-    matched = tested.unionByName(unsettled.join(earliest, "fingerprint"))
-    return materialize(matched.where(F.col("other") < F.col("id")).drop("fingerprint"), "repeats")
+    matched = union_all([tested, unsettled.join(earliest, "fingerprint"), test(_alike_at_both_ends(unsettled))])
+    return materialize(matched.where(F.col("other") < F.col("id")).select("id", "other", "first", "last"), "repeats")
 
 
 def compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -169,7 +176,8 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
     closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
     along_text = Window.partitionBy("id", "other").orderBy("at")
-    enough = F.when(other == own, search.n_hashes - search.min_collisions + 1).otherwise(search.min_collisions)
+    crowded = min(_CROWDED_HASHES, search.n_hashes - search.min_collisions + 1)
+    enough = F.when(other == own, crowded).otherwise(search.min_collisions)
     return (
         collisions.where((other != own) | (F.col("n_holders") > 2))
         .repartition("id")
@@ -187,13 +195,28 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _alike_at_both_ends(unsettled: DataFrame) -> DataFrame:
+    """`_candidates` from the stretches that differ from the earliest with the same first and last shingle."""
+    keyed = unsettled.select("id", "first", "fingerprint", F.explode(F.array("ends", "wider_ends")).alias("ends"))
+    holder = F.struct(F.col("id").alias("other"), F.col("fingerprint").alias("other_fingerprint"))
+    earliest = keyed.groupBy("ends").agg(F.min(holder).alias("holder"), F.max("id").alias("latest"))
+    earliest = earliest.where(F.col("holder.other") < F.col("latest")).select("ends", "holder.*")
+    return (
+        keyed.join(materialize(earliest, "earliest-ends"), "ends")
+        .where((F.col("other") < F.col("id")) & (F.col("other_fingerprint") != F.col("fingerprint")))
+        .groupBy("id", "other")
+        .agg(F.collect_set("first").alias("firsts"))
+        .withColumn("lengths", F.array_repeat(F.lit(1), F.size("firsts")))
+    )
+
+
 def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], texts: pa.Array) -> pa.Table:
-    """The runs of stretches that prove similar, and a fingerprint for each crowded one that does not."""
+    """The runs of stretches that prove similar, and the fingerprint and ends of each crowded one that does not."""
     shingles_of = dict(zip(ids, shingles_by_text(texts, search.shingle_words)))
     in_order = pairs.sort_by([("id", "ascending"), ("other", "ascending")]).to_pylist()
     found = []
     for own, candidates in groupby(in_order, itemgetter("id")):
-        fingerprints = _fingerprints(shingles_of[own], search.width)
+        fingerprints, ends = _fingerprints(shingles_of[own], search.width), _ends(shingles_of[own], search.width)
         settled = np.zeros(len(fingerprints), bool)
         for candidate in candidates:
             other, stretches = candidate["other"], ranges(np.array(candidate["firsts"]), candidate["lengths"])
@@ -204,8 +227,14 @@ def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], tex
                 settled |= similar
                 bounds = np.flatnonzero(np.diff(similar, prepend=False, append=False))
                 first, last = bounds[0::2], bounds[1::2] - 1
-            found.append(np.broadcast_arrays(own, other, first, last, fingerprints[first]))
-    return pa.table(list(np.hstack(found)), ["id", "other", "first", "last", "fingerprint"])
+            found.append(np.broadcast_arrays(own, other, first, last, fingerprints[first], *ends[:, first]))
+    return pa.table(list(np.hstack(found)), _TESTED)
+
+
+def _ends(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Each stretch's first shingle hashed with its last, and with the next, which is the last if a word is dropped."""
+    closing = np.stack([shingles[width - 1 :], np.append(shingles[width:], shingles[-1])])
+    return (shingles[: 1 - width] * odd_factors(1) + closing).view(np.int64)
 
 
 def _fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:

@@ -89,3 +89,15 @@ def test_repeated_rows_null_keys_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     assert deduplicated(spark, []) == []
+
+
+def test_near_copies_are_found_though_earlier_documents_hold_all_their_phrases(spark):
+    quoted = words(98, "quoted")
+    quotes = [" ".join(quoted[max(start, 0) : start + 12]) for start in range(-6, 93, 2)]
+    texts = [f"{prose(50, f'before {n}')} {quote} {prose(50, f'after {n}')}" for n, quote in enumerate(quotes)]
+    source = len(texts)
+    for middle in ([quoted[49]], ["changed"], ["added", quoted[49]], []):
+        texts.append(" ".join([*quoted[:49], *middle, *quoted[50:]]))
+    found = sorted(remove_repeated_passages(spark.createDataFrame(enumerate(texts), DOCS)).collect())
+    assert [row.text for row in found[: source + 1]] == texts[: source + 1]
+    assert all(source in row.source_ids and len(row.text.split()) <= 12 for row in found[source + 1 :])
