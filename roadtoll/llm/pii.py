@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roadtoll.llm.feistel import let, permute
 from roadtoll.llm.pii_formats import FORMATS, Format, interleaved
 
-# A value is no part of a longer word or dotted number, though a time may follow a date.
-_BEFORE = r"(?<![\p{L}\p{N}])(?<!\d\.)"
-_AFTER = r"(?:(?![\p{L}\p{N}]|\.\d)|(?=T\d\d:))"
+# A value is no part of a longer word or dotted number, though a time may follow a date. Only letters that have a
+# case make such a word: Chinese or Thai text sets no space before a value.
+_BEFORE = r"(?<![\p{LC}\p{N}])(?<!\d\.)"
+_AFTER = r"(?:(?![\p{LC}\p{N}]|\.\d)|(?=T\d\d:))"
 
 # No value does without one of these, and most texts are spared the full search by lacking them.
 _TELLTALE = "[0-9@]"

@@ -50,13 +50,19 @@ def _with_numbers(value: Column, numbers: Column) -> Column:
     return interleaved(F.split(value, r"\d+"), padded)
 
 
+def _small_letters(first: str, last: str) -> str:
+    """The small letters from `first` to `last` that have a capital of their own."""
+    characters = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(one for one in characters if one.upper() != one and one.upper().lower() == one)
+
+
 class Email(Format):
-    """Letters become letters and digits digits, whatever their case. Signs and the top-level domain stay."""
+    """Digits and Latin, Greek and Cyrillic letters become others of their kind. Signs and the top-level domain stay."""
 
     kind = "email"
-    pattern = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+    pattern = r"[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+@(?:[\p{LC}\p{N}-]{1,63}+\.){1,8}\p{LC}{2,24}"
 
-    _ALPHABETS = string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
+    _ALPHABETS = string.digits, *(_small_letters(*ends) for ends in ("az", "àý", "āž", "άώ", "аџ"))
 
     def radices(self, value: Column) -> Column:
         return F.transform(self._characters(value), lambda one: F.length(self._alphabet(one)))
@@ -83,7 +89,7 @@ class PaymentCard(Format):
     """Valid by Luhn's check, as is its pseudonym. The first digit, which names the network, stays."""
 
     kind = "card"
-    pattern = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    pattern = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|[7-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})"
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn_sum(_numbers(value)) % 10 == 0
@@ -102,11 +108,25 @@ class PaymentCard(Format):
         return F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda total, term: total + term)
 
 
+# The countries whose IBAN ends in a full group of four, by its length. A word in capitals after it is no part of it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
+
+
 class BankAccount(Format):
     """An IBAN, valid modulo 97, as is its pseudonym. Its letters stay."""
 
     kind = "iban"
-    pattern = r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+
+    _LAYOUTS = (
+        *(rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{size // 4 - 1}}}" for size, countries in _IBAN_COUNTRIES.items()),
+        r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    )
+    pattern = rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_LAYOUTS)})"
 
     def is_valid(self, value: Column) -> Column:
         return self._remainder(value) == 1

@@ -90,3 +90,18 @@ def test_repeated_rows_clashing_columns_and_no_rows_in_a_plan_without_python(spa
     assert first == second and (first.n_pii, first.pii_kinds) == (1, ["ip"])
     assert not re.search("EvalPython|Arrow|Exchange", plan_of(result, "simple"))
     assert replaced(spark, []) == []
+
+
+def test_what_stands_around_a_value_neither_hides_it_nor_changes_its_pseudonym(spark):
+    values = ["BE68 5390 0754 7034", "ES9121000418450200051332", "9792 0000 0000 0003", "jo@example.org", "192.0.2.10"]
+    surroundings = ["{}", "IBAN {} BIC", "请联系{}谢谢"]
+    found = replaced(spark, [around.format(value) for around in surroundings for value in values])
+    alone = [row.text for row in found[: len(values)]]
+    assert set(alone).isdisjoint(values)
+    assert [row.text for row in found] == [around.format(value) for around in surroundings for value in alone]
+
+
+def test_names_in_other_alphabets_are_replaced_within_their_alphabet(spark):
+    names = {"Иванов": "[Ѐ-Я][а-џ]{5}", "μαρία": "[ά-ώ]{5}", "żłśćę": "[ā-ž]{5}"}
+    for (name, alphabet), row in zip(names.items(), replaced(spark, [f"{name}@example.org" for name in names])):
+        assert name not in row.text and re.fullmatch(rf"{alphabet}@[a-z]{{7}}\.org", row.text)
