@@ -22,8 +22,8 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
 
     Each value is permuted under `secret` among the valid values of its format. Equal values thus get equal
     pseudonyms in every document, however they are spaced, and different ones stay different, with no table of values
-    and no shuffle. Numbers that fail their check are left alone. Whoever has the secret can undo the permutation,
-    and it shows in query plans, so guard event logs as you guard it.
+    and no shuffle. Numbers that fail their check are left alone, as are e-mail addresses in scripts without capitals.
+    Whoever has the secret can undo the permutation, and it shows in query plans, so guard event logs as you guard it.
 
     Every row stays, and repeated rows change alike. A null or empty text is unchanged and has no values. Columns of
     the two names are replaced.
