@@ -10,12 +10,16 @@ from roadtoll.plans.silver import clean_tables
 from roadtoll.sources.tables import read_table
 
 
-def forecast_year(accidents: DataFrame, departments: DataFrame, year: int, years_learned: int) -> DataFrame:
+def forecast_year(
+    accidents: DataFrame, departments: DataFrame, year: int, years_learned: int, estimate: str = "median"
+) -> DataFrame:
     """Per region and day of `year`: the true count, and a forecast from the `years_learned` years before.
 
     The expected count is the region's daily mean times nationwide factors for the weekday and the month. The
-    forecast is the median of a Poisson count with that mean, which minimises the absolute error.
+    forecast is the "median" of a Poisson count with that mean, or the "mean" itself, as `estimate` says.
     """
+    if estimate not in ("median", "mean"):
+        raise ValueError('estimate must be "median" or "mean"')
     counts = accidents.groupBy("dep", F.col("date_accident").alias("calendar_date")).count()
     regional = departments.join(counts, "dep", "left").select(
         "region_code", "calendar_date", F.col("count").alias("n_accidents")
@@ -32,10 +36,11 @@ def forecast_year(accidents: DataFrame, departments: DataFrame, year: int, years
     })
     season = F.col("weekday_mean") * F.col("month_mean")
     expected = past_mean(n_accidents, "region_code") * F.try_divide(season, past_mean(season, "region_code"))
+    forecast = _poisson_median(F.col("expected")) if estimate == "median" else F.zeroifnull("expected")
     return (
         means.withColumn("expected", expected)
         .where(F.year("calendar_date") == year)
-        .select(*regional.columns, _poisson_median(F.col("expected")).alias("forecast"))
+        .select(*regional.columns, forecast.alias("forecast"))
     )
 
 
@@ -44,10 +49,13 @@ def _poisson_median(mean: Column) -> Column:
     return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")
 
 
-def daily_forecast(spark: SparkSession, data_dir: str, year: int = 2022, years_learned: int = 3) -> DataFrame:
+def daily_forecast(
+    spark: SparkSession, data_dir: str, year: int = 2022, years_learned: int = 3, estimate: str = "median"
+) -> DataFrame:
     """The accidents to plan for in each region on each day of `year`, going by the years before it.
 
-    The true count stands beside the forecast.
+    The true count stands beside the forecast. The `estimate` "median" errs least on a single day, but is 0 where
+    accidents are rare. Take "mean" for forecasts that add up over days or regions.
     """
     accidents = clean_tables(spark, data_dir).accidents("dep", "date_accident")
-    return forecast_year(accidents, read_table(spark, data_dir, "departments"), year, years_learned)
+    return forecast_year(accidents, read_table(spark, data_dir, "departments"), year, years_learned, estimate)

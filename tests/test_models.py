@@ -59,6 +59,11 @@ def test_forecast_beats_the_same_weekday_a_year_before(spark, medium_dir):
     assert (days.n_accidents - days.forecast).abs().mean() <= 0.8 * (days.n_accidents - naive).abs().mean()
 
 
+def test_mean_forecasts_add_up_where_accidents_are_rare(spark, medium_dir):
+    days = frame(daily_forecast(spark, medium_dir, estimate="mean"))
+    assert days.forecast.sum() == pytest.approx(days.n_accidents.sum(), rel=0.15)
+
+
 # For each model: the SQL for the columns that are facts, and a check of those that are predictions.
 SOUNDNESS = {
     fatality_model: (
