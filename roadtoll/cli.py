@@ -22,7 +22,7 @@ from roadtoll.sources.scratch import release_scratch, scratch_folder, store
 from roadtoll.sources.tables import align_key
 from roadtoll.streaming.delivery_totals import start_delivery_totals
 from roadtoll.streaming.live_reports import start_reports_from_silver, start_standard_reports
-from roadtoll.streaming.runner import StreamJob
+from roadtoll.streaming.runner import BATCHES_KEPT, StreamJob
 from roadtoll.streaming.silver_updates import start_person_intake
 
 
@@ -60,7 +60,10 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    return StreamJob(spark, args.out or scratch_folder(spark, "stream"), args.interval, args.files_per_batch, args.rows)
+    if args.keep < 2 and args.keep != 0:
+        raise UsageError("--keep must be at least 2, or 0 to keep every batch")
+    folder = args.out or scratch_folder(spark, "stream")
+    return StreamJob(spark, folder, args.interval, args.files_per_batch, args.rows, args.keep or None)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +129,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--interval", help='keep a stream running, with a batch this often, such as "5 seconds"')
     streaming.add_argument("--files-per-batch", type=int, help="new files that one batch of a stream takes")
+    streaming.add_argument(
+        "--keep", type=int, default=BATCHES_KEPT, help="batches whose results stay; 0 for all (default: %(default)s)"
+    )
 
     batch = commands.add_parser("batch", parents=[showing], help="delivered CSV files to clean tables and reports")
     batch.add_argument("bronze", help="folder of delivered files")

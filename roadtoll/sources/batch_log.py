@@ -1,7 +1,10 @@
 """Results stored batch by batch, so that writing a batch again is harmless."""
 
+import math
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import types as T
 
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import union_all
-from roadtoll.sources.files import child_names, exists
+from roadtoll.sources.files import child_names, exists, hadoop_path
 
 BATCH_ID = "batch_id"
 
@@ -19,15 +22,32 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A Parquet table with one folder `batch_id=N` per batch."""
+    """A Parquet table with one folder `batch_id=N` per batch.
+
+    Where later batches supersede earlier ones, `keep` bounds the table: of the folders that this object made, only
+    the last `keep` stay. Folders that were there before it are never removed.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    keep: int | None = None
+    _made: deque[str] = field(default_factory=deque, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.keep is not None and self.keep < 2:
+            raise ValueError("Keep at least two batches: one that is run again starts from the one before it.")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch in place of any earlier attempt at it."""
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(batch_id))
+        folder = self._folder(batch_id)
+        will_expire = self.keep is not None and not exists(self.spark, folder)
+        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(folder)
+        if will_expire:
+            self._made.append(folder)
+            if len(self._made) > self.keep:
+                file_system, oldest = hadoop_path(self.spark, self._made.popleft())
+                file_system.delete(oldest, True)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order. They are written one after another, so only the last can be partial."""
@@ -68,7 +88,8 @@ class ChangeLog:
     """Keyed rows, of which each batch stores those that it changes.
 
     Every `snapshot_every` batches all rows are stored as well, so that reading them takes one snapshot and
-    the changes after it, however long the job has run.
+    the changes after it, however long the job has run. With `keep`, both expire as in a `BatchLog` once none of
+    the last `keep` batches needs them.
     """
 
     spark: SparkSession
@@ -76,14 +97,17 @@ class ChangeLog:
     schema: T.StructType
     keys: Sequence[str]
     snapshot_every: int = 50
+    keep: int | None = None
 
-    @property
+    @cached_property
     def changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/changes", self.schema)
+        keep = self.keep and self.keep + self.snapshot_every
+        return BatchLog(self.spark, f"{self.path}/changes", self.schema, keep)
 
-    @property
+    @cached_property
     def snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema)
+        keep = self.keep and math.ceil(self.keep / self.snapshot_every) + 1
+        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema, keep)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new rows of a batch, at most one per key."""

@@ -29,8 +29,8 @@ def start_delivery_totals(bronze_dir: str, job: StreamJob) -> Running:
     would keep so far and the counts of its persons, either of which may still be missing. A batch takes the old
     entries of its numbers out of the totals and puts the new ones in, so no person is ever joined or read again.
     """
-    ledger = ChangeLog(job.spark, f"{job.folder}/ledger", _LEDGER, [KEY])
-    totals = BatchLog(job.spark, f"{job.folder}/totals", _TOTALS)
+    ledger = ChangeLog(job.spark, f"{job.folder}/ledger", _LEDGER, [KEY], keep=job.batches_kept)
+    totals = BatchLog(job.spark, f"{job.folder}/totals", _TOTALS, job.batches_kept)
 
     def valid_rows(files: DataFrame, batch_id: int) -> DataFrame:
         records = {kind: arrived_records(files, kind, job, batch_id).where(is_valid(kind)) for kind in _KINDS}

@@ -1,9 +1,8 @@
 """Starting, awaiting and stopping streaming queries, and the sinks they write to."""
 
-import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,9 @@ from roadtoll.sources.scratch import scratch_folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Turned off, so that a job started a second time is refused instead of ending the one that runs.
+_REPLACE_RUNNING = "spark.sql.streaming.stopActiveRunOnRestart"
+
 # State that grows with the feed lives on disk rather than on the heap, and only its changes are checkpointed.
 # Its rows are not counted, which would cost a lookup for every write. The session may set any of these otherwise.
 _ON_DISK = {
@@ -35,7 +37,7 @@ _TASKS_PER_SMALL_PARTITION = 8
 
 _POLL_SECONDS = 0.05
 
-_starting = threading.Lock()
+BATCHES_KEPT = 100
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -87,6 +89,10 @@ class StreamJob:
     files that are there and end. A job started again on the same folder resumes where it was. A batch takes
     `files_per_batch` new files, by default as many as keep all tasks busy. The first `rows_shown` rows of a
     report are printed whenever it is published.
+
+    Results can be read as they stood after each of the last `batches_kept` batches. What a run wrote before those
+    is removed once later batches supersede it; None keeps everything. Every query runs in a session of its own,
+    which starts with the settings of `spark`.
     """
 
     spark: SparkSession
@@ -94,6 +100,7 @@ class StreamJob:
     interval: str | None = None
     files_per_batch: int | None = None
     rows_shown: int = 0
+    batches_kept: int | None = BATCHES_KEPT
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "StreamJob":
@@ -109,7 +116,7 @@ class StreamJob:
     ) -> Running:
         """Store the whole of an aggregate with a row per code, through `present` and sorted, after every batch."""
         before_any_batch = present(no_rows(self.spark, totals.schema))
-        snapshots = BatchLog(self.spark, f"{self.folder}/{name}", before_any_batch.schema)
+        snapshots = BatchLog(self.spark, f"{self.folder}/{name}", before_any_batch.schema, self.batches_kept)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # A global sort would run the stateful stage twice, once to sample it. A snapshot is one small file.
@@ -123,25 +130,27 @@ class StreamJob:
             return (snapshots.batch(batch_ids[-1]) if batch_ids else before_any_batch).orderBy(*order)
 
         partitions = max(task_count(self.spark) // _TASKS_PER_SMALL_PARTITION, 1)
-        writer = totals.writeStream.outputMode("complete").foreachBatch(write)
-        return Running([self._start(writer, name, large_state=False, partitions=partitions)], latest)
+        writer = self._in_own_session(totals, partitions=partitions).writeStream
+        return Running([self._start(writer.outputMode("complete").foreachBatch(write), name)], latest)
 
     def log_changes(self, totals: DataFrame, name: str, keys: Sequence[str], large_state: bool = False) -> Running:
         """Store only the rows of an aggregate that each batch changes. The result has each key's last row."""
-        changes = ChangeLog(self.spark, f"{self.folder}/{name}", totals.schema, keys)
+        changes = ChangeLog(self.spark, f"{self.folder}/{name}", totals.schema, keys, keep=self.batches_kept)
         return Running([self.each_batch(totals, name, changes.write, large_state)], changes.current)
 
     def append(self, rows: DataFrame, name: str) -> Running:
         """Append each row to a Parquet table exactly once."""
         path = f"{self.folder}/{name}"
-        query = self._start(rows.writeStream.format("parquet").option("path", path), name, large_state=True)
+        writer = self._in_own_session(rows, large_state=True).writeStream
+        query = self._start(writer.format("parquet").option("path", path), name)
         return Running([query], lambda: self.spark.read.schema(rows.schema).parquet(path))
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], large_state: bool = False
     ) -> StreamingQuery:
         """Call `handle` with each batch's new or changed rows and its number; again after a failure."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name, large_state)
+        writer = self._in_own_session(rows, large_state).writeStream
+        return self._start(writer.outputMode("update").foreachBatch(handle), name)
 
     def relay(
         self,
@@ -174,34 +183,29 @@ class StreamJob:
             raise
         return Running([first, *rest.queries], rest.result)
 
-    def write_files(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def write_files(
+        self, rows: DataFrame, name: str, writer_of: Callable[[DataFrame, str], DataStreamWriter]
+    ) -> StreamingQuery:
         """Write a stream to files in the folder `name`. Spark's log of them lets readers see each row exactly once."""
-        return self._start(writer.option("path", f"{self.folder}/{name}"), name, large_state=False)
+        folder = f"{self.folder}/{name}"
+        return self._start(writer_of(self._in_own_session(rows), folder).option("path", folder), name)
+
+    def _in_own_session(self, rows: DataFrame, large_state: bool = False, partitions: int | None = None) -> DataFrame:
+        """The same stream in a new session, whose settings reach no job that is planned at the same time."""
+        settings = (_ON_DISK if large_state else {}) | self.spark.conf.getAll
+        settings |= {_PARTITIONS: str(partitions or task_count(self.spark)), _REPLACE_RUNNING: "false"}
+        session = self.spark.newSession()
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        # Sessions can hand each other a plan only through a global view.
+        view = f"stream_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
+        try:
+            return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            session.catalog.dropGlobalTempView(view)
 
-    def _start(
-        self, writer: DataStreamWriter, name: str, large_state: bool, partitions: int | None = None
-    ) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(f"{name} in {self.folder}").trigger(**trigger)
-        with _starting:
-            settings = {_PARTITIONS: str(partitions or task_count(self.spark))}
-            if large_state:
-                settings |= {key: self.spark.conf.get(key, value) for key, value in _ON_DISK.items()}
-            with _session_settings(self.spark, settings):
-                return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block. A query copies them when it starts."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")

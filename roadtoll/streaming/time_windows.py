@@ -87,7 +87,7 @@ def start_surge_alerts(
     The table `alerts` gets a row in the batch that first passes the limit. The result has the latest counts.
     """
     schema = schema_of(dep=TEXT, date_accident=DATE, n_persons=LONG, daily_mean=DOUBLE, n_before=LONG)
-    days = ChangeLog(job.spark, f"{job.folder}/reported_days", schema, _DEPARTMENT_DAY)
+    days = ChangeLog(job.spark, f"{job.folder}/reported_days", schema, _DEPARTMENT_DAY, keep=job.batches_kept)
     alerts = BatchLog(job.spark, f"{job.folder}/alerts", schema)
 
     def is_surge(count: str) -> Column:

@@ -87,6 +87,16 @@ def test_change_log_reads_one_snapshot_and_the_changes_after_it(spark, tmp_path)
     assert folders == {("snapshots", "batch_id=3"), ("changes", "batch_id=4")}
 
 
+@pytest.mark.concurrent
+def test_change_log_expires_only_what_the_kept_batches_do_not_need(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2, keep=2)
+    for batch_id in (*range(8), 7):
+        log.write(spark.sql(f"SELECT {batch_id} AS key, 'once' AS dep"), batch_id)
+    assert (log.snapshots.batch_ids(), log.changes.batch_ids()) == ([5, 7], [4, 5, 6, 7])
+    assert_same_rows(log.current().collect(), [(n, "once") for n in range(8)])
+    assert_same_rows(log.current(before=7).collect(), [(n, "once") for n in range(7)])
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("dep", ["01", ' a,"b" \\', "two\r\nlines"])
 def test_feed_files_give_back_every_value(spark, tmp_path, dep):

@@ -82,7 +82,7 @@ def test_reports_are_published_after_every_batch_until_stopped(spark, tmp_path,
         assert ("by_weather", None, 3, 3, 100.0) in running.catch_up().collect()
     finally:
         running.stop()
-    assert not spark.streams.active
+    assert not any(query.isActive for query in running.queries)
     assert spark.read.parquet(f"{tmp_path}/by_department/batch_id=0").collect() == [("01", 2, 1)]
     assert spark.read.parquet(f"{tmp_path}/by_department/batch_id=1").collect() == [(None, 3, 3), ("01", 2, 1)]
     assert capsys.readouterr().out.count("nb_tues") == 4
@@ -121,9 +121,46 @@ def test_a_failing_query_stops_the_others_and_leaves_the_session_as_it_was(spark
     feed, job = watch_feed_files(spark, str(tmp_path / "feed")), StreamJob(spark, str(tmp_path), interval="1 second")
     settings = spark.conf.getAll
     healthy = live_reports.start_weather_report(feed, job)
+    queries = [*healthy.queries, job.each_batch(feed, "failing", fail, large_state=True)]
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        Running([*healthy.queries, job.each_batch(feed, "failing", fail, large_state=True)], healthy.result).wait()
-    assert not spark.streams.active and spark.conf.getAll == settings
+        Running(queries, healthy.result).wait()
+    assert not any(query.isActive for query in queries) and spark.conf.getAll == settings
+
+
+def test_a_query_inherits_the_settings_of_its_caller_and_never_writes_to_them(spark, tmp_path, monkeypatch):
+    caller, seen = spark.newSession(), {}
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    for change in ("set", "unset"):
+        monkeypatch.setattr(caller.conf, change, lambda *setting: pytest.fail(f"changed {setting}"))
+    feed, job = feed_of(caller, tmp_path, [message(1)]), StreamJob(caller, str(tmp_path))
+    query = job.each_batch(feed, "probe", lambda batch, _: seen.update(batch.sparkSession.conf.getAll), True)
+    query.awaitTermination()
+    assert seen["spark.sql.session.timeZone"] == "Asia/Tokyo"
+    assert "RocksDB" in seen["spark.sql.streaming.stateStore.providerClass"]
+    assert caller.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
+
+
+@pytest.mark.concurrent
+def test_a_running_job_cannot_be_started_again(spark, tmp_path):
+    feed, job = feed_of(spark, tmp_path, [message(1)]), StreamJob(spark, str(tmp_path), interval="100 milliseconds")
+    running = live_reports.start_department_report(feed, job)
+    try:
+        with pytest.raises(Exception, match="already active"):
+            live_reports.start_department_report(feed, job)
+        assert running.catch_up().collect() == [("01", 1, 0)]
+    finally:
+        running.stop()
+
+
+@pytest.mark.concurrent
+def test_a_run_expires_its_own_old_snapshots_and_no_others(spark, tmp_path):
+    job = StreamJob(spark, str(tmp_path), batches_kept=2)
+    for n_batches, kept in ((3, {1, 2}), (4, {1, 2, 5, 6})):
+        forget_last_commits(tmp_path)
+        feed = feed_of(spark, tmp_path, *[[message(1)]] * n_batches)
+        report = live_reports.start_department_report(feed, job).wait()
+        assert {row.batch_id for row in spark.read.parquet(f"{tmp_path}/by_department").collect()} == kept
+    assert report.collect() == [("01", 7, 0)]
 
 
 @pytest.mark.concurrent
