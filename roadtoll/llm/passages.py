@@ -26,6 +26,7 @@ from roadtoll.sources.scratch import materialize
 _STRETCHES_AT_ONCE = 4096
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}))
 _TESTED = ["id", "other", "first", "last", "fingerprint", "ends", "wider_ends"]
+_OPENING_FACTOR = odd_factors(1)
 
 # With this many min-hashes that further documents hold, a stretch may have been led away from its source.
 _CROWDED_HASHES = 2
@@ -114,7 +115,7 @@ def repeated_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     test = partial(compare_texts, texts=texts, compare=partial(_test_candidates, search), schema=schema)
     tested = materialize(test(_candidates(collisions, search)), "tested-stretches")
 
-    unsettled = tested.where(F.col("other") == F.col("id")).drop("other")
+    unsettled = _with_shared_ends(tested.where(F.col("other") == F.col("id")))
     earliest = unsettled.groupBy("fingerprint").agg(F.min("id").alias("other"), F.max("id").alias("latest"))
     earliest = materialize(earliest.where(F.col("other") < F.col("latest")).drop("latest"), "earliest-stretches")
     matched = union_all([tested, unsettled.join(earliest, "fingerprint"), test(_alike_at_both_ends(unsettled))])
@@ -195,14 +196,20 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _with_shared_ends(stretches: DataFrame) -> DataFrame:
+    """Single stretches, once for each of their two `ends` that comes more than once. The others can match nothing."""
+    keyed = stretches.select("id", "first", "fingerprint", F.explode(F.array("ends", "wider_ends")).alias("ends"))
+    shared = materialize(keyed.groupBy("ends").count().where(F.col("count") > 1).select("ends"), "shared-ends")
+    return materialize(keyed.join(shared, "ends"), "unsettled-stretches").withColumn("last", F.col("first"))
+
+
 def _alike_at_both_ends(unsettled: DataFrame) -> DataFrame:
     """`_candidates` from the stretches that differ from the earliest with the same first and last shingle."""
-    keyed = unsettled.select("id", "first", "fingerprint", F.explode(F.array("ends", "wider_ends")).alias("ends"))
     holder = F.struct(F.col("id").alias("other"), F.col("fingerprint").alias("other_fingerprint"))
-    earliest = keyed.groupBy("ends").agg(F.min(holder).alias("holder"), F.max("id").alias("latest"))
+    earliest = unsettled.groupBy("ends").agg(F.min(holder).alias("holder"), F.max("id").alias("latest"))
     earliest = earliest.where(F.col("holder.other") < F.col("latest")).select("ends", "holder.*")
     return (
-        keyed.join(materialize(earliest, "earliest-ends"), "ends")
+        unsettled.join(materialize(earliest, "earliest-ends"), "ends")
         .where((F.col("other") < F.col("id")) & (F.col("other_fingerprint") != F.col("fingerprint")))
         .groupBy("id", "other")
         .agg(F.collect_set("first").alias("firsts"))
@@ -234,7 +241,7 @@ def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], tex
 def _ends(shingles: np.ndarray, width: int) -> np.ndarray:
     """Each stretch's first shingle hashed with its last, and with the next, which is the last if a word is dropped."""
     closing = np.stack([shingles[width - 1 :], np.append(shingles[width:], shingles[-1])])
-    return (shingles[: 1 - width] * odd_factors(1) + closing).view(np.int64)
+    return (shingles[: 1 - width] * _OPENING_FACTOR + closing).view(np.int64)
 
 
 def _fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
@@ -246,11 +253,12 @@ def _similar_stretches(own: np.ndarray, theirs: np.ndarray, stretches: np.ndarra
     """A flag per stretch of `own`, set for those among `stretches` that repeat one of `theirs`."""
     width = search.width
     similar = np.zeros(len(own) - width + 1, bool)
-    similar[stretches] = _first_places(_fingerprints(own, width)[stretches], _fingerprints(theirs, width)) >= 0
+    similar[stretches] = _occur(_fingerprints(own, width)[stretches], _fingerprints(theirs, width))
     stretches = stretches[~similar[stretches]]
-    opening, closing = _first_places(own[np.stack([stretches, stretches + width - 1])], theirs)
-    anchored = (opening >= 0) & (closing >= 0)
-    stretches, aligned = stretches[anchored], np.minimum(opening[anchored], len(theirs) - width)
+    stretches = stretches[_occur(own[np.stack([stretches, stretches + width - 1])], theirs).all(axis=0)]
+    if not len(stretches):
+        return similar
+    aligned = np.minimum(_first_places(own[stretches], theirs), len(theirs) - width)
     for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
         part = slice(start, start + _STRETCHES_AT_ONCE)
         a, b = sliding_window_view(own, width)[stretches[part]], sliding_window_view(theirs, width)[aligned[part]]
@@ -259,11 +267,15 @@ def _similar_stretches(own: np.ndarray, theirs: np.ndarray, stretches: np.ndarra
     return similar
 
 
+def _occur(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    among = np.sort(among)
+    return among.take(np.searchsorted(among, values), mode="clip") == values
+
+
 def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in `among`, or -1."""
+    """Where each value first occurs in `among`, which has them all."""
     order = np.argsort(among, kind="stable")
-    places = order.take(np.searchsorted(among[order], values), mode="clip")
-    return np.where(among[places] == values, places, -1)
+    return order[np.searchsorted(among[order], values)]
 
 
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
