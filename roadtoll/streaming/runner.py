@@ -3,8 +3,10 @@
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +198,9 @@ class StreamJob:
         settings |= {_PARTITIONS: str(partitions or task_count(self.spark)), _REPLACE_RUNNING: "false"}
         session = self.spark.newSession()
         for key, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # A builder can leave a cluster setting in a running session. It has no effect there, and cannot be set.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         # Sessions can hand each other a plan only through a global view.
         view = f"stream_{uuid.uuid4().hex}"
         rows.createGlobalTempView(view)

@@ -130,6 +130,8 @@ def test_a_failing_query_stops_the_others_and_leaves_the_session_as_it_was(spark
 def test_a_query_inherits_the_settings_of_its_caller_and_never_writes_to_them(spark, tmp_path, monkeypatch):
     caller, seen = spark.newSession(), {}
     caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    # As a builder does with a cluster setting that comes after the session has started.
+    caller._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
     for change in ("set", "unset"):
         monkeypatch.setattr(caller.conf, change, lambda *setting: pytest.fail(f"changed {setting}"))
     feed, job = feed_of(caller, tmp_path, [message(1)]), StreamJob(caller, str(tmp_path))
