@@ -57,12 +57,11 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Overwrite `path` with a Parquet folder per `shard`, and return what is stored.
+    """Write a Parquet folder per `shard` below `path`, which must not exist yet, and return what is stored.
 
     Adaptive execution deals a large shard over several tasks, so a dominant key makes more files, not a longer task.
     """
-    writer = assigned.hint("rebalance", "shard").write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="shard")
+    assigned.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ class UrlIndex:
 
 
 def build_url_index(rules: DataFrame, folder: str | None = None, keys_per_segment: int = 1_000_000) -> UrlIndex:
-    """Store the rules (`host`, `path`, `verdict`) in `folder`, or in scratch space, and open them.
+    """Store the rules (`host`, `path`, `verdict`) in a new `folder`, or in scratch space, and open them.
 
     Each rule is an entry under its key, host and path together. Each host has one too, which lists the lengths of
     its paths. Spark sorts the entries by the xxHash64 of their keys and writes every range as one Arrow segment.
@@ -53,7 +53,7 @@ def build_url_index(rules: DataFrame, folder: str | None = None, keys_per_segmen
     in_order = entries.repartitionByRange(n_segments, "digest").sortWithinPartitions("digest")
     # The text writer passes bytes on unchanged, to any file system and under Spark's commit protocol.
     segments = in_order.mapInArrow(_as_segment, "segment binary").select(F.col("segment").cast("string"))
-    segments.write.mode("overwrite").text(folder, compression="none")
+    segments.write.text(folder, compression="none")
     return open_url_index(spark, folder)
 
 

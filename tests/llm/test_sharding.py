@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadtoll.llm.sharding import assign_shards, fill_slots, numbered_shards, write_shards
 from tests.comparison import assert_same_rows
@@ -50,3 +51,10 @@ def test_odd_rows_are_all_stored(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     assert write_shards(assign_shards(spark.createDataFrame([], DOCS), ["a"]), str(tmp_path / "shards")).collect() == []
+
+
+def test_an_existing_folder_is_refused_and_left_as_it_is(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(assign_shards(spark.range(3), ["a"], 7, key="id"), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]

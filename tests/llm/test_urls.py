@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from roadtoll.llm import recipe
 from roadtoll.llm.urls import build_url_index, judge_urls, look_up, open_url_index
@@ -51,8 +52,9 @@ def test_a_stored_index_of_many_segments_matches_a_plain_search(spark, tmp_path)
         return ".".join(generator.choices("abcde", k=n_labels)), path[:n_letters]
 
     rules = {address(2 + n % 3, generator.randint(0, 5)): generator.choice(["allow", "block"]) for n in range(900)}
-    build_url_index(spark.createDataFrame([(*rule, to) for rule, to in rules.items()], RULES), str(tmp_path), 200)
-    index, pages = open_url_index(spark, str(tmp_path)), [address(5, 6) for _ in range(500)]
+    folder = str(tmp_path / "index")
+    build_url_index(spark.createDataFrame([(*rule, to) for rule, to in rules.items()], RULES), folder, 200)
+    index, pages = open_url_index(spark, folder), [address(5, 6) for _ in range(500)]
     assert len(index.segment_names) > 3
     for row in judged(spark, [f"http://{host}{path}" for host, path in pages], index, default="unknown").collect():
         fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}") and row.path.startswith(rule[1])]
@@ -77,3 +79,10 @@ def test_odd_rules_and_clashing_columns(spark):
 def test_no_rules_and_no_pages(spark):
     index = build_url_index(spark.createDataFrame([], RULES))
     assert judged(spark, ["x://a/"], index).first().verdict == "allow" and judged(spark, [], index).collect() == []
+
+
+def test_an_existing_folder_is_refused_and_left_as_it_is(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        build_url_index(recipe.url_rules(spark), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
