@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from roadtoll.llm import minhash, mixing, pieces, pii, recipe, toxicity
 from roadtoll.llm.queries import read_corpus_table
 from roadtoll.session import build_session
-from roadtoll.sources.scratch import materialize, release_scratch, store
+from roadtoll.sources.files import exists
+from roadtoll.sources.scratch import materialize, release_scratch
 
 # The share of the remaining tokens to train on. No document is repeated, so the weights decide what is left out.
 BUDGET_SHARE = 0.8
@@ -75,8 +76,10 @@ def main() -> None:
     parser.add_argument("data", help="folder with the tables documents and labels")
     parser.add_argument("out", help="folder that gets the table tokens")
     args = parser.parse_args()
-    spark = build_session()
-    store(run(spark, args.data), f"{args.out}/tokens.parquet")
+    spark, tokens = build_session(), f"{args.out}/tokens.parquet"
+    if exists(spark, tokens):
+        parser.error(f"{tokens} exists already")
+    run(spark, args.data).write.parquet(tokens)
     release_scratch(spark)
 
 
