@@ -3,13 +3,13 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
 
-_PAIRS_PER_BLOCK = 256
+_PAIRS_PER_PORTION = 128
 
 
 def compare_in_tiles(
@@ -45,12 +45,15 @@ def compare_texts(
 ) -> DataFrame:
     """Apply `compare` to blocks of distinct `pairs` (`id`, `other`, ...), with the ids and texts that each needs.
 
-    A block has at most 256 pairs. They are cut in order of `id`, so a text travels once per block and not once
-    per pair, and a text that very many others are compared with gathers none of them.
+    A block has under 256 pairs. They are cut in order of `id`, so a text travels once per block and not once
+    per pair, and an `other` that very many texts are compared with gathers none of them. The pairs of an `id` go
+    in portions of 128, greatest `other` first, each to a block of its own: which of them meet is the same in any
+    partitioning. `pairs` is read twice, so it should be a stored table.
     """
-    in_order = pairs.repartitionByRange("id", "other").sortWithinPartitions("id", "other")
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(_PAIRS_PER_BLOCK))
-    pairs = materialize(in_order.withColumn("block", block), "pairs")
+    place = (F.row_number().over(Window.partitionBy("id").orderBy(F.desc("other"))) - 1) % _PAIRS_PER_PORTION
+    in_order = pairs.repartitionByRange("id").withColumn("place", place)
+    block = F.call_function("div", F.monotonically_increasing_id() - F.col("place"), F.lit(_PAIRS_PER_PORTION))
+    pairs = materialize(in_order.withColumn("block", block).drop("place"), "pairs")
     needed = materialize(pairs.select("block", F.explode(F.array("id", "other")).alias("id")).distinct(), "needed")
     shipped = texts.select("id", "text").join(broadcast_if_few(needed), "id")
 

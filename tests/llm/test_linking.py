@@ -63,3 +63,16 @@ def test_a_text_that_all_are_compared_with_gathers_none(spark):
 def test_a_sample_is_bounded_and_the_same_in_any_partitioning(spark):
     a, b = (sorted(bounded_sample(spark.range(5000, numPartitions=n), "id", 100).collect()) for n in (1, 7))
     assert a == b and len(a) == 100
+
+
+def test_the_pairs_of_a_text_meet_in_the_same_portions_wherever_blocks_begin(spark):
+    n_partners = {**{one: 1 + one % 7 for one in range(400, 700)}, 555: 300}
+    pairs = [(one, other) for one, count in n_partners.items() for other in range(count)]
+    pairs, texts = spark.createDataFrame(pairs, "id long, other long"), spark.range(700).selectExpr("id", "'a' text")
+
+    def portions(block: pa.Table, ids: list[int], block_texts: pa.Array) -> pa.Table:
+        return block.group_by("id").aggregate([("other", "min"), ("other", "max")])
+
+    found = compare_texts(pairs, texts, portions, "id long, other_min long, other_max long").collect()
+    whole = [(one, 0, count - 1) for one, count in n_partners.items() if one != 555]
+    assert sorted(map(tuple, found)) == sorted([*whole, (555, 0, 43), (555, 44, 171), (555, 172, 299)])
