@@ -110,15 +110,13 @@ def repeated_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The runs of stretches, `first` to `last`, that a text (`id`, `text`) repeats from a lesser `other`."""
     windows = compact_windows(texts, search)
     holders = windows.groupBy("min_hash").agg(F.min("id").alias("other"), F.count("*").alias("n_holders"))
-    collisions = windows.join(materialize(holders.where(F.col("n_holders") > 1), "holders"), "min_hash")
-    schema = ", ".join(f"{name} long" for name in _TESTED)
-    test = partial(compare_texts, texts=texts, compare=partial(_test_candidates, search), schema=schema)
-    tested = materialize(test(_candidates(collisions, search)), "tested-stretches")
+    collisions = _look_up(windows, holders.where(F.col("n_holders") > 1), "min_hash")
+    tested = materialize(_test(_candidates(collisions, search), texts, search), "tested-stretches")
 
     unsettled = _with_shared_ends(tested.where(F.col("other") == F.col("id")))
-    earliest = unsettled.groupBy("fingerprint").agg(F.min("id").alias("other"), F.max("id").alias("latest"))
-    earliest = materialize(earliest.where(F.col("other") < F.col("latest")).drop("latest"), "earliest-stretches")
-    matched = union_all([tested, unsettled.join(earliest, "fingerprint"), test(_alike_at_both_ends(unsettled))])
+    fingerprinted = unsettled.where(F.col("fingerprint").isNotNull()).drop("other")
+    exact = _with_earliest_holder(fingerprinted, "fingerprint").withColumn("last", F.col("first"))
+    matched = union_all([tested, exact, _test(_alike_at_both_ends(unsettled), texts, search)])
     return materialize(matched.where(F.col("other") < F.col("id")).select("id", "other", "first", "last"), "repeats")
 
 
@@ -196,25 +194,37 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, per_hash: DataFrame, hash_column: str) -> DataFrame:
+    """Join `rows` without sorting them. `per_hash` has a narrow row per repeated hash: fewer, and evenly spread."""
+    return rows.join(materialize(per_hash, f"{hash_column}-holders").hint("shuffle_hash"), hash_column)
+
+
+def _with_earliest_holder(stretches: DataFrame, hash_column: str) -> DataFrame:
+    """The stretches whose hash several documents hold, with the least of those as `other`."""
+    holders = stretches.groupBy(hash_column).agg(F.min("id").alias("other"), F.max("id").alias("latest"))
+    return _look_up(stretches, holders.where(F.col("other") < F.col("latest")).drop("latest"), hash_column)
+
+
 def _with_shared_ends(stretches: DataFrame) -> DataFrame:
-    """Single stretches, once for each of their two `ends` that comes more than once. The others can match nothing."""
-    keyed = stretches.select("id", "first", "fingerprint", F.explode(F.array("ends", "wider_ends")).alias("ends"))
-    shared = materialize(keyed.groupBy("ends").count().where(F.col("count") > 1).select("ends"), "shared-ends")
-    return materialize(keyed.join(shared, "ends"), "unsettled-stretches").withColumn("last", F.col("first"))
+    """Single stretches, once for each of their two `ends` that another document has too. The rest can match nothing.
+
+    Exact repeats agree in their plain ends, so only the row for those carries the `fingerprint`.
+    """
+    wider = F.struct(F.col("wider_ends").alias("ends"), F.lit(None).cast("long").alias("fingerprint"))
+    keyed = stretches.select("id", "first", F.inline(F.array(F.struct("ends", "fingerprint"), wider)))
+    return materialize(_with_earliest_holder(keyed, "ends").drop("ends"), "unsettled-stretches")
 
 
 def _alike_at_both_ends(unsettled: DataFrame) -> DataFrame:
-    """`_candidates` from the stretches that differ from the earliest with the same first and last shingle."""
-    holder = F.struct(F.col("id").alias("other"), F.col("fingerprint").alias("other_fingerprint"))
-    earliest = unsettled.groupBy("ends").agg(F.min(holder).alias("holder"), F.max("id").alias("latest"))
-    earliest = earliest.where(F.col("holder.other") < F.col("latest")).select("ends", "holder.*")
-    return (
-        unsettled.join(materialize(earliest, "earliest-ends"), "ends")
-        .where((F.col("other") < F.col("id")) & (F.col("other_fingerprint") != F.col("fingerprint")))
-        .groupBy("id", "other")
-        .agg(F.collect_set("first").alias("firsts"))
-        .withColumn("lengths", F.array_repeat(F.lit(1), F.size("firsts")))
-    )
+    """`_candidates` that set each stretch against the earliest document with the same first and last shingle."""
+    later = unsettled.where(F.col("other") < F.col("id"))
+    candidates = later.groupBy("id", "other").agg(F.collect_set("first").alias("firsts"))
+    return candidates.withColumn("lengths", F.array_repeat(F.lit(1), F.size("firsts")))
+
+
+def _test(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in _TESTED)
+    return compare_texts(materialize(candidates, "candidates"), texts, partial(_test_candidates, search), schema)
 
 
 def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], texts: pa.Array) -> pa.Table:
