@@ -76,17 +76,21 @@ def search(
     """The `k` nearest found for each query: `query_id`, `rank` from 1, the neighbour's `key` and its cosine `score`.
 
     A query reads the lists whose centroids are within `ratio` of its distance to the nearest; see
-    `ratio_for_recall`. If those hold fewer than `k` neighbours, it reads everything. Its own key is never a
-    neighbour, ties go to the lesser key, and scores are exact. Odd queries are treated as in `build_index`.
+    `ratio_for_recall`. If those hold no more than `k` vectors, it reads everything. Its own key is never a
+    neighbour, ties go to the lesser key, and scores are exact. Queries with equal vectors share one search, so a
+    group of copies costs linear work. Odd queries are treated as in `build_index`.
     """
-    queries = _usable_queries(index, queries, key, vector)
-    probes = materialize(_in_lists(queries, partial(index.graph.search, ratio=ratio)), "probes")
-    found = materialize(_nearest(probes, index.postings, k), "neighbours")
-    short = materialize(queries.join(found.where(F.col("rank") == k).selectExpr("query_id id"), "id", "anti"), "short")
-    if not short.isEmpty():
-        found = found.join(short.selectExpr("id query_id"), "query_id", "anti")
-        found = found.union(_exact_neighbours(index, short, k))
-    return found.withColumnRenamed("id", key)
+
+    def through_lists(distinct: DataFrame, count: int) -> DataFrame:
+        probes = materialize(_in_lists(distinct, partial(index.graph.search, ratio=ratio)), "probes")
+        found = materialize(_nearest(probes, index.postings, count), "neighbours")
+        served = found.where(F.col("rank") == count).selectExpr("query_id id")
+        short = materialize(distinct.join(served, "id", "anti"), "short")
+        if short.isEmpty():
+            return found
+        return found.join(short.selectExpr("id query_id"), "query_id", "anti").union(_among_all(index, short, count))
+
+    return _once_per_vector(_usable_queries(index, queries, key, vector), k, through_lists).withColumnRenamed("id", key)
 
 
 def measure_recall(
@@ -125,19 +129,38 @@ def _in_lists(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray,
     return rows.mapInArrow(deal, f"id long, vector {rows.schema['vector'].dataType.simpleString()}, list long")
 
 
+def _once_per_vector(queries: DataFrame, k: int, find: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Have `find` give the `k` + 1 nearest of each distinct vector, of which each query takes `k` other than itself."""
+    distinct = materialize(queries.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "queries")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "id", "score")))
+    answers = find(distinct, k + 1).groupBy("query_id").agg(in_order.alias("nearest"))
+    answers = materialize(answers.join(distinct.toDF("query_id", "vector"), "query_id").drop("query_id"), "answers")
+    others = F.slice(F.filter("nearest", lambda near: near["id"] != F.col("id")), 1, k)
+    return (
+        queries.join(answers, "vector")
+        .select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "near"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "near.id", "near.score")
+    )
+
+
 def _exact_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    return _once_per_vector(queries, k, partial(_among_all, index))
+
+
+def _among_all(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """Brute force: all vectors count as one long list, named by their common size."""
     return _nearest(*(rows.withColumn("list", F.size("vector")) for rows in (queries, index.vectors.rows)), k)
 
 
 def _nearest(probes: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """The `k` nearest in the lists that each query probes, the query itself not excepted."""
+
     def nearest_in_tile(queries: pa.Table, listed: pa.Table) -> pa.Table:
         query_ids, ids = queries["id"].to_numpy(), listed["id"].to_numpy()
         a, b = as_matrix(queries["vector"]), as_matrix(listed["vector"])
-        is_other = query_ids[:, None] != ids
-        rough = np.where(is_other, directions(a) @ directions(b).T, -2)
+        rough = directions(a) @ directions(b).T
         kth_best = np.partition(rough, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
-        row, column = np.nonzero(is_other & (rough >= kth_best - ROUNDING))
+        row, column = np.nonzero(rough >= kth_best - ROUNDING)
         score = exact_cosines(a, row, b, column)
         order = np.lexsort((ids[column], -score, row))
         best = order[places_in_runs(row[order]) < k]

@@ -61,3 +61,12 @@ def test_a_query_whose_lists_are_too_short_reads_everything(spark):
 def test_no_vectors(spark):
     index = build_index(spark.createDataFrame([], VECTORS))
     assert search(index, spark.createDataFrame([(1, [1.0], 0)], VECTORS), 5, ratio_for_recall(index, 5)).collect() == []
+
+
+def test_queries_with_one_vector_each_get_the_least_other_copies(spark):
+    rows = spark.range(30_000).selectExpr("id vec_id", "if(id < 29999, array(3F, 4F), array(4F, 3F)) embedding")
+    found = search(build_index(rows), rows, k=2, ratio=1).collect()
+    nearest = {0: (1, 2), 1: (0, 2)}
+    expected = [(one, rank, near) for one in range(30_000) for rank, near in enumerate(nearest.get(one, (0, 1)), 1)]
+    assert sorted(row[:3] for row in found) == expected
+    assert all(row.score == (0.96 if row.query_id == 29_999 else 1.0) for row in found)
