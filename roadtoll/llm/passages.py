@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chunks, odd_factors, ranges
+from roadtoll.llm.arrays import chunks, odd_factors, offsets_of, ranges
 from roadtoll.llm.pairing import compare_texts
 from roadtoll.llm.rows import one_per_key, use_small_batches
 from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
@@ -268,12 +268,10 @@ def _similar_stretches(own: np.ndarray, theirs: np.ndarray, stretches: np.ndarra
     stretches = stretches[_occur(own[np.stack([stretches, stretches + width - 1])], theirs).all(axis=0)]
     if not len(stretches):
         return similar
-    aligned = np.minimum(_first_places(own[stretches], theirs), len(theirs) - width)
-    for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
-        part = slice(start, start + _STRETCHES_AT_ONCE)
-        a, b = sliding_window_view(own, width)[stretches[part]], sliding_window_view(theirs, width)[aligned[part]]
+    for tried, places in _alignments(own, theirs, stretches, width):
+        a, b = sliding_window_view(own, width)[tried], sliding_window_view(theirs, width)[places]
         n_union = _n_distinct(np.hstack([a, b]))
-        similar[stretches[part]] = 100 * (_n_distinct(a) + _n_distinct(b) - n_union) >= search.min_percent * n_union
+        similar[tried[100 * (_n_distinct(a) + _n_distinct(b) - n_union) >= search.min_percent * n_union]] = True
     return similar
 
 
@@ -282,10 +280,23 @@ def _occur(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among.take(np.searchsorted(among, values), mode="clip") == values
 
 
-def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in `among`, which has them all."""
-    order = np.argsort(among, kind="stable")
-    return order[np.searchsorted(among[order], values)]
+def _alignments(
+    own: np.ndarray, theirs: np.ndarray, stretches: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, each of `stretches` with every distinct stretch of `theirs` that begins with the same shingle.
+
+    Where that shingle is too near the end to begin a stretch, the last stretch stands in.
+    """
+    places = np.minimum(np.arange(len(theirs)), len(theirs) - width)
+    variants = theirs * _OPENING_FACTOR + _fingerprints(theirs, width)[places].view(np.uint64)
+    distinct = np.unique(variants, return_index=True)[1]
+    distinct = distinct[np.argsort(theirs[distinct])]
+    starts, ends = (np.searchsorted(theirs[distinct], own[stretches], side) for side in ("left", "right"))
+    offsets = offsets_of(ends - starts)
+    for start in range(0, offsets[-1], _STRETCHES_AT_ONCE):
+        pairs = np.arange(start, min(start + _STRETCHES_AT_ONCE, offsets[-1]))
+        row = np.searchsorted(offsets, pairs, side="right") - 1
+        yield stretches[row], places[distinct[starts[row] + pairs - offsets[row]]]
 
 
 def _n_distinct(rows: np.ndarray) -> np.ndarray:

@@ -101,3 +101,10 @@ def test_near_copies_are_found_though_earlier_documents_hold_all_their_phrases(s
     found = sorted(remove_repeated_passages(spark.createDataFrame(enumerate(texts), DOCS)).collect())
     assert [row.text for row in found[: source + 1]] == texts[: source + 1]
     assert all(source in row.source_ids and len(row.text.split()) <= 12 for row in found[source + 1 :])
+
+
+def test_a_near_copy_is_found_though_its_opening_line_also_stands_elsewhere_in_the_source(spark):
+    passage = words(60, "passage")
+    source = [*passage[:15], *words(70, "between"), *passage, *words(70, "after"), *passage[:15]]
+    found = deduplicated(spark, [" ".join(source), " ".join(edited(passage, [30], "one"))])
+    assert [(row.text, row.source_ids) for row in found] == [(" ".join(source), []), ("", [0])]
