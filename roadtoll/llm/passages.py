@@ -7,7 +7,6 @@ stretches of a text fall into a few intervals that share their min-hash: the com
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,27 +18,23 @@ from pyspark.sql import functions as F
 from roadtoll.llm.arrays import chunks, odd_factors, offsets_of, ranges
 from roadtoll.llm.pairing import compare_texts
 from roadtoll.llm.rows import one_per_key, use_small_batches
+from roadtoll.llm.variants import RUN_COLUMNS, RUNS, repeated_variants
 from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
-from roadtoll.operators.joins import union_all
 from roadtoll.sources.scratch import materialize
 
 _STRETCHES_AT_ONCE = 4096
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}))
-_TESTED = ["id", "other", "first", "last", "fingerprint", "ends", "wider_ends"]
 _OPENING_FACTOR = odd_factors(1)
 
-# With this many min-hashes that further documents hold, a stretch may have been led away from its source.
-_CROWDED_HASHES = 2
-
 
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and the hashes that find it.
 
     A stretch repeats one of another document if their sets of shingles of `shingle_words` words have a Jaccard
-    similarity of at least `min_percent`, and that document has its first and last shingle. It is tested against
-    the earliest holder of at least `min_collisions` of its `n_hashes` min-hashes. With the defaults, a lone stretch
-    right at the threshold has that many collisions 98% of the time, and a longer passage has many stretches.
+    similarity of at least `min_percent`, and that one has its first and last shingle, give or take a word. It is
+    first tested against the earliest holder of at least `min_collisions` of its `n_hashes` min-hashes, which may
+    have those two shingles anywhere.
     """
 
     min_words: int = 50
@@ -67,11 +62,10 @@ def remove_repeated_passages(
     least `source_id` they were traced to; `n_removed_chars`; all its `source_ids`; `n_borrowers`, the documents
     with a passage traced to it; and `shares_passage`, whether it has a source or a borrower.
 
-    Windows are joined only with the earliest holder of their min-hash, so a passage in a million documents costs
-    a million tests. A stretch whose min-hashes have further holders, and which that test does not settle, is then
-    matched by a fingerprint of all its shingles, so no exact repeat is ever missed. It is also tested against the
-    earliest such stretch that begins and ends as it does. That finds a copy with a word changed, added or dropped
-    even where all its phrases occur piecemeal in earlier documents, as they do in a very large corpus.
+    Windows are first joined with the earliest holder of their min-hash, so a passage in a million documents costs
+    a million tests. Every stretch that this does not settle is then compared with all earlier variants that could
+    be similar to it, in tiles of bounded size. So a copy is found however many other versions of a template come
+    before its source, and even where all its phrases occur piecemeal in earlier documents.
 
     Words are the runs between ASCII white space, with A to Z lower-cased, and texts are taken whole. Null, empty
     and short texts come back unchanged, as do repeats within one text. Rows without a key are left out, and rows
@@ -111,13 +105,8 @@ def repeated_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     windows = compact_windows(texts, search)
     holders = windows.groupBy("min_hash").agg(F.min("id").alias("other"), F.count("*").alias("n_holders"))
     collisions = _look_up(windows, holders.where(F.col("n_holders") > 1), "min_hash")
-    tested = materialize(_test(_candidates(collisions, search), texts, search), "tested-stretches")
-
-    unsettled = _with_shared_ends(tested.where(F.col("other") == F.col("id")))
-    fingerprinted = unsettled.where(F.col("fingerprint").isNotNull()).drop("other")
-    exact = _with_earliest_holder(fingerprinted, "fingerprint").withColumn("last", F.col("first"))
-    matched = union_all([tested, exact, _test(_alike_at_both_ends(unsettled), texts, search)])
-    return materialize(matched.where(F.col("other") < F.col("id")).select("id", "other", "first", "last"), "repeats")
+    settled = materialize(_test(_candidates(collisions, search), texts, search), "tested-stretches")
+    return materialize(settled.union(repeated_variants(texts, settled, search)), "repeats")
 
 
 def compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -165,29 +154,19 @@ def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
 
 
 def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per `id` and `other`, the `firsts` and `lengths` of the runs of stretches in which enough windows collide.
-
-    Where `other` is `id` itself, the runs are those with so many crowded min-hashes that their earliest holders
-    may all be other documents than the one that has the whole stretch.
-    """
-    own, other = F.col("id"), F.col("other")
-    partners = F.array(F.when(other != own, other), F.when(F.col("n_holders") > 2, own))
+    """Per `id` and `other`, the `firsts` and `lengths` of the runs of stretches in which enough windows collide."""
     opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
     closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
     along_text = Window.partitionBy("id", "other").orderBy("at")
-    crowded = min(_CROWDED_HASHES, search.n_hashes - search.min_collisions + 1)
-    enough = F.when(other == own, crowded).otherwise(search.min_collisions)
     return (
-        collisions.where((other != own) | (F.col("n_holders") > 2))
+        collisions.where(F.col("other") != F.col("id"))
         .repartition("id")
-        .withColumn("other", F.explode(partners))
-        .where(other.isNotNull())
         .select("id", "other", F.inline(F.array(opening, closing)))
         .groupBy("id", "other", "at")
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
         .withColumns({"depth": F.sum("step").over(along_text), "length": F.lead("at").over(along_text) - F.col("at")})
-        .where(F.col("depth") >= enough)
+        .where(F.col("depth") >= search.min_collisions)
         .groupBy("id", "other")
         .agg(F.collect_list(F.struct("at", "length")).alias("runs"))
         .select("id", "other", F.col("runs.at").alias("firsts"), F.col("runs.length").alias("lengths"))
@@ -199,59 +178,20 @@ def _look_up(rows: DataFrame, per_hash: DataFrame, hash_column: str) -> DataFram
     return rows.join(materialize(per_hash, f"{hash_column}-holders").hint("shuffle_hash"), hash_column)
 
 
-def _with_earliest_holder(stretches: DataFrame, hash_column: str) -> DataFrame:
-    """The stretches whose hash several documents hold, with the least of those as `other`."""
-    holders = stretches.groupBy(hash_column).agg(F.min("id").alias("other"), F.max("id").alias("latest"))
-    return _look_up(stretches, holders.where(F.col("other") < F.col("latest")).drop("latest"), hash_column)
-
-
-def _with_shared_ends(stretches: DataFrame) -> DataFrame:
-    """Single stretches, once for each of their two `ends` that another document has too. The rest can match nothing.
-
-    Exact repeats agree in their plain ends, so only the row for those carries the `fingerprint`.
-    """
-    wider = F.struct(F.col("wider_ends").alias("ends"), F.lit(None).cast("long").alias("fingerprint"))
-    keyed = stretches.select("id", "first", F.inline(F.array(F.struct("ends", "fingerprint"), wider)))
-    return materialize(_with_earliest_holder(keyed, "ends").drop("ends"), "unsettled-stretches")
-
-
-def _alike_at_both_ends(unsettled: DataFrame) -> DataFrame:
-    """`_candidates` that set each stretch against the earliest document with the same first and last shingle."""
-    later = unsettled.where(F.col("other") < F.col("id"))
-    candidates = later.groupBy("id", "other").agg(F.collect_set("first").alias("firsts"))
-    return candidates.withColumn("lengths", F.array_repeat(F.lit(1), F.size("firsts")))
-
-
 def _test(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    schema = ", ".join(f"{name} long" for name in _TESTED)
-    return compare_texts(materialize(candidates, "candidates"), texts, partial(_test_candidates, search), schema)
+    return compare_texts(materialize(candidates, "candidates"), texts, partial(_test_candidates, search), RUNS)
 
 
 def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], texts: pa.Array) -> pa.Table:
-    """The runs of stretches that prove similar, and the fingerprint and ends of each crowded one that does not."""
+    """The runs of stretches that prove similar."""
     shingles_of = dict(zip(ids, shingles_by_text(texts, search.shingle_words)))
-    in_order = pairs.sort_by([("id", "ascending"), ("other", "ascending")]).to_pylist()
     found = []
-    for own, candidates in groupby(in_order, itemgetter("id")):
-        fingerprints, ends = _fingerprints(shingles_of[own], search.width), _ends(shingles_of[own], search.width)
-        settled = np.zeros(len(fingerprints), bool)
-        for candidate in candidates:
-            other, stretches = candidate["other"], ranges(np.array(candidate["firsts"]), candidate["lengths"])
-            if other == own:
-                first = last = stretches[~settled[stretches]]
-            else:
-                similar = _similar_stretches(shingles_of[own], shingles_of[other], stretches, search)
-                settled |= similar
-                bounds = np.flatnonzero(np.diff(similar, prepend=False, append=False))
-                first, last = bounds[0::2], bounds[1::2] - 1
-            found.append(np.broadcast_arrays(own, other, first, last, fingerprints[first], *ends[:, first]))
-    return pa.table(list(np.hstack(found)), _TESTED)
-
-
-def _ends(shingles: np.ndarray, width: int) -> np.ndarray:
-    """Each stretch's first shingle hashed with its last, and with the next, which is the last if a word is dropped."""
-    closing = np.stack([shingles[width - 1 :], np.append(shingles[width:], shingles[-1])])
-    return (shingles[: 1 - width] * _OPENING_FACTOR + closing).view(np.int64)
+    for pair in pairs.to_pylist():
+        own, other, stretches = pair["id"], pair["other"], ranges(np.array(pair["firsts"]), pair["lengths"])
+        similar = _similar_stretches(shingles_of[own], shingles_of[other], stretches, search)
+        bounds = np.flatnonzero(np.diff(similar, prepend=False, append=False))
+        found.append(np.broadcast_arrays(own, other, bounds[0::2], bounds[1::2] - 1))
+    return pa.table(list(np.hstack(found)), RUN_COLUMNS)
 
 
 def _fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:

@@ -108,3 +108,11 @@ def test_a_near_copy_is_found_though_its_opening_line_also_stands_elsewhere_in_t
     source = [*passage[:15], *words(70, "between"), *passage, *words(70, "after"), *passage[:15]]
     found = deduplicated(spark, [" ".join(source), " ".join(edited(passage, [30], "one"))])
     assert [(row.text, row.source_ids) for row in found] == [(" ".join(source), []), ("", [0])]
+
+
+def test_a_near_copy_is_found_behind_more_distant_variants_of_a_template(spark):
+    notice = words(60, "notice")
+    fields = [(f"name{n}", f"town{n}") for n in range(30)] + [(f"name{n}", f"village{n}") for n in range(30)]
+    texts = [" ".join([*notice[:20], name, *notice[21:40], place, *notice[41:]]) for name, place in fields]
+    found = [(row.text, row.source_ids) for row in deduplicated(spark, texts)]
+    assert found == [(text, []) for text in texts[:30]] + [("", [n]) for n in range(30)]
