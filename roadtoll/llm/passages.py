@@ -32,9 +32,12 @@ class PassageSearch:
     """What counts as a repeated passage, and the hashes that find it.
 
     A stretch repeats one of another document if their sets of shingles of `shingle_words` words have a Jaccard
-    similarity of at least `min_percent`, and that one has its first and last shingle, give or take a word. It is
-    first tested against the earliest holder of at least `min_collisions` of its `n_hashes` min-hashes, which may
-    have those two shingles anywhere.
+    similarity of at least `min_percent`, and both its ends belong to the copy. An end does if the other stretch has
+    its shingle, or has its word at the same end, give or take one place. So a shorter repeat between words of a
+    text's own stays, while an edit next to an end hides nothing.
+
+    A stretch is first tested against the earliest holder of at least `min_collisions` of its `n_hashes` min-hashes,
+    which may have the two end shingles anywhere. That saves work: a repeat that the hashes miss is found afterwards.
     """
 
     min_words: int = 50

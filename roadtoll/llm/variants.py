@@ -217,8 +217,8 @@ class _Side:
         self.holders = np.repeat(windows["id"].to_numpy(), lengths)[: len(self.shingles)]
         self.ids, self.tokens = (np.repeat(windows[name].to_numpy(), counts) for name in ("id", "token"))
         self.places = ranges(windows["first"].to_numpy(), counts)
-        threes = sliding_window_view(self.shingles, 3)
-        self.openings, self.closings = threes[self.starts - 1], threes[self.starts + search.width - 2]
+        threes = sliding_window_view(words, 3)
+        self.openings, self.closings = threes[self.starts - 1], threes[self.starts + search.min_words - 2]
 
     def describe(self, common: np.ndarray) -> None:
         """Number the `common` shingles from 1. Stretches that agree in those, in size and in token are one variant."""

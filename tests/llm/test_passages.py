@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from roadtoll.llm.passages import cartesian_nodes, remove_repeated_passages
+from roadtoll.llm.passages import PassageSearch, cartesian_nodes, remove_repeated_passages, repeated_stretches
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import DOCS, edited, prose, words
 
@@ -116,3 +116,42 @@ def test_a_near_copy_is_found_behind_more_distant_variants_of_a_template(spark):
     texts = [" ".join([*notice[:20], name, *notice[21:40], place, *notice[41:]]) for name, place in fields]
     found = [(row.text, row.source_ids) for row in deduplicated(spark, texts)]
     assert found == [(text, []) for text in texts[:30]] + [("", [n]) for n in range(30)]
+
+
+def test_short_near_copies_are_cut_wherever_inside_them_a_word_is_changed(spark):
+    cases = [(52, 4)] + [(50, place) for place in range(1, 49)] * 8
+    originals = [words(length, ("short", n)) for n, (length, _) in enumerate(cases)]
+    copies = [edited(original, [place], original) for original, (_, place) in zip(originals, cases)]
+    texts = [" ".join(text) for text in originals + copies]
+    assert [row.text for row in deduplicated(spark, texts)] == texts[: len(cases)] + [""] * len(cases)
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(min_words=20, shingle_words=3, min_percent=65)])
+def test_every_repeat_is_found_that_a_comparison_of_all_stretches_finds(spark, search):
+    generator, lines, fillers = random.Random(2), [words(7 + 5 * n, n) for n in range(6)], words(4, "filler")
+    templates, texts = [sum(generator.choices(lines, k=4), []) for _ in range(4)], []
+    for _ in range(50):
+        text = list(generator.choice(templates))
+        for _ in range(generator.randrange(5)):
+            place = generator.randrange(len(text))
+            text[place : place + generator.randrange(2)] = generator.choices(fillers, k=generator.randrange(2))
+        texts.append(text)
+
+    earlier, similar, repeated = [], set(), set()
+    for own, text in enumerate(texts):
+        shingles, padded = list(zip(*(text[n:] for n in range(search.shingle_words)))), [None, *text, None]
+        stretches = []
+        for first, last in enumerate(range(search.min_words - 1, len(text))):
+            ours = set(run := shingles[first : first + search.width])
+            for other, theirs, openings, closings in earlier:
+                if 100 * (shared := len(ours & theirs)) >= search.min_percent * (len(ours) + len(theirs) - shared):
+                    similar.add((own, first, other))
+                    if (run[0] in theirs or text[first] in openings) and (run[-1] in theirs or text[last] in closings):
+                        repeated.add((own, first))
+            stretches.append((own, ours, padded[first : first + 3], padded[last : last + 3]))
+        earlier += stretches
+
+    docs = spark.createDataFrame(enumerate(map(" ".join, texts)), "id long, text string")
+    runs = repeated_stretches(docs, search).collect()
+    found = {(run.id, first, run.other) for run in runs for first in range(run.first, run.last + 1)}
+    assert len(repeated) > 500 and repeated <= {one[:2] for one in found} and found <= similar
