@@ -10,6 +10,7 @@ from roadtoll import codes
 from roadtoll.functions.measures import one_row_each, percent, sums
 from roadtoll.operators.dedup import counted_versions, versions_of_repeated_keys
 from roadtoll.operators.joins import union_all
+from roadtoll.operators.sizing import in_bounded_tasks
 from roadtoll.plans.cleaning import CleanTables, fault, has_valid_values
 from roadtoll.plans.silver import clean_tables
 from roadtoll.schemas import KEY, KINDS
@@ -112,7 +113,9 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per `finding`, such as `person_without_accident`, and number.
     """
-    return unmatched_rows(clean_tables(spark, data_dir))
+    tables = clean_tables(spark, data_dir)
+    n_rows = union_all(tables.source(kind).select(KEY) for kind in KINDS).count()
+    return in_bounded_tasks(spark, n_rows, lambda session: unmatched_rows(clean_tables(session, data_dir)))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
