@@ -1,10 +1,13 @@
 """What the raw tables hold: values per column, unreadable fields, stray codes and heavy keys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions.measures import one_row_each, percent
 from roadtoll.operators.joins import null_safe_join, union_all
+from roadtoll.operators.sizing import in_bounded_tasks
 from roadtoll.operators.sketches import heavy_hitters
 from roadtoll.plans.cleaning import derived, raw_sources
 from roadtoll.schemas import KEY, KINDS, TEXT
@@ -74,9 +77,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def heaviest_values(rows: DataFrame, limit: int) -> DataFrame:
-    """The `limit` most frequent values of each column, with their share and their multiple of the mean."""
-    counts = value_counts(rows)
+def heaviest_values(rows: DataFrame, limit: int, counts: DataFrame | None = None) -> DataFrame:
+    """The `limit` most frequent values of each column, with their share and their multiple of the mean.
+
+    `counts` are the `value_counts` of the rows, if those are stored already.
+    """
+    counts = value_counts(rows) if counts is None else counts
     totals = counts.groupBy("position").agg(F.sum("n_rows").alias("n_total"), F.count("*").alias("n_values"))
     heaviest_first = Window.partitionBy("position").orderBy(
         F.desc("n_rows"), F.asc_nulls_last("number"), F.asc_nulls_last("text")
@@ -122,15 +128,25 @@ def stray_codes(raw: DataFrame, columns: list[str], code_labels: DataFrame) -> D
     )
 
 
+def _per_raw_table(spark: SparkSession, data_dir: str, summary: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Each `table_name` with the `summary` of its raw rows, from tasks small enough to hold their `value_counts`."""
+
+    def summaries(session: SparkSession) -> DataFrame:
+        return union_all(
+            summary(kind, read_table(session, data_dir, kind)).select(F.lit(kind).alias("table_name"), "*")
+            for kind in KINDS
+        )
+
+    n_rows = union_all(read_records(spark, data_dir, kind).select(KEY) for kind in KINDS).count()
+    return in_bounded_tasks(spark, n_rows, summaries)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at all raw columns, to catch an emptied or shifted one before it is loaded.
 
     A row per column with its nulls, its exact number of different values, its range and its commonest value.
     """
-    return union_all(
-        profile_columns(read_table(spark, data_dir, kind)).select(F.lit(kind).alias("table_name"), "*")
-        for kind in KINDS
-    )
+    return _per_raw_table(spark, data_dir, lambda _, rows: profile_columns(rows))
 
 
 def accident_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +175,9 @@ def key_skew_report(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
 
     For each key column, the `limit` values with the most raw rows, from exact counts of all its values.
     """
+    counts = _per_raw_table(spark, data_dir, lambda kind, rows: value_counts(rows.select(*SHUFFLE_KEYS[kind])))
     return union_all(
-        heaviest_values(read_table(spark, data_dir, kind).select(*keys), limit)
+        heaviest_values(read_table(spark, data_dir, kind).select(*keys), limit, counts.where(counts.table_name == kind))
         .select(F.concat(F.lit(f"{kind}."), "column_name").alias("key_name"), "*")
         .drop("column_name")
         for kind, keys in SHUFFLE_KEYS.items()
