@@ -68,6 +68,26 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return ranges(np.zeros_like(starts), np.diff(starts, append=len(values)))
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of unsigned 64-bit hashes, several times faster.
+
+    A plain sort with each place in the low bits leaves next to nothing for the exact one to do.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash first stands, in order of value, and for every hash which of those it is."""
+    order = hash_order(hashes)
+    starts = run_starts(hashes[order])
+    steps, numbers = np.zeros(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+    steps[starts[1:]] = 1
+    numbers[order] = np.cumsum(steps)
+    return order[starts], numbers
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers, with the constants of SplitMix64."""
     values = values * np.uint64(0x9E3779B97F4A7C15)

@@ -15,16 +15,28 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chunks, odd_factors, offsets_of, ranges
+from roadtoll.llm.arrays import (
+    chunks,
+    cut_bytes,
+    distinct_hashes,
+    flat_bytes,
+    hash_order,
+    odd_factors,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from roadtoll.llm.pairing import compare_texts
 from roadtoll.llm.rows import one_per_key, use_small_batches
-from roadtoll.llm.variants import RUN_COLUMNS, RUNS, repeated_variants
-from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_spans
+from roadtoll.llm.variants import RUN_COLUMNS, RUNS, part_count, repeated_variants
+from roadtoll.llm.words import shingle_hashes, shingles_by_text, word_checksums, word_spans
 from roadtoll.sources.scratch import materialize
 
 _STRETCHES_AT_ONCE = 4096
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}))
-_OPENING_FACTOR = odd_factors(1)
+_OPENING_FACTOR, _CLOSING_FACTOR = odd_factors(2)
+_WINDOW = np.dtype([("min_hash", "<i8"), ("id", "<i8"), ("first", "<i4"), ("last", "<i4"), ("role", "i1")])
+_ALONE, _LEADS, _FOLLOWS = range(3)
 
 
 @dataclass(frozen=True)
@@ -86,16 +98,17 @@ def remove_repeated_passages(
         remaining = pa.array(map(_cut_out, whole, passages), pa.string())
         return pa.StructArray.from_arrays([remaining, pa.array(passages, _PASSAGES)], ["text", "passages"])
 
+    n_removed = F.when(F.col("repeats").isNotNull(), F.length("text") - F.length("cut.text"))
     no_ids = F.array().cast("array<long>")
     return (
         texts.join(taken, "id", "left")
         .join(lent, "id", "left")
-        .withColumn("cut", without_repeats("text", "repeats"))
+        .withColumn("cut", without_repeats(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats"))
         .select(
             F.col("id").alias(key),
-            F.col("cut.text").alias(text),
+            F.coalesce("cut.text", "text").alias(text),
             "cut.passages",
-            F.zeroifnull(F.length("text") - F.length("cut.text")).alias("n_removed_chars"),
+            F.zeroifnull(n_removed).alias("n_removed_chars"),
             F.coalesce(F.sort_array(F.array_distinct("repeats.other")), no_ids).alias("source_ids"),
             F.zeroifnull("n_borrowers").alias("n_borrowers"),
             (F.col("repeats").isNotNull() | F.col("n_borrowers").isNotNull()).alias("shares_passage"),
@@ -105,36 +118,71 @@ def remove_repeated_passages(
 
 def repeated_stretches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The runs of stretches, `first` to `last`, that a text (`id`, `text`) repeats from a lesser `other`."""
-    windows = compact_windows(texts, search)
-    holders = windows.groupBy("min_hash").agg(F.min("id").alias("other"), F.count("*").alias("n_holders"))
-    collisions = _look_up(windows, holders.where(F.col("n_holders") > 1), "min_hash")
-    settled = materialize(_test(_candidates(collisions, search), texts, search), "tested-stretches")
-    return materialize(settled.union(repeated_variants(texts, settled, search)), "repeats")
+    n_parts = part_count(texts)
+    candidates = _candidates(colliding_windows(texts, search, n_parts), search)
+    settled = materialize(_test(candidates, texts, search), "tested-stretches")
+    similar = settled.where(F.col("verbatim") == 0).select(*RUN_COLUMNS)
+    return materialize(similar.union(repeated_variants(texts, settled, search, n_parts)), "repeats")
 
 
-def compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Under each hash function, the intervals `first` to `last` of a text's stretches that share a `min_hash`."""
-
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                shingles, offsets = shingle_hashes(batch["text"][part], search.shingle_words)
-                for factor in odd_factors(search.n_hashes):
-                    hashes = shingles * factor
-                    left, root, right = cartesian_nodes(hashes, offsets, search.width)
-                    row = np.searchsorted(offsets, root, side="right") - 1
-                    first, last = np.maximum(left, root - search.width + 1), np.minimum(root, right - search.width)
-                    yield pa.record_batch(
-                        {
-                            "min_hash": hashes[root].view(np.int64),
-                            "id": batch["id"][part].take(row),
-                            "first": first - offsets[row],
-                            "last": last - offsets[row],
-                        }
-                    )
+def colliding_windows(texts: DataFrame, search: PassageSearch, n_buckets: int) -> DataFrame:
+    """The `compact_windows` (`id`, `first`, `last`) whose min-hash an earlier text has, with the least such `other`.
 
+    Most min-hashes have one holder, so windows travel packed to buckets and only those that collide become rows.
+    Of a batch's windows with one min-hash, the earliest leads the way. The others follow by a join, so a passage
+    in very many texts fills no bucket.
+    """
     use_small_batches(texts.sparkSession)
-    return texts.select("id", "text").mapInArrow(windows_of, "min_hash long, id long, first long, last long")
+    packed = texts.select("id", "text").mapInArrow(partial(_pack, search, n_buckets), "bucket long, windows binary")
+    schema = "min_hash long, id long, first int, last int, role byte, other long"
+    met = materialize(packed.groupBy("bucket").applyInArrow(_earliest_holders, schema), "collisions")
+    holders = materialize(met.where(F.col("role") == _LEADS).select("min_hash", "other").distinct(), "holders")
+    followers = met.where(F.col("role") == _FOLLOWS).drop("other").join(holders.hint("shuffle_hash"), "min_hash")
+    windows = met.where(F.col("role") != _FOLLOWS).unionByName(followers)
+    return windows.where(F.col("other") != F.col("id")).select("id", "other", "first", "last")
+
+
+def compact_windows(texts: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+    """Under each hash function, the intervals `first` to `last` of a text's stretches that share a `min_hash`."""
+    found = [np.empty(0, _WINDOW)]
+    for part in chunks(texts["text"]):
+        shingles, offsets = shingle_hashes(texts["text"][part], search.shingle_words)
+        for factor in odd_factors(search.n_hashes):
+            hashes = shingles * factor
+            left, root, right = cartesian_nodes(hashes, offsets, search.width)
+            row = np.searchsorted(offsets, root, side="right") - 1
+            windows = np.zeros(len(root), _WINDOW)
+            windows["min_hash"], windows["id"] = hashes[root].view(np.int64), texts["id"][part].to_numpy()[row]
+            windows["first"] = np.maximum(left, root - search.width + 1) - offsets[row]
+            windows["last"] = np.minimum(root, right - search.width) - offsets[row]
+            found.append(windows)
+    return np.concatenate(found)
+
+
+def _pack(search: PassageSearch, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each batch by `bucket`: that of their min-hash, or any in turn for those that follow."""
+    for batch in batches:
+        windows = compact_windows(batch, search)
+        by_id = np.argsort(windows["id"], kind="stable")
+        windows = windows.take(by_id[hash_order(windows["min_hash"][by_id].view(np.uint64))])
+        following = np.flatnonzero(np.diff(windows["min_hash"]) == 0) + 1
+        windows["role"][following - 1], windows["role"][following] = _LEADS, _FOLLOWS
+        buckets = windows["min_hash"] % n_buckets
+        buckets[following] = (buckets[following] + following) % n_buckets
+        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+        starts = run_starts(buckets[order])
+        packed = cut_bytes(windows.take(order).view(np.uint8), _WINDOW.itemsize * np.append(starts, len(order)))
+        yield pa.record_batch({"bucket": buckets[order[starts]], "windows": packed.cast(pa.binary())})
+
+
+def _earliest_holders(bucket: pa.Table) -> pa.Table:
+    """The windows of a bucket that collide, lead or follow, with the least id under their min-hash as `other`."""
+    windows = flat_bytes(bucket["windows"].combine_chunks())[0].view(_WINDOW)
+    firsts, numbers = distinct_hashes(windows["min_hash"].view(np.uint64))
+    least = windows["id"][firsts]
+    np.minimum.at(least, numbers, windows["id"].copy())
+    kept = np.flatnonzero((least[numbers] < windows["id"]) | (windows["role"] != _ALONE))
+    return pa.table({name: windows[name][kept] for name in _WINDOW.names} | {"other": least[numbers[kept]]})
 
 
 def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -162,8 +210,7 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
     along_text = Window.partitionBy("id", "other").orderBy("at")
     return (
-        collisions.where(F.col("other") != F.col("id"))
-        .repartition("id")
+        collisions.repartition("id")
         .select("id", "other", F.inline(F.array(opening, closing)))
         .groupBy("id", "other", "at")
         .agg(F.sum("step").alias("step"))
@@ -176,25 +223,39 @@ def _candidates(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, per_hash: DataFrame, hash_column: str) -> DataFrame:
-    """Join `rows` without sorting them. `per_hash` has a narrow row per repeated hash: fewer, and evenly spread."""
-    return rows.join(materialize(per_hash, f"{hash_column}-holders").hint("shuffle_hash"), hash_column)
-
-
 def _test(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    return compare_texts(materialize(candidates, "candidates"), texts, partial(_test_candidates, search), RUNS)
+    candidates = materialize(candidates, "candidates")
+    return compare_texts(candidates, texts, partial(_test_candidates, search), f"{RUNS}, verbatim long")
 
 
 def _test_candidates(search: PassageSearch, pairs: pa.Table, ids: list[int], texts: pa.Array) -> pa.Table:
-    """The runs of stretches that prove similar."""
-    shingles_of = dict(zip(ids, shingles_by_text(texts, search.shingle_words)))
+    """The runs of stretches that prove similar, and once more, marked as such, the `verbatim` ones among them."""
+    shingles_of = dict(zip(ids, shingles_by_text(texts, search.shingle_words, word_checksums)))
     found = []
     for pair in pairs.to_pylist():
-        own, other, stretches = pair["id"], pair["other"], ranges(np.array(pair["firsts"]), pair["lengths"])
-        similar = _similar_stretches(shingles_of[own], shingles_of[other], stretches, search)
-        bounds = np.flatnonzero(np.diff(similar, prepend=False, append=False))
-        found.append(np.broadcast_arrays(own, other, bounds[0::2], bounds[1::2] - 1))
-    return pa.table(list(np.hstack(found)), RUN_COLUMNS)
+        own, theirs = shingles_of[pair["id"]], shingles_of[pair["other"]]
+        stretches = ranges(np.array(pair["firsts"]), pair["lengths"])
+        verbatim = _verbatim_stretches(own, theirs, stretches, search.width)
+        similar = verbatim | _similar_stretches(own, theirs, stretches[~verbatim[stretches]], search)
+        for is_verbatim, flags in enumerate([similar, verbatim]):
+            bounds = (run_starts(np.concatenate([[False], flags, [False]]))[1:] - 1).tolist()
+            runs = zip(bounds[0::2], bounds[1::2])
+            found += [(pair["id"], pair["other"], first, end - 1, is_verbatim) for first, end in runs]
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 5).T), [*RUN_COLUMNS, "verbatim"])
+
+
+def _verbatim_stretches(own: np.ndarray, theirs: np.ndarray, stretches: np.ndarray, width: int) -> np.ndarray:
+    """A flag per stretch of `own`, set for those among `stretches` that `theirs` has between the same two words."""
+
+    def with_neighbours(shingles: np.ndarray) -> np.ndarray:
+        ends = shingles[: -width - 1] * _OPENING_FACTOR + shingles[width + 1 :] * _CLOSING_FACTOR
+        return ends + _fingerprints(shingles, width)[1:-1].view(np.uint64)
+
+    verbatim = np.zeros(len(own) - width + 1, bool)
+    inner = stretches[(stretches > 0) & (stretches < len(verbatim) - 1)]
+    if len(theirs) > width + 1:
+        verbatim[inner] = _occur(with_neighbours(own)[inner - 1], with_neighbours(theirs))
+    return verbatim
 
 
 def _fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
@@ -213,13 +274,18 @@ def _similar_stretches(own: np.ndarray, theirs: np.ndarray, stretches: np.ndarra
         return similar
     for tried, places in _alignments(own, theirs, stretches, width):
         a, b = sliding_window_view(own, width)[tried], sliding_window_view(theirs, width)[places]
-        n_union = _n_distinct(np.hstack([a, b]))
-        similar[tried[100 * (_n_distinct(a) + _n_distinct(b) - n_union) >= search.min_percent * n_union]] = True
+        n_shared, n_union = _overlaps(a, b)
+        similar[tried[100 * n_shared >= search.min_percent * n_union]] = True
     return similar
 
 
 def _occur(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    among = np.sort(among)
+    """Whether each hash is `among` others, of which only those with fitting low bits are sorted."""
+    wanted = np.zeros(1 << 16, bool)
+    wanted[values.astype(np.uint16)] = True
+    among = np.sort(among[wanted.take(among.astype(np.uint16))])
+    if not len(among):
+        return np.zeros(values.shape, bool)
     return among.take(np.searchsorted(among, values), mode="clip") == values
 
 
@@ -232,8 +298,9 @@ def _alignments(
     """
     places = np.minimum(np.arange(len(theirs)), len(theirs) - width)
     variants = theirs * _OPENING_FACTOR + _fingerprints(theirs, width)[places].view(np.uint64)
-    distinct = np.unique(variants, return_index=True)[1]
-    distinct = distinct[np.argsort(theirs[distinct])]
+    opening = np.flatnonzero(_occur(theirs, own[stretches]))
+    distinct = opening[distinct_hashes(variants[opening])[0]]
+    distinct = distinct[hash_order(theirs[distinct])]
     starts, ends = (np.searchsorted(theirs[distinct], own[stretches], side) for side in ("left", "right"))
     offsets = offsets_of(ends - starts)
     for start in range(0, offsets[-1], _STRETCHES_AT_ONCE):
@@ -242,8 +309,11 @@ def _alignments(
         yield stretches[row], places[distinct[starts[row] + pairs - offsets[row]]]
 
 
-def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)
+def _overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the sizes of the intersection and the union. The last bit of a hash gives way to its side."""
+    rows = np.sort(np.hstack([a & ~np.uint64(1), b | np.uint64(1)]), axis=1)
+    changes = rows[:, 1:] ^ rows[:, :-1]
+    return np.count_nonzero(changes == 1, axis=1), 1 + np.count_nonzero(changes > 1, axis=1)
 
 
 def _passages(text: pa.Scalar, runs: list[dict], search: PassageSearch) -> list[dict]:

@@ -16,9 +16,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chunks, cut_bytes, flat_bytes, odd_factors, offsets_of, ranges, run_starts, scramble
+from roadtoll.llm.arrays import (
+    chunks,
+    cut_bytes,
+    distinct_hashes,
+    flat_bytes,
+    hash_order,
+    odd_factors,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+)
 from roadtoll.llm.pairing import compare_in_tiles
-from roadtoll.llm.words import shingle_hashes
+from roadtoll.llm.words import shingle_hashes, word_checksums
 from roadtoll.operators.joins import broadcast_if_few
 from roadtoll.sources.scratch import materialize
 
@@ -35,12 +46,21 @@ _STRETCHES_AT_ONCE = 4096
 _STRETCHES_PER_WINDOW = 64
 _WINDOWS_PER_SIDE = 2000
 _VARIANTS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 18
 _ANY_END = np.uint64(1 << 32)
 
 
-def repeated_variants(texts: DataFrame, settled: DataFrame, search: "PassageSearch") -> DataFrame:
-    """The `RUNS` of all stretches outside the `settled` runs that repeat an earlier one, with the least `other`."""
-    windows = _with_partners(materialize(_prefix_windows(texts, settled, search), "prefix-windows"))
+def part_count(texts: DataFrame) -> int:
+    """Into how many blocks or buckets to deal what is derived from `texts`, for a task to hold one at a time."""
+    return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES
+
+
+def repeated_variants(texts: DataFrame, settled: DataFrame, search: "PassageSearch", n_parts: int) -> DataFrame:
+    """The `RUNS` of all stretches outside the `settled` runs that repeat an earlier one, with the least `other`.
+
+    Settled runs that are `verbatim` are not offered as sources, since an earlier text offers the very same.
+    """
+    windows = _with_partners(materialize(_prefix_windows(texts, settled, search, n_parts), "prefix-windows"))
     n_groups = 1 + windows.count() // _WINDOWS_PER_SIDE
     wanted = windows.groupBy("id").agg(F.collect_list(F.struct("open", "token", "first", "last")).alias("windows"))
     wanted = materialize(wanted, "wanted-windows")
@@ -53,7 +73,7 @@ def repeated_variants(texts: DataFrame, settled: DataFrame, search: "PassageSear
     return by_text.mapInArrow(_least_sources, RUNS)
 
 
-def _prefix_windows(texts: DataFrame, settled: DataFrame, search: "PassageSearch") -> DataFrame:
+def _prefix_windows(texts: DataFrame, settled: DataFrame, search: "PassageSearch", n_parts: int) -> DataFrame:
     """The intervals `first` to `last` of a text's stretches that have the shingle `token` in their prefix.
 
     Those that are `open` look for a source, and the others may be one. `size` is the least number of distinct
@@ -62,7 +82,6 @@ def _prefix_windows(texts: DataFrame, settled: DataFrame, search: "PassageSearch
     Shingles are counted in buckets, to which blocks of consecutive ids send 32 bits of each. The answers come back
     in the same order, so no ids or places travel. Shingles that are counted together only cost comparisons.
     """
-    n_parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES
     bounds = texts.approxQuantile("id", [part / n_parts for part in range(n_parts)], 0.1 / n_parts)
 
     @F.arrow_udf("long")
@@ -71,7 +90,8 @@ def _prefix_windows(texts: DataFrame, settled: DataFrame, search: "PassageSearch
 
     def dealt(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         whole = block["text"].combine_chunks()
-        hashes, offsets = zip(*(shingle_hashes(whole[part], search.shingle_words) for part in chunks(whole)))
+        parts = (shingle_hashes(whole[part], search.shingle_words, word_checksums) for part in chunks(whole))
+        hashes, offsets = zip(*parts)
         shingles, offsets = np.concatenate(hashes), offsets_of(np.concatenate([np.diff(part) for part in offsets]))
         buckets = ((shingles >> 32) % n_parts).astype(np.min_scalar_type(n_parts))
         return shingles, offsets, np.argsort(buckets, kind="stable"), np.bincount(buckets, minlength=n_parts)
@@ -89,7 +109,8 @@ def _prefix_windows(texts: DataFrame, settled: DataFrame, search: "PassageSearch
         standing[order] = flat_bytes(answers.sort_by("bucket")["standing"].combine_chunks())[0]
         return _block_windows(search, block, shingles, offsets, standing)
 
-    runs = materialize(settled.groupBy("id").agg(F.collect_list(F.array("first", "last")).alias("settled")), "settled")
+    run = F.array("first", "last", "verbatim").cast("array<int>")
+    runs = materialize(settled.groupBy("id").agg(F.flatten(F.collect_list(run)).alias("settled")), "settled")
     blocks = texts.join(broadcast_if_few(runs), "id", "left").withColumn("block", block_of("id"))
     sent = blocks.groupBy("block").applyInArrow(send, "sender long, bucket long, hashes binary")
     answers = sent.groupBy("bucket").applyInArrow(_count_bucket, "sender long, bucket long, standing binary")
@@ -121,54 +142,58 @@ def _block_windows(
 ) -> pa.Table:
     """A stretch with too many lone shingles is no source, and one with too many new shingles has none."""
 
-    def with_few(unshared: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    def has_few(unshared: np.ndarray) -> np.ndarray:
         sums = offsets_of(unshared)
-        few = sums[search.width :] - sums[: -search.width] <= search.width * (100 - search.min_percent) // 100
-        return stretches[few[stretches]]
+        return sums[search.width :] - sums[: -search.width] <= search.width * (100 - search.min_percent) // 100
 
-    settled = np.zeros(len(shingles), bool)
+    settled, verbatim = np.zeros((2, len(shingles)), bool)
     for offset, runs in zip(offsets, block["settled"].to_pylist()):
-        for first, last in runs or []:
-            settled[offset + first : offset + last + 1] = True
-    shared = standing > 1
-    sources = with_few(~shared, ranges(offsets[:-1], np.maximum(np.diff(offsets) - search.width + 1, 0)))
-    unsettled = with_few(standing & 1 == 0, sources[~settled[sources]])
-    codes = np.full(len(shingles), -1, np.int32)
+        for first, last, is_verbatim in np.reshape(runs, (-1, 3)) if runs else []:
+            (verbatim if is_verbatim else settled)[offset + first : offset + last + 1] = True
+    sources = ranges(offsets[:-1], np.maximum(np.diff(offsets) - search.width + 1, 0))
+    sources = sources[has_few(standing <= 1)[sources] & ~verbatim[sources]]
+    unsettled = has_few(standing & 1 == 0)[sources] & ~settled[sources]
+    shared, codes = np.flatnonzero(standing > 1), np.full(len(shingles), -1, np.int32)
     rarest_first = (standing[shared] >> 1).astype(np.uint64) << 57 | shingles[shared] >> 7
-    tokens, codes[shared] = np.unique(rarest_first, return_inverse=True)
-    ids, found = block["id"].to_numpy(), [np.empty((len(_WINDOWS), 0), np.int64)]
-    for is_open, stretches in enumerate([sources, unsettled]):
-        for part in _portions(0, len(stretches), _STRETCHES_AT_ONCE):
-            code, first, last, size, room = _prefixes(search, codes, stretches[part])
+    firsts, codes[shared] = distinct_hashes(rarest_first)
+    tokens = rarest_first[firsts].view(np.int64)
+    ids, sides = block["id"].to_numpy(), ([np.empty((len(_WINDOWS), 0), np.int64)], [])
+    for part in _portions(0, len(sources), _STRETCHES_AT_ONCE):
+        stretch, *cells = _prefixes(search, codes, sources[part])
+        for is_open, chosen in enumerate([slice(None), np.flatnonzero(unsettled[part][stretch])]):
+            code, first, last, size, room = _merged(sources[part][stretch[chosen]], *(one[chosen] for one in cells))
             row = np.searchsorted(offsets, first, side="right") - 1
             places = first - offsets[row], last - offsets[row]
-            found.append(np.broadcast_arrays(ids[row], is_open, tokens[code].view(np.int64), *places, size, room))
-    return pa.table(list(np.hstack(found)), _WINDOWS)
+            sides[is_open].append(np.broadcast_arrays(ids[row], is_open, tokens[code], *places, size, room))
+    return pa.table(list(np.hstack(sides[0] + sides[1])), _WINDOWS)
 
 
 def _prefixes(search: "PassageSearch", codes: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Code, first and last stretch, size and room of each window. Lone shingles have the code -1."""
-    rows = np.sort(sliding_window_view(codes, search.width)[stretches], axis=1)
-    distinct = _first_of_equals(rows) | (rows < 0)
-    ranks = np.cumsum(distinct, axis=1, dtype=np.int32)
-    sizes = ranks[:, -1]
-    in_prefix = distinct & (rows >= 0) & (ranks <= (1 + sizes * (100 - search.min_percent) // 100)[:, None])
-    cells = np.flatnonzero(in_prefix)
+    """Index in `stretches`, code, size and room of each prefix shingle, by code. Lone shingles have the code -1."""
+    rows = sliding_window_view(codes, search.width)[stretches]
+    rows.sort(axis=1)
+    again = (rows[:, 1:] == rows[:, :-1]) & (rows[:, 1:] >= 0)
+    row, column = np.divmod(np.flatnonzero(again), search.width - 1)
+    sizes = search.width - np.bincount(row, minlength=len(rows))
+    rows[row, column] = np.iinfo(rows.dtype).max
+    rows[sizes < search.width] = np.sort(rows[sizes < search.width], axis=1)
+    lengths = np.minimum(1 + sizes * (100 - search.min_percent) // 100, sizes)
+    rows = rows[:, : lengths.max()].copy()
+    cells = np.flatnonzero((rows >= 0) & (np.arange(rows.shape[1]) < lengths[:, None]))
     code, order = _sorted_with_places(rows.take(cells))
-    cells = cells[order]
-    row = cells // search.width
-    at, size = stretches[row], sizes[row]
-    room = (size - ranks.take(cells) + 1) * (100 + search.min_percent) // search.min_percent - size
+    row, n_before = np.divmod(cells[order], rows.shape[1])
+    size = sizes[row]
+    return row, code, size, (size - n_before) * (100 + search.min_percent) // search.min_percent - size
+
+
+def _merged(at: np.ndarray, code: np.ndarray, size: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Code, first and last stretch, size and room of each window of consecutive stretches with the same code."""
     apart = (np.diff(code, prepend=-1) != 0) | (np.diff(at, prepend=0) != 1) | (at % _STRETCHES_PER_WINDOW == 0)
     starts = np.flatnonzero(apart)
     last, room = np.maximum.reduceat(at, starts), np.maximum.reduceat(room, starts)
     return code[starts], at[starts], last, np.minimum.reduceat(size, starts), room
 
 
-def _first_of_equals(rows: np.ndarray) -> np.ndarray:
-    return np.hstack([np.ones((len(rows), 1), bool), rows[:, 1:] != rows[:, :-1]])
-
-
 def _portions(start: int, end: int, size: int) -> list[slice]:
     return [slice(at, min(at + size, end)) for at in range(start, end, size)]
 
@@ -196,7 +221,7 @@ def _fill_windows(search: "PassageSearch", batches: Iterator[pa.RecordBatch]) ->
             texts, lists = batch["text"][part], batch["windows"][part]
             is_open, token, first, last = (field.to_numpy() for field in lists.flatten().flatten())
             row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            words, offsets = shingle_hashes(texts, 1)
+            words, offsets = word_checksums(texts)
             lengths = last - first + search.min_words + 2
             words = np.insert(words.astype(np.uint32), offsets, 0)[ranges(offsets[row] + row + first, lengths)]
             words = cut_bytes(words, 4 * offsets_of(lengths)).cast(pa.binary())
@@ -204,41 +229,58 @@ def _fill_windows(search: "PassageSearch", batches: Iterator[pa.RecordBatch]) ->
             yield pa.record_batch({"id": ids, "open": is_open, "token": token, "first": first, "words": words})
 
 
-class _Side:
-    """The stretches in the windows of one side of a tile."""
+class _Tile:
+    """The stretches in the windows of both sides of a tile, in order of token and id.
+
+    A shingle is common if, under one token, an open window has it and so does an earlier source. The `codes` of a
+    stretch number its common shingles from 1 within the token, with 0 for the others. Stretches that agree in their
+    common shingles, in size and in token are one of the `variants`, and those with enough of them are `viable`.
+    """
 
     def __init__(self, windows: pa.Table, search: "PassageSearch") -> None:
-        windows = windows.sort_by([("token", "ascending"), ("id", "ascending")])
+        windows = windows.sort_by([("token", "ascending"), ("id", "ascending"), ("open", "descending")])
         data, offsets = flat_bytes(windows["words"].combine_chunks())
         words, lengths = data.view(np.uint32).astype(np.uint64), np.diff(offsets) // 4
-        counts = lengths - search.min_words - 1
-        self.width, self.starts = search.width, ranges(offsets[:-1] // 4 + 1, counts)
+        counts, is_open = lengths - search.min_words - 1, windows["open"].to_numpy() == 1
+        tokens = np.unique(windows["token"].to_numpy(), return_inverse=True)[1].astype(np.uint64)
+        self.ids, self.tokens = np.repeat(windows["id"].to_numpy(), counts), np.repeat(tokens, counts)
+        self.width, self.open = search.width, np.repeat(is_open, counts)
+        self.starts, self.places = ranges(offsets[:-1] // 4 + 1, counts), ranges(windows["first"].to_numpy(), counts)
         self.shingles = scramble(sliding_window_view(words, search.shingle_words) @ odd_factors(search.shingle_words))
-        self.holders = np.repeat(windows["id"].to_numpy(), lengths)[: len(self.shingles)]
-        self.ids, self.tokens = (np.repeat(windows[name].to_numpy(), counts) for name in ("id", "token"))
-        self.places = ranges(windows["first"].to_numpy(), counts)
-        threes = sliding_window_view(words, 3)
-        self.openings, self.closings = threes[self.starts - 1], threes[self.starts + search.min_words - 2]
-
-    def describe(self, common: np.ndarray) -> None:
-        """Number the `common` shingles from 1. Stretches that agree in those, in size and in token are one variant."""
-        distinct, local = np.unique(self.shingles, return_inverse=True)
-        codes = _codes(distinct, common).astype(np.int32)
-        hashes = np.where(codes > 0, distinct, 0)
-        self.codes = sliding_window_view(codes[local], self.width)
-        self.sizes, self.variants = np.empty(len(self.starts), np.int32), scramble(self.tokens.view(np.uint64))
-        stretches = sliding_window_view(local.astype(np.int32), self.width)
-        for part in _portions(0, len(self.starts), _STRETCHES_AT_ONCE):
-            rows = np.sort(stretches[self.starts[part]], axis=1)
-            firsts = _first_of_equals(rows)
-            self.sizes[part] = firsts.sum(axis=1)
-            self.variants[part] += (hashes[rows] * firsts).sum(axis=1) + self.sizes[part].astype(np.uint64)
-
-
-def _codes(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted `among`, from 1, or 0 if it is not there."""
-    places = np.searchsorted(among, values)
-    return np.where(among.take(places, mode="clip") == values, places + 1, 0)
+        self._threes, self._last_word = sliding_window_view(words, 3), search.min_words - 1
+        self._describe(search, *(np.repeat(values, lengths)[: len(self.shingles)] for values in (tokens, is_open)))
+
+    def _describe(self, search: "PassageSearch", tokens: np.ndarray, is_open: np.ndarray) -> None:
+        """One sort by token and shingle, and then running sums, so no stretch is spelled out."""
+        token_bits = (int(tokens[-1]) + 1).bit_length()
+        keys = tokens << (64 - token_bits) | self.shingles >> token_bits
+        order = hash_order(keys)
+        again, is_open = np.diff(keys[order]) == 0, is_open[order]
+        numbers = offsets_of(~again)
+        common = np.zeros(numbers[-1] + 1, bool)
+        common[numbers[1:][again & is_open[1:] & ~is_open[:-1]]] = True
+        n_before, codes = offsets_of(common), np.empty(len(keys), np.int64)
+        first_codes = n_before[numbers[run_starts(tokens)]]
+        codes[order] = np.where(common[numbers], n_before[numbers] - first_codes[tokens.view(np.int64)] + 1, 0)
+        near = np.flatnonzero(again & (np.diff(order) < self.width))
+        earlier, later = order[near], order[near + 1]
+
+        def sum_of_distinct(values: np.ndarray) -> np.ndarray:
+            steps = np.concatenate([values, np.zeros(self.width, values.dtype)])
+            steps[self.width :] -= values
+            # A shingle that comes again counts only once its earlier copy has left the stretch.
+            steps[later] -= values[later]
+            steps[earlier + self.width] += values[later]
+            return np.cumsum(steps)[self.starts + self.width - 1]
+
+        self.codes, self.sizes = sliding_window_view(codes, self.width), sum_of_distinct(np.ones_like(codes))
+        self.viable = 100 * sum_of_distinct(np.sign(codes)) >= search.min_percent * self.sizes
+        self.variants = _key(self.tokens, sum_of_distinct(self.shingles * (codes > 0)), self.sizes.view(np.uint64))
+
+    def ends(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last word of each stretch, each between its neighbours."""
+        before = self.starts[stretches] - 1
+        return self._threes[before], self._threes[before + self._last_word]
 
 
 def _key(variants: np.ndarray, openings: np.ndarray, closings: np.ndarray) -> np.ndarray:
@@ -247,63 +289,81 @@ def _key(variants: np.ndarray, openings: np.ndarray, closings: np.ndarray) -> np
 
 def _compare_tile(search: "PassageSearch", left: pa.Table, right: pa.Table) -> pa.Table:
     """The `RUNS` of left stretches that repeat a right one. Each two variants of a token are compared once."""
-    nothing = pa.table(list(np.empty((4, 0), np.int64)), RUN_COLUMNS)
     if not len(left) or not len(right):
-        return nothing
-    own, theirs = _Side(left, search), _Side(right, search)
-    offered, earliest = _least_per_key(theirs.shingles, theirs.holders)
-    common = np.unique(own.shingles[earliest[_codes(own.shingles, offered)] < own.holders])
-    if not len(common):
-        return nothing
-    own.describe(common)
-    theirs.describe(common)
-
-    end_shingles = own.shingles[own.starts], own.shingles[own.starts + search.width - 1]
-    alike = _key(_key(own.variants, *end_shingles), own.openings[:, 1], own.closings[:, 1])
-    _, asking, asked_by = np.unique(alike, return_index=True, return_inverse=True)
-    openings, closings = (np.insert(ends, 0, _ANY_END, axis=1) for ends in (theirs.openings, theirs.closings))
-    keys = _key(theirs.variants[:, None, None], openings[:, :, None], closings[:, None, :])
-    keys, holders = _least_per_key(keys.ravel(), np.repeat(theirs.ids, keys[0].size))
-    variants = np.unique(theirs.variants, return_index=True)[1]
-    sources = np.full(len(alike), np.iinfo(np.int64).max)
-    for stretches, wanted in _similar_variants(search, own, np.sort(asking), theirs, np.sort(variants)):
-        np.minimum.at(sources, stretches, holders[_codes(wanted, keys)])
-    return _as_runs(own.ids, sources[asking[asked_by]], own.places)
-
-
-def _least_per_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the least id under the `_codes` of each. Under 0 stands the greatest possible."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.append(np.iinfo(np.int64).max, np.minimum.reduceat(ids[order], starts))
+        return pa.table(list(np.empty((4, 0), np.int64)), RUN_COLUMNS)
+    tile = _Tile(pa.concat_tables([left, right], promote_options="default"), search)
+    own, theirs = np.flatnonzero(tile.viable & tile.open), np.flatnonzero(tile.viable & ~tile.open)
+    end_shingles = tile.shingles[tile.starts[own]], tile.shingles[tile.starts[own] + search.width - 1]
+    end_words = (ends[:, 1] for ends in tile.ends(own))
+    asking, asked_by = distinct_hashes(_key(_key(tile.variants[own], *end_shingles), *end_words))
+    earliest, variant_of = distinct_hashes(tile.variants[theirs])
+    asking, earliest = own[asking], theirs[earliest]
+
+    # One stretch asks for all that are like it, so only a source before the latest of them is of use.
+    sources = tile.ids.copy()
+    np.maximum.at(sources, asking[asked_by], tile.ids[own])
+    for a, b, opens, closes in _similar_variants(search, tile, np.sort(asking), np.sort(earliest)):
+        np.minimum.at(sources, a[opens & closes], tile.ids[b[opens & closes]])
+        if len(doubtful := np.flatnonzero(tile.ids[b] < sources[a])):
+            a, b, opens, closes = a[doubtful], b[doubtful], opens[doubtful], closes[doubtful]
+            ends = (np.where(shown, _ANY_END, words[:, 1]) for shown, words in zip((opens, closes), tile.ends(a)))
+            members = theirs[np.isin(earliest, b)[variant_of]]
+            np.minimum.at(sources, a, _least_holders(tile, members, _key(tile.variants[b], *ends)))
+    return _as_runs(tile.ids[own], sources[asking[asked_by]], tile.places[own])
+
+
+def _least_holders(tile: _Tile, stretches: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each `_key` of a variant and two end words, the least id that has it in `stretches`, or the greatest long."""
+    alike = tile.variants[stretches] + scramble(np.hstack(tile.ends(stretches)) @ odd_factors(6))
+    stretches = np.sort(stretches[distinct_hashes(alike)[0]])
+    openings, closings = (np.insert(ends, 0, _ANY_END, axis=1) for ends in tile.ends(stretches))
+    keys = _key(tile.variants[stretches, None, None], openings[:, :, None], closings[:, None, :])
+    order = hash_order(keys.ravel())
+    found = order.take(np.searchsorted(keys.take(order), wanted), mode="clip")
+    return np.where(keys.take(found) == wanted, tile.ids[stretches[found // keys[0].size]], np.iinfo(np.int64).max)
 
 
 def _similar_variants(
-    search: "PassageSearch", own: _Side, asking: np.ndarray, theirs: _Side, variants: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches among `asking`, once per similar variant, with the `_key` of it and of the ends it has yet to show."""
-    tokens, their_tokens = own.tokens[asking], theirs.tokens[variants]
-    for start, end in pairwise([*run_starts(tokens), len(tokens)]):
+    search: "PassageSearch", tile: _Tile, asking: np.ndarray, variants: np.ndarray
+) -> Iterator[Iterator[np.ndarray]]:
+    """In portions, the similar pairs of `asking` and `variants`, and whether the variant has each end shingle."""
+    tokens, their_tokens = tile.tokens[asking], tile.tokens[variants]
+    pairs, n_pairs = [], 0
+    for start, end in pairwise([*run_starts(tokens).tolist(), len(tokens)]):
         bucket = their_tokens.searchsorted(tokens[start]), their_tokens.searchsorted(tokens[start], "right")
         for left, right in product(_portions(start, end, _VARIANTS_AT_ONCE), _portions(*bucket, _VARIANTS_AT_ONCE)):
-            a, b = asking[left], variants[right]
-            rows = own.codes[own.starts[a]]
-            columns = np.sort(rows, axis=None)
-            columns = columns[run_starts(columns)]
-            rows, their_rows = _codes(rows, columns) * (rows > 0), _codes(theirs.codes[theirs.starts[b]], columns)
-            has, they_have = _indicators(rows, len(columns)), _indicators(their_rows, len(columns))
-            sizes = own.sizes[a, None] + theirs.sizes[b]
-            i, j = np.nonzero((100 + search.min_percent) * (has @ they_have.T) >= search.min_percent * sizes)
-            if len(i):
-                openings = np.where(they_have[j, rows[i, 0]], _ANY_END, own.openings[a[i], 1])
-                closings = np.where(they_have[j, rows[i, -1]], _ANY_END, own.closings[a[i], 1])
-                yield a[i], _key(theirs.variants[b[j]], openings, closings)
+            pairs.append(_similar_pairs(search, tile, asking[left], variants[right]))
+            n_pairs += len(pairs[-1][0])
+            if n_pairs >= _PAIRS_AT_ONCE:
+                yield map(np.concatenate, zip(*pairs))
+                pairs, n_pairs = [], 0
+    if n_pairs:
+        yield map(np.concatenate, zip(*pairs))
+
+
+def _similar_pairs(search: "PassageSearch", tile: _Tile, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Those of one token's stretches `a` and `b`, by a product over the common shingles that occur in `a`."""
+    rows = tile.codes[tile.starts[a]]
+    used = np.zeros(rows.max() + 2, np.int64)
+    used[rows] = 1
+    used[0] = 0
+    columns = used.cumsum() * used
+    rows, their_rows = columns.take(rows), columns.take(tile.codes[tile.starts[b]], mode="clip")
+    has, they_have = _indicators(rows, columns[-2]), _indicators(their_rows, columns[-2])
+    scores = has @ they_have.T
+    scores *= 100 + search.min_percent
+    scores -= (search.min_percent * tile.sizes[b]).astype(np.float32)
+    similar = scores >= (search.min_percent * tile.sizes[a, None]).astype(np.float32)
+    i, j = np.divmod(np.flatnonzero(similar), len(b))
+    cells = j * they_have.shape[1]
+    return a[i], b[j], they_have.take(cells + rows[i, 0]) > 0, they_have.take(cells + rows[i, -1]) > 0
 
 
 def _indicators(rows: np.ndarray, n_codes: int) -> np.ndarray:
     """For each row, a 1 at each of its codes but 0."""
     marks = np.zeros((len(rows), n_codes + 1), np.float32)
-    marks[np.arange(len(rows))[:, None], rows] = rows > 0
+    marks.ravel()[rows + np.arange(0, marks.size, n_codes + 1)[:, None]] = 1
+    marks[:, 0] = 0
     return marks
 
 

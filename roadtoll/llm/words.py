@@ -1,6 +1,6 @@
 """Words and word shingles of a chunk of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,8 @@ from roadtoll.llm.arrays import chunks, cut_bytes, offsets_of, ranges, row_numbe
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+WordHashing = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -21,16 +23,44 @@ class Words:
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """The runs between `separators`, with A to Z lower-cased. A null text has none."""
+def _folded(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes in lower case with spaces for separators, where words start and end, and each text's first word."""
     data, text_offsets = spaced_bytes(texts)
     folding = bytes.maketrans(separators, b" " * len(separators)).lower()
     data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
-    inside = data != ord(" ")
-    bounds = np.flatnonzero(np.diff(inside, append=False))
+    bounds = np.flatnonzero(np.diff(data != ord(" "), append=False)) + 1
     starts, ends = bounds[0::2], bounds[1::2]
-    words = cut_bytes(data[inside], offsets_of(ends - starts)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_offsets))
+    return data, starts, ends, np.searchsorted(starts, text_offsets)
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+    """The runs between `separators`, with A to Z lower-cased. A null text has none."""
+    data, starts, ends, offsets = _folded(texts, separators)
+    words = cut_bytes(data[data != ord(" ")], offsets_of(ends - starts)).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy(), offsets)
+
+
+def xxh3_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH3 of each of the `split_words`, and the offset of each text's. Min-hashes are drawn from these."""
+    words = split_words(texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes[words.codes], words.offsets
+
+
+def word_checksums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `xxh3_words` but without a call per word, for steps that only ask whether words are equal."""
+    data, starts, ends, offsets = _folded(texts, WHITE_SPACE)
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def piece(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        n_left = (end - at).view(np.uint64)
+        return scramble(scramble(eight_bytes_at[at] << 8 * (8 - np.minimum(n_left, 8))) + n_left)
+
+    sums, long = piece(starts, ends), np.flatnonzero(ends - starts > 8)
+    n_more = (ends[long] - starts[long] - 1) // 8
+    word = np.repeat(long, n_more)
+    np.add.at(sums, word, piece(starts[word] + 8 * ranges(np.ones_like(long), n_more), ends[word]))
+    return sums, offsets
 
 
 def word_spans(text: pa.Scalar, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -43,28 +73,27 @@ def word_spans(text: pa.Scalar, separators: bytes = WHITE_SPACE) -> tuple[np.nda
     return bounds[0::2], bounds[1::2]
 
 
-def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, size: int, hashing: WordHashing = xxh3_words) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run of `size` words, in order, and the offset of each text's hashes.
 
     A text with fewer words has one shingle, of them all; a text without words has none.
     """
-    words = split_words(texts)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
-    n_words = np.diff(words.offsets)
+    words, offsets = hashing(texts)
+    n_words = np.diff(offsets)
     # Zeros follow each text, so that no shingle runs into the next.
-    padded = np.zeros(len(words.codes) + size * len(texts), np.uint64)
-    padded[np.arange(len(words.codes)) + size * row_numbers(words.offsets)] = word_hashes[words.codes]
+    padded = np.zeros(len(words) + size * len(texts), np.uint64)
+    padded[np.arange(len(words)) + size * row_numbers(offsets)] = words
     combined = padded[: len(padded) - size + 1].copy()
     for place in range(1, size):
         combined *= np.uint64(0xD1342543DE82EF95)
         combined += padded[place : place + len(combined)]
     n_shingles = np.maximum(n_words - size + 1, np.minimum(n_words, 1))
-    firsts = words.offsets[:-1] + size * np.arange(len(texts))
+    firsts = offsets[:-1] + size * np.arange(len(texts))
     return scramble(combined[ranges(firsts, n_shingles)]), offsets_of(n_shingles)
 
 
-def shingles_by_text(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def shingles_by_text(texts: pa.Array, size: int, hashing: WordHashing = xxh3_words) -> Iterator[np.ndarray]:
     """The `shingle_hashes` of any number of texts, one text after the other."""
     for part in chunks(texts):
-        hashes, offsets = shingle_hashes(texts[part], size)
+        hashes, offsets = shingle_hashes(texts[part], size, hashing)
         yield from np.split(hashes, offsets[1:-1])

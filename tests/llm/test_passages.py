@@ -4,9 +4,19 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadtoll.llm.passages import PassageSearch, cartesian_nodes, remove_repeated_passages, repeated_stretches
+from roadtoll.llm.arrays import distinct_hashes, hash_order
+from roadtoll.llm.passages import (
+    PassageSearch,
+    cartesian_nodes,
+    colliding_windows,
+    compact_windows,
+    remove_repeated_passages,
+    repeated_stretches,
+)
+from roadtoll.llm.words import split_words, word_checksums
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import DOCS, edited, prose, words
 
@@ -155,3 +165,47 @@ def test_every_repeat_is_found_that_a_comparison_of_all_stretches_finds(spark, s
     runs = repeated_stretches(docs, search).collect()
     found = {(run.id, first, run.other) for run in runs for first in range(run.first, run.last + 1)}
     assert len(repeated) > 500 and repeated <= {one[:2] for one in found} and found <= similar
+
+
+@pytest.mark.parametrize("n_buckets", [1, 7])
+def test_each_text_is_hashed_once_and_its_windows_meet_their_earliest_holder(spark, n_buckets):
+    generator, lines = random.Random(3), [prose(30, n) for n in range(25)]
+    rows = [{"id": n, "text": " ".join(generator.choices(lines, k=4))} for n in generator.sample(range(-30, 30), 60)]
+    windows, earliest = compact_windows(pa.RecordBatch.from_pylist(rows), PassageSearch()).tolist(), {}
+    for min_hash, own, *_ in sorted(windows):
+        earliest.setdefault(min_hash, own)
+    expected = [(own, earliest[one], at) for one, own, first, last, _ in windows for at in range(first, last + 1)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame(rows, "id long, text string")
+    met = colliding_windows(docs.mapInArrow(counted, docs.schema), PassageSearch(), n_buckets).collect()
+    found = [(row.id, row.other, at) for row in met for at in range(row.first, row.last + 1)]
+    assert sorted(found) == sorted(one for one in expected if one[1] < one[0]) and n_read.value == len(rows)
+
+
+def test_a_copy_stays_a_source_where_its_neighbouring_word_is_its_own(spark):
+    passage = words(50, "passage")
+    texts = [["one", *passage, "end"], ["two", *passage, "end"], ["two", *passage[1:]]]
+    assert [(row.text, row.source_ids) for row in deduplicated(spark, map(" ".join, texts))][2] == ("", [1])
+
+
+def test_word_checksums_differ_wherever_a_byte_or_the_length_does():
+    spelled = ["a" * before + odd + "a" * after for before in range(18) for after in range(18) for odd in "aAbé\0"]
+    texts = pa.array([None, " ".join(spelled), "", "\t\n".join(spelled), "12345678abcdefgh abcdefgh12345678"])
+    (sums, offsets), expected = word_checksums(texts), split_words(texts)
+    assert len(set(sums)) == len(set(zip(sums, expected.codes))) == len(expected.distinct)
+    assert offsets.tolist() == expected.offsets.tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_hashes_are_ordered_exactly_though_they_differ_only_in_their_low_bits(size):
+    high, low = np.random.default_rng(4).integers(8, size=(2, size), dtype=np.uint64)
+    hashes = high << 61 | low
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+    expected = np.unique(hashes, return_index=True, return_inverse=True)[1:]
+    assert all(map(np.array_equal, distinct_hashes(hashes), expected))
