@@ -29,11 +29,15 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
         return request.getfixturevalue(name)
 
     if _OUTCOME not in pyfuncitem.stash:
+        # All fixtures come first: starting Spark forks, which can hang while another thread multiplies matrices.
+        calls = {
+            test: {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            for test in request.session.items
+            if test.parent is pyfuncitem.parent and test.get_closest_marker("concurrent")
+        }
         with ThreadPoolExecutor(max_workers=8) as pool:
-            for test in request.session.items:
-                if test.parent is pyfuncitem.parent and test.get_closest_marker("concurrent"):
-                    arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
-                    test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+            for test, arguments in calls.items():
+                test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
